@@ -1,0 +1,66 @@
+"""The few file operations that the DataFrame API lacks."""
+
+from urllib.parse import quote
+
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+FILE_DOES_NOT_EXIST = "file does not exist"
+
+
+class SharedPath:
+    """A path on any storage that the session can reach, with the session's own credentials."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        context = spark.sparkContext
+        self._path_class = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(path)
+        self._storage = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._storage.makeQualified(self._path).toString()
+
+    def matches(self) -> list[str]:
+        """The existing files and folders that the path names, taken as a glob pattern."""
+        return sorted(status.getPath().toString() for status in self._storage.globStatus(self._path) or ())
+
+    def read_text(self) -> str:
+        stream = self._storage.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, text: str) -> None:
+        """Write a new small file that appears whole or not at all."""
+        draft = self._path.suffix(".draft")
+        stream = self._storage.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._storage.rename(draft, self._path):
+            raise OSError(f"could not create {self.qualified()}")
+
+    def make_temporary_child(self, name: str) -> str:
+        """Make a new folder inside this one, to be removed when the application ends."""
+        child = self._path_class(self._path, name)
+        if self._storage.exists(child):
+            raise FileExistsError(child.toString())
+        self._storage.mkdirs(child)
+        self._storage.deleteOnExit(child)
+        return self._storage.makeQualified(child).toString()
+
+
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system for a path as Spark writes it, and the path within it. For use inside tasks."""
+    if path.startswith("file:") or "://" not in path:
+        return fs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def require_path(spark: SparkSession, path: str) -> None:
+    """Fail unless a file, a folder or a glob pattern names something."""
+    if not SharedPath(spark, path).matches():
+        raise FileNotFoundError(f"{FILE_DOES_NOT_EXIST}: {path}")
