@@ -1,0 +1,154 @@
+"""Linear interpolation of zero rates for whole tables of maturities."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.numbers import percent_to_fraction
+from tickloom.operators.asof import nearest_marks, number_marks
+from tickloom.operators.search import with_insertion_point
+from tickloom.plans.curves.quality import checked_knots, curve_verdicts, dated_files
+from tickloom.scratch import materialize
+from tickloom.settings import MAX_BROADCAST_KNOTS
+
+BRACKET = ["knots_below", "lower_days", "lower_rate", "upper_days", "upper_rate"]
+
+
+class CurveBook:
+    """A table of knots (``curve_id``, ``tenor_days``, ``rate`` in percent), prepared for lookups.
+
+    If the knots are few enough (``settings.MAX_BROADCAST_KNOTS``), each curve is packed into sorted arrays and
+    broadcast, and requests are answered where they lie by binary search. Otherwise requests and knots are
+    sorted together in an as-of lookup. Neither plan minds a curve that draws most requests or holds most knots.
+    """
+
+    def __init__(self, knots: DataFrame):
+        self._knot_count = knots.count()
+        self._packed = self._knot_count <= MAX_BROADCAST_KNOTS.get(knots.sparkSession)
+        self._curves = _pack(knots) if self._packed else _number(knots)
+
+    def store(self) -> None:
+        """Do the checking and sorting now and keep the result, for a book that will answer many batches."""
+        self._curves = materialize(self._curves)
+
+    def bracket(self, requests: DataFrame, request_id: str, maturity: str = "maturity_days") -> DataFrame:
+        """Add each request's place on the curve that its ``curve_id`` names, and the knots on either side.
+
+        ``knots_below`` counts the knots strictly below the maturity, so a maturity on a knot has it as its
+        upper side. A side that does not exist is null. All of ``BRACKET`` is null without a maturity or a
+        usable curve; ``usable`` is false for a faulty curve and null for an unknown one. ``request_id``
+        names the column that tells apart the requests for one maturity on one curve.
+        """
+        if self._packed:
+            located = _search_packed(requests, self._curves, maturity, self._knot_count)
+        else:
+            located = _search_sorted(requests, self._curves, maturity, request_id)
+        answerable = F.col("usable") & F.col(maturity).isNotNull()
+        return located.select(*requests.columns, "usable", *[F.when(answerable, F.col(name)).alias(name) for name in BRACKET])
+
+    def interpolate(self, requests: DataFrame, request_id: str, maturity: str = "maturity_days") -> DataFrame:
+        """Add to :meth:`bracket` a ``status`` and the ``zero_rate``, a fraction.
+
+        The status is ``no_maturity``, ``unknown_curve``, ``bad_curve``, ``out_of_range`` or ``ok``. Only ``ok``
+        has a rate: nothing is extrapolated. A maturity on a knot, even the first, gets that knot's rate.
+        """
+        days = F.col(maturity)
+        status = (
+            F.when(days.isNull(), "no_maturity")
+            .when(F.col("usable").isNull(), "unknown_curve")
+            .when(~F.col("usable"), "bad_curve")
+            .when(F.col("zero_rate").isNull(), "out_of_range")
+            .otherwise("ok")
+        )
+        rated = self.bracket(requests, request_id, maturity).withColumn("zero_rate", _rate_in_bracket(days))
+        return rated.withColumn("status", status)
+
+
+def _pack(knots: DataFrame) -> DataFrame:
+    ordered = F.sort_array(F.collect_list(F.struct("tenor_days", "rate")))
+    return (
+        checked_knots(knots)
+        .groupBy("curve_id")
+        .agg(F.bool_and("sound").alias("usable"), ordered["tenor_days"].alias("_tenors"), ordered["rate"].alias("_rates"))
+    )
+
+
+def _search_packed(requests: DataFrame, curves: DataFrame, maturity: str, most_knots: int) -> DataFrame:
+    tenors, rates, below = F.col("_tenors"), F.col("_rates"), F.col("knots_below")
+    joined = requests.join(F.broadcast(curves), "curve_id", "left")
+    return with_insertion_point(joined, "knots_below", tenors, F.col(maturity), most_knots).withColumns(
+        {
+            "lower_days": F.get(tenors, below - 1),
+            "lower_rate": F.get(rates, below - 1),
+            "upper_days": F.get(tenors, below),
+            "upper_rate": F.get(rates, below),
+        }
+    )
+
+
+def _number(knots: DataFrame) -> DataFrame:
+    faulty = materialize(curve_verdicts(knots).where(~F.col("usable")))
+    judged = checked_knots(knots).drop("sound").join(faulty, "curve_id", "left").fillna({"usable": True})
+    return number_marks(materialize(judged), "curve_id", "tenor_days", "knot_no")
+
+
+def _search_sorted(requests: DataFrame, knots: DataFrame, maturity: str, request_id: str) -> DataFrame:
+    below, above = F.col("below"), F.col("above")
+    marks = knots.withColumnRenamed("tenor_days", maturity)
+    return nearest_marks(requests, marks, "curve_id", maturity, request_id).withColumns(
+        {
+            "usable": F.coalesce(below["usable"], above["usable"]),
+            "knots_below": F.zeroifnull(below["knot_no"]).cast("int"),
+            "lower_days": below[maturity],
+            "lower_rate": below["rate"],
+            "upper_days": above[maturity],
+            "upper_rate": above["rate"],
+        }
+    )
+
+
+def days_past_lower(days: Column) -> Column:
+    """The distance from the bracket's lower knot, as a double so that no tenor can overflow it."""
+    return days.cast("double") - F.col("lower_days")
+
+
+def _rate_in_bracket(days: Column) -> Column:
+    lower_rate, upper_rate, upper_days = F.col("lower_rate"), F.col("upper_rate"), F.col("upper_days")
+    slope = F.try_divide(upper_rate - lower_rate, days_past_lower(upper_days))
+    return percent_to_fraction(F.when(days == upper_days, upper_rate).otherwise(lower_rate + slope * days_past_lower(days)))
+
+
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """Each request once. A retry repeats the whole row."""
+    return requests.select("request_id", "curve_id", "maturity_days").distinct()
+
+
+def answer_requests(requests: DataFrame, book: CurveBook, strict: bool = False) -> DataFrame:
+    """Each request's status and zero rate. With ``strict``, one that has no answer fails the job."""
+    answers = book.interpolate(distinct_requests(requests), "request_id")
+    if strict:
+        refusal = F.raise_error(F.format_string("request %d has no answer: %s", "request_id", "status"))
+        answers = answers.withColumn("zero_rate", F.coalesce("zero_rate", refusal))
+    return answers.select("request_id", "curve_id", "maturity_days", "status", "zero_rate")
+
+
+def bracket_requests(requests: DataFrame, book: CurveBook) -> DataFrame:
+    """Each request's place on its curve and the knots on either side, with their rates in percent."""
+    return book.bracket(distinct_requests(requests), "request_id").select("request_id", *BRACKET)
+
+
+def forward_rates(requests: DataFrame, book: CurveBook, term_days: int = 91) -> DataFrame:
+    """The continuously compounded rate for the ``term_days`` that start at each requested maturity."""
+    start, end = F.col("maturity_days"), F.col("end_days")
+    spans = distinct_requests(requests).withColumn("end_days", F.try_add(start, F.lit(term_days)))
+    started = book.interpolate(spans, "request_id").select(*spans.columns, F.col("zero_rate").alias("start_rate"))
+    ended = book.interpolate(started, "request_id", "end_days").withColumnRenamed("zero_rate", "end_rate")
+    forward_rate = (F.col("end_rate") * end - F.col("start_rate") * start) / term_days
+    return ended.select("request_id", "start_rate", "end_rate", forward_rate.alias("forward_rate"))
+
+
+def rate_of_each_file(files: DataFrame, book: CurveBook, maturity_days: int = 30) -> DataFrame:
+    """Every delivered curve's zero rate at one maturity, with the set and date that its path gives."""
+    requests = dated_files(files).withColumn("maturity_days", F.lit(maturity_days).cast("bigint"))
+    status = F.when(F.col("status") == "unknown_curve", "no_knots").otherwise(F.col("status"))
+    answers = book.interpolate(requests, "file_path")
+    return answers.select("curve_id", "curve_set", "curve_date", status.alias("status"), "zero_rate")
