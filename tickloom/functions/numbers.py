@@ -27,8 +27,10 @@ def ieee_divide(dividend: Column, divisor: Column) -> Column:
     return F.when(divisor == 0, dividend * F.pow(divisor, -1.0)).otherwise(F.try_divide(dividend, divisor))
 
 
-def log_ratio(later: Column, earlier: Column) -> Column:
-    """ln(later / earlier). A zero on one side gives an infinity; an undefined result is null."""
+def log_ratio(later: Column, earlier: Column, infinities: bool = False) -> Column:
+    """ln(later / earlier); null if undefined. A zero on one side also gives null unless ``infinities`` are wanted."""
+    if not infinities:
+        return nan_to_null(F.log(F.try_divide(later, earlier)))
     ratio = ieee_divide(later, earlier)
     return F.when(ratio == 0, -math.inf).otherwise(nan_to_null(F.log(ratio)))
 

@@ -1,4 +1,4 @@
-"""Building structs, and turning several of them into rows."""
+"""Building structs, and generators that turn values into rows."""
 
 from collections.abc import Iterable
 
@@ -14,3 +14,12 @@ def record(**fields: Column) -> Column:
 def as_rows(records: Iterable[Column]) -> Column:
     """In a ``select``, one output row per record, with a column per field: an unpivot of several values at once."""
     return F.inline(F.array(*records))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a one-row generator, for a costly column that will be filtered on.
+
+    Spark pushes a filter on an ordinary column down by repeating the column's whole expression in it. A filter
+    on a generator's output stays where it is.
+    """
+    return F.explode(F.array(value))

@@ -55,7 +55,10 @@ def parse_compact_date(text: Column) -> Column:
 
 def parse_year_month(code: Column) -> Column:
     """The first day of a ``yyyyMM`` month given as text or as a number; null unless the month is real."""
-    return parse_compact_date(F.concat(code.cast("string"), F.lit("01")))
+    text = code.cast("string")
+    number = text.try_cast("int")
+    first_day = F.make_date((number / 100).cast("int"), number % 100, F.lit(1))
+    return F.when(text.rlike(rf"\A{_YEAR}(?:0[1-9]|1[0-2])\z"), first_day)
 
 
 def month_number(day: Column) -> Column:

@@ -11,9 +11,9 @@ def lag_value(value: Column, window: WindowSpec, rows: int = 1) -> Column:
     return F.lag(value, rows).over(window)
 
 
-def fill_forward(value: Column, window: WindowSpec) -> Column:
-    """The value, or the last earlier one that is not null."""
-    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def fill_forward(value: Column, window: WindowSpec, rows: int = 0) -> Column:
+    """The last value that is not null, on this row or as of ``rows`` rows earlier."""
+    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -rows))
 
 
 def log_return(close: Column, window: WindowSpec, rows: int = 1) -> Column:
@@ -26,11 +26,14 @@ def forward_log_return(close: Column, window: WindowSpec, rows: int = 1) -> Colu
     return log_ratio(F.lead(close, rows).over(window), close)
 
 
-def pct_change(value: Column, window: WindowSpec, rows: int = 1, infinities: bool = False) -> Column:
-    """The fractional change from ``rows`` rows earlier. Pass a :func:`fill_forward` value to bridge gaps."""
-    return relative_change(value, lag_value(value, window, rows), infinities)
+def pct_change(value: Column, window: WindowSpec, rows: int = 1, fill: bool = False) -> Column:
+    """The fractional change from ``rows`` rows earlier. With ``fill``, a missing value counts as unchanged."""
+    if fill:
+        return relative_change(fill_forward(value, window), fill_forward(value, window, rows))
+    return relative_change(value, lag_value(value, window, rows))
 
 
-def lagged_pct_change(value: Column, window: WindowSpec, infinities: bool = False) -> Column:
+def lagged_pct_change(value: Column, window: WindowSpec, fill: bool = False) -> Column:
     """The previous row's :func:`pct_change`."""
-    return relative_change(lag_value(value, window), lag_value(value, window, 2), infinities)
+    value_back = fill_forward if fill else lag_value
+    return relative_change(value_back(value, window, 1), value_back(value, window, 2))

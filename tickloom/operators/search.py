@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.records import computed_once
+
 
 def with_insertion_point(rows: DataFrame, name: str, items: Column, value: Column, longest: int) -> DataFrame:
     """Add the number of ``items`` that are less than ``value``; 0 if either is null.
@@ -16,5 +18,5 @@ def with_insertion_point(rows: DataFrame, name: str, items: Column, value: Colum
     for bit in reversed(range(longest.bit_length())):
         step = 1 << bit
         rows = rows.withColumn(name, found + F.when(F.get(items, found + (step - 1)) < value, step).otherwise(0))
-    # A filter pushed down through the steps would double in size at each one. It cannot pass a generator.
-    return rows.withColumn(name, F.explode(F.array(found)))
+    # A filter pushed down through the steps would double in size at each one.
+    return rows.withColumn(name, computed_once(found))

@@ -161,23 +161,39 @@ class OrderedSeries:
 
     def _lent_rows(self, sliced: DataFrame, reach: Reach) -> DataFrame:
         """Copy the rows at the edge of each slice to every other slice that has them within ``reach``."""
-        nearest_first = list(map(F.asc_nulls_last if reach.forward else F.desc_nulls_first, self.order))
+        nearest_first = map(F.asc_nulls_last if reach.forward else F.desc_nulls_first, self.order)
         kinds = [F.when(condition, kind) for kind, condition in enumerate(reach.among)] or [F.lit(0)]
-        in_slice = Window.partitionBy(*self.partition, "_kind").orderBy(*nearest_first)
-        edges = (
+        lender = [*self.partition, "_kind"]
+        edges = checkpoint(
             sliced.withColumn("_kind", F.explode(F.array(*kinds)))
             .where(F.col("_kind").isNotNull())
-            .withColumn("_nth", F.row_number().over(in_slice))
+            .withColumn("_nth", F.row_number().over(Window.partitionBy(*lender).orderBy(*nearest_first)))
             .where(F.col("_nth") <= reach.rows)
         )
-        # A row is lent from slice to slice, up to the one in which enough nearer rows have turned up.
-        in_series = Window.partitionBy(*self.keys, "_kind").orderBy(*nearest_first)
+        lent = join_null_safe(edges, self._loans(edges, reach), lender).where(F.col("_nth") <= F.col("_quota"))
+        return lent.withColumn("_slice", F.col("_borrower")).select(*sliced.columns).drop("_last_slice")
+
+    def _loans(self, edges: DataFrame, reach: Reach) -> DataFrame:
+        """How many edge rows each slice lends to which others, worked out from one count per slice.
+
+        Usually a slice lends all of them to its neighbour. If that has too few rows of its own to pass on, the
+        slices beyond it borrow the rest.
+        """
         direction, series_end = (-1, F.lit(0)) if reach.forward else (1, F.col("_last_slice"))
+        series = Window.partitionBy(*self.keys, "_kind")
+        outward = series.orderBy(F.col("_slice") * direction)
+        within_reach = series.orderBy("_passed").rangeBetween(1 - reach.rows, Window.currentRow)
+        quota = reach.rows - (F.col("_passed") - F.col("_lender._passed"))
         return (
-            edges.withColumn("_farthest", F.coalesce(F.lag("_slice", reach.rows).over(in_series), series_end))
-            .where(F.col("_farthest") != F.col("_slice"))
-            .withColumn("_slice", F.explode(F.sequence(F.col("_slice") + direction, "_farthest")))
-            .drop("_kind", "_nth", "_farthest", "_last_slice")
+            edges.groupBy(*self.partition, "_kind", "_last_slice")
+            .agg(F.count("*").alias("_rows"))
+            .withColumn("_passed", F.sum("_rows").over(outward))
+            .withColumn("_next_lender", F.coalesce(F.lead("_slice").over(outward), series_end))
+            .withColumn("_lenders", F.collect_list(F.struct("_slice", "_passed")).over(within_reach))
+            .where(F.col("_next_lender") != F.col("_slice"))
+            .withColumn("_borrower", F.explode(F.sequence(F.col("_slice") + direction, "_next_lender")))
+            .withColumn("_lender", F.explode("_lenders"))
+            .select(*self.keys, "_kind", "_lender._slice", "_borrower", quota.alias("_quota"))
         )
 
     def _carried_totals(self, rows: DataFrame, totals: dict[str, Total]) -> DataFrame:

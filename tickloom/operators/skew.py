@@ -40,13 +40,16 @@ def slice_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
     return size if largest > size else None
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of groups larger than a slice, at most ``MAX_SLICES`` and ready to broadcast; None without any.
+def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys larger than a slice, or None without any. Null keys are ordinary.
 
-    The keys are fixed once, so that every use of them, and every retried task, sees the same ones.
+    The heavy keys, about ``MAX_SLICES`` at most, are fixed once and broadcast, so that both parts and every retried
+    task see the same ones.
     """
-    size = slice_size(rows, keys)
+    keyed = rows.where(F.col(key).isNotNull())
+    size = slice_size(keyed, [key])
     if size is None:
-        return None
-    heavy = _estimated_sizes(rows, keys).where(F.col("_size") > size).select(*keys)
-    return F.broadcast(rows.sparkSession.createDataFrame(heavy.toArrow(), heavy.schema))
+        return rows, None
+    found = _estimated_sizes(keyed, [key]).where(F.col("_size") > size).select(key)
+    heavy = F.broadcast(rows.sparkSession.createDataFrame(found.toArrow(), found.schema))
+    return rows.join(heavy, key, "left_anti"), rows.join(heavy, key, "left_semi")

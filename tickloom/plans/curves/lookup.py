@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import percent_to_fraction
-from tickloom.operators.asof import nearest_marks, number_marks
+from tickloom.operators.asof import nearest_marks
 from tickloom.operators.search import with_insertion_point
-from tickloom.plans.curves.quality import checked_knots, curve_verdicts, dated_files
+from tickloom.operators.series import OrderedSeries, so_far
+from tickloom.plans.curves.quality import checked_knots, dated_files
 from tickloom.scratch import materialize
 from tickloom.settings import MAX_BROADCAST_KNOTS
 
@@ -86,9 +87,11 @@ def _search_packed(requests: DataFrame, curves: DataFrame, maturity: str, most_k
 
 
 def _number(knots: DataFrame) -> DataFrame:
-    faulty = materialize(curve_verdicts(knots).where(~F.col("usable")))
-    judged = checked_knots(knots).drop("sound").join(faulty, "curve_id", "left").fillna({"usable": True})
-    return number_marks(materialize(judged), "curve_id", "tenor_days", "knot_no")
+    checked = materialize(checked_knots(knots))
+    faulty = materialize(checked.where(~F.col("sound")).select("curve_id", F.col("sound").alias("usable")).distinct())
+    series = OrderedSeries.measure(checked, ["curve_id"], ["tenor_days"])
+    numbered = series.accumulate(checked.drop("sound"), knot_no=so_far("sum", F.lit(1)))
+    return numbered.join(faulty, "curve_id", "left").fillna({"usable": True})
 
 
 def _search_sorted(requests: DataFrame, knots: DataFrame, maturity: str, request_id: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import parse_decimal, percent_to_fraction
+from tickloom.functions.records import computed_once
 from tickloom.functions.text import column_index
 from tickloom.functions.times import month_number, parse_year_month
-from tickloom.sources.lines import file_layouts, is_data_line, number_data_lines, read_lines
+from tickloom.sources.lines import file_layouts, number_data_lines, read_lines
 from tickloom.sources.store import ScreenedTable
 
 # Each column's name in a factor file's header, and in our tables.
@@ -33,12 +34,14 @@ def _layouts(lines: DataFrame) -> DataFrame:
 
 def _with_values(lines: DataFrame, rescale: Collection[str] = tuple(FACTORS)) -> DataFrame:
     """Add ``month_start``, null unless the line is a monthly one, and the numbers in the known columns."""
-    first_field = F.trim(F.substring_index("line_text", ",", 1))
-    values = {"month_start": F.when(is_data_line(), parse_year_month(first_field))}
+    texts, numbers = {"month_text": F.trim(F.get("fields", 0))}, {}
     for name, column in FILE_COLUMNS.items():
-        number = parse_decimal(F.trim(F.get("fields", f"{column}_at")))
-        values[column] = percent_to_fraction(number) if name in rescale else number
-    return lines.withColumn("fields", F.split("line_text", ",")).withColumns(values)
+        texts[column] = F.trim(F.get("fields", f"{column}_at"))
+        number = parse_decimal(F.col(column))
+        numbers[column] = percent_to_fraction(number) if name in rescale else number
+    month_start = F.when(F.col("line_no") > F.col("header_no"), parse_year_month(F.col("month_text")))
+    split = lines.withColumn("fields", F.split("line_text", ",")).withColumns(texts)
+    return split.withColumn("month_start", computed_once(month_start)).withColumns(numbers)
 
 
 def monthly_lines(lines: DataFrame) -> DataFrame:

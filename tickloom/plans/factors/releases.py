@@ -31,7 +31,8 @@ class FactorStore:
 
     def load(self, lines: DataFrame) -> None:
         """Insert the new months of some releases, and replace the ones they revise."""
-        self._months.merge(monthly_lines(lines).select(_market(), "*"))
+        stated = monthly_lines(lines).select(_market(), "*")
+        self._months.merge(latest_per_key(stated, self._months.keys, self._months.precedence))
 
     def read(self) -> DataFrame:
         return self._months.read().select("market", "month_start", *FACTORS.values(), "file_path")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import month_number
 from tickloom.functions.windows import lag_value, pct_change
-from tickloom.operators.skew import heavy_keys
+from tickloom.operators.skew import split_heavy
 from tickloom.plans.prices.quality import known_volume, sound_bars, without_resends
 
 
@@ -43,16 +43,21 @@ def daily_bars(bars: DataFrame, maxima: Mapping[str, Column] | None = None) -> D
         **{name: (value, F.max(name)) for name, value in maxima.items()},
     }
 
-    def reduce_to_days(parts: DataFrame) -> DataFrame:
-        days = without_resends(parts).groupBy("ticker", "trade_date")
-        return days.agg(*[of_day.alias(name) for name, (_, of_day) in measures.items()])
+    def one_bar_days(raw: DataFrame) -> DataFrame:
+        of_bars = [of_bar.alias(name) for name, (of_bar, _) in measures.items()]
+        return sound_bars(raw).select("ticker", "trade_date", *of_bars)
 
-    parts = sound_bars(bars).select("ticker", "trade_date", *[of_bar.alias(name) for name, (of_bar, _) in measures.items()])
-    heavy = heavy_keys(bars, ["ticker"])
-    if heavy is not None:
-        heavy_days = reduce_to_days(parts.join(heavy, "ticker", "left_semi"))
-        parts = parts.join(heavy, "ticker", "left_anti").unionByName(heavy_days)
-    return reduce_to_days(parts.repartition("ticker")).drop("row_no")
+    def combined(parts: DataFrame) -> DataFrame:
+        of_days = [of_day.alias(name) for name, (_, of_day) in measures.items()]
+        return parts.groupBy("ticker", "trade_date").agg(*of_days)
+
+    ordinary, oversized = split_heavy(bars, "ticker")
+    parts = one_bar_days(ordinary)
+    if oversized is not None:
+        parts = parts.unionByName(combined(without_resends(one_bar_days(oversized))))
+    next_epoch = F.lead("bar_epoch").over(Window.partitionBy("ticker").orderBy("bar_epoch", "row_no"))
+    last_sent = parts.withColumn("resent", next_epoch.eqNullSafe(F.col("bar_epoch"))).where(~F.col("resent"))
+    return combined(last_sent).drop("row_no")
 
 
 def monthly_returns(bars: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.records import as_rows, record
-from tickloom.functions.windows import fill_forward, forward_log_return, lag_value, log_return, pct_change
+from tickloom.functions.windows import forward_log_return, lag_value, log_return, pct_change
 from tickloom.plans.market.bars import ticker_days
 from tickloom.scratch import materialize
 
@@ -17,12 +17,12 @@ TRADING_DAYS_PER_YEAR = 252
 def horizon_features(days: DataFrame, horizons: Sequence[int] = (1, 5, 21)) -> DataFrame:
     """The forward return, lagged volume and change in forward-filled volume over each of the ``horizons``."""
     window, close, volume = ticker_days(), F.col("close_price"), F.col("volume")
-    return days.withColumn("level", fill_forward(volume, window)).select(
+    return days.select(
         "ticker",
         "trade_date",
         *[forward_log_return(close, window, rows).alias(f"fwd_return_{rows}") for rows in horizons],
         *[lag_value(volume, window, rows).alias(f"lag_vol_{rows}") for rows in horizons],
-        *[pct_change(F.col("level"), window, rows).alias(f"change_vol_{rows}") for rows in horizons],
+        *[pct_change(volume, window, rows, fill=True).alias(f"change_vol_{rows}") for rows in horizons],
     )
 
 

@@ -4,68 +4,71 @@ MLlib's k-means starts from a random draw that depends on how its input is parti
 equal groups by market beta, so the same input always gives the same styles, and never worse ones than that split.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.records import record
 from tickloom.operators.numbering import number_rows
 from tickloom.plans.models.factor_models import BETAS
 from tickloom.scratch import materialize
 
 _MAX_STEPS = 300
 
-
-def _nearest(centres: np.ndarray) -> Column:
-    """The number, from 1, of the centre nearest to a ticker's loadings."""
-    options = [record(distance=_distance(F.lit(centre)), number=F.lit(nth)) for nth, centre in enumerate(centres, start=1)]
-    return F.array_min(F.array(*options))["number"]
-
-
-def _distance(centre: Column) -> Column:
-    return F.sqrt(sum((F.col(beta) - centre[axis]) ** 2 for axis, beta in enumerate(BETAS)))
-
-
-def _distance_to_own(centres: np.ndarray, cluster: Column) -> Column:
-    return _distance(F.element_at(F.array(*map(F.lit, centres)), cluster))
+Centres = list[tuple[float, ...]]
 
 
 def style_clusters(loadings: DataFrame, clusters: int = 4, unsettled_share: float = 0.005) -> DataFrame:
     """Give each ticker with betas a ``cluster_no`` and its ``distance`` from the mean of that cluster.
 
     There are ``clusters`` clusters, none empty, or as many as there are distinct points. Steps go on until at
-    most ``unsettled_share`` of the tickers lie nearer to another centre. Each step is one aggregation that
-    returns a row per cluster.
+    most ``unsettled_share`` of the tickers lie nearer to another mean. Each step is one aggregation that returns
+    a row per cluster.
     """
     points = materialize(loadings.select("ticker", *BETAS).dropna())
     count, distinct_points = points.agg(F.count("*"), F.count_distinct(*BETAS)).first()
     if count == 0:
         return points.withColumns({"cluster_no": F.lit(1), "distance": F.lit(0.0)})
     if distinct_points <= clusters:
-        centres = np.array(sorted(points.select(*BETAS).distinct().collect()))
+        centres = sorted(points.select(*BETAS).distinct().collect())
     else:
         ranked = number_rows(points, ["beta_mkt", "ticker"], "place")
-        split = ranked.groupBy(F.floor((F.col("place") - 1) * clusters / count)).avg(*BETAS)
-        centres = np.array(sorted(split.collect()))[:, 1:]
+        centres, _ = _means(ranked, F.floor((F.col("place") - 1) * clusters / count))
 
-    means = None
+    # Whenever there is an assignment, the centres are the means of its clusters.
+    assignment = None
     for _ in range(_MAX_STEPS):
-        cluster = _nearest(centres)
-        # One pass counts the tickers that the means of this assignment would move, and finds the next means.
-        candidate = centres if means is None else means
-        steps = points.withColumn("next", _nearest(candidate)).groupBy("next")
-        found = sorted(steps.agg(F.count_if(F.col("next") != cluster), *map(F.avg, BETAS)).collect())
-        if means is not None and sum(row[1] for row in found) <= unsettled_share * count:
-            return points.withColumns({"cluster_no": cluster, "distance": _distance_to_own(means, cluster)})
-        centres, means = candidate, np.array(found)[:, 2:]
-        if len(means) < len(centres):
-            centres, means = _refilled(points, means, len(centres)), None
+        nearest = _nearest(centres)
+        means, moved = _means(points, nearest, assignment)
+        if assignment is not None and moved <= unsettled_share * count:
+            return points.withColumn("cluster_no", assignment).withColumn("distance", _distances(centres)[F.col("cluster_no") - 1])
+        if len(means) == len(centres):
+            assignment, centres = nearest, means
+        else:
+            assignment, centres = None, _refilled(points, means, len(centres))
     raise RuntimeError(f"the clusters did not settle in {_MAX_STEPS} steps")
 
 
-def _refilled(points: DataFrame, centres: np.ndarray, wanted: int) -> np.ndarray:
+def _distances(centres: Centres) -> Column:
+    squares = [sum((F.col(beta) - value) ** 2 for beta, value in zip(BETAS, centre)) for centre in centres]
+    return F.array(*map(F.sqrt, squares))
+
+
+def _nearest(centres: Centres) -> Column:
+    """The number, from 1, of the centre nearest to a ticker's loadings."""
+    distances = _distances(centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def _means(points: DataFrame, cluster: Column, former: Column | None = None) -> tuple[Centres, int]:
+    """The mean of each cluster that has points, and how many points were in another under the ``former`` assignment."""
+    moved = F.lit(False) if former is None else F.col("cluster") != former
+    clusters = points.withColumn("cluster", cluster).groupBy("cluster").agg(F.count_if(moved), *map(F.avg, BETAS))
+    found = sorted(clusters.collect())
+    return [row[2:] for row in found], sum(row[1] for row in found)
+
+
+def _refilled(points: DataFrame, centres: Centres, wanted: int) -> Centres:
     """Replace the centres that lost all their tickers by the points farthest from any remaining one."""
     while len(centres) < wanted:
-        farthest = points.orderBy(_distance_to_own(centres, _nearest(centres)).desc(), "ticker").select(*BETAS).first()
-        centres = np.vstack([centres, farthest])
+        farthest = points.orderBy(F.array_min(_distances(centres)).desc(), "ticker").select(*BETAS).first()
+        centres = [*centres, farthest]
     return centres

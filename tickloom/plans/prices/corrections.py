@@ -65,15 +65,16 @@ class PricePanel:
     def apply_by_batch(self, updates: DataFrame) -> None:
         """Merge each ``batch_no`` in a commit of its own, skipping the batches that are in already."""
         self.keyless_updates.merge(updates.where(~has_bar_key()))
-        for batch in sorted(updates.select("batch_no").distinct().collect()):
-            self._merge(updates.where(F.col("batch_no") == batch.batch_no), f"batch_{batch.batch_no}")
+        pending = set(updates.agg(F.collect_set("batch_no")).first()[0]) - self._bars.batches()
+        for batch_no in sorted(pending):
+            self._merge(updates.where(F.col("batch_no") == batch_no), batch_no)
 
     def read(self) -> DataFrame:
         """The current bars. ``update_no`` names the update that gave a bar, and is null for an untouched one."""
         return self._bars.read().select(*BAR_KEY, *BAR_VALUES, "update_no")
 
-    def _merge(self, updates: DataFrame, label: str = "") -> None:
-        self._bars.merge(update_versions(updates), label, delete_where=F.col("withdrawn"))
+    def _merge(self, updates: DataFrame, batch_no: int | None = None) -> None:
+        self._bars.merge(update_versions(updates), batch_no, delete_where=F.col("withdrawn"))
 
 
 class FeatureStore:

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import log_ratio, relative_change
 from tickloom.functions.records import as_rows, record
 from tickloom.functions.times import bar_epoch
-from tickloom.functions.windows import fill_forward, forward_log_return, lag_value, lagged_pct_change, pct_change
+from tickloom.functions.windows import fill_forward, lag_value
 from tickloom.operators.series import OrderedSeries, ahead, behind
 from tickloom.plans.prices.study import DEFAULT_STUDY, Study
 from tickloom.sources.store import StoredTable
@@ -27,14 +28,26 @@ VOLUME_FEATURES = {label: column for label, column in FEATURES.items() if column
 FEATURE_LOOKBACK = 2
 
 
+def _with_forward_return(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    fwd_return = log_ratio(F.col("_next_close"), F.col("close_price"), infinities=True)
+    with_next = bars.withColumn("_next_close", F.lead("close_price").over(window))
+    return with_next.withColumn("fwd_return", fwd_return).drop("_next_close")
+
+
 def _with_volume_features(bars: DataFrame, window: WindowSpec, fill: bool, infinities: bool) -> DataFrame:
-    volume, level = F.col("volume"), F.col("_level")
-    features = {
-        "change_vol": pct_change(level, window, infinities=infinities),
+    volume, previous, earlier = F.col("volume"), F.col("_previous"), F.col("_earlier")
+    volume_back = fill_forward if fill else lag_value
+    neighbours = {
         "lag_vol": lag_value(volume, window),
-        "change_lag_vol": lagged_pct_change(level, window, infinities),
+        "_previous": volume_back(volume, window, 1),
+        "_earlier": volume_back(volume, window, 2),
+    }
+    changes = {
+        "change_vol": relative_change(F.coalesce(volume, previous) if fill else volume, previous, infinities),
+        "change_lag_vol": relative_change(previous, earlier, infinities),
     }
-    return bars.withColumn("_level", fill_forward(volume, window) if fill else volume).withColumns(features).drop("_level")
+    featured = bars.withColumns(neighbours).withColumns(changes)
+    return featured.select(*bars.columns, "change_vol", "lag_vol", "change_lag_vol")
 
 
 def with_features(bars: DataFrame, order: Sequence[str], kept: Column) -> DataFrame:
@@ -47,8 +60,7 @@ def with_features(bars: DataFrame, order: Sequence[str], kept: Column) -> DataFr
     window = series.window
 
     def calculate(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("fwd_return", forward_log_return(F.col("close_price"), window)).where(kept)
-        return _with_volume_features(rows, window, fill=True, infinities=True)
+        return _with_volume_features(_with_forward_return(rows, window).where(kept), window, fill=True, infinities=True)
 
     kept_with_volume = kept & F.col("volume").isNotNull()
     return series.compute(bars, calculate, ahead(1), behind(FEATURE_LOOKBACK, kept, kept_with_volume))
@@ -86,8 +98,9 @@ def forward_returns(bars: DataFrame) -> DataFrame:
     """The next-bar log return of every bar of the panel. Bars without a ticker form no series and get null."""
     bars = bars.select("row_no", "ticker", "date_text", "close_price")
     series = OrderedSeries.measure(bars, ["ticker"], ["date_text", "row_no"])
-    fwd_return = F.when(F.col("ticker").isNotNull(), forward_log_return(F.col("close_price"), series.window))
-    return series.compute(bars, lambda rows: rows.withColumn("fwd_return", fwd_return), ahead(1)).drop("close_price")
+    returns = series.compute(bars, lambda rows: _with_forward_return(rows, series.window), ahead(1))
+    fwd_return = F.when(F.col("ticker").isNotNull(), F.col("fwd_return")).alias("fwd_return")
+    return returns.select("row_no", "ticker", "date_text", fwd_return)
 
 
 def volume_changes(bars: DataFrame, fill: bool = False, infinities: bool = False) -> DataFrame:

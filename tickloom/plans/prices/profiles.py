@@ -12,7 +12,7 @@ from tickloom.functions.numbers import finite_or_null, is_finite
 from tickloom.functions.records import as_rows, record
 from tickloom.functions.times import written_date
 from tickloom.operators.series import OrderedSeries, overall, so_far
-from tickloom.operators.skew import heavy_keys
+from tickloom.operators.skew import split_heavy
 from tickloom.plans.prices.features import FEATURES, VOLUME_FEATURES, feature_series, price_features
 from tickloom.plans.prices.quality import traded_bars
 from tickloom.plans.prices.study import DEFAULT_STUDY, Study
@@ -71,11 +71,10 @@ def feature_summary(bars: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 
     Spark's exact median holds a group's values in memory, so oversized tickers get theirs by ranking instead.
     """
-    heavy = heavy_keys(bars, ["ticker"])
-    ordinary = bars if heavy is None else bars.join(heavy, "ticker", "left_anti")
+    ordinary, oversized = split_heavy(bars, "ticker")
     summary = _per_feature(price_features(ordinary, study), ["ticker"], _profile_with_median)
-    if heavy is not None:
-        features = materialize(price_features(bars.join(heavy, "ticker", "left_semi"), study))
+    if oversized is not None:
+        features = materialize(price_features(oversized, study))
         profiles = _per_feature(features, ["ticker"], _profile)
         summary = summary.unionByName(profiles.join(_medians_by_rank(features), ["ticker", "feature"], "left"))
     counts = ["null_count", "infinite_count", "finite_count"]

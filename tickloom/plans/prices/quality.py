@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite
+from tickloom.functions.records import computed_once
 from tickloom.functions.times import bar_epoch, written_date
 from tickloom.operators.keyed import latest_per_key
 
@@ -24,8 +25,7 @@ def known_volume() -> Column:
 def timed_bars(bars: DataFrame) -> DataFrame:
     """The bars with a well-formed time, with its instant (``bar_epoch``) and local day (``trade_date``) instead."""
     text = F.col("date_text")
-    # Filtering a generator's output parses each time once. A plain filter would be pushed down and parse it again.
-    timed = bars.withColumn("bar_epoch", F.explode(F.array(bar_epoch(text)))).where(F.col("bar_epoch").isNotNull())
+    timed = bars.withColumn("bar_epoch", computed_once(bar_epoch(text))).where(F.col("bar_epoch").isNotNull())
     return timed.withColumn("trade_date", written_date(text)).drop("date_text")
 
 

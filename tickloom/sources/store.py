@@ -7,7 +7,6 @@ is never disturbed. A table has one writer at a time.
 """
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -27,7 +26,7 @@ _WHOLE, _PART = "whole", "part"
 class _Commit(NamedTuple):
     number: int
     kind: str
-    label: str
+    batch_no: int | None
     folder: str
 
 
@@ -42,9 +41,9 @@ class _CommitFolder:
     def exists(self) -> bool:
         return bool(self._commits())
 
-    def labels(self) -> set[str]:
-        """The labels of the batches that the table has taken in."""
-        return {commit.label for commit in self._commits() if commit.label}
+    def batches(self) -> set[int]:
+        """The numbers of the batches that the table has taken in."""
+        return {commit.batch_no for commit in self._commits()} - {None}
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now. Its other subfolders may be expired."""
@@ -54,9 +53,9 @@ class _CommitFolder:
         commits = []
         for marker in SharedPath(self.spark, f"{self.path}/*/{_MARKER}").matches():
             folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _attempt, label = folder.rsplit("/", 1)[1].split("-", 3)
-            commits.append(_Commit(int(number), kind, label, folder))
-        return sorted(commits)
+            number, kind, _attempt, *batch = folder.rsplit("/", 1)[1].split("-", 3)
+            commits.append(_Commit(int(number), kind, int(batch[0]) if batch else None, folder))
+        return commits
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
@@ -65,17 +64,17 @@ class _CommitFolder:
         start = max((commit.number for commit in commits if commit.kind == _WHOLE), default=0)
         return [commit for commit in commits if commit.number >= start]
 
-    def _next_number(self, label: str = "") -> int | None:
-        """The number of the next commit, or None if the batch with this label is in already."""
-        if not re.fullmatch(r"[\w-]*", label, re.ASCII):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
+    def _next_number(self, batch_no: int | None = None) -> int | None:
+        """The number of the next commit, or None if this batch is in already."""
         commits = self._commits()
-        if label and any(commit.label == label for commit in commits):
+        if batch_no is not None and any(commit.batch_no == batch_no for commit in commits):
             return None
         return commits[-1].number + 1 if commits else 1
 
-    def _write(self, rows: DataFrame, number: int, kind: str, label: str = "") -> None:
-        folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
+    def _write(self, rows: DataFrame, number: int, kind: str, batch_no: int | None = None) -> None:
+        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        if batch_no is not None:
+            folder += f"-{batch_no}"
         rows.write.parquet(folder, partitionBy=self.partition_by)
         SharedPath(self.spark, f"{folder}/{_MARKER}").create(rows.schema.json())
 
@@ -97,10 +96,10 @@ class StoredTable(_CommitFolder):
         self._write(rows, self._next_number(), _WHOLE)
         return self.read()
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows``, unless a batch with this ``label`` was added before."""
-        if number := self._next_number(label):
-            self._write(rows, number, _PART, label)
+    def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Add ``rows``, unless this ``batch_no`` was added before."""
+        if number := self._next_number(batch_no):
+            self._write(rows, number, _PART, batch_no)
 
     def read(self) -> DataFrame:
         return self._scan(self._live_commits())
@@ -169,28 +168,31 @@ class KeyedTable(_CommitFolder):
             raise FileExistsError(f"a table has already been written to {self.path}")
         self._write(rows.withColumns({"_deleted": F.lit(False), "_commit": F.lit(1)}), 1, _WHOLE)
 
-    def merge(self, rows: DataFrame, label: str = "", delete_where: Column | None = None) -> None:
-        """Insert, replace and delete rows, unless a batch with this ``label`` was merged before.
+    def merge(self, rows: DataFrame, batch_no: int | None = None, delete_where: Column | None = None) -> None:
+        """Insert, replace and delete rows, unless this ``batch_no`` was merged before.
 
         A deletion is a version like any other, so a late row of lower precedence cannot undo it.
         """
-        if number := self._next_number(label):
+        if number := self._next_number(batch_no):
             deleted = F.lit(False) if delete_where is None else delete_where
-            self._write(rows.withColumns({"_deleted": deleted, "_commit": F.lit(number)}), number, _PART, label)
+            self._write(rows.withColumns({"_deleted": deleted, "_commit": F.lit(number)}), number, _PART, batch_no)
             if len(self._live_commits()) > self.compact_after:
                 self.compact()
 
-    def replace_part(self, part: Callable[[DataFrame], DataFrame], fresh: DataFrame, label: str = "") -> None:
-        """Turn the rows that ``part`` picks from this table into ``fresh``, merging only what is new, changed or gone."""
+    def replace_part(self, part: Callable[[DataFrame], DataFrame], fresh: DataFrame, batch_no: int | None = None) -> None:
+        """Turn the rows that ``part`` picks from this table into ``fresh``, whose keys must not be null.
+
+        Only the rows that are new, changed or gone are merged.
+        """
         if not self.exists():
-            self.merge(fresh, label)
+            self.merge(fresh, batch_no)
             return
         values = [name for name in fresh.columns if name not in self.keys]
         old = part(self.read()).select(*self.keys, F.struct(*values).alias("_old"))
         new = fresh.select(*self.keys, F.struct(*values).alias("_new"))
         changes = old.join(new, self.keys, "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
         changes = changes.select(*self.keys, "_new.*", F.isnull("_new").alias("_deleted"))
-        self.merge(changes.select(*fresh.columns, "_deleted"), label, F.col("_deleted"))
+        self.merge(changes.select(*fresh.columns, "_deleted"), batch_no, F.col("_deleted"))
 
     def compact(self) -> None:
         """Rewrite the table as one commit, sorted by key within files so that reads of some keys skip the rest."""
@@ -212,7 +214,7 @@ class KeyedTable(_CommitFolder):
         if len(commits) == 1:
             return settled
         contenders = self._scan(commits[1:])
-        touched = contenders.select(*self.keys)
+        touched = contenders.select(*self.keys).distinct()
         if self.precedence:
             contenders = contenders.unionByName(join_null_safe(settled, touched, self.keys, "left_semi"))
         untouched = join_null_safe(settled, touched, self.keys, "left_anti")

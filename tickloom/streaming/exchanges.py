@@ -23,14 +23,14 @@ class GroupLists(StreamJob):
         super().__init__(spark, folder)
         self.pages = KeyedTable(spark, f"{folder}/pages", ["exchange_group", "page_no"])
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
         pairs = batch.select(*TABLES[self.input_table])
         if self.pages.exists():
             touched = pairs.select("exchange_group", page_of(F.col("pos")).alias("page_no")).distinct()
             stored = join_null_safe(self.pages.read(), touched, self.pages.keys, "left_semi")
             entries = F.inline(F.arrays_zip("positions", "items")).alias("pos", "exchange_code")
             pairs = pairs.unionByName(stored.select("exchange_group", entries))
-        self.pages.merge(code_pages(pairs.distinct()), label)
+        self.pages.merge(code_pages(pairs.distinct()), batch_no)
 
     def read(self) -> DataFrame:
         return whole_lists(self.pages.read()).select("first_pos", "exchange_group", "code_count", "codes")

@@ -29,14 +29,14 @@ class FeatureStream(StreamJob):
         self._features = KeyedTable(spark, f"{folder}/features", ["row_no"])
         self._tails = KeyedTable(spark, f"{folder}/tails", ["ticker"])
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
         with cached(self._judge(batch)) as judged:
             ok = F.col("status") == "ok"
-            self.quarantine.append(judged.where(~ok).select("row_no", *PRICE_COLUMNS, "status"), label)
+            self.quarantine.append(judged.where(~ok).select("row_no", *PRICE_COLUMNS, "status"), batch_no)
             accepted = judged.where(ok).select("ticker", *_TAIL_FIELDS, "unsettled")
             features = with_features(accepted, ["bar_epoch"], kept=F.lit(True)).where("unsettled")
-            self._features.merge(features.select("row_no", "ticker", "bar_epoch", *FEATURES.values()), label)
-            self._tails.merge(self._tails_of(accepted), label)
+            self._features.merge(features.select("row_no", "ticker", "bar_epoch", *FEATURES.values()), batch_no)
+            self._tails.merge(self._tails_of(accepted), batch_no)
 
     def read(self) -> DataFrame:
         return self._features.read()

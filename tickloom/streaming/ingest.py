@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.operators.numbering import number_rows
 from tickloom.plans.files.layout import PRICE_FILE_COLUMNS
 from tickloom.plans.prices.corrections import BAR_KEY, BAR_VALUES, VERSION_ORDER, has_bar_key, update_versions
 from tickloom.sources.deliveries import decode_files, file_records, file_reports
@@ -20,9 +22,9 @@ class UpdateStream(StreamJob):
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["update_no"])
         self._updates = KeyedTable(spark, f"{folder}/updates", BAR_KEY, VERSION_ORDER)
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.merge(batch.where(~has_bar_key()), label)
-        self._updates.merge(update_versions(batch), label)
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        self.quarantine.merge(batch.where(~has_bar_key()), batch_no)
+        self._updates.merge(update_versions(batch), batch_no)
 
     def read(self) -> DataFrame:
         return self._updates.read()
@@ -43,15 +45,39 @@ class FileIngest(StreamJob):
         self.keyless_records = KeyedTable(spark, f"{folder}/keyless_records", self._RECORD)
         self._panel = KeyedTable(spark, f"{folder}/panel", BAR_KEY, self._RECORD)
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
         with cached(decode_files(batch, PRICE_FILE_COLUMNS)) as decoded:
             records = file_records(decoded).select(*BAR_KEY, *BAR_VALUES, *self._RECORD)
-            self.files.merge(file_reports(decoded), label)
-            self.keyless_records.merge(records.where(~has_bar_key()), label)
-            self._panel.merge(records.where(has_bar_key()), label)
+            self.files.merge(file_reports(decoded), batch_no)
+            self.keyless_records.merge(records.where(~has_bar_key()), batch_no)
+            self._panel.merge(records.where(has_bar_key()), batch_no)
 
     def read(self) -> DataFrame:
         return self._panel.read()
 
     def failed_files(self) -> DataFrame:
         return self.files.read().where(F.col("status") != "ok").select("file_id", "file_path", "status")
+
+
+class FolderIngest(FileIngest):
+    """:class:`FileIngest` for a folder in which the price files themselves land.
+
+    Files are numbered by batch, then by modification time and path. Spark's listing passes over files that are
+    hidden or have no bytes, so a writer should finish a file under a hidden name.
+    """
+
+    _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+    _FILE_NUMBER_BITS = 32
+
+    def catch_up(self, landing: str) -> None:
+        """Take in the files that are new in or below the ``landing`` folder, then stop."""
+        files = self.spark.readStream.format("binaryFile").schema(self._LISTING).load(landing, recursiveFileLookup=True)
+        self.start(files, availableNow=True).awaitTermination()
+
+    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
+        """Run on a ``binaryFile`` stream. Only its listing is used; tasks open the files."""
+        return super().start(stream.select("modificationTime", F.col("path").alias("file_path")), **trigger)
+
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        numbered = number_rows(batch, ["modificationTime", "file_path"], "nth")
+        super().absorb(numbered.withColumn("file_id", F.col("nth") + (batch_no << self._FILE_NUMBER_BITS)), batch_no)

@@ -1,8 +1,8 @@
 """What all streaming jobs share.
 
 Market data is corrected years after the fact, so these jobs have no watermark and drop nothing for being
-late. Their state lives in stored tables. Each table takes a micro-batch in one commit, labelled with the
-batch's number, and skips a label that it has seen; a batch that Spark runs again after a stop therefore
+late. Their state lives in stored tables. Each table takes a micro-batch in one commit, marked with the
+batch's number, and skips a number that it has seen; a batch that Spark runs again after a stop therefore
 changes nothing twice. A job that writes several tables commits the one it reads its state from last.
 """
 
@@ -39,7 +39,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, label: str) -> None:
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
         """Bring the stored tables up to date with one micro-batch."""
 
     @abstractmethod
@@ -48,7 +48,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Run on any streaming DataFrame with the input's columns. ``trigger`` is as in ``DataStreamWriter``."""
-        writer = stream.writeStream.foreachBatch(lambda batch, number: self.absorb(batch, f"batch_{number}"))
+        writer = stream.writeStream.foreachBatch(self.absorb)
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, landing: str) -> None:

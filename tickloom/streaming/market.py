@@ -20,7 +20,7 @@ class LatestPrices(StreamJob):
         super().__init__(spark, folder)
         self._board = KeyedTable(spark, f"{folder}/board", ["ticker"])
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
         bars = sound_bars(batch).select("ticker", *self._BAR)
         if self._board.exists():
             shown = self._board.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")
@@ -28,7 +28,7 @@ class LatestPrices(StreamJob):
         nth_latest = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("bar_epoch")))
         last_two = without_resends(bars).withColumn("nth", nth_latest).where(F.col("nth") <= 2)
         newest_first = F.sort_array(F.collect_list(F.struct(*self._BAR)), asc=False)
-        self._board.merge(last_two.groupBy("ticker").agg(newest_first.alias("bars")), label)
+        self._board.merge(last_two.groupBy("ticker").agg(newest_first.alias("bars")), batch_no)
 
     def read(self) -> DataFrame:
         latest, previous_close = F.col("bars")[0], F.get("bars", 1)["close_price"]
@@ -55,16 +55,16 @@ class DailyVolume(StreamJob):
         self._bars = KeyedTable(spark, f"{folder}/bars", ["utc_day", "ticker", "bar_epoch"], ["row_no"])
         self._totals = KeyedTable(spark, f"{folder}/totals", ["country", "trade_date"])
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
         bars = sound_bars(batch).withColumns({"utc_day": utc_day_number(F.col("bar_epoch")), "volume": known_volume()})
-        self._bars.merge(bars.select(*self._bars.keys, "row_no", *self._totals.keys, "close_price", "volume"), label)
+        self._bars.merge(bars.select(*self._bars.keys, "row_no", *self._totals.keys, "close_price", "volume"), batch_no)
 
         # An offset is under a day, so a bar's local day is at most one away from its day in UTC.
         utc_days = bars.agg(F.collect_set("utc_day")).first()[0]
-        is_touched = self._near(F.unix_date("trade_date"), utc_days, 1)
+        is_touched = self._near("trade_date", "date_from_unix_date({})", utc_days, 1)
         totals = (
             self._bars.read()
-            .where(self._near(F.col("utc_day"), utc_days, 2) & is_touched & F.col("country").isNotNull())
+            .where(self._near("utc_day", "{}", utc_days, 2) & is_touched & F.col("country").isNotNull())
             .groupBy(*self._totals.keys)
             .agg(
                 F.count("*").alias("bar_count"),
@@ -72,15 +72,16 @@ class DailyVolume(StreamJob):
                 F.zeroifnull(F.sum(F.col("close_price") * F.col("volume"))).alias("turnover"),
             )
         )
-        self._totals.replace_part(lambda stored: stored.where(is_touched), totals, label)
+        self._totals.replace_part(lambda stored: stored.where(is_touched), totals, batch_no)
 
     def read(self) -> DataFrame:
         return self._totals.read()
 
     @staticmethod
-    def _near(day: Column, days: list[int], margin: int) -> Column:
-        """A literal filter, bounded by the calendar, that lets the scan skip the files of all other days."""
-        return day.isin(sorted({near for each in days for near in range(each - margin, each + margin + 1)}))
+    def _near(column: str, literal: str, days: list[int], margin: int) -> Column:
+        """A list of days, bounded by the calendar, as a filter that lets the scan skip the files of all others."""
+        near = sorted({day + shift for day in days for shift in range(-margin, margin + 1)})
+        return F.expr(f"{column} IN ({', '.join(map(literal.format, near))})") if near else F.lit(False)
 
 
 class TradingSpells(StreamJob):
@@ -98,7 +99,7 @@ class TradingSpells(StreamJob):
         self._gap = gap_seconds
         self._spells = KeyedTable(spark, f"{folder}/spells", ["ticker", "start_epoch"])
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
         def of_batch_tickers(spells: DataFrame) -> DataFrame:
             return spells.join(batch.select("ticker").distinct(), "ticker", "left_semi")
 
@@ -110,7 +111,7 @@ class TradingSpells(StreamJob):
         by_start = Window.partitionBy("ticker").orderBy("start_epoch")
         silence = F.col("start_epoch") - F.max("end_epoch").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
         numbered = spans.withColumn("breaks", silence >= self._gap).withColumn("spell", F.count_if("breaks").over(by_start))
-        self._spells.replace_part(of_batch_tickers, self._joined(numbered, F.col("spell")), label)
+        self._spells.replace_part(of_batch_tickers, self._joined(numbered, F.col("spell")), batch_no)
 
     def read(self) -> DataFrame:
         return self._spells.read()

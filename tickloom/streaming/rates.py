@@ -34,9 +34,9 @@ class RateService(StreamJob):
         finally:
             self.spark.conf.unset(_STATE_PROVIDER)
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
         answers = self._book.interpolate(batch, "request_id")
-        self._answers.append(answers.select(*TABLES[self.input_table], "zero_rate"), label)
+        self._answers.append(answers.select(*TABLES[self.input_table], "zero_rate"), batch_no)
 
     def read(self) -> DataFrame:
         return self._answers.read()
