@@ -60,7 +60,8 @@ def partial_factors(
 
 def gather_factors(partials: DataFrame, key: str) -> DataFrame:
     """One row per key with its ``row_count`` and its ``factors``, about one for each task that saw the key."""
-    return partials.groupBy(key).agg(F.sum("row_count").alias("row_count"), F.flatten(F.collect_list("factor")).alias("factors"))
+    factors = F.flatten(F.collect_list("factor"))
+    return partials.groupBy(key).agg(F.sum("row_count").alias("row_count"), factors.alias("factors"))
 
 
 def merged_factors(factors: pa.Array, shape: tuple[int, ...]) -> np.ndarray:
@@ -75,7 +76,7 @@ def merged_factors(factors: pa.Array, shape: tuple[int, ...]) -> np.ndarray:
 def solve(gathered: DataFrame, predictor_count: int) -> DataFrame:
     """Replace gathered ``factors`` by ``coefficients`` (the intercept first), ``squared_error`` and ``r_squared``.
 
-    All three are null if the target is constant or the best fit is not unique.
+    All three are null if the best fit is not unique, and ``r_squared`` also if the target is constant.
     """
     width = predictor_count + 2
 
@@ -85,21 +86,30 @@ def solve(gathered: DataFrame, predictor_count: int) -> DataFrame:
         scaled = factor / np.where(lengths > 0, lengths, 1)
         scaled[~np.isfinite(scaled)] = 0
         unique = np.linalg.svd(scaled[:, :-1, :-1], compute_uv=False)[:, -1] > RANK_TOLERANCE
-        defined = unique & (np.linalg.norm(scaled[:, 1:, -1], axis=1) > RANK_TOLERANCE)
-        factor[~defined] = np.eye(width)
+        varies = np.linalg.norm(scaled[:, 1:, -1], axis=1) > RANK_TOLERANCE
+        factor[~unique] = np.eye(width)
         coefficients = np.linalg.solve(factor[:, :-1, :-1], factor[:, :-1, -1:])[:, :, 0]
         squared_error, variation = factor[:, -1, -1] ** 2, (factor[:, 1:, -1] ** 2).sum(axis=1)
-        fields = [pa.array(list(coefficients), pa.list_(pa.float64())), squared_error, 1 - squared_error / variation]
-        return pa.StructArray.from_arrays(fields, ["coefficients", "squared_error", "r_squared"], mask=pa.array(~defined))
+        fields = {
+            "coefficients": pa.array(list(coefficients), pa.list_(pa.float64())),
+            "squared_error": pa.array(squared_error),
+            "r_squared": pa.array(1 - squared_error / np.where(varies, variation, 1), mask=~varies),
+        }
+        return pa.StructArray.from_arrays(fields.values(), list(fields), mask=pa.array(~unique))
 
     fitted = F.arrow_udf(fit, "coefficients array<double>, squared_error double, r_squared double")
     return gathered.withColumn("_fit", fitted("factors")).select("*", "_fit.*").drop("factors", "_fit")
 
 
 def least_squares(rows: DataFrame, key: str, target: str, predictors: Sequence[str], min_rows: int = 1) -> DataFrame:
-    """Fit ``target`` on an intercept and ``predictors`` for each ``key`` that has ``min_rows``; see :func:`solve`."""
+    """Fit ``target`` on an intercept and ``predictors`` for each ``key`` that has ``min_rows``.
+
+    The results are those of :func:`solve`, but all null for a constant target, which leaves nothing to explain.
+    """
     gathered = gather_factors(partial_factors(rows, key, [*predictors, target]), key)
-    return solve(gathered.where(F.col("row_count") >= min_rows), len(predictors))
+    fits = solve(gathered.where(F.col("row_count") >= min_rows), len(predictors))
+    varies = F.col("r_squared").isNotNull()
+    return fits.withColumns({name: F.when(varies, F.col(name)) for name in ("coefficients", "squared_error")})
 
 
 def named_coefficients(*names: str) -> list[Column]:

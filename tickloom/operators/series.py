@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.keyed import join_null_safe
 from tickloom.operators.search import with_insertion_point
 from tickloom.operators.skew import SAMPLE_SEED, SAMPLES_PER_SLICE, slice_size
+from tickloom.scratch import checkpoint
 
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINERS = {"sum": lambda a, b: F.coalesce(a + b, a, b), "min": F.least, "max": F.greatest}
@@ -70,6 +71,10 @@ def overall(how: str, value: Column) -> Total:
     return Total(how, value, Window.unboundedFollowing)
 
 
+def _from_start(window: WindowSpec, until: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, until)
+
+
 def _place_in_order(order: Sequence[str]) -> Column:
     """One value that compares as the order columns do with nulls last."""
     return F.struct(*[part for name in order for part in (F.isnull(name).alias(f"{name}_missing"), F.col(name))])
@@ -139,7 +144,7 @@ class OrderedSeries:
     def accumulate(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """Add one column per named :class:`Total`."""
         within_slice = {
-            name: _AGGREGATES[total.how](total.value).over(self.window.rowsBetween(Window.unboundedPreceding, total.until))
+            name: _AGGREGATES[total.how](total.value).over(_from_start(self.window, total.until))
             for name, total in totals.items()
         }
         if self.cuts is None:
@@ -204,6 +209,6 @@ class OrderedSeries:
             aggregate = _AGGREGATES[total.how]
             until = total.until if total.until == Window.unboundedFollowing else -1
             own.append(aggregate(total.value).alias(name))
-            carried.append(aggregate(name).over(slices.rowsBetween(Window.unboundedPreceding, until)).alias(name))
+            carried.append(aggregate(name).over(_from_start(slices, until)).alias(name))
         per_slice = self._sliced(rows, "inner").groupBy(*self.partition).agg(*own)
         return per_slice.select(*self.partition, F.struct(*carried).alias("_carried"))

@@ -44,7 +44,8 @@ class CurveBook:
         else:
             located = _search_sorted(requests, self._curves, maturity, request_id)
         answerable = F.col("usable") & F.col(maturity).isNotNull()
-        return located.select(*requests.columns, "usable", *[F.when(answerable, F.col(name)).alias(name) for name in BRACKET])
+        bracket = [F.when(answerable, F.col(name)).alias(name) for name in BRACKET]
+        return located.select(*requests.columns, "usable", *bracket)
 
     def interpolate(self, requests: DataFrame, request_id: str, maturity: str = "maturity_days") -> DataFrame:
         """Add to :meth:`bracket` a ``status`` and the ``zero_rate``, a fraction.
@@ -69,7 +70,11 @@ def _pack(knots: DataFrame) -> DataFrame:
     return (
         checked_knots(knots)
         .groupBy("curve_id")
-        .agg(F.bool_and("sound").alias("usable"), ordered["tenor_days"].alias("_tenors"), ordered["rate"].alias("_rates"))
+        .agg(
+            F.bool_and("sound").alias("usable"),
+            ordered["tenor_days"].alias("_tenors"),
+            ordered["rate"].alias("_rates"),
+        )
     )
 
 
@@ -117,7 +122,8 @@ def days_past_lower(days: Column) -> Column:
 def _rate_in_bracket(days: Column) -> Column:
     lower_rate, upper_rate, upper_days = F.col("lower_rate"), F.col("upper_rate"), F.col("upper_days")
     slope = F.try_divide(upper_rate - lower_rate, days_past_lower(upper_days))
-    return percent_to_fraction(F.when(days == upper_days, upper_rate).otherwise(lower_rate + slope * days_past_lower(days)))
+    between = lower_rate + slope * days_past_lower(days)
+    return percent_to_fraction(F.when(days == upper_days, upper_rate).otherwise(between))
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def read_curves(spark: SparkSession, path: str, first_id: int = 1) -> tuple[Data
     """
     lines = read_lines(spark, path)
     layouts = file_layouts(lines, lambda header: {name: column_index(header_names(header), name) for name in _HEADERS})
-    files = materialize(number_rows(layouts, ["file_path"], "nth").withColumn("curve_id", F.col("nth") + (first_id - 1)))
+    numbered = number_rows(layouts, ["file_path"], "nth")
+    files = materialize(numbered.withColumn("curve_id", F.col("nth") + (first_id - 1)))
     days, rate = (F.trim(unquote(F.get("fields", name))) for name in _HEADERS)
     knots = (
         lines.join(files, "file_path")

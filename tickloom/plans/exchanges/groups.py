@@ -20,7 +20,10 @@ def code_conflicts(pairs: DataFrame) -> DataFrame:
     listings = _listings(pairs)
     contested = (
         listings.groupBy("exchange_code")
-        .agg(F.count("*").alias("listing_count"), (F.min("exchange_group") < F.max("exchange_group")).alias("contested"))
+        .agg(
+            F.count("*").alias("listing_count"),
+            (F.min("exchange_group") < F.max("exchange_group")).alias("contested"),
+        )
         .where("contested")
     )
     contested = materialize(contested)

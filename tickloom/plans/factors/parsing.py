@@ -47,7 +47,8 @@ def _with_values(lines: DataFrame, rescale: Collection[str] = tuple(FACTORS)) ->
 def monthly_lines(lines: DataFrame) -> DataFrame:
     """Every line that starts with a real month, however far down its file, with the three factors as fractions."""
     parsed = _with_values(lines.join(_layouts(lines), "file_path"))
-    return parsed.where(F.col("month_start").isNotNull()).select("file_path", "line_no", "month_start", *FACTORS.values())
+    monthly = parsed.where(F.col("month_start").isNotNull())
+    return monthly.select("file_path", "line_no", "month_start", *FACTORS.values())
 
 
 def store_factor_table(

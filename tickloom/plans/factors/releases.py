@@ -45,7 +45,8 @@ def revisions(lines: DataFrame) -> DataFrame:
     previous_path = F.lag("file_path").over(series.window)
     succession = series.compute(files, lambda rows: rows.withColumn("previous_path", previous_path), behind(1))
 
-    months = materialize(_file_months(lines).select("file_path", "month_start", F.struct(*FACTORS.values()).alias("new")))
+    stated = F.struct(*FACTORS.values()).alias("new")
+    months = materialize(_file_months(lines).select("file_path", "month_start", stated))
     compared = months.join(succession, "file_path").join(
         months.toDF("previous_path", "month_start", "old"), ["previous_path", "month_start"]
     )

@@ -95,7 +95,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     A column is ``bigint`` if every value is a 64-bit integer and none is missing, ``double`` if every value is a
     number or missing, and otherwise ``string``, as are all columns of a file without records.
     """
-    layouts = file_layouts(lines, lambda header: {"names": header_names(header), "width": F.array_size(header_names(header))})
+    layouts = file_layouts(lines, lambda header: {"names": header_names(header)})
+    layouts = layouts.withColumn("width", F.array_size("names"))
     is_record, value = F.col("is_record"), F.col("value")
     cells = (
         lines.join(layouts.drop("names"), "file_path")

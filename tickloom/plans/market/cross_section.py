@@ -49,6 +49,8 @@ def top_movers(days: DataFrame, count: int = 10) -> DataFrame:
 def country_index(days: DataFrame, base_level: float = 100) -> DataFrame:
     """Each country's equally weighted daily return, and the index that compounds it."""
     returns = days.select(*_MARKET_DAY, pct_change(F.col("close_price"), ticker_days()).alias("day_return")).dropna()
-    market = returns.groupBy(*_MARKET_DAY).agg(F.count("*").alias("ticker_count"), F.avg("day_return").alias("mean_return"))
-    to_date = Window.partitionBy("country").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    market = returns.groupBy(*_MARKET_DAY).agg(
+        F.count("*").alias("ticker_count"), F.avg("day_return").alias("mean_return")
+    )
+    to_date = Window.partitionBy("country").orderBy("trade_date")
     return market.withColumn("index_level", base_level * F.product(1 + F.col("mean_return")).over(to_date))

@@ -48,4 +48,5 @@ def daily_excess_returns(
         F.datediff(F.lead("trade_date").over(ticker_days()), "trade_date").alias("held_days"),
     )
     excess = F.col("fwd_return") - F.col("zero_rate") * F.col("held_days") / DAYS_PER_YEAR
-    return held.join(known, "trade_date", "left").select(*held.columns, "curve_id", "zero_rate", excess.alias("excess_return"))
+    rated = held.join(known, "trade_date", "left")
+    return rated.select(*held.columns, "curve_id", "zero_rate", excess.alias("excess_return"))

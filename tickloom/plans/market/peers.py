@@ -32,13 +32,14 @@ def correlated_peers(bars: DataFrame, count: int = 3, min_days: int = 20, block_
     :func:`similar_tickers` is the linear alternative.
     """
     listing = F.when(F.col("exchange_code").isNotNull(), F.struct("bar_epoch", "exchange_code"))
+    dated_return = F.when(F.col("day_return").isNotNull(), F.struct("trade_date", "day_return"))
     series = materialize(
         daily_bars(bars, {"listing": listing})
         .withColumn("day_return", log_return(F.col("close_price"), ticker_days()))
         .groupBy("ticker")
         .agg(
             F.max("listing")["exchange_code"].alias("exchange_code"),
-            F.collect_list(F.when(F.col("day_return").isNotNull(), F.struct("trade_date", "day_return"))).alias("returns"),
+            F.collect_list(dated_return).alias("returns"),
         )
         .where(F.col("exchange_code").isNotNull() & (F.array_size("returns") >= min_days))
     )
@@ -63,7 +64,8 @@ def correlated_peers(bars: DataFrame, count: int = 3, min_days: int = 20, block_
         found = []
         for own, others, scores, days in views:
             best = _best_columns(scores, count)
-            columns = [tickers.take(own[best[0]]), tickers.take(others[best[1]]), days[best].astype(np.int64), scores[best]]
+            pairs = [tickers.take(own[best[0]]), tickers.take(others[best[1]])]
+            columns = [*pairs, days[best].astype(np.int64), scores[best]]
             found.append(pa.table(columns, ["ticker", "peer", "shared_days", "correlation"]))
         return pa.concat_tables(found)
 
@@ -115,7 +117,8 @@ def similar_tickers(bars: DataFrame, count: int = 5, block_size: int = 1024, ord
         .applyInArrow(best_in_block, "ticker string, year_no int, peer string, correlation double")
     )
     distinct = candidates.repartition("ticker", "year_no").dropDuplicates(["ticker", "year_no", "peer"])
-    return _ranked(distinct, ["ticker", "year_no"], count).select("ticker", "year_no", "peer_rank", "peer", "correlation")
+    ranked = _ranked(distinct, ["ticker", "year_no"], count)
+    return ranked.select("ticker", "year_no", "peer_rank", "peer", "correlation")
 
 
 def _ranked(candidates: DataFrame, keys: list[str], count: int) -> DataFrame:

@@ -77,7 +77,8 @@ def max_drawdowns(days: DataFrame) -> DataFrame:
     tickers = falls.groupBy("ticker", "worst.ratio", "worst.peak_date", "worst.trough_date").agg(
         F.min(F.when(recovered, date)).alias("recovery_date")
     )
-    dates = [F.when(F.col("ratio") < 1, F.col(name)).alias(name) for name in ("peak_date", "trough_date", "recovery_date")]
+    fell = F.col("ratio") < 1
+    dates = [F.when(fell, F.col(name)).alias(name) for name in ("peak_date", "trough_date", "recovery_date")]
     return tickers.select("ticker", (1 - F.col("ratio")).alias("drawdown"), *dates)
 
 

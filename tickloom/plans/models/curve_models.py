@@ -29,7 +29,8 @@ def principal_components(
     """
     columns = list(map(str, maturities))
     observations = rates.groupBy("curve_set", "curve_date").pivot("maturity_days", list(maturities)).max("rate_change")
-    pooled = gather_factors(partial_factors(observations.dropna().withColumn("pool", F.lit(1)), "pool", columns), "pool")
+    complete = observations.dropna().withColumn("pool", F.lit(1))
+    pooled = gather_factors(partial_factors(complete, "pool", columns), "pool")
 
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,9 +69,10 @@ def shape_fits(knots: DataFrame, min_knots: int = 5) -> DataFrame:
         .sortWithinPartitions("curve_id")
     )
     factored = gather_factors(partial_factors(points, "curve_id", ["tenor_days", "rate"], _shape_designs), "curve_id")
+    best_shape = F.arrow_udf(_best_shapes, ", ".join(f"{name} double" for name in _SHAPE_FIELDS))
     return (
         factored.where(F.col("row_count") >= min_knots)
-        .withColumn("shape", F.arrow_udf(_best_shapes, ", ".join(f"{name} double" for name in _SHAPE_FIELDS))("factors"))
+        .withColumn("shape", best_shape("factors"))
         .select("curve_id", F.col("row_count").alias("knot_count"), "shape.*")
         .join(curve_verdicts(knots).where("usable"), "curve_id", "left_semi")
     )

@@ -39,7 +39,8 @@ def style_clusters(loadings: DataFrame, clusters: int = 4, unsettled_share: floa
         nearest = _nearest(centres)
         means, moved = _means(points, nearest, assignment)
         if assignment is not None and moved <= unsettled_share * count:
-            return points.withColumn("cluster_no", assignment).withColumn("distance", _distances(centres)[F.col("cluster_no") - 1])
+            distance = _distances(centres)[F.col("cluster_no") - 1]
+            return points.withColumn("cluster_no", assignment).withColumn("distance", distance)
         if len(means) == len(centres):
             assignment, centres = nearest, means
         else:

@@ -90,9 +90,11 @@ class DirectionModel:
         coefficients = [0.0] * (len(PREDICTORS) + 1)
         if not examples.isEmpty():
             inputs = array_to_vector(F.array(*self._inputs())).alias("features")
-            model = LogisticRegression(regParam=1e-4).fit(examples.select(inputs, F.col("rose").cast("double").alias("label")))
+            label = F.col("rose").cast("double").alias("label")
+            model = LogisticRegression(regParam=1e-4).fit(examples.select(inputs, label))
             coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
-        self._table.replace(examples.sparkSession.range(1, numPartitions=1).select(F.lit(coefficients).alias("coefficients")))
+        one_row = examples.sparkSession.range(1, numPartitions=1)
+        self._table.replace(one_row.select(F.lit(coefficients).alias("coefficients")))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the stored model's ``rise_probability``."""
@@ -110,9 +112,11 @@ def area_under_roc(scored: DataFrame, probability: str, label: str) -> DataFrame
     It is exact: each distinct score is credited with the negatives below it, by a running sum in slices.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
-    levels = scored.groupBy(probability).agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives"))
+    counts = [F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")]
+    levels = scored.groupBy(probability).agg(*counts)
     levels = materialize(levels.withColumn("curve", F.lit(1)))
-    swept = OrderedSeries.measure(levels, ["curve"], [probability]).accumulate(levels, below=before_now("sum", negatives))
+    by_score = OrderedSeries.measure(levels, ["curve"], [probability])
+    swept = by_score.accumulate(levels, below=before_now("sum", negatives))
     wins = F.sum(positives * (F.zeroifnull("below") + negatives / 2))
     return swept.agg(
         F.try_divide(wins, F.sum(positives).cast("double") * F.sum(negatives)).alias("area_under_roc"),

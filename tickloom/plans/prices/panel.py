@@ -126,5 +126,6 @@ def smoothed_closes(bars: DataFrame, weight: float = 0.1) -> DataFrame:
 
     memory = behind(math.ceil(_DOUBLE_RANGE_BITS / -math.log2(1 - weight)), is_finite(F.col("close_price")))
     closes = bars.select("row_no", "ticker", "date_text", "close_price")
-    smoothed = grouped_transform(closes, "ticker", ["date_text", "row_no"], "close_price", smooth, "smoothed_close", [memory])
+    order = ["date_text", "row_no"]
+    smoothed = grouped_transform(closes, "ticker", order, "close_price", smooth, "smoothed_close", [memory])
     return smoothed.select("row_no", "ticker", "smoothed_close")

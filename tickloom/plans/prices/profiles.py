@@ -78,7 +78,8 @@ def feature_summary(bars: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
         profiles = _per_feature(features, ["ticker"], _profile)
         summary = summary.unionByName(profiles.join(_medians_by_rank(features), ["ticker", "feature"], "left"))
     counts = ["null_count", "infinite_count", "finite_count"]
-    return summary.select("ticker", "feature", *counts, "min_value", "max_value", "mean_value", "median_value", "stddev_value")
+    statistics = ["min_value", "max_value", "mean_value", "median_value", "stddev_value"]
+    return summary.select("ticker", "feature", *counts, *statistics)
 
 
 def weekly_plot_points(features: DataFrame) -> DataFrame:
@@ -119,7 +120,9 @@ def return_correlations(features: DataFrame, min_pairs: int = 3) -> DataFrame:
     return _per_feature(features, ["ticker"], correlation, VOLUME_FEATURES)
 
 
-def yearly_quantiles(features: DataFrame, percents: Sequence[int] = CLIPPING_PERCENTS, accuracy: int = 4000) -> DataFrame:
+def yearly_quantiles(
+    features: DataFrame, percents: Sequence[int] = CLIPPING_PERCENTS, accuracy: int = 4000
+) -> DataFrame:
     """Market-wide quantiles of each feature's finite values by year, off in rank by at most 1 / ``accuracy``."""
 
     def sketch(value: Column) -> dict[str, Column]:

@@ -27,7 +27,8 @@ def ticker_feature_series(
 ) -> DataFrame:
     """One ticker's five features as labelled series: the data behind a five-panel chart."""
     chosen = features.price_features(_bars(spark, data_dir), Study(country, start, end, [ticker]))
-    return features.feature_series(chosen).select("row_no", "feature", "panel_no", "date_text", "bar_epoch", "feature_value")
+    series = features.feature_series(chosen)
+    return series.select("row_no", "feature", "panel_no", "date_text", "bar_epoch", "feature_value")
 
 
 def feature_series(spark: SparkSession, data_dir: str) -> DataFrame:

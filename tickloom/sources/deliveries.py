@@ -6,15 +6,17 @@ better way, as it splits the file.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from contextlib import suppress
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -42,14 +44,21 @@ _REPORT = pa.schema(
 _NUMBER_TYPES = {"double": pa.float64(), "bigint": pa.int64()}
 
 
-@dataclass(frozen=True)
-class FileColumn:
-    """A column to take from the files: its exact ``header`` there, and its type, ``string``, ``double`` or ``bigint``."""
+class FileColumn(NamedTuple):
+    """A column to take from the files: its exact ``header`` there, and ``string``, ``double`` or ``bigint``."""
 
     header: str
     kind: str
 
 
+class _Content(NamedTuple):
+    """What a readable file holds. ``batches`` is None if they are too large to keep."""
+
+    names: list[str]
+    record_count: int
+    batches: list[pa.RecordBatch] | None
+
+
 def listed_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Number some paths from 1, as input for :func:`decode_files`."""
     qualified = pa.array([SharedPath(spark, path).qualified() for path in paths], pa.string())
@@ -63,18 +72,9 @@ def decode_files(files: DataFrame, columns: Mapping[str, FileColumn]) -> DataFra
     that does not exist; otherwise tasks open the paths. ``columns`` maps output names to file columns. A column
     that a file lacks is null, as are NaN and unreadable numbers.
     """
-    fields = [*_REPORT, pa.field("record_no", pa.int64())]
-    values = []
-    for name, column in columns.items():
-        fields.append(pa.field(f"{name}_text", pa.string()))
-        value = F.col(f"{name}_text")
-        if column.kind != "string":
-            fields.append(pa.field(f"{name}_number", _NUMBER_TYPES[column.kind]))
-            number = F.col(f"{name}_number")
-            is_double = column.kind == "double"
-            value = F.coalesce(nan_to_null(number), parse_decimal(value)) if is_double else F.coalesce(number, parse_integer(value))
-        values.append(value.alias(name))
-    schema = pa.schema(fields)
+    texts = [(f"{name}_text", pa.string()) for name in columns]
+    numbers = [(f"{name}_number", _NUMBER_TYPES[kind]) for name, (_, kind) in columns.items() if kind != "string"]
+    schema = pa.schema([*_REPORT, ("record_no", pa.int64()), *texts, *numbers])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files_in_task = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
@@ -82,6 +82,7 @@ def decode_files(files: DataFrame, columns: Mapping[str, FileColumn]) -> DataFra
 
     wanted = files.select(*[name for name in ("file_id", "file_path", "file_bytes") if name in files.columns])
     decoded = _on_all_cores(wanted).mapInArrow(decode, from_arrow_schema(schema))
+    values = [_typed(name, column.kind).alias(name) for name, column in columns.items()]
     return decoded.select(*_REPORT.names, "record_no", *values)
 
 
@@ -95,6 +96,14 @@ def file_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("record_no").isNotNull()).drop(*_REPORT.names[1:])
 
 
+def _typed(name: str, kind: str) -> Column:
+    """A column's value, whether a file stored it as a number or as text."""
+    text, number = F.col(f"{name}_text"), F.col(f"{name}_number")
+    if kind == "double":
+        return F.coalesce(nan_to_null(number), parse_decimal(text))
+    return F.coalesce(number, parse_integer(text)) if kind == "bigint" else text
+
+
 def _on_all_cores(files: DataFrame) -> DataFrame:
     """Decoding costs far more than scanning, so input that Spark would give to a few tasks is spread out first."""
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -102,30 +111,28 @@ def _on_all_cores(files: DataFrame) -> DataFrame:
 
 
 def _decode_file(file: dict, columns: Mapping[str, FileColumn], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """One file's report, then its records. A storage failure is raised, so that Spark retries the task."""
-    report = {"file_id": file["file_id"], "file_path": file["file_path"], "file_format": format_of(file["file_path"])}
-
-    def reported(status: str, **details: object) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{**report, "status": status, **details}], schema)
-
-    try:
-        source = _open(file)
-    except FileNotFoundError:
-        yield reported(FILE_DOES_NOT_EXIST)
-        return
-    with source:
-        if report["file_format"] is None:
-            yield reported("unknown extension")
-            return
-        read = _READERS[report["file_format"]]
-        try:
-            names, record_count, held = _check(read(source))
-        except (pa.ArrowException, ValueError, OSError):
-            yield reported("unreadable")
-            return
-        yield reported("ok", record_count=record_count, column_names=names)
-        if columns:
-            yield from _records(read(source) if held is None else held, file["file_id"], columns, schema)
+    """One file's report, then its records."""
+    file_format = format_of(file["file_path"])
+    report = {"file_id": file["file_id"], "file_path": file["file_path"], "file_format": file_format}
+    content = _check(file, file_format) if file_format else None
+    if content:
+        report |= {"status": "ok", "record_count": content.record_count, "column_names": content.names}
+    elif not _exists(file):
+        report["status"] = FILE_DOES_NOT_EXIST
+    else:
+        report["status"] = "unreadable" if file_format else "unknown extension"
+    yield pa.RecordBatch.from_pylist([report], schema)
+    if content and columns:
+        batches = _read_again(file, file_format) if content.batches is None else content.batches
+        yield from _records(batches, file["file_id"], columns, schema)
+
+
+def _exists(file: dict) -> bool:
+    """Storage that cannot be reached raises here, so Spark retries the task rather than blame the file."""
+    if "file_bytes" in file:
+        return file["file_bytes"] is not None
+    storage, location = arrow_location(file["file_path"])
+    return storage.get_file_info(location).type != FileType.NotFound
 
 
 def _open(file: dict) -> pa.NativeFile:
@@ -139,7 +146,6 @@ def _open(file: dict) -> pa.NativeFile:
 
 def _open_csv(source: pa.NativeFile) -> pa.RecordBatchReader:
     """UTF-8 with a header, all as text. Short lines are padded; long lines and unclosed quotes are errors."""
-    source.seek(0)
     chunks = pd.read_csv(source, header=None, dtype=object, na_filter=False, chunksize=_CSV_CHUNK_ROWS)
     blocks = (chunk.to_numpy() for chunk in chunks)
     first = next(blocks)
@@ -160,16 +166,28 @@ def _open_parquet(source: pa.NativeFile) -> pa.RecordBatchReader:
 _READERS = {"csv": _open_csv, "parquet": _open_parquet, "feather": open_feather}
 
 
-def _check(reader: pa.RecordBatchReader) -> tuple[list[str], int, list[pa.RecordBatch] | None]:
-    """Decode a whole file. Give its column names, its number of records and, if they are small, its batches."""
-    held, size, record_count = [], 0, 0
-    for batch in reader:
-        batch.validate(full=True)
-        record_count += batch.num_rows
-        size += batch.nbytes
-        if size <= _HELD_BYTES:
-            held.append(batch)
-    return reader.schema.names, record_count, held if size <= _HELD_BYTES else None
+def _check(file: dict, file_format: str) -> _Content | None:
+    """Decode a whole file; None if that fails.
+
+    Arrow raises the same errors for damaged data as for a dropped connection, so a path gets a second attempt.
+    """
+    for _ in range(1 if "file_bytes" in file else 2):
+        held, size, record_count = [], 0, 0
+        with suppress(pa.ArrowException, ValueError, OSError), _open(file) as source:
+            reader = _READERS[file_format](source)
+            for batch in reader:
+                batch.validate(full=True)
+                record_count += batch.num_rows
+                size += batch.nbytes
+                if size <= _HELD_BYTES:
+                    held.append(batch)
+            return _Content(reader.schema.names, record_count, held if size <= _HELD_BYTES else None)
+    return None
+
+
+def _read_again(file: dict, file_format: str) -> Iterator[pa.RecordBatch]:
+    with _open(file) as source:
+        yield from _READERS[file_format](source)
 
 
 def _records(

@@ -41,7 +41,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     offsets = (
         scanned.groupBy(*splits)
         .agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
-        .withColumns({"_offset": lines_to_here - F.col("_last"), "file_path": relative_path(spark, path, F.col("_file"))})
+        .withColumn("_offset", lines_to_here - F.col("_last"))
+        .withColumn("file_path", relative_path(spark, path, F.col("_file")))
     )
     line_no = (F.col("_serial") + F.col("_offset")).alias("line_no")
     return scanned.join(materialize(offsets), splits).select("file_path", line_no, "line_text")

@@ -44,16 +44,20 @@ def read_table(
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files that share one header and have one record per line. A blank first name becomes ``_c0``.
+    """Read CSV files that share one header and have one record per line.
 
     With a ``schema``, the usual spellings of a missing value are null and dates stay text unless it says
-    otherwise. Without one, Spark infers the types.
+    otherwise. Without one, Spark infers the types. A file with another header fails the job. A blank first name
+    becomes ``_c0``; Spark cannot check such a header, so mixed files of that kind need :func:`read_csv_head`.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, inferSchema=schema is None)
-    table = reader.csv(path)
+    reader = spark.read.options(header=True, escape='"', inferSchema=schema is None)
+    found = reader.csv(path).schema
+    has_blank_name = any(name == f"_c{index}" for index, name in enumerate(found.names))
+    table = reader.csv(path, found, enforceSchema=has_blank_name)
     if schema is None:
         return table
-    return table.select(*[missing_to_null(_named(field.name)).cast(field.dataType).alias(field.name) for field in _parsed(schema)])
+    fields = _parsed(schema)
+    return table.select(*[missing_to_null(_named(each.name)).cast(each.dataType).alias(each.name) for each in fields])
 
 
 def read_csv_head(spark: SparkSession, path: str, rows: int, schema: StructType | str) -> DataFrame:

@@ -174,12 +174,14 @@ class KeyedTable(_CommitFolder):
         A deletion is a version like any other, so a late row of lower precedence cannot undo it.
         """
         if number := self._next_number(batch_no):
-            deleted = F.lit(False) if delete_where is None else delete_where
+            deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
             self._write(rows.withColumns({"_deleted": deleted, "_commit": F.lit(number)}), number, _PART, batch_no)
             if len(self._live_commits()) > self.compact_after:
                 self.compact()
 
-    def replace_part(self, part: Callable[[DataFrame], DataFrame], fresh: DataFrame, batch_no: int | None = None) -> None:
+    def replace_part(
+        self, part: Callable[[DataFrame], DataFrame], fresh: DataFrame, batch_no: int | None = None
+    ) -> None:
         """Turn the rows that ``part`` picks from this table into ``fresh``, whose keys must not be null.
 
         Only the rows that are new, changed or gone are merged.

@@ -42,7 +42,7 @@ class FeatureStream(StreamJob):
         return self._features.read()
 
     def _judge(self, batch: DataFrame) -> DataFrame:
-        """The batch after its tickers' tails, with each bar's status and whether its features are still ``unsettled``."""
+        """The batch after its tickers' tails, with each bar's status and whether its features are ``unsettled``."""
         epoch, newest = F.col("bar_epoch"), F.col("newest")
         marks = {"bar_epoch": bar_epoch(F.col("date_text")), "is_new": F.lit(True), "unsettled": F.lit(True)}
         bars = batch.select("row_no", *PRICE_COLUMNS).withColumns(marks)

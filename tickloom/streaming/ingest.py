@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.numbering import number_rows
 from tickloom.plans.files.layout import PRICE_FILE_COLUMNS
 from tickloom.plans.prices.corrections import BAR_KEY, BAR_VALUES, VERSION_ORDER, has_bar_key, update_versions
 from tickloom.sources.deliveries import decode_files, file_records, file_reports
 from tickloom.sources.store import KeyedTable
-from tickloom.streaming.job import StreamJob, cached
+from tickloom.streaming.job import ANY_FILE_AGE, StreamJob, cached
 
 
 class UpdateStream(StreamJob):
@@ -69,14 +68,11 @@ class FolderIngest(FileIngest):
     _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
     _FILE_NUMBER_BITS = 32
 
-    def catch_up(self, landing: str) -> None:
-        """Take in the files that are new in or below the ``landing`` folder, then stop."""
-        files = self.spark.readStream.format("binaryFile").schema(self._LISTING).load(landing, recursiveFileLookup=True)
-        self.start(files, availableNow=True).awaitTermination()
-
-    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Run on a ``binaryFile`` stream. Only its listing is used; tasks open the files."""
-        return super().start(stream.select("modificationTime", F.col("path").alias("file_path")), **trigger)
+    def watch(self, landing: str) -> DataFrame:
+        """The stream of paths in or below the ``landing`` folder. Tasks open the files later."""
+        reader = self.spark.readStream.schema(self._LISTING)
+        files = reader.load(landing, "binaryFile", recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+        return files.select("modificationTime", F.col("path").alias("file_path"))
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         numbered = number_rows(batch, ["modificationTime", "file_path"], "nth")

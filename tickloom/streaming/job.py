@@ -18,6 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.scratch import scratch_folder
 from tickloom.sources.tables import TABLES, declared_schema
 
+# Spark would pass over a file that lands with a modification time a week older than the newest one's.
+ANY_FILE_AGE = "36500d"
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -46,15 +49,19 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of the last batch."""
 
+    def watch(self, landing: str) -> DataFrame:
+        """The stream of Parquet files in the ``landing`` folder, with the input's declared schema."""
+        reader = self.spark.readStream.schema(declared_schema(self.input_table))
+        return reader.load(landing, "parquet", maxFileAge=ANY_FILE_AGE)
+
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Run on any streaming DataFrame with the input's columns. ``trigger`` is as in ``DataStreamWriter``."""
         writer = stream.writeStream.foreachBatch(self.absorb)
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, landing: str) -> None:
-        """Take in the Parquet files that are new in the ``landing`` folder, then stop."""
-        stream = self.spark.readStream.schema(declared_schema(self.input_table)).parquet(landing)
-        self.start(stream, availableNow=True).awaitTermination()
+        """Take in the files that are new in the ``landing`` folder, then stop."""
+        self.start(self.watch(landing), availableNow=True).awaitTermination()
 
     def replay(self, history: DataFrame, arrival: str, deliveries: int = 3) -> DataFrame:
         """Feed a stored table to a new job in about equal ``deliveries``, by its ``arrival`` column; return the result.

@@ -110,7 +110,8 @@ class TradingSpells(StreamJob):
             spans = spans.unionByName(of_batch_tickers(self._spells.read()))
         by_start = Window.partitionBy("ticker").orderBy("start_epoch")
         silence = F.col("start_epoch") - F.max("end_epoch").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = spans.withColumn("breaks", silence >= self._gap).withColumn("spell", F.count_if("breaks").over(by_start))
+        marked = spans.withColumn("breaks", silence >= self._gap)
+        numbered = marked.withColumn("spell", F.count_if("breaks").over(by_start))
         self._spells.replace_part(of_batch_tickers, self._joined(numbered, F.col("spell")), batch_no)
 
     def read(self) -> DataFrame:

@@ -35,6 +35,10 @@ class RateService(StreamJob):
             self.spark.conf.unset(_STATE_PROVIDER)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        if batch_no in self._answers.batches():
+            # The state store takes in a batch's ids only as the batch is read, so a repeated one must be read too.
+            batch.write.format("noop").mode("append").save()
+            return
         answers = self._book.interpolate(batch, "request_id")
         self._answers.append(answers.select(*TABLES[self.input_table], "zero_rate"), batch_no)
 
