@@ -1,0 +1,90 @@
+"""Sliced series give what a plain window gives, and no slice is large."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_rows, configured, frame, rows_of
+from tickloom.functions.windows import fill_forward
+from tickloom.operators.series import OrderedSeries, ahead, before_now, behind, overall, so_far
+from tickloom.operators.skew import split_heavy
+from tickloom.settings import MIN_SLICE_ROWS
+
+KEYS, ORDER = ("key",), ("time", "id")
+WHOLE = OrderedSeries(KEYS, ORDER)
+
+
+@pytest.fixture
+def rows(spark):
+    """Two long series, one with a null key, with tied and null times and long runs without a value."""
+    rng = random.Random(5)
+    made = [
+        (
+            rng.choice(["hot", "hot", None, f"k{nth % 40}"]),
+            rng.choice([None, *"abbbbc"]),
+            nth,
+            nth if nth % 23 < 2 else None,
+        )
+        for nth in range(600)
+    ]
+    return frame(spark, "key string, time string, id int, value int", made)
+
+
+@pytest.fixture
+def sliced(spark, rows):
+    with configured(spark, {MIN_SLICE_ROWS.key: "4", "spark.sql.shuffle.partitions": "1000"}):
+        series = OrderedSeries.measure(rows, KEYS, ORDER)
+    assert series.most_cuts > 50
+    return series
+
+
+@pytest.mark.parametrize("offset", [1, 11])
+def test_lag_and_lead_cross_any_number_of_slices(rows, sliced, offset):
+    def shifted(series):
+        columns = {"before": F.lag("id", offset).over(series.window), "after": F.lead("id", offset).over(series.window)}
+        return series.compute(rows, lambda part: part.withColumns(columns), behind(offset), ahead(offset))
+
+    assert_rows(shifted(sliced), rows_of(shifted(WHOLE)))
+
+
+def test_filling_reaches_over_slices_without_a_value(rows, sliced):
+    def filled(series):
+        last_known = fill_forward(F.col("value"), series.window, 2)
+        reach = behind(2, F.lit(True), F.col("value").isNotNull())
+        return series.compute(rows, lambda part: part.withColumn("filled", last_known), reach)
+
+    assert_rows(filled(sliced), rows_of(filled(WHOLE)))
+
+
+def test_totals_carry_from_slice_to_slice(rows, sliced):
+    totals = {
+        f"{how}_{extent.__name__}": extent(how, F.col("value"))
+        for how in ("sum", "min", "max")
+        for extent in (so_far, before_now, overall)
+    }
+    assert_rows(sliced.accumulate(rows, **totals), rows_of(WHOLE.accumulate(rows, **totals)))
+
+
+def test_small_and_empty_tables_are_not_cut(rows):
+    assert OrderedSeries.measure(rows, KEYS, ORDER).cuts is None
+    assert OrderedSeries.measure(rows.limit(0), KEYS, ORDER).cuts is None
+
+
+def _third_on_one_key(spark):
+    return spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "0 AS time", "id")
+
+
+def test_copies_that_make_up_a_third_of_all_rows_are_spread_evenly(spark):
+    skewed = _third_on_one_key(spark)
+    series = OrderedSeries.measure(skewed, KEYS, ORDER)
+    numbered = series.compute(skewed, lambda part: part.withColumn("slice", F.struct(*series.partition)))
+    total, largest = numbered.groupBy("slice").count().agg(F.sum("count"), F.max("count")).first()
+    assert total == 3_000_000
+    assert largest < total / 20
+
+
+def test_only_the_heavy_key_is_split_off(spark):
+    ordinary, oversized = split_heavy(_third_on_one_key(spark), "key")
+    assert rows_of(oversized.groupBy("key").count()) == [(-1, 1_000_000)]
+    assert ordinary.count() == 2_000_000

@@ -1,8 +1,11 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -10,9 +13,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.catalog import sql_definition
+from tickloom.catalog import Query, sql_definition
+from tickloom.settings import MAX_BROADCAST_KNOTS, MIN_SLICE_ROWS
+from tickloom.sources.filesystem import SharedPath
 from tickloom.sources.tables import TABLES, declared_schema
 
+# Under these settings tiny tables get the plans meant for huge, skewed ones.
+LARGE_DATA_SETTINGS = {
+    MIN_SLICE_ROWS.key: "3",
+    MAX_BROADCAST_KNOTS.key: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_at(table: str, commit: int, committed: bool = False) -> Iterator[None]:
+    """Stop a job once it has written the files of a table's n-th commit: just before or just after marking it."""
+    create = SharedPath.create
+
+    def create_or_stop(path: SharedPath, text: str) -> None:
+        is_the_commit = f"/{table}/{commit:010d}-" in path.qualified()
+        if committed or not is_the_commit:
+            create(path, text)
+        if is_the_commit:
+            raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(SharedPath, "create", create_or_stop):
+        yield
+
+
+def midnight(day: str) -> str:
+    """A daily bar's time in New York's winter."""
+    return f"{day} 00:00:00-05:00"
+
+
+def lines_table(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> DataFrame:
+    numbered = [(path, number, text) for path, texts in files.items() for number, text in enumerate(texts, start=1)]
+    return frame(spark, "price_lines", numbered)
+
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A small table, with a DDL schema or that of a declared table."""
@@ -26,6 +80,16 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def run_together(spark: SparkSession, queries: Mapping[str, Query], data_dir: str) -> dict[str, Future[pa.Table]]:
+    """Run queries side by side. On tiny tables each of them leaves most cores idle."""
+
+    def run(query: Query) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, query) for name, query in queries.items()}
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL in DuckDB, with each Parquet file of a folder as a view."""
     with duckdb.connect() as connection:
