@@ -5,7 +5,8 @@ from tests.support import assert_rows, frame
 from tickloom.operators.least_squares import least_squares
 
 
-def test_fits_agree_with_exact_arithmetic_however_rows_are_spread(spark, large_data_plans):
+def test_fits_agree_with_exact_arithmetic_however_rows_are_spread(spark, large_data_plans, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.least_squares._MAX_OPEN_GROUPS", 3)
     rng = random.Random(4)
     draws = [(rng.random(), rng.random(), rng.random()) for _ in range(400)]
     groups = {

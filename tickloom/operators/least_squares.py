@@ -7,17 +7,23 @@ this keeps its accuracy when one outlier makes two predictors almost collinear.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Columns of unit length count as dependent if a combination of them is shorter than this.
 RANK_TOLERANCE = 1e-12
 
 _MAX_OPEN_GROUPS = 10_000
 
+# A group's key, a number of its rows, and a matrix that stands for them.
+_Block = tuple[object, int, np.ndarray]
+
 
 def _with_intercept(values: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(values)), values])
@@ -33,61 +39,47 @@ def partial_factors(
     """
     values = rows.select(key, *[F.col(name).cast("double") for name in columns])
 
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_groups = {}
+    def blocks_of(batch: pa.RecordBatch) -> Iterator[_Block]:
+        matrix = np.column_stack(batch.columns[1:])
+        groups = batch[key].dictionary_encode(null_encoding="encode")
+        codes = groups.indices.to_numpy()
+        members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
+        for group, index in zip(groups.dictionary.to_pylist(), members):
+            yield group, len(index), design(matrix[index])
 
-        def close_groups(key_type: pa.DataType) -> pa.RecordBatch:
-            counts, factors = zip(*open_groups.values())
-            done = [pa.array(open_groups, key_type), pa.array(counts), pa.array([factor.ravel() for factor in factors])]
-            open_groups.clear()
-            return pa.record_batch(done, [key, "row_count", "factor"])
+    return _fold(values, key, blocks_of)
 
-        for batch in batches:
-            matrix = np.column_stack(batch.columns[1:])
-            groups = batch[key].dictionary_encode(null_encoding="encode")
-            codes = groups.indices.to_numpy()
-            members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-            for group, index in zip(groups.dictionary.to_pylist(), members):
-                count, factor = open_groups.get(group, (0, None))
-                open_groups[group] = (count + len(index), _absorb(factor, design(matrix[index])))
-            if len(open_groups) > _MAX_OPEN_GROUPS:
-                yield close_groups(batch[key].type)
-        if open_groups:
-            yield close_groups(batch[key].type)
 
-    return values.mapInArrow(fold, f"{key} {dict(rows.dtypes)[key]}, row_count bigint, factor array<double>")
+def merge_factors(partials: DataFrame, key: str, shape: tuple[int, ...]) -> DataFrame:
+    """Combine :func:`partial_factors` of the given ``shape`` into one per key, holding only one at a time."""
 
+    def blocks_of(batch: pa.RecordBatch) -> Iterator[_Block]:
+        return zip(batch[key].to_pylist(), batch["row_count"].to_pylist(), as_matrices(batch["factor"], shape))
 
-def gather_factors(partials: DataFrame, key: str) -> DataFrame:
-    """One row per key with its ``row_count`` and its ``factors``, about one for each task that saw the key."""
-    factors = F.flatten(F.collect_list("factor"))
-    return partials.groupBy(key).agg(F.sum("row_count").alias("row_count"), factors.alias("factors"))
+    return _fold(partials.repartition(key).sortWithinPartitions(key), key, blocks_of)
 
 
-def merged_factors(factors: pa.Array, shape: tuple[int, ...]) -> np.ndarray:
-    """Inside a task, turn a column of gathered ``factors`` into one factor of the given ``shape`` per row."""
-    merged = np.empty((len(factors), *shape))
-    for row, gathered in enumerate(factors):
-        parts = gathered.values.to_numpy().reshape(-1, *shape)
-        merged[row] = parts[0] if len(parts) == 1 else _absorb(None, np.concatenate(parts, axis=-2))
-    return merged
+def as_matrices(factors: pa.Array, shape: tuple[int, ...]) -> np.ndarray:
+    """Inside a task, a column of flattened factors as an array with one of the given ``shape`` per row."""
+    return factors.flatten().to_numpy().reshape(-1, *shape)
 
 
-def solve(gathered: DataFrame, predictor_count: int) -> DataFrame:
-    """Replace gathered ``factors`` by ``coefficients`` (the intercept first), ``squared_error`` and ``r_squared``.
+def solve(partials: DataFrame, key: str, predictor_count: int, min_rows: int) -> DataFrame:
+    """Fit each key that has ``min_rows`` from its :func:`partial_factors`.
 
-    All three are null if the best fit is not unique, and ``r_squared`` also if the target is constant.
+    The results are ``row_count``, ``coefficients`` (the intercept first), ``squared_error`` and ``r_squared``. The
+    last three are null if the best fit is not unique, and ``r_squared`` also if the target is constant.
     """
-    width = predictor_count + 2
+    shape = (predictor_count + 2,) * 2
 
     def fit(factors: pa.Array) -> pa.Array:
-        factor = merged_factors(factors, (width, width))
+        factor = as_matrices(factors, shape)
         lengths = np.linalg.norm(factor, axis=1, keepdims=True)
         scaled = factor / np.where(lengths > 0, lengths, 1)
         scaled[~np.isfinite(scaled)] = 0
         unique = np.linalg.svd(scaled[:, :-1, :-1], compute_uv=False)[:, -1] > RANK_TOLERANCE
         varies = np.linalg.norm(scaled[:, 1:, -1], axis=1) > RANK_TOLERANCE
-        factor[~unique] = np.eye(width)
+        factor = np.where(unique[:, None, None], factor, np.eye(*shape))
         coefficients = np.linalg.solve(factor[:, :-1, :-1], factor[:, :-1, -1:])[:, :, 0]
         squared_error, variation = factor[:, -1, -1] ** 2, (factor[:, 1:, -1] ** 2).sum(axis=1)
         fields = {
@@ -98,7 +90,8 @@ def solve(gathered: DataFrame, predictor_count: int) -> DataFrame:
         return pa.StructArray.from_arrays(fields.values(), list(fields), mask=pa.array(~unique))
 
     fitted = F.arrow_udf(fit, "coefficients array<double>, squared_error double, r_squared double")
-    return gathered.withColumn("_fit", fitted("factors")).select("*", "_fit.*").drop("factors", "_fit")
+    merged = merge_factors(partials, key, shape).where(F.col("row_count") >= min_rows)
+    return merged.withColumn("_fit", fitted("factor")).select(key, "row_count", "_fit.*")
 
 
 def least_squares(rows: DataFrame, key: str, target: str, predictors: Sequence[str], min_rows: int = 1) -> DataFrame:
@@ -106,8 +99,7 @@ def least_squares(rows: DataFrame, key: str, target: str, predictors: Sequence[s
 
     The results are those of :func:`solve`, but all null for a constant target, which leaves nothing to explain.
     """
-    gathered = gather_factors(partial_factors(rows, key, [*predictors, target]), key)
-    fits = solve(gathered.where(F.col("row_count") >= min_rows), len(predictors))
+    fits = solve(partial_factors(rows, key, [*predictors, target]), key, len(predictors), min_rows)
     varies = F.col("r_squared").isNotNull()
     return fits.withColumns({name: F.when(varies, F.col(name)) for name in ("coefficients", "squared_error")})
 
@@ -117,8 +109,29 @@ def named_coefficients(*names: str) -> list[Column]:
     return [F.col("coefficients")[nth].alias(name) for nth, name in enumerate(names)]
 
 
-def _absorb(factor: np.ndarray | None, block: np.ndarray) -> np.ndarray:
-    """The square triangular factor of ``block`` together with the rows that ``factor`` stands for."""
-    if factor is None:
-        factor = np.zeros((*block.shape[:-2], block.shape[-1], block.shape[-1]))
-    return np.linalg.qr(np.concatenate([factor, block], axis=-2), mode="r")
+def _fold(rows: DataFrame, key: str, blocks_of: Callable[[pa.RecordBatch], Iterator[_Block]]) -> DataFrame:
+    """Fold each task's blocks into a factor per group.
+
+    Open groups are emitted only to make room for a new one, so input sorted by key gives one row per key.
+    """
+    schema = StructType([rows.schema[key], *StructType.fromDDL("row_count bigint, factor array<double>")])
+    arrow_schema = to_arrow_schema(schema)
+
+    def as_batch(groups: dict) -> pa.RecordBatch:
+        counts, factors = zip(*groups.values())
+        return pa.record_batch([list(groups), counts, [factor.ravel() for factor in factors]], arrow_schema)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = {}
+        for group, count, block in chain.from_iterable(map(blocks_of, batches)):
+            if group not in groups:
+                if len(groups) == _MAX_OPEN_GROUPS:
+                    yield as_batch(groups)
+                    groups = {}
+                groups[group] = 0, np.zeros((*block.shape[:-2], block.shape[-1], block.shape[-1]))
+            count_so_far, factor = groups[group]
+            groups[group] = count_so_far + count, np.linalg.qr(np.concatenate([factor, block], axis=-2), mode="r")
+        if groups:
+            yield as_batch(groups)
+
+    return rows.mapInArrow(fold, schema)

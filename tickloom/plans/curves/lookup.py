@@ -24,8 +24,8 @@ class CurveBook:
 
     def __init__(self, knots: DataFrame):
         self._knot_count = knots.count()
-        self._packed = self._knot_count <= MAX_BROADCAST_KNOTS.get(knots.sparkSession)
-        self._curves = _pack(knots) if self._packed else _number(knots)
+        self.is_broadcast = self._knot_count <= MAX_BROADCAST_KNOTS.get(knots.sparkSession)
+        self._curves = _pack(knots) if self.is_broadcast else _number(knots)
 
     def store(self) -> None:
         """Do the checking and sorting now and keep the result, for a book that will answer many batches."""
@@ -39,7 +39,7 @@ class CurveBook:
         usable curve; ``usable`` is false for a faulty curve and null for an unknown one. ``request_id``
         names the column that tells apart the requests for one maturity on one curve.
         """
-        if self._packed:
+        if self.is_broadcast:
             located = _search_packed(requests, self._curves, maturity, self._knot_count)
         else:
             located = _search_sorted(requests, self._curves, maturity, request_id)

@@ -14,6 +14,7 @@ from tickloom.functions.records import computed_once
 from tickloom.functions.text import column_index
 from tickloom.functions.times import month_number, parse_year_month
 from tickloom.sources.lines import file_layouts, number_data_lines, read_lines
+from tickloom.sources.readers import leading_records
 from tickloom.sources.store import ScreenedTable
 
 # Each column's name in a factor file's header, and in our tables.
@@ -51,6 +52,15 @@ def monthly_lines(lines: DataFrame) -> DataFrame:
     return monthly.select("file_path", "line_no", "month_start", *FACTORS.values())
 
 
+def raw_factor_rows(lines: DataFrame, row_bound: int = ROW_BOUND) -> DataFrame:
+    """The month and the factors of each file's first ``row_bound`` data lines, as the text that was delivered.
+
+    This shows what lies behind a null in the factor table.
+    """
+    schema = ", ".join(f"`{name}` string" for name in ["_c0", *FACTORS])
+    return leading_records(lines, row_bound, schema).withColumnsRenamed({"_c0": "month_text", **FACTORS})
+
+
 def store_factor_table(
     lines: DataFrame, path: str, row_bound: int = ROW_BOUND, rescale: Collection[str] = tuple(FACTORS)
 ) -> DataFrame:

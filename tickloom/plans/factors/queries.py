@@ -11,6 +11,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "factor_lines")
 
 
+def csv_scan_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading rows of each factor file as delivered text, in columns found by its own header."""
+    return parsing.raw_factor_rows(_lines(spark, data_dir))
+
+
 def factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the leading rows of each monthly factor file as dated fractional returns."""
     return parsing.store_factor_table(_lines(spark, data_dir), scratch_folder(spark, "factor-table"))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import percent_to_fraction
 from tickloom.operators.grouping import page_of
-from tickloom.operators.least_squares import RANK_TOLERANCE, gather_factors, merged_factors, partial_factors
+from tickloom.operators.least_squares import RANK_TOLERANCE, as_matrices, merge_factors, partial_factors
 from tickloom.plans.curves.history import STANDARD_MATURITIES
 from tickloom.plans.curves.quality import checked_knots, curve_verdicts
 
-DECAY_DAYS = (30, 50, 75, 150, *range(100, 3700, 100))
+DECAY_DAYS = (30, 50, 75, 100, 150, *range(200, 3700, 100))
 
+_FACTORS_OF_CURVE = (len(DECAY_DAYS), 4, 4)
 _SHAPE_FIELDS = ["level_term", "slope_term", "hump_term", "decay_days", "rmse"]
 
 
@@ -30,11 +31,12 @@ def principal_components(
     columns = list(map(str, maturities))
     observations = rates.groupBy("curve_set", "curve_date").pivot("maturity_days", list(maturities)).max("rate_change")
     complete = observations.dropna().withColumn("pool", F.lit(1))
-    pooled = gather_factors(partial_factors(complete, "pool", columns), "pool")
+    shape = (len(columns) + 1,) * 2
+    pooled = merge_factors(partial_factors(complete, "pool", columns), "pool", shape)
 
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            (factor,) = merged_factors(batch["factors"], (len(columns) + 1, len(columns) + 1))
+            (factor,) = as_matrices(batch["factor"], shape)
             # Below the intercept's row lies the factor of the centred changes, whose singular vectors are wanted.
             _, spreads, vectors = np.linalg.svd(factor[1:, 1:])
             if spreads[0] <= RANK_TOLERANCE * np.linalg.norm(factor[:, 1:]):
@@ -68,11 +70,12 @@ def shape_fits(knots: DataFrame, min_knots: int = 5) -> DataFrame:
         .repartition("curve_id", page_of(F.col("tenor_days")))
         .sortWithinPartitions("curve_id")
     )
-    factored = gather_factors(partial_factors(points, "curve_id", ["tenor_days", "rate"], _shape_designs), "curve_id")
+    partials = partial_factors(points, "curve_id", ["tenor_days", "rate"], _shape_designs)
+    factored = merge_factors(partials, "curve_id", _FACTORS_OF_CURVE)
     best_shape = F.arrow_udf(_best_shapes, ", ".join(f"{name} double" for name in _SHAPE_FIELDS))
     return (
         factored.where(F.col("row_count") >= min_knots)
-        .withColumn("shape", best_shape("factors"))
+        .withColumn("shape", best_shape("factor"))
         .select("curve_id", F.col("row_count").alias("knot_count"), "shape.*")
         .join(curve_verdicts(knots).where("usable"), "curve_id", "left_semi")
     )
@@ -87,7 +90,7 @@ def _shape_designs(points: np.ndarray) -> np.ndarray:
 
 
 def _best_shapes(factors: pa.Array) -> pa.Array:
-    factor = merged_factors(factors, (len(DECAY_DAYS), 4, 4))
+    factor = as_matrices(factors, _FACTORS_OF_CURVE)
     shapes, rates = factor[..., :3], factor[..., 3:]
     terms = np.linalg.pinv(shapes, RANK_TOLERANCE) @ rates
     # The column of ones has the length √n, which turns the length of the residual into a root mean square.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import written_date
-from tickloom.operators.least_squares import gather_factors, least_squares, named_coefficients, partial_factors, solve
+from tickloom.operators.least_squares import least_squares, named_coefficients, partial_factors, solve
 from tickloom.operators.series import OrderedSeries, before_now
 from tickloom.plans.prices.features import FEATURES, VOLUME_FEATURES
 from tickloom.scratch import materialize
@@ -58,8 +58,8 @@ def walk_forward(features: DataFrame, report_path: str) -> DataFrame:
         .where(year < last_year)
         .withColumn("year_no", F.explode(F.sequence(year + 1, last_year)))
     )
-    trained = gather_factors(for_later_years, "year_no").where(F.col("row_count") >= MIN_FIT_ROWS)
-    models = solve(trained, len(PREDICTORS)).select("year_no", F.col("row_count").alias("train_count"), "coefficients")
+    fits = solve(for_later_years, "year_no", len(PREDICTORS), MIN_FIT_ROWS)
+    models = fits.select("year_no", F.col("row_count").alias("train_count"), "coefficients")
 
     forecast = _linear(F.col("coefficients"), list(map(F.col, PREDICTORS)))
     scored = rows.join(materialize(models), "year_no").withColumn("forecast", forecast)

@@ -39,47 +39,37 @@ def _dated(features: DataFrame) -> DataFrame:
     return features.where(F.col("bar_epoch").isNotNull()).withColumn("trade_date", written_date(F.col("date_text")))
 
 
-def _profile(value: Column) -> dict[str, Column]:
-    finite = finite_or_null(value)
-    return {
-        "null_count": F.count("*") - F.count(value),
-        "infinite_count": F.count(value) - F.count(finite),
-        "finite_count": F.count(finite),
-        "min_value": F.min(finite),
-        "max_value": F.max(finite),
-        "mean_value": F.avg(finite),
-        "stddev_value": F.stddev_samp(finite),
-    }
-
-
-def _profile_with_median(value: Column) -> dict[str, Column]:
-    return {**_profile(value), "median_value": F.median(finite_or_null(value))}
-
-
-def _medians_by_rank(features: DataFrame) -> DataFrame:
-    """Exact medians of tickers of any size: rank the values in slices and average the middle one or two."""
-    keys, value = ["ticker", "feature"], F.col("feature_value")
-    values = feature_series(features).where(is_finite(value)).select(*keys, value, "row_no")
-    series = OrderedSeries.measure(values, keys, ["feature_value", "row_no"])
-    ranked = series.accumulate(values, place=so_far("sum", F.lit(1)), size=overall("sum", F.lit(1)))
-    middle = ranked.where((2 * F.col("place") - F.col("size")).between(0, 2))
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median_value"))
+def _profiled(features: DataFrame, may_be_long: bool) -> DataFrame:
+    """The median is found by ranking, which can spill and be sliced; Spark's own holds a group's values in memory."""
+    keys, order = ("ticker", "feature"), ("finite", "row_no")
+    value, finite = F.col("feature_value"), F.col("finite")
+    values = feature_series(features).select(*keys, "row_no", value, finite_or_null(value).alias("finite"))
+    series = OrderedSeries.measure(values, keys, order) if may_be_long else OrderedSeries(keys, order)
+    counted = finite.isNotNull().cast("int")
+    ranked = series.accumulate(values, place=so_far("sum", counted), size=overall("sum", counted))
+    in_middle = (2 * F.col("place") - F.col("size")).between(0, 2)
+    return ranked.groupBy(*keys).agg(
+        (F.count("*") - F.count(value)).alias("null_count"),
+        (F.count(value) - F.count(finite)).alias("infinite_count"),
+        F.count(finite).alias("finite_count"),
+        F.min(finite).alias("min_value"),
+        F.max(finite).alias("max_value"),
+        F.avg(finite).alias("mean_value"),
+        F.avg(F.when(in_middle, finite)).alias("median_value"),
+        F.stddev_samp(finite).alias("stddev_value"),
+    )
 
 
 def feature_summary(bars: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Count each ticker's null, infinite and finite values of each feature, and describe the finite ones.
+    """Count each ticker's null, infinite and finite values of each feature, and describe the finite ones exactly.
 
-    Spark's exact median holds a group's values in memory, so oversized tickers get theirs by ranking instead.
+    Ordinary tickers are profiled where their features were computed. Only oversized ones are shuffled again.
     """
     ordinary, oversized = split_heavy(bars, "ticker")
-    summary = _per_feature(price_features(ordinary, study), ["ticker"], _profile_with_median)
-    if oversized is not None:
-        features = materialize(price_features(oversized, study))
-        profiles = _per_feature(features, ["ticker"], _profile)
-        summary = summary.unionByName(profiles.join(_medians_by_rank(features), ["ticker", "feature"], "left"))
-    counts = ["null_count", "infinite_count", "finite_count"]
-    statistics = ["min_value", "max_value", "mean_value", "median_value", "stddev_value"]
-    return summary.select("ticker", "feature", *counts, *statistics)
+    summary = _profiled(price_features(ordinary, study), may_be_long=False)
+    if oversized is None:
+        return summary
+    return summary.unionByName(_profiled(materialize(price_features(oversized, study)), may_be_long=True))
 
 
 def weekly_plot_points(features: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A stream runs the same plans for every batch, and they have more generated classes than Spark keeps by default.
+    # A stream runs the same plans for every batch. These two keep their generated classes, also across restarts.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.

@@ -61,6 +61,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def read_csv_head(spark: SparkSession, path: str, rows: int, schema: StructType | str) -> DataFrame:
+    """The :func:`leading_records` of each CSV file at or below ``path``."""
+    return leading_records(read_lines(spark, path), rows, schema)
+
+
+def leading_records(lines: DataFrame, rows: int, schema: StructType | str) -> DataFrame:
     """The first ``rows`` records of each CSV file, by its own header, with their ``file_path`` and ``line_no``.
 
     Blank lines do not count. Later lines are never parsed, so a trailer of another layout does no harm.
@@ -74,7 +79,6 @@ def read_csv_head(spark: SparkSession, path: str, rows: int, schema: StructType
         )
         return {"indexes": F.array(*[column_index(names, field.name) for field in fields])}
 
-    lines = read_lines(spark, path)
     leading = number_data_lines(lines, file_layouts(lines, find_columns)).where(F.col("data_no") <= rows)
     values = [
         missing_to_null(unquote(F.get("fields", F.col("indexes")[nth]))).cast(field.dataType).alias(field.name)

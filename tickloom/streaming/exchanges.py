@@ -21,13 +21,15 @@ class GroupLists(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.pages = KeyedTable(spark, f"{folder}/pages", ["exchange_group", "page_no"])
+        self.pages = KeyedTable(spark, f"{folder}/pages", ["page_no", "exchange_group"])
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         pairs = batch.select(*TABLES[self.input_table])
         if self.pages.exists():
             touched = pairs.select("exchange_group", page_of(F.col("pos")).alias("page_no")).distinct()
-            stored = join_null_safe(self.pages.read(), touched, self.pages.keys, "left_semi")
+            # New pairs mostly extend the lists, so this bound lets the scan skip nearly all stored pages.
+            recent = self.pages.read().where(F.col("page_no") >= page_of(pairs.agg(F.min("pos")).scalar()))
+            stored = join_null_safe(recent, touched, self.pages.keys, "left_semi")
             entries = F.inline(F.arrays_zip("positions", "items")).alias("pos", "exchange_code")
             pairs = pairs.unionByName(stored.select("exchange_group", entries))
         self.pages.merge(code_pages(pairs.distinct()), batch_no)

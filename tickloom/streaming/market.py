@@ -1,5 +1,8 @@
 """Views of the market, kept current as bars arrive. Order of arrival and batch boundaries never matter."""
 
+from heapq import nlargest
+from itertools import chain, pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +52,7 @@ class DailyVolume(StreamJob):
     """
 
     input_table = "price_bars"
+    _MAX_STRETCHES = 12
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -59,12 +63,16 @@ class DailyVolume(StreamJob):
         bars = sound_bars(batch).withColumns({"utc_day": utc_day_number(F.col("bar_epoch")), "volume": known_volume()})
         self._bars.merge(bars.select(*self._bars.keys, "row_no", *self._totals.keys, "close_price", "volume"), batch_no)
 
-        # An offset is under a day, so a bar's local day is at most one away from its day in UTC.
-        utc_days = bars.agg(F.collect_set("utc_day")).first()[0]
-        is_touched = self._near("trade_date", "date_from_unix_date({})", utc_days, 1)
+        # An offset is under a day, so a bar's local day is at most one away from its day in UTC. The filters are
+        # literal so that the scans can skip the files of all other days.
+        is_touched = is_needed = F.lit(False)
+        for first, last in self._stretches(bars.agg(F.collect_set("utc_day")).first()[0]):
+            dates = [F.date_from_unix_date(F.lit(day)) for day in (first - 1, last + 1)]
+            is_touched |= F.col("trade_date").between(*dates)
+            is_needed |= F.col("utc_day").between(first - 2, last + 2)
         totals = (
             self._bars.read()
-            .where(self._near("utc_day", "{}", utc_days, 2) & is_touched & F.col("country").isNotNull())
+            .where(is_needed & is_touched & F.col("country").isNotNull())
             .groupBy(*self._totals.keys)
             .agg(
                 F.count("*").alias("bar_count"),
@@ -77,11 +85,14 @@ class DailyVolume(StreamJob):
     def read(self) -> DataFrame:
         return self._totals.read()
 
-    @staticmethod
-    def _near(column: str, literal: str, days: list[int], margin: int) -> Column:
-        """A list of days, bounded by the calendar, as a filter that lets the scan skip the files of all others."""
-        near = sorted({day + shift for day in days for shift in range(-margin, margin + 1)})
-        return F.expr(f"{column} IN ({', '.join(map(literal.format, near))})") if near else F.lit(False)
+    @classmethod
+    def _stretches(cls, days: list[int]) -> list[tuple[int, int]]:
+        """Cover ``days``, a list that the calendar bounds, by a few stretches that leave out its widest gaps."""
+        days = sorted(days)
+        gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
+        widest = sorted(nlargest(cls._MAX_STRETCHES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+        edges = [*days[:1], *chain.from_iterable(widest), *days[-1:]]
+        return list(zip(edges[::2], edges[1::2]))
 
 
 class TradingSpells(StreamJob):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.plans.curves.lookup import CurveBook
+from tickloom.scratch import checkpoint
 from tickloom.sources.store import StoredTable
 from tickloom.sources.tables import TABLES
 from tickloom.streaming.job import StreamJob
@@ -20,8 +21,10 @@ class RateService(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, knots: DataFrame):
         super().__init__(spark, folder)
         self._answers = StoredTable(spark, f"{folder}/answers")
+        self._knots = knots
         self._book = CurveBook(knots)
-        self._book.store()
+        if self._book.is_broadcast:
+            self._book.store()
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Drop retries in Spark's state store. It never forgets an id, so unless the session chooses, it is on disk."""
@@ -39,7 +42,12 @@ class RateService(StreamJob):
             # The state store takes in a batch's ids only as the batch is read, so a repeated one must be read too.
             batch.write.format("noop").mode("append").save()
             return
-        answers = self._book.interpolate(batch, "request_id")
+        book = self._book
+        if not book.is_broadcast:
+            # A batch asks for few of so many curves, and those are usually few enough to broadcast.
+            batch = checkpoint(batch)
+            book = CurveBook(checkpoint(self._knots.join(batch.select("curve_id").distinct(), "curve_id", "left_semi")))
+        answers = book.interpolate(batch, "request_id")
         self._answers.append(answers.select(*TABLES[self.input_table], "zero_rate"), batch_no)
 
     def read(self) -> DataFrame:
