@@ -7,7 +7,7 @@ from tests.awkward import encoded
 from tests.file_by_file import read_one_by_one
 from tests.support import assert_rows, rows_of
 from tickloom.plans.files import queries
-from tickloom.plans.files.mixed import PriceFiles
+from tickloom.plans.files.mixed import read_price_files
 from tickloom.sources import deliveries
 
 
@@ -39,11 +39,12 @@ def test_paths_are_read_by_extension_and_failures_stop_nothing(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     (tmp_path / "folder.csv").mkdir()
-    read = PriceFiles(spark, [str(tmp_path / name) for name in [*files, "absent.csv", "folder.csv"]])
+    paths = [str(tmp_path / name) for name in [*files, "absent.csv", "folder.csv"]]
+    read = read_price_files(spark, paths, str(tmp_path / "store"))
     statuses = ["ok", "ok", *["unreadable"] * 4, "unknown extension", "file does not exist", "unreadable"]
-    assert_rows(read.report().select("file_id", "status"), enumerate(statuses, start=1))
+    assert_rows(read.report.select("file_id", "status"), enumerate(statuses, start=1))
     assert_rows(
-        read.records().drop("date_text", "country"),
+        read.records.drop("date_text", "country"),
         [
             (1, 1, 10.0, None, "x\ny"),
             (1, 2, None, None, " B "),

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -31,6 +32,18 @@ def test_a_failed_write_is_invisible_and_can_be_run_again(spark, tmp_path):
     assert table.batches() == {0, 1}
 
 
+def test_a_compacted_table_needs_no_older_folder_to_skip_its_last_batch(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "table"))
+    for batch_no in (0, 1):
+        table.append(spark.range(batch_no, batch_no + 1), batch_no)
+    table.compact()
+    (folder,) = (Path(folder.removeprefix("file:")) for folder in table.folders())
+    shutil.copytree(folder, tmp_path / "copy" / folder.name)
+    copy = StoredTable(spark, str(tmp_path / "copy"))
+    copy.append(spark.range(1, 2), batch_no=1)
+    assert_rows(copy.read(), [(0,), (1,)])
+
+
 def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path / "absent")).read()

@@ -15,8 +15,13 @@ _OFFSET = r"[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
 _BAR_TIME = rf"\A{_YEAR}-[0-9][0-9]-[0-9][0-9] {_CLOCK}{_OFFSET}\z"
 
 
-def _digits(text: Column, start: int, length: int = 2) -> Column:
-    return F.substring(text, start, length).try_cast("int")
+def _ascii_at(text: Column, start: int, length: int) -> Column:
+    """Part of an ASCII text. Cutting its bytes spares Spark the walk over the characters before them."""
+    return F.substring(text.cast("binary"), start, length).cast("string")
+
+
+def _digits(text: Column, start: int) -> Column:
+    return _ascii_at(text, start, 2).try_cast("int")
 
 
 def written_date(bar_time: Column) -> Column:
@@ -26,7 +31,7 @@ def written_date(bar_time: Column) -> Column:
 
 def offset_minutes(bar_time: Column) -> Column:
     """The UTC offset of a well-formed bar time, negative west of UTC."""
-    sign = F.when(F.substring(bar_time, 20, 1) == "-", -1).otherwise(1)
+    sign = F.when(_ascii_at(bar_time, 20, 1) == "-", -1).otherwise(1)
     return sign * (_digits(bar_time, 21) * 60 + _digits(bar_time, 24))
 
 

@@ -15,13 +15,15 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Self
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.operators.keyed import join_null_safe
 from tickloom.operators.search import with_insertion_point
-from tickloom.operators.skew import SAMPLE_SEED, SAMPLES_PER_SLICE, slice_size
+from tickloom.operators.skew import SAMPLE_SEED, SAMPLES_PER_SLICE, narrow_scan, slice_size
 from tickloom.scratch import checkpoint
 
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -90,8 +92,7 @@ class OrderedSeries:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    cuts: pa.Table | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -112,9 +113,12 @@ class OrderedSeries:
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
         )
-        fixed = cuts.toArrow()
-        most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py() or 0
-        return cls(tuple(keys), tuple(order), rows.sparkSession.createDataFrame(fixed, cuts.schema), most_cuts)
+        return cls(tuple(keys), tuple(order), cuts.toArrow())
+
+    @property
+    def most_cuts(self) -> int:
+        """The number of cuts in the series that has most."""
+        return 0 if self.cuts is None else pc.max(pc.list_value_length(self.cuts["_cuts"])).as_py() or 0
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -159,7 +163,10 @@ class OrderedSeries:
 
     def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
         """Number each row's slice from 0. An inner join keeps only the series that are cut."""
-        joined = join_null_safe(rows, F.broadcast(self.cuts), self.keys, how)
+        if how == "inner":
+            rows = narrow_scan(rows, self.keys[0], self.cuts[0])
+        cuts = rows.sparkSession.createDataFrame(self.cuts, from_arrow_schema(self.cuts.schema, True))
+        joined = join_null_safe(rows, F.broadcast(cuts), self.keys, how)
         joined = joined.withColumns({"_place": _place_in_order(self.order), "_last_slice": F.array_size("_cuts")})
         sliced = with_insertion_point(joined, "_slice", F.col("_cuts"), F.col("_place"), self.most_cuts)
         return sliced.drop("_cuts", "_place")

@@ -6,6 +6,7 @@ Sizes are estimated from a sample. An estimate only decides how work is spread,
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ ROOMY_SLICE_ROWS = 4_000_000
 # Slices grow rather than exceed this number, which bounds every broadcast table of heavy keys or of slices.
 MAX_SLICES = 500_000
 
+_MAX_FILTER_VALUES = 100
+
 
 def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     fraction = min(1.0, SAMPLES_PER_SLICE / MIN_SLICE_ROWS.get(rows.sparkSession))
@@ -51,5 +54,14 @@ def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]
     if size is None:
         return rows, None
     found = _estimated_sizes(keyed, [key]).where(F.col("_size") > size).select(key)
-    heavy = F.broadcast(rows.sparkSession.createDataFrame(found.toArrow(), found.schema))
-    return rows.join(heavy, key, "left_anti"), rows.join(heavy, key, "left_semi")
+    fixed = found.toArrow()
+    heavy = F.broadcast(rows.sparkSession.createDataFrame(fixed, found.schema))
+    return rows.join(heavy, key, "left_anti"), narrow_scan(rows, key, fixed[key]).join(heavy, key, "left_semi")
+
+
+def narrow_scan(rows: DataFrame, key: str, values: pa.ChunkedArray) -> DataFrame:
+    """Ahead of a join on a few key ``values``, filter on them too: unlike the join, that lets a scan skip files."""
+    is_plain = pa.types.is_string(values.type) or pa.types.is_integer(values.type)
+    if is_plain and not values.null_count and len(values) <= _MAX_FILTER_VALUES:
+        return rows.where(F.col(key).isin(values.to_pylist()))
+    return rows

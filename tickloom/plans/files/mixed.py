@@ -1,26 +1,39 @@
-"""Reading a mix of CSV, Parquet and Feather price files into one table."""
+"""Reading a mix of CSV, Parquet and Feather price files, each by its extension. A failed file stops no other.
+
+``files`` is a list of paths, or a table of ``file_id``, ``file_path`` and optionally ``file_bytes``.
+"""
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.plans.files.layout import PRICE_FILE_COLUMNS
 from tickloom.sources.deliveries import decode_files, file_records, file_reports, listed_files
+from tickloom.sources.store import StoredTable
+
+
+class PriceFiles(NamedTuple):
+    records: DataFrame
+    """The five price columns of every record of the readable files, with ``file_id`` and ``record_no``."""
+    report: DataFrame
+    """What :func:`report_files` gives."""
 
 
-class PriceFiles:
-    """Some delivered price files, each read by its extension. A failed file is reported and stops no other.
+def _as_table(spark: SparkSession, files: DataFrame | Iterable[str]) -> DataFrame:
+    return files if isinstance(files, DataFrame) else listed_files(spark, files)
 
-    ``files`` is a list of paths, or a table of ``file_id``, ``file_path`` and optionally ``file_bytes``.
-    """
 
-    def __init__(self, spark: SparkSession, files: DataFrame | Iterable[str]):
-        self._files = files if isinstance(files, DataFrame) else listed_files(spark, files)
+def read_price_files(spark: SparkSession, files: DataFrame | Iterable[str], path: str) -> PriceFiles:
+    """Decode the files once, and store their records and the report on them at ``path``. A rerun replaces both."""
+    section = F.when(F.col("record_no").isNull(), "report").otherwise("records")
+    decoded = decode_files(_as_table(spark, files), PRICE_FILE_COLUMNS).withColumn("section", section)
+    stored = StoredTable(spark, path, partition_by=["section"]).replace(decoded)
+    records, report = (stored.where(F.col("section") == name).drop("section") for name in PriceFiles._fields)
+    return PriceFiles(file_records(records), file_reports(report))
 
-    def records(self) -> DataFrame:
-        """The five price columns of every record of the files that can be read, with ``file_id`` and ``record_no``."""
-        return file_records(decode_files(self._files, PRICE_FILE_COLUMNS))
 
-    def report(self) -> DataFrame:
-        """Each file's format and status and, if it can be read, its number of records and its column names."""
-        return file_reports(decode_files(self._files, {}))
+def report_files(spark: SparkSession, files: DataFrame | Iterable[str]) -> DataFrame:
+    """Each file's format and status and, if it can be read, its number of records and its column names."""
+    return file_reports(decode_files(_as_table(spark, files), {}))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import nan_to_null
-from tickloom.plans.files import csv_prices
-from tickloom.plans.files.mixed import PriceFiles
+from tickloom.plans.files import csv_prices, mixed
 from tickloom.scratch import scratch_folder
 from tickloom.sources.feather import read_feather, write_feather
 from tickloom.sources.tables import load_table
@@ -29,13 +28,14 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_files_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of a mix of CSV, Parquet and Feather price files, as one table."""
-    return PriceFiles(spark, load_table(spark, data_dir, "price_files")).records()
+    """Read a mix of CSV, Parquet and Feather price files into one table, reporting those that fail."""
+    files = load_table(spark, data_dir, "price_files")
+    return mixed.read_price_files(spark, files, scratch_folder(spark, "price-files")).records
 
 
 def file_read_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file could be read, and what it held."""
-    return PriceFiles(spark, load_table(spark, data_dir, "price_files")).report()
+    return mixed.report_files(spark, load_table(spark, data_dir, "price_files"))
 
 
 def feather_scan(spark: SparkSession, data_dir: str) -> DataFrame:

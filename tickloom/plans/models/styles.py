@@ -49,8 +49,8 @@ def style_clusters(loadings: DataFrame, clusters: int = 4, unsettled_share: floa
 
 
 def _distances(centres: Centres) -> Column:
-    squares = [sum((F.col(beta) - value) ** 2 for beta, value in zip(BETAS, centre)) for centre in centres]
-    return F.array(*map(F.sqrt, squares))
+    squares = [" + ".join(f"pow({beta} - {value!r}D, 2)" for beta, value in zip(BETAS, centre)) for centre in centres]
+    return F.array(*[F.expr(f"sqrt({square})") for square in squares])
 
 
 def _nearest(centres: Centres) -> Column:

@@ -78,6 +78,11 @@ class _CommitFolder:
         rows.write.parquet(folder, partitionBy=self.partition_by)
         SharedPath(self.spark, f"{folder}/{_MARKER}").create(rows.schema.json())
 
+    def _rewrite(self, rows: DataFrame) -> None:
+        """Store the table's own rows as one commit. It names the last batch, the one that a stream may run again."""
+        last = self._commits()[-1]
+        self._write(rows, last.number + 1, _WHOLE, last.batch_no)
+
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         marker = SharedPath(self.spark, f"{commits[-1].folder}/{_MARKER}")
         schema = StructType.fromJson(json.loads(marker.read_text()))
@@ -101,6 +106,10 @@ class StoredTable(_CommitFolder):
         if number := self._next_number(batch_no):
             self._write(rows, number, _PART, batch_no)
 
+    def compact(self) -> None:
+        """Rewrite many small appends as one commit."""
+        self._rewrite(self.read())
+
     def read(self) -> DataFrame:
         return self._scan(self._live_commits())
 
@@ -201,7 +210,7 @@ class KeyedTable(_CommitFolder):
         versions = self._current_versions()
         if not self.precedence:
             versions = versions.where(~F.col("_deleted"))
-        self._write(versions.sortWithinPartitions(*self.keys), self._next_number(), _WHOLE)
+        self._rewrite(versions.sortWithinPartitions(*self.keys))
 
     def read(self) -> DataFrame:
         return self._current_versions().where(~F.col("_deleted")).drop("_deleted", "_commit")
