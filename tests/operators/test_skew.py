@@ -1,4 +1,4 @@
-"""Sliced series give what a plain window gives, and no slice is large."""
+"""Sliced series and split lookups give what plain windows and joins give, and no task gets a whole heavy key."""
 
 import random
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, configured, frame, rows_of
 from tickloom.functions.windows import fill_forward
+from tickloom.operators.lookup import Lookup
 from tickloom.operators.series import OrderedSeries, ahead, before_now, behind, overall, so_far
-from tickloom.operators.skew import split_heavy
-from tickloom.settings import MIN_SLICE_ROWS
+from tickloom.operators.skew import HeavyKeys
+from tickloom.settings import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
 
 KEYS, ORDER = ("key",), ("time", "id")
 WHOLE = OrderedSeries(KEYS, ORDER)
@@ -72,7 +73,8 @@ def test_small_and_empty_tables_are_not_cut(rows):
 
 
 def _third_on_one_key(spark):
-    return spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "0 AS time", "id")
+    numbers = spark.range(3_000_000, numPartitions=8)
+    return numbers.selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "0 AS time", "id")
 
 
 def test_copies_that_make_up_a_third_of_all_rows_are_spread_evenly(spark):
@@ -85,6 +87,22 @@ def test_copies_that_make_up_a_third_of_all_rows_are_spread_evenly(spark):
 
 
 def test_only_the_heavy_key_is_split_off(spark):
-    ordinary, oversized = split_heavy(_third_on_one_key(spark), "key")
-    assert rows_of(oversized.groupBy("key").count()) == [(-1, 1_000_000)]
-    assert ordinary.count() == 2_000_000
+    skewed = _third_on_one_key(spark)
+    heavy = HeavyKeys.find(skewed, KEYS)
+    assert rows_of(heavy.only(skewed).groupBy("key").count()) == [(-1, 1_000_000)]
+    assert heavy.without(skewed).count() == 2_000_000
+
+
+def test_a_lookup_too_large_to_broadcast_leaves_the_heavy_key_spread_out(spark):
+    table = spark.range(-1, 5000).selectExpr("id AS key", "1 AS found")
+    with configured(spark, {MAX_BROADCAST_ROWS.key: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = Lookup(table, "key").join(_third_on_one_key(spark))
+        sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).sum("found"))]
+    assert sum(sizes) == 3_000_000
+    assert max(sizes) < 1_000_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_gives_what_a_plain_join_gives(spark, rows, either_plan, how):
+    table = frame(spark, "key string, label int", [("hot", 1), ("k3", 2), (None, 3), ("absent", 4)])
+    assert_rows(Lookup(table, "key").join(rows, how), rows_of(rows.join(table, "key", how)))

@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import assert_rows, expected_result, frame
 from tickloom.plans.curves import queries
-from tickloom.plans.curves.lookup import CurveBook, answer_requests, forward_rates
+from tickloom.plans.curves.interpolation import CurveBook, answer_requests, forward_rates
 
 # Curve 1 is the short end of a real curve, in percent, with one row repeated. Curve 3 has two rates for one tenor.
 KNOTS = [

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.catalog import Query, sql_definition
-from tickloom.settings import MAX_BROADCAST_KNOTS, MIN_SLICE_ROWS
+from tickloom.settings import MAX_BROADCAST_KNOTS, MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
 from tickloom.sources.filesystem import SharedPath
 from tickloom.sources.tables import TABLES, declared_schema
 
@@ -22,6 +22,7 @@ from tickloom.sources.tables import TABLES, declared_schema
 LARGE_DATA_SETTINGS = {
     MIN_SLICE_ROWS.key: "3",
     MAX_BROADCAST_KNOTS.key: "0",
+    MAX_BROADCAST_ROWS.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
 }

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.catalog import all_queries
-from tickloom.plans.curves.lookup import CurveBook, rate_of_each_file
+from tickloom.plans.curves.interpolation import CurveBook, rate_of_each_file
 from tickloom.plans.curves.reading import read_curves
 from tickloom.plans.factors.parsing import FACTORS, ROW_BOUND, factor_table_from_csv
 from tickloom.plans.files.csv_prices import features_from_csv

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.records import as_rows, record
-from tickloom.scratch import checkpoint, materialize
+from tickloom.operators.lookup import Lookup
+from tickloom.scratch import checkpoint
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -50,18 +51,19 @@ def _only_stars(links: DataFrame) -> bool:
     return members.where("loose").isEmpty()
 
 
-def _least_roots(links: DataFrame) -> DataFrame:
-    """Each node's least smaller neighbour. As a table of its own, it lets Spark split a join on a hub node."""
-    return materialize(links.groupBy("node").agg(F.min("root").alias("least")))
+def _least_neighbours(links: DataFrame, key: str) -> Lookup:
+    """Each node's ``least`` smaller neighbour, with the node in a column named ``key``."""
+    return Lookup(links.groupBy("node").agg(F.min("root").alias("least")).toDF(key, "least"), key)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least node it knows."""
-    least = _least_roots(links).withColumnRenamed("node", "root")
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+    joined = _least_neighbours(links, "root").join(links, "left")
+    return joined.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
+    joined = _least_neighbours(links, "node").join(links)
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_least_roots(links), "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()

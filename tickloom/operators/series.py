@@ -19,11 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.operators.keyed import join_null_safe
 from tickloom.operators.search import with_insertion_point
-from tickloom.operators.skew import SAMPLE_SEED, SAMPLES_PER_SLICE, narrow_scan, slice_size
+from tickloom.operators.skew import SAMPLE_SEED, SAMPLES_PER_SLICE, broadcast_back, narrow_scan, slice_size
 from tickloom.scratch import checkpoint
 
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -165,8 +164,7 @@ class OrderedSeries:
         """Number each row's slice from 0. An inner join keeps only the series that are cut."""
         if how == "inner":
             rows = narrow_scan(rows, self.keys[0], self.cuts[0])
-        cuts = rows.sparkSession.createDataFrame(self.cuts, from_arrow_schema(self.cuts.schema, True))
-        joined = join_null_safe(rows, F.broadcast(cuts), self.keys, how)
+        joined = join_null_safe(rows, broadcast_back(rows.sparkSession, self.cuts), self.keys, how)
         joined = joined.withColumns({"_place": _place_in_order(self.order), "_last_slice": F.array_size("_cuts")})
         sliced = with_insertion_point(joined, "_slice", F.col("_cuts"), F.col("_place"), self.most_cuts)
         return sliced.drop("_cuts", "_place")

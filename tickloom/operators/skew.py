@@ -5,11 +5,15 @@ Sizes are estimated from a sample. An estimate only decides how work is spread,
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tickloom.operators.keyed import join_null_safe
 from tickloom.settings import MIN_SLICE_ROWS
 
 SAMPLES_PER_SLICE = 64
@@ -43,20 +47,36 @@ def slice_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
     return size if largest > size else None
 
 
-def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of keys larger than a slice, or None without any. Null keys are ordinary.
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The keys of the groups that are larger than a slice: about ``MAX_SLICES`` at most. Null is a key too.
 
-    The heavy keys, about ``MAX_SLICES`` at most, are fixed once and broadcast, so that both parts and every retried
-    task see the same ones.
+    They are fixed once and broadcast, so that every use of them, and every retried task, sees the same ones.
     """
-    keyed = rows.where(F.col(key).isNotNull())
-    size = slice_size(keyed, [key])
-    if size is None:
-        return rows, None
-    found = _estimated_sizes(keyed, [key]).where(F.col("_size") > size).select(key)
-    fixed = found.toArrow()
-    heavy = F.broadcast(rows.sparkSession.createDataFrame(fixed, found.schema))
-    return rows.join(heavy, key, "left_anti"), narrow_scan(rows, key, fixed[key]).join(heavy, key, "left_semi")
+
+    table: pa.Table
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self | None:
+        size = slice_size(rows, keys)
+        if size is None:
+            return None
+        return cls(_estimated_sizes(rows, keys).where(F.col("_size") > size).select(*keys).toArrow())
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        return self._join(narrow_scan(rows, self.table.column_names[0], self.table[0]), "left_semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return join_null_safe(rows, broadcast_back(rows.sparkSession, self.table), self.table.column_names, how)
+
+
+def broadcast_back(spark: SparkSession, collected: pa.Table) -> DataFrame:
+    """A small collected table, in its former types, as the broadcast side of a join."""
+    schema = from_arrow_schema(collected.schema, prefer_timestamp_ntz=True)
+    return F.broadcast(spark.createDataFrame(collected, schema))
 
 
 def narrow_scan(rows: DataFrame, key: str, values: pa.ChunkedArray) -> DataFrame:

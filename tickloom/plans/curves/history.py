@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import percent_to_fraction
 from tickloom.operators.grouping import collect_in_order
-from tickloom.plans.curves.lookup import CurveBook
+from tickloom.plans.curves.interpolation import CurveBook
 from tickloom.plans.curves.quality import checked_knots, current_curves, curve_verdicts, dated_files
 from tickloom.scratch import materialize
 from tickloom.sources.store import KeyedTable

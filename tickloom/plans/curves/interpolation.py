@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import percent_to_fraction
 from tickloom.operators.asof import nearest_marks
+from tickloom.operators.lookup import Lookup
 from tickloom.operators.search import with_insertion_point
 from tickloom.operators.series import OrderedSeries, so_far
 from tickloom.plans.curves.quality import checked_knots, dated_files
@@ -93,10 +94,10 @@ def _search_packed(requests: DataFrame, curves: DataFrame, maturity: str, most_k
 
 def _number(knots: DataFrame) -> DataFrame:
     checked = materialize(checked_knots(knots))
-    faulty = materialize(checked.where(~F.col("sound")).select("curve_id", F.col("sound").alias("usable")).distinct())
+    faulty = checked.where(~F.col("sound")).select("curve_id", F.col("sound").alias("usable")).distinct()
     series = OrderedSeries.measure(checked, ["curve_id"], ["tenor_days"])
     numbered = series.accumulate(checked.drop("sound"), knot_no=so_far("sum", F.lit(1)))
-    return numbered.join(faulty, "curve_id", "left").fillna({"usable": True})
+    return Lookup(faulty, "curve_id").join(numbered, "left", skewed_like=checked).fillna({"usable": True})
 
 
 def _search_sorted(requests: DataFrame, knots: DataFrame, maturity: str, request_id: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.plans.curves import history, lookup, quality, valuation
+from tickloom.plans.curves import history, interpolation, quality, valuation
 from tickloom.scratch import scratch_folder
 from tickloom.sources.tables import load_table, load_tables
 
 
-def _book(spark: SparkSession, data_dir: str) -> lookup.CurveBook:
-    return lookup.CurveBook(load_table(spark, data_dir, "curve_knots"))
+def _book(spark: SparkSession, data_dir: str) -> interpolation.CurveBook:
+    return interpolation.CurveBook(load_table(spark, data_dir, "curve_knots"))
 
 
 def _valued_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,22 +22,22 @@ def curve_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curve_rate_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day zero rate of every delivered curve file, dated by its name."""
-    return lookup.rate_of_each_file(load_table(spark, data_dir, "curve_files"), _book(spark, data_dir), 30)
+    return interpolation.rate_of_each_file(load_table(spark, data_dir, "curve_files"), _book(spark, data_dir), 30)
 
 
 def curve_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested maturity's place on its curve, and the knots on either side."""
-    return lookup.bracket_requests(load_table(spark, data_dir, "rate_requests"), _book(spark, data_dir))
+    return interpolation.bracket_requests(load_table(spark, data_dir, "rate_requests"), _book(spark, data_dir))
 
 
 def curve_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linearly interpolated zero rate for each request, or the reason why there is none."""
-    return lookup.answer_requests(load_table(spark, data_dir, "rate_requests"), _book(spark, data_dir))
+    return interpolation.answer_requests(load_table(spark, data_dir, "rate_requests"), _book(spark, data_dir))
 
 
 def curve_forward_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-month forward rate that starts at each requested maturity."""
-    return lookup.forward_rates(load_table(spark, data_dir, "rate_requests"), _book(spark, data_dir))
+    return interpolation.forward_rates(load_table(spark, data_dir, "rate_requests"), _book(spark, data_dir))
 
 
 def curve_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import parse_decimal, parse_integer
 from tickloom.functions.text import column_index, header_names, split_csv, unquote
+from tickloom.operators.lookup import Lookup
 from tickloom.operators.numbering import number_rows
-from tickloom.scratch import materialize
 from tickloom.sources.lines import file_layouts, is_data_line, read_lines
 
 # The header names of a knot's days to maturity and its zero rate in percent.
@@ -21,13 +21,13 @@ def read_curves(spark: SparkSession, path: str, first_id: int = 1) -> tuple[Data
     """
     lines = read_lines(spark, path)
     layouts = file_layouts(lines, lambda header: {name: column_index(header_names(header), name) for name in _HEADERS})
-    numbered = number_rows(layouts, ["file_path"], "nth")
-    files = materialize(numbered.withColumn("curve_id", F.col("nth") + (first_id - 1)))
+    numbered = number_rows(layouts.table, ["file_path"], "nth")
+    files = Lookup(numbered.withColumn("curve_id", F.col("nth") + (first_id - 1)), "file_path")
     days, rate = (F.trim(unquote(F.get("fields", name))) for name in _HEADERS)
     knots = (
-        lines.join(files, "file_path")
+        files.join(lines)
         .where(is_data_line())
         .withColumn("fields", split_csv(F.col("line_text")))
         .select("curve_id", parse_integer(days).alias("tenor_days"), parse_decimal(rate).alias("rate"))
     )
-    return files.select("curve_id", "file_path"), knots
+    return files.table.select("curve_id", "file_path"), knots

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import finite_or_null
 from tickloom.functions.records import as_rows, record
 from tickloom.operators.asof import in_force_on
-from tickloom.plans.curves.lookup import CurveBook, days_past_lower
+from tickloom.operators.lookup import Lookup
+from tickloom.plans.curves.interpolation import CurveBook, days_past_lower
 from tickloom.plans.curves.quality import current_curves
-from tickloom.scratch import materialize
 from tickloom.sources.tables import TABLES
 
 DAYS_PER_YEAR = 365
@@ -28,8 +28,8 @@ def rated_flows(flows: DataFrame, files: DataFrame, knots: DataFrame) -> DataFra
     and no older one steps in where the maturity is out of range.
     """
     flows = flows.select(*TABLES["cash_flows"])
-    in_force = materialize(in_force_on(flows, current_curves(files, knots), "curve_set", "value_date", "curve_date"))
-    with_curve = flows.distinct().join(in_force, ["curve_set", "value_date"], "left")
+    in_force = in_force_on(flows, current_curves(files, knots), "curve_set", "value_date", "curve_date")
+    with_curve = Lookup(in_force, "curve_set", "value_date").join(flows.distinct(), "left", skewed_like=flows)
     return CurveBook(knots).interpolate(with_curve, "flow_id")
 
 

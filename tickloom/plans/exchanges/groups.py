@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.components import component_roots
 from tickloom.operators.grouping import collect_in_order
+from tickloom.operators.lookup import Lookup
 from tickloom.plans.prices.quality import known_volume, sound_bars, without_resends
-from tickloom.scratch import materialize
+from tickloom.scratch import checkpoint
+from tickloom.sources.tables import require_columns
 
 UNLISTED = "(unlisted)"
 
@@ -26,9 +28,8 @@ def code_conflicts(pairs: DataFrame) -> DataFrame:
         )
         .where("contested")
     )
-    contested = materialize(contested)
-    claims = listings.join(contested, "exchange_code").groupBy("exchange_code", "listing_count", "exchange_group")
-    first_claims = claims.agg(F.min("pos").alias("pos"))
+    claims = Lookup(contested, "exchange_code").join(listings)
+    first_claims = claims.groupBy("exchange_code", "listing_count", "exchange_group").agg(F.min("pos").alias("pos"))
     return collect_in_order(first_claims, ["exchange_code", "listing_count"], "pos", "exchange_group").select(
         "exchange_code",
         F.col("items").alias("exchange_groups"),
@@ -44,14 +45,14 @@ def group_families(pairs: DataFrame) -> DataFrame:
     than to each other, so a code listed under n groups makes n links.
     """
     named = pairs.where(F.col("exchange_group").isNotNull())
-    groups = materialize(named.groupBy("exchange_group").agg(F.min("pos").alias("node")))
-    listed = _listings(pairs).join(groups, "exchange_group").select("exchange_code", "node")
-    owners = materialize(listed.groupBy("exchange_code").agg(F.min("node").alias("owner")))
-    links = listed.join(owners, "exchange_code").select("node", "owner").where("node != owner").distinct()
+    groups = Lookup(named.groupBy("exchange_group").agg(F.min("pos").alias("node")), "exchange_group")
+    listed = groups.join(_listings(pairs)).select("exchange_code", "node")
+    owners = Lookup(listed.groupBy("exchange_code").agg(F.min("node").alias("owner")), "exchange_code")
+    links = owners.join(listed, skewed_like=pairs).select("node", "owner").where("node != owner").distinct()
 
-    root = F.coalesce("root", "node")
-    members = materialize(groups.join(component_roots(links), "node", "left").withColumn("root", root))
-    owned_codes = owners.groupBy(F.col("owner").alias("node")).agg(F.count("*").alias("codes"))
+    rooted = groups.table.join(component_roots(links), "node", "left")
+    members = checkpoint(rooted.withColumn("root", F.coalesce("root", "node")))
+    owned_codes = owners.table.groupBy(F.col("owner").alias("node")).agg(F.count("*").alias("codes"))
     families = (
         members.join(owned_codes, "node", "left")
         .groupBy("root")
@@ -61,7 +62,7 @@ def group_families(pairs: DataFrame) -> DataFrame:
             F.zeroifnull(F.sum("codes")).alias("family_codes"),
         )
     )
-    return members.join(materialize(families), "root").select("exchange_group", "family", "family_size", "family_codes")
+    return Lookup(families, "root").join(members).select("exchange_group", "family", "family_size", "family_codes")
 
 
 def monthly_turnover(bars: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -69,12 +70,13 @@ def monthly_turnover(bars: DataFrame, pairs: DataFrame) -> DataFrame:
 
     A code belongs to the first group that listed it, so each bar counts once. Currencies are not converted.
     """
-    traded_codes = materialize(bars.select("exchange_code").distinct())
-    listings = _listings(pairs).join(traded_codes, "exchange_code", "left_semi")
+    require_columns(bars, ["exchange_code"], "the price panel")
+    traded_codes = Lookup(bars.select("exchange_code").distinct(), "exchange_code")
+    listings = traded_codes.join(_listings(pairs), "left_semi")
     group_of_code = listings.groupBy("exchange_code").agg(F.min_by("exchange_group", "pos").alias("exchange_group"))
     return (
-        without_resends(sound_bars(bars))
-        .join(materialize(group_of_code), "exchange_code", "left")
+        Lookup(group_of_code, "exchange_code")
+        .join(without_resends(sound_bars(bars)), "left", skewed_like=bars)
         .fillna({"exchange_group": UNLISTED})
         .groupBy("exchange_group", F.trunc("trade_date", "month").alias("month_start"))
         .agg(

@@ -13,6 +13,7 @@ from tickloom.functions.numbers import parse_decimal, percent_to_fraction
 from tickloom.functions.records import computed_once
 from tickloom.functions.text import column_index
 from tickloom.functions.times import month_number, parse_year_month
+from tickloom.operators.lookup import Lookup
 from tickloom.sources.lines import file_layouts, number_data_lines, read_lines
 from tickloom.sources.readers import leading_records
 from tickloom.sources.store import ScreenedTable
@@ -25,7 +26,7 @@ FILE_COLUMNS = {**FACTORS, "RF": "rf", "Extra": "extra"}
 ROW_BOUND = 1188
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
+def _layouts(lines: DataFrame) -> Lookup:
     def find_columns(header: Column) -> dict[str, Column]:
         names = F.transform(F.split(header, ","), lambda name: F.trim(name))
         return {f"{column}_at": column_index(names, name) for name, column in FILE_COLUMNS.items()}
@@ -47,7 +48,7 @@ def _with_values(lines: DataFrame, rescale: Collection[str] = tuple(FACTORS)) ->
 
 def monthly_lines(lines: DataFrame) -> DataFrame:
     """Every line that starts with a real month, however far down its file, with the three factors as fractions."""
-    parsed = _with_values(lines.join(_layouts(lines), "file_path"))
+    parsed = _with_values(_layouts(lines).join(lines))
     monthly = parsed.where(F.col("month_start").isNotNull())
     return monthly.select("file_path", "line_no", "month_start", *FACTORS.values())
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import parse_decimal, parse_integer
 from tickloom.functions.text import column_index, header_names, missing_to_null, split_csv, unquote
+from tickloom.operators.lookup import Lookup
 from tickloom.plans.files.layout import PRICE_FILE_COLUMNS
 from tickloom.plans.prices.features import price_features
 from tickloom.plans.prices.study import DEFAULT_STUDY, Study
-from tickloom.scratch import materialize
 from tickloom.sources.lines import file_layouts, read_lines
 from tickloom.sources.store import ScreenedTable, StoredTable
 
@@ -34,6 +34,11 @@ def _price_layout(header: Column) -> dict[str, Column]:
     return {"width": F.array_size(names), "has_columns": F.least(*indexes.values()) >= 0, **indexes}
 
 
+def _any_layout(header: Column) -> dict[str, Column]:
+    names = header_names(header)
+    return {"width": F.array_size(names), "names": names}
+
+
 def parse_price_lines(lines: DataFrame) -> DataFrame:
     """Type each non-empty line after a header, or tell in ``status`` why it does not fit the price schema.
 
@@ -41,7 +46,8 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     and ``bad_number``. An ``ok`` line has its values and a rejected one its ``line_text``. Dates stay text.
     """
     texts = (
-        lines.join(file_layouts(lines, _price_layout), "file_path")
+        file_layouts(lines, _price_layout)
+        .join(lines)
         .where(_is_body_line())
         .withColumn("fields", split_csv(F.col("line_text")))
         .withColumns({name: _value_at(F.col(f"{name}_at")) for name in PRICE_FILE_COLUMNS})
@@ -67,7 +73,7 @@ def load_price_lines(lines: DataFrame, path: str) -> ScreenedTable:
     """Add to the typed table at ``path``, and to its quarantine, the files that it does not hold yet."""
     table = ScreenedTable(lines.sparkSession, path)
     if table.exists():
-        lines = lines.join(materialize(table.read().select("file_path").distinct()), "file_path", "left_anti")
+        lines = Lookup(table.read().select("file_path").distinct(), "file_path").join(lines, "left_anti")
     table.append(parse_price_lines(lines))
     return table
 
@@ -95,11 +101,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     A column is ``bigint`` if every value is a 64-bit integer and none is missing, ``double`` if every value is a
     number or missing, and otherwise ``string``, as are all columns of a file without records.
     """
-    layouts = file_layouts(lines, lambda header: {"names": header_names(header)})
-    layouts = layouts.withColumn("width", F.array_size("names"))
+    layouts = file_layouts(lines, _any_layout)
     is_record, value = F.col("is_record"), F.col("value")
     cells = (
-        lines.join(layouts.drop("names"), "file_path")
+        layouts.join(lines)
         .withColumn("fields", split_csv(F.col("line_text")))
         .withColumn("is_record", _is_body_line() & _fits_header())
         .withColumn("index", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
@@ -117,7 +122,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .when(F.col("numbers") == F.col("present"), "double")
         .otherwise("string")
     )
-    return counts.join(layouts, "file_path").select(
+    return counts.join(layouts.table, "file_path").select(
         "file_path",
         (F.col("index") + 1).alias("column_no"),
         F.get("names", "index").alias("column_name"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import month_number
 from tickloom.functions.windows import lag_value, pct_change
-from tickloom.operators.skew import split_heavy
+from tickloom.operators.skew import HeavyKeys
 from tickloom.plans.prices.quality import known_volume, sound_bars, without_resends
 
 
@@ -51,10 +51,11 @@ def daily_bars(bars: DataFrame, maxima: Mapping[str, Column] | None = None) -> D
         of_days = [of_day.alias(name) for name, (_, of_day) in measures.items()]
         return parts.groupBy("ticker", "trade_date").agg(*of_days)
 
-    ordinary, oversized = split_heavy(bars, "ticker")
-    parts = one_bar_days(ordinary)
-    if oversized is not None:
-        parts = parts.unionByName(combined(without_resends(one_bar_days(oversized))))
+    if heavy := HeavyKeys.find(bars, ["ticker"]):
+        heavy_days = combined(without_resends(one_bar_days(heavy.only(bars))))
+        parts = one_bar_days(heavy.without(bars)).unionByName(heavy_days)
+    else:
+        parts = one_bar_days(bars)
     next_epoch = F.lead("bar_epoch").over(Window.partitionBy("ticker").orderBy("bar_epoch", "row_no"))
     last_sent = parts.withColumn("resent", next_epoch.eqNullSafe(F.col("bar_epoch"))).where(~F.col("resent"))
     return combined(last_sent).drop("row_no")

@@ -7,11 +7,11 @@ from tickloom.functions.numbers import finite_or_null, percent_to_fraction
 from tickloom.functions.times import parse_year_month, written_date
 from tickloom.functions.windows import forward_log_return
 from tickloom.operators.asof import in_force_on
-from tickloom.plans.curves.lookup import CurveBook
+from tickloom.operators.lookup import Lookup
+from tickloom.plans.curves.interpolation import CurveBook
 from tickloom.plans.curves.quality import current_curves, dated_files
 from tickloom.plans.curves.valuation import DAYS_PER_YEAR
 from tickloom.plans.market.bars import daily_bars, monthly_returns, ticker_days
-from tickloom.scratch import materialize
 
 FACTORS = ["mkt_rf", "smb", "hml"]
 
@@ -39,7 +39,7 @@ def daily_excess_returns(
     rates = CurveBook(knots).interpolate(curves.withColumn("maturity_days", F.lit(maturity_days)), "curve_date")
     dates = bars.select(F.lit(curve_set).alias("curve_set"), written_date(F.col("date_text")).alias("trade_date"))
     editions = rates.select("curve_set", "curve_date", "curve_id", "zero_rate")
-    known = materialize(in_force_on(dates, editions, "curve_set", "trade_date", "curve_date"))
+    known = Lookup(in_force_on(dates, editions, "curve_set", "trade_date", "curve_date"), "trade_date")
 
     held = daily_bars(bars).select(
         "ticker",
@@ -48,5 +48,5 @@ def daily_excess_returns(
         F.datediff(F.lead("trade_date").over(ticker_days()), "trade_date").alias("held_days"),
     )
     excess = F.col("fwd_return") - F.col("zero_rate") * F.col("held_days") / DAYS_PER_YEAR
-    rated = held.join(known, "trade_date", "left")
+    rated = known.join(held, "left", skewed_like=dates)
     return rated.select(*held.columns, "curve_id", "zero_rate", excess.alias("excess_return"))

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.windows import log_return
+from tickloom.operators.lookup import Lookup
 from tickloom.operators.series import OrderedSeries, overall, so_far
 from tickloom.plans.market.bars import daily_bars, monthly_returns, ticker_days
 from tickloom.scratch import materialize
+from tickloom.sources.tables import require_columns
 
 _MONTHS = 12
 _SIGNATURE_BITS = 48
@@ -31,6 +33,7 @@ def correlated_peers(bars: DataFrame, count: int = 3, min_days: int = 20, block_
     their own, so a large exchange is spread over the cluster; being exact, its arithmetic is still quadratic.
     :func:`similar_tickers` is the linear alternative.
     """
+    require_columns(bars, ["exchange_code"], "the price panel")
     listing = F.when(F.col("exchange_code").isNotNull(), F.struct("bar_epoch", "exchange_code"))
     dated_return = F.when(F.col("day_return").isNotNull(), F.struct("trade_date", "day_return"))
     series = materialize(
@@ -45,7 +48,8 @@ def correlated_peers(bars: DataFrame, count: int = 3, min_days: int = 20, block_
     )
     block_counts = series.groupBy("exchange_code").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     tiles = (
-        series.join(materialize(block_counts), "exchange_code")
+        Lookup(block_counts, "exchange_code")
+        .join(series)
         .withColumn("block", F.pmod(F.xxhash64("ticker"), F.col("blocks")))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"tile_row": F.least("block", "facing"), "tile_column": F.greatest("block", "facing")})

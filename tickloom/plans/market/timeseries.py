@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.records import as_rows, record
 from tickloom.functions.windows import forward_log_return, lag_value, log_return, pct_change
+from tickloom.operators.lookup import Lookup
 from tickloom.plans.market.bars import ticker_days
 from tickloom.scratch import materialize
 
@@ -100,13 +101,16 @@ def trading_gaps(days: DataFrame) -> DataFrame:
     ends = [record(day=F.col("trade_date"), is_open=F.lit(1)), record(day=F.col("previous_date"), is_open=F.lit(0))]
     dates = steps.select("country", as_rows(ends)).groupBy("country", "day").agg(F.max("is_open").alias("is_open"))
     open_so_far = F.sum("is_open").over(Window.partitionBy("country").orderBy("day")).cast("int")
-    calendar = materialize(dates.select("country", "day", open_so_far.alias("open_days")))
+    calendar = Lookup(dates.select("country", "day", open_so_far.alias("open_days")), "country", "day")
+
+    def with_open_days(rows: DataFrame, date: str) -> DataFrame:
+        return calendar.join(rows.withColumn("day", F.col(date))).withColumnRenamed("open_days", f"open_by_{date}")
 
     return (
         steps.where(F.datediff("trade_date", "previous_date") > 1)
-        .join(calendar.toDF("country", "trade_date", "open_at_end"), ["country", "trade_date"])
-        .join(calendar.toDF("country", "previous_date", "open_at_start"), ["country", "previous_date"])
-        .withColumn("missed_days", F.col("open_at_end") - F.col("open_at_start") - 1)
+        .transform(with_open_days, "trade_date")
+        .transform(with_open_days, "previous_date")
+        .withColumn("missed_days", F.col("open_by_trade_date") - F.col("open_by_previous_date") - 1)
         .where(F.col("missed_days") > 0)
         .select("ticker", "trade_date", "previous_date", "country", "missed_days", "gap_return")
     )

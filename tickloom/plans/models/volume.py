@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import written_date
 from tickloom.operators.least_squares import least_squares, named_coefficients, partial_factors, solve
+from tickloom.operators.lookup import Lookup
 from tickloom.operators.series import OrderedSeries, before_now
 from tickloom.plans.prices.features import FEATURES, VOLUME_FEATURES
 from tickloom.scratch import materialize
@@ -47,14 +48,14 @@ def walk_forward(features: DataFrame, report_path: str) -> DataFrame:
     coefficients, and its mean squared error beside that of forecasting zero, are stored at ``report_path``.
     """
     rows = materialize(_complete_and_dated(features))
-    year_ends = rows.groupBy("ticker", "year_no").agg(F.max(F.struct("date_text", "row_no"))["row_no"].alias("row_no"))
-    year_ends = materialize(year_ends)
-    training = rows.join(year_ends, "row_no", "left_anti")
+    last_rows = rows.groupBy("ticker", "year_no").agg(F.max(F.struct("date_text", "row_no"))["row_no"].alias("row_no"))
+    year_ends = Lookup(last_rows, "row_no")
+    training = year_ends.join(rows, "left_anti")
 
     year, last_year = F.col("year_no"), F.col("last_year")
     for_later_years = (
         partial_factors(training, "year_no", [*PREDICTORS, "fwd_return"])
-        .withColumn("last_year", year_ends.agg(F.max("year_no")).scalar())
+        .withColumn("last_year", year_ends.table.agg(F.max("year_no")).scalar())
         .where(year < last_year)
         .withColumn("year_no", F.explode(F.sequence(year + 1, last_year)))
     )
@@ -62,7 +63,7 @@ def walk_forward(features: DataFrame, report_path: str) -> DataFrame:
     models = fits.select("year_no", F.col("row_count").alias("train_count"), "coefficients")
 
     forecast = _linear(F.col("coefficients"), list(map(F.col, PREDICTORS)))
-    scored = rows.join(materialize(models), "year_no").withColumn("forecast", forecast)
+    scored = Lookup(models, "year_no").join(rows).withColumn("forecast", forecast)
     report = scored.groupBy("year_no", "train_count", "coefficients").agg(
         F.count("*").alias("row_count"),
         F.avg((F.col("forecast") - F.col("fwd_return")) ** 2).alias("model_mse"),

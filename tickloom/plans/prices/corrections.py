@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import nan_to_null
 from tickloom.operators.keyed import latest_per_key
+from tickloom.operators.lookup import Lookup
 from tickloom.operators.series import OrderedSeries, ahead, so_far
 from tickloom.plans.prices.features import price_features
 from tickloom.plans.prices.study import DEFAULT_STUDY, Study
@@ -97,10 +98,10 @@ class FeatureStore:
         Both merges can be repeated without effect, so after a stop the same call finishes the work.
         """
         self.panel.apply(updates)
-        touched = materialize(updates.where(has_bar_key()).select("ticker").distinct())
+        touched = Lookup(updates.where(has_bar_key()).select("ticker").distinct(), "ticker")
 
         def of_touched_tickers(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, "ticker", "left_semi")
+            return touched.join(rows, "left_semi")
 
         fresh = self._features_of(materialize(of_touched_tickers(self.panel.read())))
         self.features.replace_part(of_touched_tickers, fresh)
@@ -128,7 +129,8 @@ class BarHistory:
     def record(self, updates: DataFrame) -> None:
         """Put each update in its place among the stored versions, renumbering only the bars it touches."""
         arrived = update_versions(updates)
-        stored = self._versions.read().join(arrived.select(*BAR_KEY), BAR_KEY, "left_semi").select(*arrived.columns)
+        touched = Lookup(arrived.select(*BAR_KEY).distinct(), *BAR_KEY)
+        stored = touched.join(self._versions.read(), "left_semi").select(*arrived.columns)
         is_update = F.col("update_no").isNotNull().cast("int")
         versions = materialize(stored.unionByName(arrived).distinct().withColumn("is_update", is_update))
 

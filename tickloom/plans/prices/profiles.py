@@ -12,7 +12,7 @@ from tickloom.functions.numbers import finite_or_null, is_finite
 from tickloom.functions.records import as_rows, record
 from tickloom.functions.times import written_date
 from tickloom.operators.series import OrderedSeries, overall, so_far
-from tickloom.operators.skew import split_heavy
+from tickloom.operators.skew import HeavyKeys
 from tickloom.plans.prices.features import FEATURES, VOLUME_FEATURES, feature_series, price_features
 from tickloom.plans.prices.quality import traded_bars
 from tickloom.plans.prices.study import DEFAULT_STUDY, Study
@@ -65,11 +65,11 @@ def feature_summary(bars: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 
     Ordinary tickers are profiled where their features were computed. Only oversized ones are shuffled again.
     """
-    ordinary, oversized = split_heavy(bars, "ticker")
-    summary = _profiled(price_features(ordinary, study), may_be_long=False)
-    if oversized is None:
-        return summary
-    return summary.unionByName(_profiled(materialize(price_features(oversized, study)), may_be_long=True))
+    heavy = HeavyKeys.find(bars, ["ticker"])
+    if heavy is None:
+        return _profiled(price_features(bars, study), may_be_long=False)
+    ordinary = _profiled(price_features(heavy.without(bars), study), may_be_long=False)
+    return ordinary.unionByName(_profiled(materialize(price_features(heavy.only(bars), study)), may_be_long=True))
 
 
 def weekly_plot_points(features: DataFrame) -> DataFrame:

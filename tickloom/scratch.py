@@ -35,8 +35,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table.
 
-    Unlike a checkpoint, the table can be read column by column and has a known size. In a join Spark
-    therefore broadcasts it if it is small, and otherwise shuffles both sides and splits skewed keys.
+    Unlike a checkpoint, the table is compressed, can be read column by column, and has a size that Spark knows.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"

@@ -19,5 +19,8 @@ class Setting:
 # A group with fewer rows than this is never split: one task sorts it in a fraction of a second.
 MIN_SLICE_ROWS = Setting("spark.tickloom.minSliceRows", 65_536)
 
+# A lookup table, such as the layout of each file, is broadcast only if it has at most this many rows.
+MAX_BROADCAST_ROWS = Setting("spark.tickloom.maxBroadcastRows", 500_000)
+
 # Curves are broadcast only if they have at most this many knots in all, at 16 bytes a knot.
 MAX_BROADCAST_KNOTS = Setting("spark.tickloom.maxBroadcastKnots", 2_000_000)

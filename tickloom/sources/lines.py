@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookup import Lookup
 from tickloom.operators.series import OrderedSeries, so_far
 from tickloom.scratch import materialize
 from tickloom.sources.filesystem import SharedPath, require_path
@@ -45,13 +46,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("file_path", relative_path(spark, path, F.col("_file")))
     )
     line_no = (F.col("_serial") + F.col("_offset")).alias("line_no")
-    return scanned.join(materialize(offsets), splits).select("file_path", line_no, "line_text")
+    return Lookup(offsets, *splits).join(scanned).select("file_path", line_no, "line_text")
 
 
-def file_layouts(lines: DataFrame, describe: Callable[[Column], dict[str, Column]]) -> DataFrame:
+def file_layouts(lines: DataFrame, describe: Callable[[Column], dict[str, Column]]) -> Lookup:
     """One row per file: the number of its first line, ``header_no``, and what ``describe`` reads from that line.
 
-    Join it to the lines on ``file_path``; a header is then parsed once, not once per line.
+    Join it to the lines; a header is then parsed once, not once per line.
     """
     # Narrowing by number first keeps the text of all other lines out of the aggregation.
     first_numbers = lines.groupBy("file_path").agg(F.min("line_no").alias("header_no"))
@@ -59,7 +60,7 @@ def file_layouts(lines: DataFrame, describe: Callable[[Column], dict[str, Column
     headers = leading.groupBy("file_path").agg(
         F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
     )
-    return materialize(headers.withColumns(describe(F.col("header"))).drop("header"))
+    return Lookup(headers.withColumns(describe(F.col("header"))).drop("header"), "file_path")
 
 
 def is_data_line() -> Column:
@@ -67,8 +68,8 @@ def is_data_line() -> Column:
     return (F.col("line_no") > F.col("header_no")) & (F.trim("line_text") != "")
 
 
-def number_data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def number_data_lines(lines: DataFrame, layouts: Lookup) -> DataFrame:
     """Join lines to their layouts and add ``data_no``, which counts each file's data lines and is null on others."""
     series = OrderedSeries.measure(lines, ["file_path"], ["line_no"])
-    counted = series.accumulate(lines.join(layouts, "file_path"), data_no=so_far("sum", is_data_line().cast("int")))
+    counted = series.accumulate(layouts.join(lines), data_no=so_far("sum", is_data_line().cast("int")))
     return counted.withColumn("data_no", F.when(is_data_line(), F.col("data_no")))

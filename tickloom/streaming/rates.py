@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.plans.curves.lookup import CurveBook
+from tickloom.operators.lookup import Lookup
+from tickloom.plans.curves.interpolation import CurveBook
 from tickloom.scratch import checkpoint
 from tickloom.sources.store import StoredTable
 from tickloom.sources.tables import TABLES
@@ -46,7 +47,8 @@ class RateService(StreamJob):
         if not book.is_broadcast:
             # A batch asks for few of so many curves, and those are usually few enough to broadcast.
             batch = checkpoint(batch)
-            book = CurveBook(checkpoint(self._knots.join(batch.select("curve_id").distinct(), "curve_id", "left_semi")))
+            asked = Lookup(batch.select("curve_id").distinct(), "curve_id")
+            book = CurveBook(checkpoint(asked.join(self._knots, "left_semi")))
         answers = book.interpolate(batch, "request_id")
         self._answers.append(answers.select(*TABLES[self.input_table], "zero_rate"), batch_no)
 
