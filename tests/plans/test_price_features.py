@@ -8,7 +8,7 @@ from tests.support import assert_rows, configured, expected_result, frame, midni
 from tickloom.plans.prices import queries
 from tickloom.plans.prices.features import price_features, store_price_features
 from tickloom.plans.prices.panel import PartitionedPanel, smoothed_closes, validate_panel
-from tickloom.plans.prices.profiles import CLIPPING_PERCENTS, active_tickers
+from tickloom.plans.prices.profiles import CLIPPING_PERCENTS, active_tickers, return_correlations
 from tickloom.plans.prices.study import Study
 from tickloom.settings import MIN_SLICE_ROWS
 from tickloom.sources.store import StoredTable
@@ -99,6 +99,13 @@ def test_smoothing_in_slices_remembers_a_huge_close_and_bridges_a_long_gap(spark
     assert_rows(smoothed, _smoothed_one_by_one(rows_of(bars)), absolute=0, relative=1e-12)
 
 
+def test_a_constant_side_has_no_correlation_even_when_spread_over_tasks(spark):
+    sizes = spark.range(3, 60).selectExpr("string(id) AS ticker", "explode(sequence(1, id * 7)) AS volume")
+    others = dict.fromkeys(["change_vol", "lag_vol", "change_lag_vol"], F.col("volume"))
+    features = sizes.withColumns({"fwd_return": F.lit(0.1), **others}).repartition(5)
+    assert_rows(return_correlations(features).select("correlation").distinct(), [(None,)])
+
+
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, either_data):
     values = defaultdict(list)
     for row in expected_result("feature_series", either_data).to_pylist():

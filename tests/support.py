@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.catalog import Query, sql_definition
+from tickloom.filesystem import SharedPath
 from tickloom.settings import MAX_BROADCAST_KNOTS, MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
-from tickloom.sources.filesystem import SharedPath
 from tickloom.sources.tables import TABLES, declared_schema
 
 # Under these settings tiny tables get the plans meant for huge, skewed ones.

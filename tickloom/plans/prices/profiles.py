@@ -48,6 +48,7 @@ def _profiled(features: DataFrame, may_be_long: bool) -> DataFrame:
     counted = finite.isNotNull().cast("int")
     ranked = series.accumulate(values, place=so_far("sum", counted), size=overall("sum", counted))
     in_middle = (2 * F.col("place") - F.col("size")).between(0, 2)
+    is_constant = (F.count(finite) > 1) & (F.min(finite) == F.max(finite))
     return ranked.groupBy(*keys).agg(
         (F.count("*") - F.count(value)).alias("null_count"),
         (F.count(value) - F.count(finite)).alias("infinite_count"),
@@ -56,7 +57,7 @@ def _profiled(features: DataFrame, may_be_long: bool) -> DataFrame:
         F.max(finite).alias("max_value"),
         F.avg(finite).alias("mean_value"),
         F.avg(F.when(in_middle, finite)).alias("median_value"),
-        F.stddev_samp(finite).alias("stddev_value"),
+        F.when(is_constant, 0.0).otherwise(F.stddev_samp(finite)).alias("stddev_value"),
     )
 
 
@@ -105,7 +106,9 @@ def return_correlations(features: DataFrame, min_pairs: int = 3) -> DataFrame:
         x, y = F.when(paired, value), F.when(paired, fwd_return)
         spread = F.stddev_pop(x) * F.stddev_pop(y)
         coefficient = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop(x, y), spread)))
-        return {"pair_count": F.count(x), "correlation": F.when((F.count(x) >= min_pairs) & (spread > 0), coefficient)}
+        # Merging the moments of several slices can leave a constant series a tiny spread, so its extremes decide.
+        defined = (F.count(x) >= min_pairs) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        return {"pair_count": F.count(x), "correlation": F.when(defined, coefficient)}
 
     return _per_feature(features, ["ticker"], correlation, VOLUME_FEATURES)
 

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.filesystem import SharedPath
+from tickloom.filesystem import SharedPath
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tickloom.filesystem import FILE_DOES_NOT_EXIST, SharedPath, arrow_location
 from tickloom.functions.numbers import nan_to_null, parse_decimal, parse_integer
 from tickloom.functions.text import MISSING_TOKENS
 from tickloom.sources.feather import open_feather
-from tickloom.sources.filesystem import FILE_DOES_NOT_EXIST, SharedPath, arrow_location
 from tickloom.sources.readers import format_of
 
 _CSV_CHUNK_ROWS = 100_000

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from tickloom.sources.filesystem import FILE_DOES_NOT_EXIST, SharedPath, arrow_location, require_path
+from tickloom.filesystem import FILE_DOES_NOT_EXIST, SharedPath, arrow_location, require_path
 
 PIECE_BYTES = 128 << 20
 

@@ -9,10 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.filesystem import SharedPath, require_path
 from tickloom.operators.lookup import Lookup
 from tickloom.operators.series import OrderedSeries, so_far
 from tickloom.scratch import materialize
-from tickloom.sources.filesystem import SharedPath, require_path
 
 
 def relative_path(spark: SparkSession, folder: str, file_uri: Column) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.filesystem import require_path
 from tickloom.functions.text import column_index, header_names, missing_to_null, split_csv, unquote
 from tickloom.sources.feather import read_feather
-from tickloom.sources.filesystem import require_path
 from tickloom.sources.lines import file_layouts, number_data_lines, read_lines
 
 FORMATS = ("csv", "parquet", "feather")

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.filesystem import SharedPath
 from tickloom.operators.keyed import join_null_safe, latest_per_key
-from tickloom.sources.filesystem import SharedPath
 
 _MARKER = "_schema.json"
 _WHOLE, _PART = "whole", "part"

@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.filesystem import require_path
+
 PRICE_COLUMNS = {
     "date_text": "string",
     "close_price": "double",
@@ -63,7 +65,9 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
+    path = f"{data_dir}/{table}.parquet"
+    require_path(spark, path)
+    return conform(spark.read.parquet(path), table)
 
 
 def load_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.scratch import scratch_folder
+from tickloom.session import preferring
 from tickloom.sources.tables import TABLES, declared_schema
 
 # Spark would pass over a file that lands with a modification time a week older than the newest one's.
@@ -25,8 +26,11 @@ ANY_FILE_AGE = "36500d"
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several writes of one micro-batch. Their lineage stays, so a lost block is recomputed."""
+    # Otherwise a small batch keeps all its shuffle partitions, and every write of it makes as many files.
+    with preferring(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.operators.lookup import Lookup
 from tickloom.plans.curves.interpolation import CurveBook
 from tickloom.scratch import checkpoint
+from tickloom.session import preferring
 from tickloom.sources.store import StoredTable
 from tickloom.sources.tables import TABLES
 from tickloom.streaming.job import StreamJob
@@ -29,14 +30,8 @@ class RateService(StreamJob):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Drop retries in Spark's state store. It never forgets an id, so unless the session chooses, it is on disk."""
-        first_requests = stream.dropDuplicates(["request_id"])
-        if self.spark.conf.get(_STATE_PROVIDER, None):
-            return super().start(first_requests, **trigger)
-        self.spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-        try:
-            return super().start(first_requests, **trigger)
-        finally:
-            self.spark.conf.unset(_STATE_PROVIDER)
+        with preferring(self.spark, _STATE_PROVIDER, _ROCKSDB):
+            return super().start(stream.dropDuplicates(["request_id"]), **trigger)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no in self._answers.batches():
