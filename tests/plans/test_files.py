@@ -2,6 +2,7 @@ from math import nan
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.awkward import encoded
 from tests.file_by_file import read_one_by_one
@@ -24,7 +25,9 @@ def test_the_panel_survives_a_trip_through_feather(spark, either_data):
     assert_rows(queries.feather_scan(spark, either_data), expected, absolute=0, relative=0)
 
 
-def test_paths_are_read_by_extension_and_failures_stop_nothing(spark, tmp_path):
+@pytest.mark.parametrize("chunk_rows", [1, 100])
+def test_paths_are_read_by_extension_and_failures_stop_nothing(spark, tmp_path, monkeypatch, chunk_rows):
+    monkeypatch.setattr(deliveries, "_CSV_CHUNK_ROWS", chunk_rows)
     loosely_typed = pa.table({"Volume": [3.0, 2.5, nan, 1e30], "Close": ["1.5", "x", None, "2"], "Ticker": [7] * 4})
     # The damaged files are made up for this test.
     files = {

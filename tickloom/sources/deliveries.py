@@ -1,17 +1,19 @@
 """Reading many delivered files of mixed formats, of which some may be absent or broken.
 
 Each file stands or falls whole: it gives all its records, or none and a reason. Spark spreads the files over
-tasks, and Arrow and pandas decode them there. For one very large file, :func:`readers.read_table` is the
-better way, as it splits the file.
+tasks, which decode them. For one very large file, :func:`readers.read_table` is the better way, as it splits
+the file.
 """
 
+import csv
+import io
+import sys
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import suppress
-from itertools import chain
+from itertools import chain, islice, zip_longest
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -26,7 +28,7 @@ from tickloom.functions.text import MISSING_TOKENS
 from tickloom.sources.feather import open_feather
 from tickloom.sources.readers import format_of
 
-_CSV_CHUNK_ROWS = 100_000
+_CSV_CHUNK_ROWS = 10_000
 
 # A file that decodes to more than this is checked first and then read again, rather than held in memory.
 _HELD_BYTES = 128 << 20
@@ -145,17 +147,22 @@ def _open(file: dict) -> pa.NativeFile:
 
 
 def _open_csv(source: pa.NativeFile) -> pa.RecordBatchReader:
-    """UTF-8 with a header, all as text. Short lines are padded; long lines and unclosed quotes are errors."""
-    chunks = pd.read_csv(source, header=None, dtype=object, na_filter=False, chunksize=_CSV_CHUNK_ROWS)
-    blocks = (chunk.to_numpy() for chunk in chunks)
-    first = next(blocks)
-    schema, missing = pa.schema([(name, pa.string()) for name in first[0]]), pa.array(MISSING_TOKENS)
+    """UTF-8 with a header, all as text. Empty lines are skipped and short ones padded; other faults are errors."""
+    csv.field_size_limit(sys.maxsize)
+    records = filter(None, csv.reader(io.TextIOWrapper(source, "utf-8-sig", newline=""), strict=True))
+    names = next(records, None)
+    if names is None:
+        raise csv.Error("there is no header")
+    schema, missing = pa.schema([(name, pa.string()) for name in names]), pa.array(MISSING_TOKENS)
 
-    def as_batch(block: np.ndarray) -> pa.RecordBatch:
-        texts = [pa.array(column, pa.string()) for column in block.T]
-        return pa.record_batch([pc.if_else(pc.is_in(text, missing), None, text) for text in texts], schema)
+    def batches() -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(records, _CSV_CHUNK_ROWS)):
+            texts = [pa.array(column[1:], pa.string()) for column in zip_longest(names, *chunk)]
+            if len(texts) > len(names):
+                raise csv.Error("a record has more fields than the header")
+            yield pa.record_batch([pc.if_else(pc.is_in(text, missing), None, text) for text in texts], schema)
 
-    return pa.RecordBatchReader.from_batches(schema, map(as_batch, chain([first[1:]], blocks)))
+    return pa.RecordBatchReader.from_batches(schema, batches())
 
 
 def _open_parquet(source: pa.NativeFile) -> pa.RecordBatchReader:
@@ -173,7 +180,7 @@ def _check(file: dict, file_format: str) -> _Content | None:
     """
     for _ in range(1 if "file_bytes" in file else 2):
         held, size, record_count = [], 0, 0
-        with suppress(pa.ArrowException, ValueError, OSError), _open(file) as source:
+        with suppress(pa.ArrowException, csv.Error, ValueError, OSError), _open(file) as source:
             reader = _READERS[file_format](source)
             for batch in reader:
                 batch.validate(full=True)
