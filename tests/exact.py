@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from fractions import Fraction
+from operator import mul
 from typing import NamedTuple
 
 
@@ -11,13 +12,22 @@ class Fit(NamedTuple):
     r_squared: float
 
 
+def _as_integers(values: Sequence[float]) -> tuple[list[int], int]:
+    """The values as whole multiples of one over a power of two, and that power."""
+    ratios = [value.as_integer_ratio() for value in values]
+    scale = max(denominator for _, denominator in ratios)
+    return [numerator * (scale // denominator) for numerator, denominator in ratios], scale
+
+
 def exact_fit(rows: Sequence[Sequence[float]]) -> Fit | None:
     """Fit each row's last value on an intercept and its other values; None if constant or not unique."""
-    table = [[Fraction(1), *map(Fraction, row)] for row in rows]
-    width = len(table[0])
-    products = [[sum(row[i] * row[j] for row in table) for j in range(width)] for i in range(width)]
-    variation = products[-1][-1] - products[0][-1] ** 2 / len(table)
-    for pivot in range(width - 1):
+    columns = [_as_integers(column) for column in ([1] * len(rows), *zip(*rows))]
+    products = [
+        [Fraction(sum(map(mul, one, other)), scale * other_scale) for other, other_scale in columns]
+        for one, scale in columns
+    ]
+    variation = products[-1][-1] - products[0][-1] ** 2 / len(rows)
+    for pivot in range(len(columns) - 1):
         if variation == 0 or products[pivot][pivot] == 0:
             return None
         unit = [value / products[pivot][pivot] for value in products[pivot]]

@@ -9,7 +9,7 @@ from tickloom.operators.lookup import Lookup
 from tickloom.operators.search import with_insertion_point
 from tickloom.operators.series import OrderedSeries, so_far
 from tickloom.plans.curves.quality import checked_knots, dated_files
-from tickloom.scratch import materialize
+from tickloom.scratch import checkpoint, materialize
 from tickloom.settings import MAX_BROADCAST_KNOTS
 
 BRACKET = ["knots_below", "lower_days", "lower_rate", "upper_days", "upper_rate"]
@@ -30,7 +30,7 @@ class CurveBook:
 
     def store(self) -> None:
         """Do the checking and sorting now and keep the result, for a book that will answer many batches."""
-        self._curves = materialize(self._curves)
+        self._curves = checkpoint(self._curves)
 
     def bracket(self, requests: DataFrame, request_id: str, maturity: str = "maturity_days") -> DataFrame:
         """Add each request's place on the curve that its ``curve_id`` names, and the knots on either side.

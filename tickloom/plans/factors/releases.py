@@ -10,7 +10,7 @@ from tickloom.functions.records import as_rows, record
 from tickloom.operators.keyed import latest_per_key
 from tickloom.operators.series import OrderedSeries, behind
 from tickloom.plans.factors.parsing import FACTORS, monthly_lines
-from tickloom.scratch import materialize
+from tickloom.scratch import checkpoint, materialize
 from tickloom.sources.store import KeyedTable
 
 
@@ -40,7 +40,7 @@ class FactorStore:
 
 def revisions(lines: DataFrame) -> DataFrame:
     """The factor values that each release changed against the one just before it, on the months that both have."""
-    files = materialize(lines.select("file_path").distinct().select(_market(), "file_path"))
+    files = checkpoint(lines.select("file_path").distinct().select(_market(), "file_path"))
     series = OrderedSeries.measure(files, ["market"], ["file_path"])
     previous_path = F.lag("file_path").over(series.window)
     succession = series.compute(files, lambda rows: rows.withColumn("previous_path", previous_path), behind(1))

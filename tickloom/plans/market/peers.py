@@ -14,7 +14,7 @@ from tickloom.functions.windows import log_return
 from tickloom.operators.lookup import Lookup
 from tickloom.operators.series import OrderedSeries, overall, so_far
 from tickloom.plans.market.bars import daily_bars, monthly_returns, ticker_days
-from tickloom.scratch import materialize
+from tickloom.scratch import checkpoint
 from tickloom.sources.tables import require_columns
 
 _MONTHS = 12
@@ -25,7 +25,7 @@ _PROJECTION_SEED = 12
 _CANCELLATION = 1e-4
 
 
-def correlated_peers(bars: DataFrame, count: int = 3, min_days: int = 20, block_size: int = 512) -> DataFrame:
+def correlated_peers(bars: DataFrame, count: int = 3, min_days: int = 20, block_size: int = 1024) -> DataFrame:
     """Exactly the ``count`` tickers of the same exchange whose daily returns correlate best with each ticker's.
 
     A pair is compared on the dates that both have, at least ``min_days``, and not if either side is constant
@@ -36,7 +36,7 @@ def correlated_peers(bars: DataFrame, count: int = 3, min_days: int = 20, block_
     require_columns(bars, ["exchange_code"], "the price panel")
     listing = F.when(F.col("exchange_code").isNotNull(), F.struct("bar_epoch", "exchange_code"))
     dated_return = F.when(F.col("day_return").isNotNull(), F.struct("trade_date", "day_return"))
-    series = materialize(
+    series = checkpoint(
         daily_bars(bars, {"listing": listing})
         .withColumn("day_return", log_return(F.col("close_price"), ticker_days()))
         .groupBy("ticker")
@@ -87,7 +87,7 @@ def similar_tickers(bars: DataFrame, count: int = 5, block_size: int = 1024, ord
     equal blocks of that order. Several independent ``orderings`` recover most neighbours that a block edge
     parts. Work is linear in the tickers, even if many are identical; a year that fits one block is exact.
     """
-    years = materialize(
+    years = checkpoint(
         monthly_returns(bars)
         .groupBy("ticker", F.year("month_start").alias("year_no"))
         .agg(F.sort_array(F.collect_list(F.struct("month_start", "month_return")))["month_return"].alias("returns"))
@@ -132,10 +132,13 @@ def _ranked(candidates: DataFrame, keys: list[str], count: int) -> DataFrame:
 
 def _best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column indexes of each row's highest scores that are not NaN. The earlier column wins a tie."""
-    columns = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-    rows = np.indices(columns.shape)[0]
-    defined = ~np.isnan(scores[rows, columns])
-    return rows[defined], columns[defined]
+    remaining, rows = np.fmax(scores, -np.inf, order="C"), np.arange(len(scores))
+    picks = [np.empty((2, 0), int)]
+    for _ in range(min(count, scores.shape[1])):
+        columns = remaining.argmax(axis=1)
+        picks.append(np.array([rows, columns])[:, remaining[rows, columns] > -np.inf])
+        remaining[rows, columns] = -np.inf
+    return tuple(np.concatenate(picks, axis=1))
 
 
 def _unit_vectors(returns: pa.Array) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.numbering import number_rows
 from tickloom.plans.models.factor_models import BETAS
-from tickloom.scratch import materialize
+from tickloom.scratch import checkpoint
 
 _MAX_STEPS = 300
 
@@ -23,7 +23,7 @@ def style_clusters(loadings: DataFrame, clusters: int = 4, unsettled_share: floa
     most ``unsettled_share`` of the tickers lie nearer to another mean. Each step is one aggregation that returns
     a row per cluster.
     """
-    points = materialize(loadings.select("ticker", *BETAS).dropna())
+    points = checkpoint(loadings.select("ticker", *BETAS).dropna())
     count, distinct_points = points.agg(F.count("*"), F.count_distinct(*BETAS)).first()
     if count == 0:
         return points.withColumns({"cluster_no": F.lit(1), "distance": F.lit(0.0)})

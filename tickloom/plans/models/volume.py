@@ -11,7 +11,7 @@ from tickloom.operators.least_squares import least_squares, named_coefficients,
 from tickloom.operators.lookup import Lookup
 from tickloom.operators.series import OrderedSeries, before_now
 from tickloom.plans.prices.features import FEATURES, VOLUME_FEATURES
-from tickloom.scratch import materialize
+from tickloom.scratch import checkpoint, materialize
 from tickloom.sources.store import StoredTable
 
 PREDICTORS = list(VOLUME_FEATURES.values())
@@ -115,7 +115,7 @@ def area_under_roc(scored: DataFrame, probability: str, label: str) -> DataFrame
     positives, negatives = F.col("positives"), F.col("negatives")
     counts = [F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")]
     levels = scored.groupBy(probability).agg(*counts)
-    levels = materialize(levels.withColumn("curve", F.lit(1)))
+    levels = checkpoint(levels.withColumn("curve", F.lit(1)))
     by_score = OrderedSeries.measure(levels, ["curve"], [probability])
     swept = by_score.accumulate(levels, below=before_now("sum", negatives))
     wins = F.sum(positives * (F.zeroifnull("below") + negatives / 2))
