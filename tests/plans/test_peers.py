@@ -10,7 +10,8 @@ from tickloom.plans.market.peers import correlated_peers, similar_tickers
 from tickloom.sources.tables import load_table
 
 
-def test_exact_peers_do_not_depend_on_the_blocks(spark, data_root):
+def test_exact_peers_do_not_depend_on_the_blocks(spark, data_root, monkeypatch):
+    monkeypatch.setattr("tickloom.plans.market.peers._DATES_AT_ONCE", 500)
     data_dir = str(data_root / "sf0.01")
     peers = correlated_peers(load_table(spark, data_dir, "price_bars"), block_size=2)
     assert_same_table(peers, expected_result("correlated_peers", data_dir))

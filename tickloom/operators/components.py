@@ -24,13 +24,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     while True:
-        links = checkpoint(links.mapInArrow(_contract_batches, "node bigint, root bigint"))
+        links = checkpoint(links.mapInArrow(_collapse_batches, "node bigint, root bigint"))
         if _only_stars(links):
             return links
         links = _small_star(checkpoint(_large_star(links)))
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of links by stars that join the same nodes: a combiner that saves whole passes."""
     for batch in batches:
         nodes, ends = np.unique([batch["node"].to_numpy(), batch["root"].to_numpy()], return_inverse=True)

@@ -36,8 +36,8 @@ class CurveStore:
             .when(~F.col("usable"), "bad_curve")
             .otherwise("ok")
         )
-        judged = dated_files(files).join(curve_verdicts(knots), "curve_id", "left")
-        deliveries = materialize(judged.select("curve_id", "file_path", *_SET_AND_DATE, status.alias("status")))
+        screened = dated_files(files).join(curve_verdicts(knots), "curve_id", "left")
+        deliveries = materialize(screened.select("curve_id", "file_path", *_SET_AND_DATE, status.alias("status")))
         self._deliveries.merge(deliveries)
 
         fractions = checked_knots(knots).withColumn("rate", percent_to_fraction(F.col("rate")))

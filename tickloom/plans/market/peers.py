@@ -18,6 +18,7 @@ from tickloom.scratch import checkpoint
 from tickloom.sources.tables import require_columns
 
 _MONTHS = 12
+_DATES_AT_ONCE = 2048
 _SIGNATURE_BITS = 48
 _PROJECTION_SEED = 12
 
@@ -57,9 +58,9 @@ def correlated_peers(bars: DataFrame, count: int = 3, min_days: int = 20, block_
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("ticker")
-        tickers, returns = tile["ticker"], _on_common_dates(tile["returns"].combine_chunks())
+        tickers, returns = tile["ticker"], tile["returns"].combine_chunks()
         left, right = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("tile_row", "tile_column"))
-        correlation, shared = _pairwise_correlations(returns[left], returns[right], min_days)
+        correlation, shared = _pairwise_correlations(returns.take(left), returns.take(right), min_days)
         views = [(left, right, correlation, shared)]
         if np.array_equal(left, right):
             np.fill_diagonal(correlation, np.nan)
@@ -148,27 +149,38 @@ def _unit_vectors(returns: pa.Array) -> np.ndarray:
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
-def _on_common_dates(series: pa.Array) -> np.ndarray:
-    """Lay out lists of dated returns as a matrix with a column per date, and NaN where a list has none."""
+def _on_dates(series: pa.Array, dates: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Lay out lists of dated returns with a column per date: ones where a list has a return, and the returns."""
     entries = series.flatten()
-    dates, columns = np.unique(entries.field("trade_date").cast(pa.int32()), return_inverse=True)
-    matrix = np.full((len(series), len(dates)), np.nan)
-    matrix[pc.list_parent_indices(series).to_numpy(), columns] = entries.field("day_return")
-    return matrix
-
-
-def _pairwise_correlations(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
-    """The correlation of each left and right row over the columns that both have, and the number of those columns."""
-    has_x, has_y = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float).T
-    x, y = np.nan_to_num(left), np.nan_to_num(right).T
-    shared, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-    squares_x, squares_y = x**2 @ has_y, has_x @ y**2
+    columns = pc.index_in(entries.field("trade_date"), dates).fill_null(-1).to_numpy()
+    cells = pc.list_parent_indices(series).to_numpy()[columns >= 0], columns[columns >= 0]
+    present, returns = np.zeros((2, len(series), len(dates)))
+    present[cells], returns[cells] = 1, entries.field("day_return").to_numpy()[columns >= 0]
+    return present, returns
+
+
+def _pairwise_correlations(left: pa.Array, right: pa.Array, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """The correlation of each left and right list over the dates that both have, and the number of those dates."""
+    left_dates, right_dates = (side.flatten().field("trade_date").unique() for side in (left, right))
+    dates = left_dates.filter(pc.is_in(left_dates, right_dates))
+    sums = np.zeros((6, len(left), len(right)))
+    for start in range(0, len(dates), _DATES_AT_ONCE):
+        (has_x, x), (has_y, y) = (_on_dates(side, dates.slice(start, _DATES_AT_ONCE)) for side in (left, right))
+        sums += [has_x @ has_y.T, x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ y.T**2, x @ y.T]
+    shared, sum_x, sum_y, squares_x, squares_y, products = sums
+
     comparable = (shared >= min_days) & (squares_x > 0) & (squares_y > 0)
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
-        correlation = np.where(comparable, (x @ y - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y), np.nan)
+        correlation = np.where(comparable, (products - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y), np.nan)
     doubtful = comparable & ((spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y))
     for row, column in np.argwhere(doubtful):
-        both = np.array([left[row], right[column]])[:, ~np.isnan(left[row] + right[column])]
-        correlation[row, column] = np.corrcoef(both)[0, 1] if np.ptp(both, axis=1).all() else np.nan
+        correlation[row, column] = _careful_correlation(left[row].values, right[column].values)
     return np.clip(correlation, -1, 1), shared
+
+
+def _careful_correlation(*pair: pa.StructArray) -> float:
+    """One pair's correlation from its centred returns; NaN if a side is constant on the shared dates."""
+    _, *places = np.intersect1d(*[side.field("trade_date") for side in pair], return_indices=True)
+    both = np.array([side.field("day_return").to_numpy()[place] for side, place in zip(pair, places)])
+    return np.corrcoef(both)[0, 1] if np.ptp(both, axis=1).all() else np.nan

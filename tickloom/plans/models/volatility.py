@@ -1,5 +1,7 @@
 """A GARCH(1,1) model of each ticker's daily variance (Bollerslev, 1986), held to its long-run level."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +14,13 @@ MAX_PERSISTENCE = 0.999
 
 _COARSE_STEP = 0.05
 _REFINEMENTS = 4
-_FIT_FIELDS = ["shock_weight", "carry_weight", "loss", "next_volatility"]
+
+
+class _Fit(NamedTuple):
+    shock_weight: float
+    carry_weight: float
+    loss: float
+    next_volatility: float
 
 
 def volatility_forecasts(days: DataFrame, min_returns: int = 250) -> DataFrame:
@@ -28,41 +36,45 @@ def volatility_forecasts(days: DataFrame, min_returns: int = 250) -> DataFrame:
         F.bool_or(F.col("r") != 0).alias("moves"),
         F.sort_array(F.collect_list(F.struct("trade_date", "r")))["r"].alias("returns"),
     )
-    fit = F.arrow_udf(_fit_each, ", ".join(f"{name} double" for name in _FIT_FIELDS))
+    fit = F.arrow_udf(_fit_each, ", ".join(f"{name} double" for name in _Fit._fields))
     fitted = series.where(F.col("moves") & (F.col("return_count") >= min_returns)).withColumn("fit", fit("returns"))
     return fitted.select("ticker", "return_count", "fit.*")
 
 
 def _fit_each(series: pa.Array) -> pa.Array:
-    fits = np.reshape([_fit(returns.values.to_numpy()) for returns in series], (-1, len(_FIT_FIELDS)))
-    return pa.StructArray.from_arrays(list(fits.T), _FIT_FIELDS)
+    fits = np.reshape([_fit(returns.values.to_numpy()) for returns in series], (-1, len(_Fit._fields)))
+    return pa.StructArray.from_arrays(list(fits.T), _Fit._fields)
 
 
-def _fit(returns: np.ndarray) -> tuple[float, float, float, float]:
-    """Search a coarse grid of all allowed weights, then ever finer grids around the best pair.
-
-    The variance is v + a·d, where d is the sum of past surprises r² - v decayed by b. So one recursion per
-    value of b serves every value of a.
-    """
+def _fit(returns: np.ndarray) -> _Fit:
+    """Search a coarse grid of all allowed weights, then ever finer grids around the best pair."""
     squares = returns**2
-    level = squares.mean()
     step = _COARSE_STEP
     shocks = carries = np.arange(0, 1, step)
     for _ in range(1 + _REFINEMENTS):
-        a, b = np.nonzero(shocks[:, None] + carries <= MAX_PERSISTENCE)
-        variances = level + shocks[a, None] * _decayed_sums(squares - level, carries)[b]
-        losses = (np.log(variances[:, :-1]) + squares / variances[:, :-1]).mean(axis=1)
-        best = losses.argmin()
-        fit = shocks[a[best]], carries[b[best]], losses[best], np.sqrt(variances[best, -1])
+        fits = [
+            _best_shock(squares, shocks[shocks + carry <= MAX_PERSISTENCE], carry)
+            for carry in carries[carries + shocks[0] <= MAX_PERSISTENCE]
+        ]
+        best = min(fits, key=lambda fit: fit.loss)
         step /= 2
-        shocks, carries = (np.maximum(weight + step * np.arange(-2, 3), 0) for weight in fit[:2])
-    return fit
+        shocks, carries = (np.maximum(weight + step * np.arange(-2, 3), 0) for weight in best[:2])
+    return best
+
+
+def _best_shock(squares: np.ndarray, shocks: np.ndarray, carry: float) -> _Fit:
+    """The variance is v + a·d, where d sums the past surprises r² - v decayed by b. So one d serves every a."""
+    level = squares.mean()
+    variances = level + shocks[:, None] * _decayed_sums(squares - level, carry)
+    losses = (np.log(variances[:, :-1]) + squares / variances[:, :-1]).mean(axis=1)
+    best = losses.argmin()
+    return _Fit(shocks[best], carry, losses[best], np.sqrt(variances[best, -1]))
 
 
-def _decayed_sums(values: np.ndarray, decays: np.ndarray) -> np.ndarray:
-    """Per decay, the series s[0] = 0, s[t + 1] = values[t] + decay·s[t], built by doubling its reach at each step."""
-    sums = np.tile(np.concatenate([[0.0], values]), (len(decays), 1))
+def _decayed_sums(values: np.ndarray, decay: float) -> np.ndarray:
+    """The series s[0] = 0, s[t + 1] = values[t] + decay·s[t], built by doubling its reach at each step."""
+    sums = np.concatenate([[0.0], values])
     for bit in range(len(values).bit_length()):
         reach = 1 << bit
-        sums[:, reach:] += decays[:, None] ** reach * sums[:, :-reach]
+        sums[reach:] += decay**reach * sums[:-reach]
     return sums

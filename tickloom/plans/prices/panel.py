@@ -57,8 +57,8 @@ def screen_bars(bars: DataFrame) -> DataFrame:
     timed = bars.select("row_no", *PRICE_COLUMNS, bar_epoch(F.col("date_text")).alias("bar_epoch"))
     copies = OrderedSeries.measure(timed, ["ticker", "bar_epoch"], ["row_no"])
     sound = fault.isNull()
-    judged = copies.accumulate(timed, kept_row_no=overall("max", F.when(sound, F.col("row_no"))))
-    return judged.withColumns(
+    screened = copies.accumulate(timed, kept_row_no=overall("max", F.when(sound, F.col("row_no"))))
+    return screened.withColumns(
         {
             "status": fault.when(F.col("row_no") < F.col("kept_row_no"), "superseded").otherwise("ok"),
             "kept_row_no": F.when(sound, F.col("kept_row_no")),

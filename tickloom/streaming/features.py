@@ -30,10 +30,10 @@ class FeatureStream(StreamJob):
         self._tails = KeyedTable(spark, f"{folder}/tails", ["ticker"])
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(self._judge(batch)) as judged:
+        with cached(self._screen(batch)) as screened:
             ok = F.col("status") == "ok"
-            self.quarantine.append(judged.where(~ok).select("row_no", *PRICE_COLUMNS, "status"), batch_no)
-            accepted = judged.where(ok).select("ticker", *_TAIL_FIELDS, "unsettled")
+            self.quarantine.append(screened.where(~ok).select("row_no", *PRICE_COLUMNS, "status"), batch_no)
+            accepted = screened.where(ok).select("ticker", *_TAIL_FIELDS, "unsettled")
             features = with_features(accepted, ["bar_epoch"], kept=F.lit(True)).where("unsettled")
             self._features.merge(features.select("row_no", "ticker", "bar_epoch", *FEATURES.values()), batch_no)
             self._tails.merge(self._tails_of(accepted), batch_no)
@@ -41,7 +41,7 @@ class FeatureStream(StreamJob):
     def read(self) -> DataFrame:
         return self._features.read()
 
-    def _judge(self, batch: DataFrame) -> DataFrame:
+    def _screen(self, batch: DataFrame) -> DataFrame:
         """The batch after its tickers' tails, with each bar's status and whether its features are ``unsettled``."""
         epoch, newest = F.col("bar_epoch"), F.col("newest")
         marks = {"bar_epoch": bar_epoch(F.col("date_text")), "is_new": F.lit(True), "unsettled": F.lit(True)}
