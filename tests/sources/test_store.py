@@ -79,7 +79,7 @@ def test_replacing_a_part_writes_only_the_difference(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.create(frame(spark, SCHEMA, [("same", 1, None), ("changed", 1, "x"), ("gone", 1, "x"), ("outside", 2, "x")]))
     fresh = [("same", 1, None), ("changed", 1, None), ("new", 1, "x")]
-    table.replace_part(lambda rows: rows.where("version = 1"), frame(spark, SCHEMA, fresh))
+    table.replace_part(lambda: table.read().where("version = 1"), frame(spark, SCHEMA, fresh))
     assert_rows(table.read(), [*fresh, ("outside", 2, "x")])
     assert_rows(spark.read.parquet(table.folders()[-1]).select("key"), [("changed",), ("gone",), ("new",)])
 

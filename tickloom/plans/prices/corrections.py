@@ -70,9 +70,10 @@ class PricePanel:
         for batch_no in sorted(pending):
             self._merge(updates.where(F.col("batch_no") == batch_no), batch_no)
 
-    def read(self) -> DataFrame:
-        """The current bars. ``update_no`` names the update that gave a bar, and is null for an untouched one."""
-        return self._bars.read().select(*BAR_KEY, *BAR_VALUES, "update_no")
+    def read(self, wanted: Lookup | None = None) -> DataFrame:
+        """The current bars, all or those ``wanted``. ``update_no`` names the update that gave a bar, if one did."""
+        bars = self._bars.read() if wanted is None else self._bars.read_matching(wanted)
+        return bars.select(*BAR_KEY, *BAR_VALUES, "update_no")
 
     def _merge(self, updates: DataFrame, batch_no: int | None = None) -> None:
         self._bars.merge(update_versions(updates), batch_no, delete_where=F.col("withdrawn"))
@@ -99,12 +100,8 @@ class FeatureStore:
         """
         self.panel.apply(updates)
         touched = Lookup(updates.where(has_bar_key()).select("ticker").distinct(), "ticker")
-
-        def of_touched_tickers(rows: DataFrame) -> DataFrame:
-            return touched.join(rows, "left_semi")
-
-        fresh = self._features_of(materialize(of_touched_tickers(self.panel.read())))
-        self.features.replace_part(of_touched_tickers, fresh)
+        fresh = self._features_of(materialize(self.panel.read(touched)))
+        self.features.replace_part(lambda: self.features.read_matching(touched), fresh)
 
     def _features_of(self, panel: DataFrame) -> DataFrame:
         return price_features(panel, self._study, tiebreak=()).drop("bar_epoch")
@@ -130,7 +127,7 @@ class BarHistory:
         """Put each update in its place among the stored versions, renumbering only the bars it touches."""
         arrived = update_versions(updates)
         touched = Lookup(arrived.select(*BAR_KEY).distinct(), *BAR_KEY)
-        stored = touched.join(self._versions.read(), "left_semi").select(*arrived.columns)
+        stored = self._versions.read_matching(touched).select(*arrived.columns)
         is_update = F.col("update_no").isNotNull().cast("int")
         versions = materialize(stored.unionByName(arrived).distinct().withColumn("is_update", is_update))
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.filesystem import SharedPath
 from tickloom.operators.keyed import join_null_safe, latest_per_key
+from tickloom.operators.lookup import Lookup
 
 _MARKER = "_schema.json"
 _WHOLE, _PART = "whole", "part"
@@ -188,18 +189,16 @@ class KeyedTable(_CommitFolder):
             if len(self._live_commits()) > self.compact_after:
                 self.compact()
 
-    def replace_part(
-        self, part: Callable[[DataFrame], DataFrame], fresh: DataFrame, batch_no: int | None = None
-    ) -> None:
-        """Turn the rows that ``part`` picks from this table into ``fresh``, whose keys must not be null.
+    def replace_part(self, read_part: Callable[[], DataFrame], fresh: DataFrame, batch_no: int | None = None) -> None:
+        """Turn the rows that ``read_part`` gives of this table into ``fresh``, whose keys must not be null.
 
-        Only the rows that are new, changed or gone are merged.
+        Only the rows that are new, changed or gone are merged. A table that does not exist yet is not read.
         """
         if not self.exists():
             self.merge(fresh, batch_no)
             return
         values = [name for name in fresh.columns if name not in self.keys]
-        old = part(self.read()).select(*self.keys, F.struct(*values).alias("_old"))
+        old = read_part().select(*self.keys, F.struct(*values).alias("_old"))
         new = fresh.select(*self.keys, F.struct(*values).alias("_new"))
         changes = old.join(new, self.keys, "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
         changes = changes.select(*self.keys, "_new.*", F.isnull("_new").alias("_deleted"))
@@ -215,6 +214,10 @@ class KeyedTable(_CommitFolder):
     def read(self) -> DataFrame:
         return self._current_versions().where(~F.col("_deleted")).drop("_deleted", "_commit")
 
+    def read_matching(self, wanted: Lookup) -> DataFrame:
+        """The rows whose keys, or part of them, are ``wanted``."""
+        return wanted.join(self.read(), "left_semi", skewed_like=self._scan(self._live_commits()))
+
     def _current_versions(self) -> DataFrame:
         """Each key's winning version. Rows that no merge has touched pass by the aggregation."""
         commits = self._live_commits()

@@ -80,7 +80,7 @@ class DailyVolume(StreamJob):
                 F.zeroifnull(F.sum(F.col("close_price") * F.col("volume"))).alias("turnover"),
             )
         )
-        self._totals.replace_part(lambda stored: stored.where(is_touched), totals, batch_no)
+        self._totals.replace_part(lambda: self.read().where(is_touched), totals, batch_no)
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -111,19 +111,19 @@ class TradingSpells(StreamJob):
         self._spells = KeyedTable(spark, f"{folder}/spells", ["ticker", "start_epoch"])
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        def of_batch_tickers(spells: DataFrame) -> DataFrame:
-            return spells.join(batch.select("ticker").distinct(), "ticker", "left_semi")
+        def stored_spells() -> DataFrame:
+            return self.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")
 
         epoch = F.col("bar_epoch")
         instants = traded_bars(batch).withColumns({"start_epoch": epoch, "end_epoch": epoch, "bar_count": F.lit(1)})
         spans = self._joined(instants, F.floor(epoch / self._gap))
         if self._spells.exists():
-            spans = spans.unionByName(of_batch_tickers(self._spells.read()))
+            spans = spans.unionByName(stored_spells())
         by_start = Window.partitionBy("ticker").orderBy("start_epoch")
         silence = F.col("start_epoch") - F.max("end_epoch").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
         marked = spans.withColumn("breaks", silence >= self._gap)
         numbered = marked.withColumn("spell", F.count_if("breaks").over(by_start))
-        self._spells.replace_part(of_batch_tickers, self._joined(numbered, F.col("spell")), batch_no)
+        self._spells.replace_part(stored_spells, self._joined(numbered, F.col("spell")), batch_no)
 
     def read(self) -> DataFrame:
         return self._spells.read()
