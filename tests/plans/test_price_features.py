@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, configured, expected_result, frame, midnight, rows_of, run_sql
 from tickloom.plans.prices import queries
-from tickloom.plans.prices.features import price_features, store_price_features
+from tickloom.plans.prices.features import price_features, store_price_features, volume_changes
 from tickloom.plans.prices.panel import PartitionedPanel, smoothed_closes, validate_panel
 from tickloom.plans.prices.profiles import CLIPPING_PERCENTS, active_tickers, return_correlations
 from tickloom.plans.prices.study import Study
@@ -43,6 +43,18 @@ def test_returns_come_before_the_filter_and_volume_features_after_it(spark, eith
     )
 
 
+def test_features_reach_over_slices_without_a_volume_or_without_a_kept_bar(spark):
+    """Runs of missing volumes, and of bars from another country, are longer than a slice."""
+    volumes = [None if nth % 50 > 3 else nth + 1 for nth in range(300)]
+    countries = ["peru" if nth % 70 > 35 else "usa" for nth in range(300)]
+    rows = [(nth, midnight("2001-01-01"), nth + 1.0, volumes[nth], "A", countries[nth]) for nth in range(300)]
+    bars = frame(spark, "price_bars", rows)
+    with configured(spark, {MIN_SLICE_ROWS.key: "3"}):
+        sliced = [price_features(bars), volume_changes(bars, fill=True)]
+    for found, whole in zip(sliced, [price_features(bars), volume_changes(bars, fill=True)]):
+        assert_rows(found, rows_of(whole))
+
+
 def test_a_rerun_with_another_study_replaces_the_table(spark, tmp_path):
     bars = frame(spark, "price_bars", BARS)
     assert_rows(store_price_features(bars, str(tmp_path), Study(tickers=["BBB", "bbb"])).select("row_no"), [(8,)])

@@ -57,6 +57,14 @@ def _absorb(job, batch_no, *bars):
     job.absorb(frame(job.spark, "price_bars", bars), batch_no)
 
 
+def test_tables_without_their_checkpoint_are_not_resumed(spark, tmp_path):
+    job = LatestPrices(spark, str(tmp_path / "job"))
+    _absorb(job, 0, (1, midnight("2001-01-02"), 3.0, 10, "A", "usa"))
+    (tmp_path / "landing").mkdir()
+    with pytest.raises(ValueError, match="has no checkpoint"):
+        job.catch_up(str(tmp_path / "landing"))
+
+
 def test_a_return_is_filled_in_when_the_next_bar_arrives(spark, tmp_path):
     job = FeatureStream(spark, str(tmp_path))
     _absorb(job, 0, (1, midnight("2001-01-02"), 3.0, 10, "A", "usa"))
@@ -75,6 +83,14 @@ def test_a_bar_sent_again_leaves_its_former_country_and_day(spark, tmp_path):
     assert_rows(job.read().selectExpr("country", "day(trade_date)", "bar_count", "turnover"), [("japan", 3, 1, 2.0)])
 
 
+def test_a_day_summed_afresh_keeps_its_bars_from_the_utc_days_around_it(spark, tmp_path):
+    job = DailyVolume(spark, str(tmp_path))
+    far_east, far_west = "2001-01-09 00:00:00+18:00", "2001-01-11 23:00:00-18:00"
+    _absorb(job, 0, (1, far_east, 1.0, 1, "A", "usa"), (2, far_west, 1.0, 2, "A", "usa"))
+    _absorb(job, 1, (3, "2001-01-10 12:00:00+00:00", 1.0, 4, "A", "usa"))
+    assert_rows(job.read().selectExpr("day(trade_date)", "total_volume"), [(9, 1), (10, 4), (11, 2)])
+
+
 def test_seven_days_of_silence_end_a_spell_until_a_late_bar_joins_it_up(spark, tmp_path):
     job = TradingSpells(spark, str(tmp_path))
     _absorb(job, 0, *[(day, f"1970-01-0{day} 00:00:00+00:00", 1.0, 1, "A", "usa") for day in (1, 8)])

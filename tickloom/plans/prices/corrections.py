@@ -80,7 +80,7 @@ class PricePanel:
 
 
 class FeatureStore:
-    """A stored panel and its feature table, refreshed together."""
+    """A stored panel and its feature table, refreshed together. Each study needs a folder of its own."""
 
     def __init__(self, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY):
         self.panel = PricePanel(spark, f"{folder}/panel")

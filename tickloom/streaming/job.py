@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.filesystem import SharedPath
 from tickloom.scratch import scratch_folder
 from tickloom.session import preferring
 from tickloom.sources.tables import TABLES, declared_schema
@@ -60,8 +61,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Run on any streaming DataFrame with the input's columns. ``trigger`` is as in ``DataStreamWriter``."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if SharedPath(self.spark, f"{self.folder}/*").matches() and not SharedPath(self.spark, checkpoint).matches():
+            # Batches would be numbered from 0 again, and the tables would skip them as seen.
+            raise ValueError(f"{self.folder} is not empty but has no checkpoint; restore that, or use a new folder")
         writer = stream.writeStream.foreachBatch(self.absorb)
-        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.folder}/checkpoint")
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=checkpoint)
 
     def catch_up(self, landing: str) -> None:
         """Take in the files that are new in the ``landing`` folder, then stop."""
