@@ -13,7 +13,7 @@ def test_long_chains_hubs_and_cycles_spread_over_many_tasks(spark):
     table = frame(spark, "one bigint, other bigint", rng.sample(edges, len(edges)))
     # Tiny batches leave nearly all the work to the distributed passes.
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        roots = component_roots(table)
+        roots = component_roots(table, links_at_once=3)
     assert_rows(roots, [(node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)])
 
 

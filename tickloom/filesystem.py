@@ -25,6 +25,10 @@ class SharedPath:
         """The existing files and folders that the path names, taken as a glob pattern."""
         return sorted(status.getPath().toString() for status in self._storage.globStatus(self._path) or ())
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._storage.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._storage.open(self._path)
         try:

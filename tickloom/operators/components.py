@@ -5,6 +5,7 @@ Its number of passes grows with the logarithm of a chain's length, and its numbe
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,35 +14,57 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.records import as_rows, record
 from tickloom.operators.lookup import Lookup
-from tickloom.scratch import checkpoint
+from tickloom.scratch import materialize
 
+# How many links a task joins up in memory at a time, at 16 bytes each.
+LINKS_AT_ONCE = 500_000
 
-def component_roots(edges: DataFrame) -> DataFrame:
+
+def component_roots(edges: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """Map each ``node`` to the least node of its component, its ``root``. Roots themselves get no row.
 
     ``edges`` has two columns of 64-bit node numbers.
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    collapse = partial(_collapse_batches, links_at_once=links_at_once)
     while True:
-        links = checkpoint(links.mapInArrow(_collapse_batches, "node bigint, root bigint"))
+        links = materialize(links)
+        # The fuller the tasks, the more of each component they see, and the fewer passes it takes.
+        filled = links.coalesce(links.count() // links_at_once + 1)
+        links = materialize(filled.mapInArrow(collapse, "node bigint, root bigint"))
         if _only_stars(links):
             return links
-        links = _small_star(checkpoint(_large_star(links)))
+        links = _small_star(materialize(_large_star(links)))
+
+
+def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Join pairs of items. ``roots``, which may be overwritten, and the result give the first item of each item's set."""
+    while (roots[one] != roots[other]).any():
+        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
 
 
-def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of links by stars that join the same nodes: a combiner that saves whole passes."""
+def _collapse_batches(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
+    """Replace each lot of links by stars that join the same nodes: a combiner that saves whole passes."""
+    held, count = [], 0
     for batch in batches:
-        nodes, ends = np.unique([batch["node"].to_numpy(), batch["root"].to_numpy()], return_inverse=True)
-        one, other = ends.reshape(2, -1)
-        roots = np.arange(len(nodes))
-        while (roots[one] != roots[other]).any():
-            np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-        leaves = nodes[roots] != nodes
-        yield pa.record_batch({"node": nodes[leaves], "root": nodes[roots[leaves]]})
+        held.append(batch)
+        count += len(batch)
+        if count >= links_at_once:
+            yield _as_stars(pa.Table.from_batches(held))
+            held, count = [], 0
+    if held:
+        yield _as_stars(pa.Table.from_batches(held))
+
+
+def _as_stars(links: pa.Table) -> pa.RecordBatch:
+    nodes, ends = np.unique([links["node"].to_numpy(), links["root"].to_numpy()], return_inverse=True)
+    roots = unite(np.arange(len(nodes)), *ends.reshape(2, -1))
+    leaves = nodes[roots] != nodes
+    return pa.record_batch({"node": nodes[leaves], "root": nodes[roots[leaves]]})
 
 
 def _only_stars(links: DataFrame) -> bool:
