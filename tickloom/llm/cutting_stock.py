@@ -6,14 +6,13 @@ the capacity and the number of classes, never on the number of pieces.
 """
 
 from collections import Counter, deque
-from collections.abc import Iterator
 
 import numpy as np
 
 # The program is solved once no plan can save this share of the sequences, or so many pricings in a row have not.
 _GAP = 1e-4
 _PATIENCE = 50
-_EPSILON = 1e-9
+_EPSILON = 1e-7
 
 
 def length_classes(histogram: np.ndarray, max_classes: int) -> np.ndarray:
@@ -64,46 +63,50 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
     """
     # Slightly uneven demands rule out ties in the ratio test, so the simplex method cannot cycle.
     demand = demand + np.random.default_rng(0).uniform(1e-4, 2e-4, len(sizes)) * max(1, demand.max() * 1e-6)
-    patterns, costs = _first_fit_basis(sizes, demand, capacity), deque([np.inf], _PATIENCE)
+    basis, costs = _Basis(sizes, demand, capacity), deque([np.inf], _PATIENCE)
     while True:
-        inverse = np.linalg.inv(patterns.T)
-        amounts, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
-        offers = _priced_patterns(sizes, prices, capacity)
-        costs.append(amounts.sum())
-        lower_bound = max(costs[-1] / (offers @ prices).max(), demand @ sizes / capacity)
+        offers = _priced_patterns(sizes, basis.prices, capacity)
+        costs.append(basis.amounts.sum())
+        lower_bound = max(costs[-1] / _times(offers, basis.prices).max(), (demand * sizes).sum() / capacity)
         if costs[-1] <= lower_bound * (1 + _GAP) or costs[0] <= costs[-1] * (1 + _GAP):
-            return patterns, amounts
-        for offer, gain in _gainful(offers, prices):
-            held = np.flatnonzero(offer)
-            direction = inverse[:, held] @ offer[held]
-            leaving = np.argmin(np.where(direction > _EPSILON, amounts / np.maximum(direction, _EPSILON), np.inf))
-            row, amount = inverse[leaving] / direction[leaving], amounts[leaving] / direction[leaving]
-            inverse -= np.outer(direction, row)
-            amounts = np.maximum(amounts - amount * direction, 0)
-            prices -= gain * row
-            patterns[leaving], inverse[leaving], amounts[leaving] = offer, row, amount
-
-
-def _first_fit_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """Patterns filled longest first. Each is used until one more class runs out, so they form a feasible basis."""
-    patterns, left = np.zeros((len(sizes), len(sizes)), np.int64), demand.copy()
-    is_open = np.ones(len(sizes), bool)
-    for pattern in patterns:
-        room = capacity
-        for number in np.flatnonzero(is_open)[::-1]:
-            pattern[number], room = divmod(room, sizes[number])
+            return basis.patterns, basis.amounts
+        for _ in offers:
+            values = _times(offers, basis.prices)
+            if values.max() <= 1 + _GAP / 2:
+                break
+            basis.admit(offers[values.argmax()])
+
+
+class _Basis:
+    """One pattern for each class, with the ``amounts`` in which they meet the demand and the classes' dual ``prices``."""
+
+    def __init__(self, sizes: np.ndarray, demand: np.ndarray, capacity: int):
+        """Start with a sequence for every piece, and replace those by patterns that are filled longest first."""
+        self.patterns, self._inverse = np.eye(len(sizes), dtype=np.int64), np.eye(len(sizes))
+        self.amounts, self.prices = demand.copy(), np.ones(len(sizes))
+        is_single = np.ones(len(sizes), bool)
+        for _ in sizes:
+            pattern, room = np.zeros(len(sizes)), capacity
+            for number in np.flatnonzero(is_single)[::-1]:
+                pattern[number], room = divmod(room, sizes[number])
+            is_single[self.admit(pattern)] = False
+
+    def admit(self, pattern: np.ndarray) -> int:
+        """One simplex step: use the pattern as often as possible, in place of the one that runs out. Gives its row."""
         held = np.flatnonzero(pattern)
-        amounts = left[held] / pattern[held]
-        left -= amounts.min() * pattern
-        is_open[held[amounts.argmin()]] = False
-    return patterns
+        direction = _times(self._inverse[:, held], pattern[held])
+        leaving = np.argmin(np.where(direction > _EPSILON, self.amounts / np.maximum(direction, _EPSILON), np.inf))
+        row, amount = self._inverse[leaving] / direction[leaving], self.amounts[leaving] / direction[leaving]
+        self._inverse -= np.outer(direction, row)
+        self.amounts = np.maximum(self.amounts - amount * direction, 0)
+        self.prices -= (direction.sum() - 1) * row
+        self.patterns[leaving], self._inverse[leaving], self.amounts[leaving] = pattern, row, amount
+        return int(leaving)
 
 
-def _gainful(offers: np.ndarray, prices: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
-    """The best offer and its gain at the current ``prices``, which the caller updates in place, while any gains."""
-    as_floats = offers.astype(np.float64)
-    while (gains := as_floats @ prices - 1).max() > _GAP / 2:
-        yield offers[gains.argmax()], gains.max()
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A product in this thread. BLAS would share it among threads, which on a busy machine wait for each other."""
+    return np.einsum("ij,j->i", matrix, vector)
 
 
 def _priced_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -117,7 +120,7 @@ def _priced_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np
             np.maximum(value[copies * size :], offered, out=value[copies * size :])
             copies *= 2
 
-    patterns, room = np.eye(len(sizes), dtype=np.int64), capacity - sizes
+    patterns, room = np.eye(len(sizes)), capacity - sizes
     while len(open_rows := np.flatnonzero(last_class[room] >= 0)):
         added = last_class[room[open_rows]]
         patterns[open_rows, added] += 1

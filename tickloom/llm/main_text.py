@@ -83,7 +83,7 @@ def composite_density(own: Density, body: Density) -> float:
         return 0.0
     tags, plain_chars = own.tags or 1, own.chars - own.link_chars or 1
     linkedness = own.chars / plain_chars * own.link_chars + (body.link_chars or 1) / body.chars * own.chars
-    plainness = own.chars / (own.link_chars or 1) * tags / (own.link_tags or 1)
+    plainness = max(own.chars, 2) / (own.link_chars or 1) * tags / (own.link_tags or 1)
     return own.chars / tags * math.log(max(plainness, 1), math.log(linkedness + math.e))
 
 
