@@ -1,10 +1,12 @@
 """Building small tables and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 from unittest import mock
 
 import duckdb
@@ -59,6 +61,21 @@ def stopping_at(table: str, commit: int, committed: bool = False) -> Iterator[No
         yield
 
 
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Once the block has ended, ``rows`` tells how many rows its jobs read from files."""
+    context, group, scanned = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield scanned
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    scanned.rows = sum(statuses.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def midnight(day: str) -> str:
     """A daily bar's time in New York's winter."""
     return f"{day} 00:00:00-05:00"

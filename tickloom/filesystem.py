@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks."""
 
+import re
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -13,7 +14,8 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._path_class = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = context._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._storage = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
@@ -23,7 +25,12 @@ class SharedPath:
 
     def matches(self) -> list[str]:
         """The existing files and folders that the path names, taken as a glob pattern."""
-        return sorted(status.getPath().toString() for status in self._storage.globStatus(self._path) or ())
+        found = self._storage.globStatus(self._path)
+        if not found:
+            return []
+        # Joined in the JVM, since fetching the paths one by one would take several calls for each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return sorted(getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
@@ -49,19 +56,26 @@ class SharedPath:
 
     def make_temporary_child(self, name: str) -> str:
         """Make a new folder inside this one, to be removed when the application ends."""
-        child = self._path_class(self._path, name)
+        child = self._storage.makeQualified(self._path_class(self._path, name))
         if self._storage.exists(child):
             raise FileExistsError(child.toString())
         self._storage.mkdirs(child)
         self._storage.deleteOnExit(child)
-        return self._storage.makeQualified(child).toString()
+        return child.toString()
+
+    def remove(self) -> None:
+        """Remove a folder with all in it. This is only for uniquely named folders that the same run has made."""
+        self._storage.cancelDeleteOnExit(self._path)
+        self._storage.delete(self._path, True)
 
 
 def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system for a path as Spark writes it, and the path within it. For use inside tasks."""
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+    parts = re.fullmatch(r"(?:([A-Za-z][\w+.-]*):(?=/))?(?://([^/]*))?(.*)", path, re.DOTALL)
+    scheme, authority, location = parts.groups("")
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(), location
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(location)}")
 
 
 def require_path(spark: SparkSession, path: str) -> None:

@@ -39,7 +39,7 @@ def component_roots(edges: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> Dat
 
 
 def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Join pairs of items. ``roots``, which may be overwritten, and the result give the first item of each item's set."""
+    """Join pairs of items. ``roots``, which may be overwritten, and the result give the first item of each set."""
     while (roots[one] != roots[other]).any():
         np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
         while (roots != roots[roots]).any():

@@ -11,8 +11,9 @@ oversized, the plain window is what runs.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import count
 from typing import Self
 
 import pyarrow as pa
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.keyed import join_null_safe
 from tickloom.operators.search import with_insertion_point
-from tickloom.operators.skew import SAMPLE_SEED, SAMPLES_PER_SLICE, broadcast_back, narrow_scan, slice_size
-from tickloom.scratch import checkpoint
+from tickloom.operators.skew import broadcast_back, narrow_scan, sample_fraction, sample_of, slice_size
+from tickloom.scratch import cached, checkpoint
 
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINERS = {"sum": lambda a, b: F.coalesce(a + b, a, b), "min": F.least, "max": F.greatest}
@@ -95,24 +96,26 @@ class OrderedSeries:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Choose the cuts for ``rows``, which are read more than once and should be cheap to read.
+        """Choose the cuts for ``rows`` from one sample. They will be read again, and should be cheap to read.
 
         The number of cuts is bounded by ``skew.MAX_SLICES``. They are fixed here, so that a retried task
         puts every row in the same slice again.
         """
-        size = slice_size(rows, keys)
-        if size is None:
-            return cls(tuple(keys), tuple(order))
-        step = min(SAMPLES_PER_SLICE, size)
-        cuts = (
-            rows.select(*keys, _place_in_order(order).alias("_place"))
-            .sample(fraction=step / size, seed=SAMPLE_SEED)
-            .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
-            .where(F.col("_nth") % step == 0)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-        )
-        return cls(tuple(keys), tuple(order), cuts.toArrow())
+        with cached(sample_of(rows.select(*keys, _place_in_order(order).alias("_place")))) as sample:
+            size = slice_size(sample, keys)
+            if size is None:
+                return cls(tuple(keys), tuple(order))
+            cuts = (
+                sample.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
+                .where(F.col("_nth") % round(size * sample_fraction(rows.sparkSession)) == 0)
+                .groupBy(*keys)
+                .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+            )
+            return cls(tuple(keys), tuple(order), cuts.toArrow())
+
+    def reordered(self, rows: DataFrame, order: Sequence[str]) -> Self:
+        """The same series, about as long in ``rows``, in another order. They are measured again only if any is cut."""
+        return replace(self, order=tuple(order)) if self.cuts is None else self.measure(rows, self.keys, order)
 
     @property
     def most_cuts(self) -> int:
@@ -129,6 +132,10 @@ class OrderedSeries:
         """The ordered window over one slice, inside :meth:`compute`."""
         return Window.partitionBy(*self.partition).orderBy(*map(F.asc_nulls_last, self.order))
 
+    def slices(self, rows: DataFrame, only_cut: bool = False) -> DataFrame:
+        """Where there are cuts: all ``rows``, or only those of cut series, with the columns of :attr:`partition`."""
+        return self._sliced(rows, "inner" if only_cut else "left").drop("_last_slice")
+
     def compute(self, rows: DataFrame, calculation: Callable[[DataFrame], DataFrame], *reaches: Reach) -> DataFrame:
         """Run a ``calculation`` that uses :attr:`window` and looks no further than ``reaches``.
 
@@ -136,10 +143,9 @@ class OrderedSeries:
         """
         if self.cuts is None:
             return calculation(rows)
-        padded = self._sliced(rows, "left").drop("_last_slice").withColumn("_borrowed", F.lit(False))
+        padded = self.slices(rows).withColumn("_borrowed", F.lit(False))
         if reaches:
-            long_series = self._sliced(rows, "inner")
-            borrowed = reduce(DataFrame.unionByName, (self._lent_rows(long_series, reach) for reach in reaches))
+            borrowed = self._lent_rows(self._sliced(rows, "inner"), reaches)
             borrowed = borrowed.dropDuplicates([*self.partition, *self.order]).withColumn("_borrowed", F.lit(True))
             padded = padded.unionByName(borrowed)
         return calculation(padded).where(~F.col("_borrowed")).drop("_slice", "_borrowed")
@@ -169,18 +175,26 @@ class OrderedSeries:
         sliced = with_insertion_point(joined, "_slice", F.col("_cuts"), F.col("_place"), self.most_cuts)
         return sliced.drop("_cuts", "_place")
 
-    def _lent_rows(self, sliced: DataFrame, reach: Reach) -> DataFrame:
-        """Copy the rows at the edge of each slice to every other slice that has them within ``reach``."""
-        nearest_first = map(F.asc_nulls_last if reach.forward else F.desc_nulls_first, self.order)
-        kinds = [F.when(condition, kind) for kind, condition in enumerate(reach.among)] or [F.lit(0)]
+    def _lent_rows(self, sliced: DataFrame, reaches: Sequence[Reach]) -> DataFrame:
+        """Copy the rows at the edges of each slice to every other slice that has them within reach.
+
+        Each condition of each reach is one ``_kind`` of edge, and one pass over the rows finds the edges of all kinds.
+        """
+        number = count()
+        kinds = [(reach, {next(number): meets for meets in reach.among or [F.lit(True)]}) for reach in reaches]
+        own_kinds = F.array(*[F.when(meets, kind) for _, among in kinds for kind, meets in among.items()])
+        is_forward = F.col("_kind").isin([kind for reach, among in kinds if reach.forward for kind in among])
+        nearest_first = [F.when(is_forward, F.col(name)).asc_nulls_last() for name in self.order]
+        nearest_first += map(F.desc_nulls_first, self.order)
         lender = [*self.partition, "_kind"]
         edges = checkpoint(
-            sliced.withColumn("_kind", F.explode(F.array(*kinds)))
+            sliced.withColumn("_kind", F.explode(own_kinds))
             .where(F.col("_kind").isNotNull())
             .withColumn("_nth", F.row_number().over(Window.partitionBy(*lender).orderBy(*nearest_first)))
-            .where(F.col("_nth") <= reach.rows)
+            .where(F.col("_nth") <= max(reach.rows for reach in reaches))
         )
-        lent = join_null_safe(edges, self._loans(edges, reach), lender).where(F.col("_nth") <= F.col("_quota"))
+        loans = [self._loans(edges.where(F.col("_kind").isin(*among)), reach) for reach, among in kinds]
+        lent = join_null_safe(edges, reduce(DataFrame.union, loans), lender).where(F.col("_nth") <= F.col("_quota"))
         return lent.withColumn("_slice", F.col("_borrower")).select(*sliced.columns).drop("_last_slice")
 
     def _loans(self, edges: DataFrame, reach: Reach) -> DataFrame:

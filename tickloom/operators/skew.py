@@ -27,19 +27,26 @@ MAX_SLICES = 500_000
 _MAX_FILTER_VALUES = 100
 
 
-def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    fraction = min(1.0, SAMPLES_PER_SLICE / MIN_SLICE_ROWS.get(rows.sparkSession))
-    sample = rows.select(*keys).sample(fraction=fraction, seed=SAMPLE_SEED)
-    return sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_size"))
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of rows that gives even the smallest slice enough samples."""
+    return min(1.0, SAMPLES_PER_SLICE / MIN_SLICE_ROWS.get(spark))
 
 
-def slice_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
+def sample_of(rows: DataFrame) -> DataFrame:
+    return rows.sample(fraction=sample_fraction(rows.sparkSession), seed=SAMPLE_SEED)
+
+
+def _estimated_sizes(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return sample.groupBy(*keys).agg((F.count("*") / sample_fraction(sample.sparkSession)).alias("_size"))
+
+
+def slice_size(sample: DataFrame, keys: Sequence[str]) -> int | None:
     """How many rows of one group a task should take, or None if no group has more than that.
 
-    A slice is a quarter of an average shuffle partition, within limits. Only the key columns are read.
+    A slice is a quarter of an average shuffle partition, within limits. ``sample`` comes from :func:`sample_of`.
     """
-    spark = rows.sparkSession
-    total, largest = _estimated_sizes(rows, keys).agg(F.sum("_size"), F.max("_size")).first()
+    spark = sample.sparkSession
+    total, largest = _estimated_sizes(sample, keys).agg(F.sum("_size"), F.max("_size")).first()
     if total is None:
         return None
     even_share = total / (SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -58,10 +65,11 @@ class HeavyKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self | None:
-        size = slice_size(rows, keys)
+        sample = sample_of(rows.select(*keys))
+        size = slice_size(sample, keys)
         if size is None:
             return None
-        return cls(_estimated_sizes(rows, keys).where(F.col("_size") > size).select(*keys).toArrow())
+        return cls(_estimated_sizes(sample, keys).where(F.col("_size") > size).select(*keys).toArrow())
 
     def only(self, rows: DataFrame) -> DataFrame:
         return self._join(narrow_scan(rows, self.table.column_names[0], self.table[0]), "left_semi")

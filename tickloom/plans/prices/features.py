@@ -50,13 +50,12 @@ def _with_volume_features(bars: DataFrame, window: WindowSpec, fill: bool, infin
     return featured.select(*bars.columns, "change_vol", "lag_vol", "change_lag_vol")
 
 
-def with_features(bars: DataFrame, order: Sequence[str], kept: Column) -> DataFrame:
-    """Add the features to each ticker's bars, taken in ``order``, and return the ``kept`` bars.
+def with_features(bars: DataFrame, series: OrderedSeries, kept: Column) -> DataFrame:
+    """Add the features to each ticker's ``series`` of bars, and return the ``kept`` bars.
 
     The return is taken before the filter, so the last kept bar still has one. The volume features are
     taken after it and start afresh at the first kept bar. Both steps share one shuffle and one sort.
     """
-    series = OrderedSeries.measure(bars, ["ticker"], order)
     window = series.window
 
     def calculate(rows: DataFrame) -> DataFrame:
@@ -84,7 +83,8 @@ def price_features(bars: DataFrame, study: Study = DEFAULT_STUDY, tiebreak: Sequ
     # Returns look only forward and volume features only at kept bars, so earlier bars need not be read.
     may_matter = F.col("date_text").isNull() | (F.col("date_text") >= study.start)
     panel = bars.select(*columns).where(study.has_ticker() & may_matter)
-    featured = with_features(panel, ["date_text", *tiebreak], study.in_country_and_period())
+    series = OrderedSeries.measure(panel, ["ticker"], ["date_text", *tiebreak])
+    featured = with_features(panel, series, study.in_country_and_period())
     epoch = bar_epoch(F.col("date_text")).alias("bar_epoch")
     return featured.select(*tiebreak, "ticker", "date_text", epoch, *FEATURES.values())
 

@@ -1,11 +1,19 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.filesystem import SharedPath
+from tickloom.session import preferring
+
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -16,14 +24,38 @@ def _checkpoint_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tickloom-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, uniquely named folder on shared storage. It is removed when the application ends."""
-    return SharedPath(spark, _checkpoint_root(spark)).make_temporary_child(f"tickloom-{purpose}-{uuid.uuid4().hex}")
+    """Make a new folder on shared storage. It is removed when its :func:`scratch_scope`, or the application, ends."""
+    folder = SharedPath(spark, _checkpoint_root(spark)).make_temporary_child(f"tickloom-{purpose}-{uuid.uuid4().hex}")
+    if (cleanups := _cleanups.get()) is not None:
+        cleanups.callback(SharedPath(spark, folder).remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made within this block once it ends. Its results must be stored elsewhere."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the several uses within this block. Their lineage stays, so a lost part is recomputed."""
+    # Otherwise a small table keeps all its shuffle partitions, and every write of it makes as many files.
+    with preferring(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import bar_epoch
 from tickloom.operators.series import OrderedSeries, before_now
 from tickloom.plans.prices.features import FEATURE_LOOKBACK, FEATURES, with_features
+from tickloom.scratch import cached
 from tickloom.sources.store import KeyedTable, StoredTable
 from tickloom.sources.tables import PRICE_COLUMNS
-from tickloom.streaming.job import StreamJob, cached
+from tickloom.streaming.job import StreamJob
 
 _TAIL_FIELDS = ["bar_epoch", "row_no", "close_price", "volume"]
 
@@ -30,25 +31,26 @@ class FeatureStream(StreamJob):
         self._tails = KeyedTable(spark, f"{folder}/tails", ["ticker"])
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(self._screen(batch)) as screened:
+        marks = {"bar_epoch": bar_epoch(F.col("date_text")), "is_new": F.lit(True), "unsettled": F.lit(True)}
+        bars = batch.select("row_no", *PRICE_COLUMNS).withColumns(marks)
+        arrivals = OrderedSeries.measure(bars, ["ticker"], ["is_new", "row_no"])
+        with cached(self._screen(bars, arrivals)) as screened:
             ok = F.col("status") == "ok"
             self.quarantine.append(screened.where(~ok).select("row_no", *PRICE_COLUMNS, "status"), batch_no)
             accepted = screened.where(ok).select("ticker", *_TAIL_FIELDS, "unsettled")
-            features = with_features(accepted, ["bar_epoch"], kept=F.lit(True)).where("unsettled")
+            by_time = arrivals.reordered(accepted, ["bar_epoch"])
+            features = with_features(accepted, by_time, kept=F.lit(True)).where("unsettled")
             self._features.merge(features.select("row_no", "ticker", "bar_epoch", *FEATURES.values()), batch_no)
             self._tails.merge(self._tails_of(accepted), batch_no)
 
     def read(self) -> DataFrame:
         return self._features.read()
 
-    def _screen(self, batch: DataFrame) -> DataFrame:
+    def _screen(self, bars: DataFrame, arrivals: OrderedSeries) -> DataFrame:
         """The batch after its tickers' tails, with each bar's status and whether its features are ``unsettled``."""
         epoch, newest = F.col("bar_epoch"), F.col("newest")
-        marks = {"bar_epoch": bar_epoch(F.col("date_text")), "is_new": F.lit(True), "unsettled": F.lit(True)}
-        bars = batch.select("row_no", *PRICE_COLUMNS).withColumns(marks)
-        arrivals = OrderedSeries.measure(bars, ["ticker"], ["is_new", "row_no"])
         if self._tails.exists():
-            tails = self._tails.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")
+            tails = self._tails.read().join(bars.select("ticker").distinct(), "ticker", "left_semi")
             tail_bars = tails.select("ticker", F.array_max("bars.bar_epoch").alias("newest"), F.inline("bars"))
             tail_bars = tail_bars.withColumns({"is_new": F.lit(False), "unsettled": epoch == newest}).drop("newest")
             bars = bars.unionByName(tail_bars, allowMissingColumns=True)
