@@ -3,9 +3,10 @@ from math import log
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
-from tickloom.operators.series import ahead
+from tickloom.operators.recurrences import RUNNING_SUM
 from tickloom.operators.transform import grouped_transform
 
 
@@ -20,9 +21,8 @@ def closes(spark):
     return frame(spark, "key string, day int, close double", [("a", None, 1.0), *doubling, *keyless])
 
 
-@pytest.mark.parametrize("reaches", [None, [ahead(1)]])
-def test_the_function_sees_each_series_in_order(closes, large_data_plans, reaches):
-    returns = grouped_transform(closes.repartition(4), "key", ["day"], "close", _next_return, "result", reaches)
+def test_the_function_sees_each_series_in_order(closes, either_plan):
+    returns = grouped_transform(closes.repartition(4), "key", ["day"], "close", _next_return, "result")
     ends = [("a", 29, log(2.0**-29)), ("a", None, None), (None, 1, None), (None, 2, None)]
     assert_rows(returns.drop("close"), [*[("a", day, log(2)) for day in range(29)], *ends])
 
@@ -32,7 +32,21 @@ def test_a_function_that_changes_the_length_fails_clearly(closes):
         grouped_transform(closes, "key", ["day"], "close", lambda values: values[1:], "result").collect()
 
 
-def test_a_series_too_long_for_one_task_is_refused_without_a_reach(spark):
-    endless = spark.range(5_000_000).selectExpr("'a' AS key", "id")
-    with pytest.raises(ValueError, match="too many for one task"):
-        grouped_transform(endless, "key", ["id"], "id", _next_return, "result")
+@pytest.mark.parametrize("function", [RUNNING_SUM, lambda values: values.cumsum()], ids=["in slices", "whole"])
+def test_a_running_sum_over_millions_of_rows_is_exact(spark, function):
+    long_series = spark.range(4_100_000).selectExpr("0 AS key", "id", "1000000000001 AS value")
+    summed = grouped_transform(long_series, "key", ["id"], "value", function, "total", "bigint")
+    assert_rows(summed.groupBy(F.expr("total = (id + 1) * value")).count(), [(True, 4_100_000)])
+
+
+def test_a_running_sum_is_null_only_before_its_first_value_and_while_it_overflows(spark, either_plan):
+    gap = [(None, None)] * 7
+    steps = [*gap, (2**63 - 1, 2**63 - 1), (5, None), *gap, (-9, 2**63 - 5), (None, 2**63 - 5)]
+    table = frame(spark, "key int, id int, value bigint", [(0, id, value) for id, (value, _) in enumerate(steps)])
+    summed = grouped_transform(table, "key", ["id"], "value", RUNNING_SUM, "total", "bigint")
+    assert_rows(summed.drop("key"), [(id, *step) for id, step in enumerate(steps)])
+
+
+def test_the_caller_chooses_the_type_of_the_result(closes):
+    labels = grouped_transform(closes, "key", ["day"], "day", lambda days: days.astype("string"), "label", "string")
+    assert_rows(labels.where("key = 'a'").select("label"), [(None,), *[(str(day),) for day in range(30)]])

@@ -1,17 +1,35 @@
 """Applying a caller's pandas function to every ordered series of a table."""
 
+import pickle
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import Any
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
-from tickloom.operators.series import OrderedSeries, Reach
-from tickloom.operators.skew import ROOMY_SLICE_ROWS
+from tickloom.operators.series import OrderedSeries
 
-SeriesFunction = Callable[[pd.Series], Sequence[float]]
+SeriesFunction = Callable[[pd.Series], Sequence]
+
+
+@dataclass(frozen=True)
+class Recurrence:
+    """A function of a series' whole past that sums that past up in a small state, which starts as None.
+
+    ``resume(state, values)`` gives the results for the values that follow a state. ``summarise(values)`` tells what a
+    stretch of values does to any state, and ``advance(state, summary)`` gives the state after that stretch.
+    """
+
+    resume: Callable[[Any, pd.Series], Sequence]
+    summarise: Callable[[pd.Series], Any]
+    advance: Callable[[Any, Any], Any]
 
 
 def grouped_transform(
@@ -19,44 +37,64 @@ def grouped_transform(
     key: str,
     order: Sequence[str],
     column: str,
-    function: SeriesFunction,
+    function: SeriesFunction | Recurrence,
     result: str,
-    reaches: Sequence[Reach] | None = None,
+    result_type: DataType | str = "double",
 ) -> DataFrame:
     """Add ``result``: what ``function`` makes of each key's values of ``column``, taken in ``order``.
 
-    The function must return as many numbers as it is given, or the job fails. NaN results become null.
-    Rows with a null key form no series and get null.
+    The function must return as many values as it is given, or the job fails. Integers reach it in pandas' nullable
+    type, so none is rounded. NaN results become null. Rows with a null key form no series and get null.
 
-    ``reaches`` says how far from a row the values that decide its result can lie. With it, a series of any
-    length is handled in overlapping slices. Without it the function must see each series whole, so a
-    series too long for one task is refused.
+    No series is too long, and none has its past cut off. A :class:`Recurrence` runs on the slices of a long series
+    side by side, each from its true state. Any other function has to be given each series whole, in one task.
     """
-    if reaches is None:
-        _require_short_series(rows, key)
-        series = OrderedSeries((key,), tuple(order))
-    else:
-        series = OrderedSeries.measure(rows.where(F.col(key).isNotNull()), [key], order)
+    field = StructField(result, DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type)
+    schema, arrow_type, names = StructType([*rows.schema, field]), to_arrow_type(field.dataType), rows.columns
+    is_recurrence = isinstance(function, Recurrence)
 
-    def transform_slice(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(name, "ascending") for name in order])
-        values = function(table[column].to_pandas())
+    def transform(table: pa.Table, state: Any = None) -> pa.Table:
+        table = _in_order(table, order).select(names)
+        values = function.resume(state, _values(table, column)) if is_recurrence else function(_values(table, column))
         if len(values) != table.num_rows:
             raise ValueError(f"the function must keep the length: it made {len(values)} values of {table.num_rows}")
-        return table.append_column(result, pa.array(values, pa.float64(), from_pandas=True))
+        return table.append_column(result, pa.array(values, arrow_type, from_pandas=True))
 
-    def transform(sliced: DataFrame) -> DataFrame:
-        schema = StructType([*sliced.schema, StructField(result, DoubleType())])
-        return sliced.groupBy(*series.partition).applyInArrow(transform_slice, schema)
+    keyed = rows.where(F.col(key).isNotNull())
+    series = OrderedSeries.measure(keyed, [key], order) if is_recurrence else OrderedSeries((key,), tuple(order))
+    if series.cuts is None:
+        transformed = keyed.groupBy(key).applyInArrow(lambda table: transform(table), schema)
+    else:
+        states = _starting_states(series, keyed.select(*dict.fromkeys([key, *order, column])), column, function)
+        with_states = series.slices(keyed).groupBy(*series.partition).cogroup(states.groupBy(*series.partition))
+        transformed = with_states.applyInArrow(
+            lambda table, start: transform(table, *map(pickle.loads, start["_state"].to_pylist())), schema
+        )
+    return transformed.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
 
-    keyed = series.compute(rows.where(F.col(key).isNotNull()), transform, *(reaches or ()))
-    return keyed.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
 
+def _starting_states(series: OrderedSeries, rows: DataFrame, column: str, function: Recurrence) -> DataFrame:
+    """The pickled ``_state`` before each slice of a cut series. Only one summary for each slice is brought together."""
+    partition, order = list(series.partition), series.order
 
-def _require_short_series(rows: DataFrame, key: str) -> None:
-    too_long = rows.groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > ROOMY_SLICE_ROWS)).first()
-    if too_long:
-        raise ValueError(
-            f"series {too_long[key]!r} has {too_long['count']} rows, too many for one task; "
-            "pass `reaches` so that it can be handled in slices"
-        )
+    def summary_of(table: pa.Table) -> pa.Table:
+        summary = function.summarise(_values(_in_order(table, order), column))
+        return table.select(partition)[:1].append_column("_state", pa.array([cloudpickle.dumps(summary)]))
+
+    def states_from(summaries: pa.Table) -> pa.Table:
+        summaries = _in_order(summaries, partition)
+        states = accumulate([None, *map(pickle.loads, summaries["_state"].to_pylist()[:-1])], function.advance)
+        return summaries.select(partition).append_column("_state", pa.array(map(cloudpickle.dumps, states)))
+
+    slices = series.slices(rows, only_cut=True)
+    schema = slices.select(*partition).schema.add("_state", BinaryType())
+    summaries = slices.groupBy(*partition).applyInArrow(summary_of, schema)
+    return summaries.groupBy(*series.keys).applyInArrow(states_from, schema)
+
+
+def _in_order(table: pa.Table, order: Sequence[str]) -> pa.Table:
+    return table.sort_by([(name, "ascending") for name in order])
+
+
+def _values(table: pa.Table, column: str) -> pd.Series:
+    return table[column].to_pandas(types_mapper=lambda kind: pd.Int64Dtype() if pa.types.is_integer(kind) else None)

@@ -1,26 +1,21 @@
 """Ordering, checking, storing and smoothing the raw price panel."""
 
-import math
 import re
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import is_finite, nan_to_null
+from tickloom.functions.numbers import nan_to_null
 from tickloom.functions.times import bar_epoch, offset_minutes, utc_day_number, written_date
 from tickloom.operators.numbering import number_rows
-from tickloom.operators.series import OrderedSeries, behind, overall
-from tickloom.operators.transform import grouped_transform
+from tickloom.operators.recurrences import RUNNING_SUM, exponential_smoothing
+from tickloom.operators.series import OrderedSeries, overall
+from tickloom.operators.transform import Recurrence, grouped_transform
 from tickloom.plans.prices.quality import has_close, has_ticker, known_volume
 from tickloom.plans.prices.study import DEFAULT_STUDY, Study
 from tickloom.sources.store import ScreenedTable, StoredTable
 from tickloom.sources.tables import PRICE_COLUMNS
 
-# The largest double is 2 to this power times the smallest.
-_DOUBLE_RANGE_BITS = 1024 + 1074
-
 
 def narrow_panel(bars: DataFrame) -> DataFrame:
     """The row number and the five price columns, with NaN closes as null."""
@@ -112,20 +107,17 @@ class PartitionedPanel:
         return F.when(name != "", name).otherwise("unknown")
 
 
-def smoothed_closes(bars: DataFrame, weight: float = 0.1) -> DataFrame:
-    """Exponentially smooth each ticker's closes; a missing or infinite close repeats the previous value.
+def _along_tickers(bars: DataFrame, column: str, function: Recurrence, result: str, result_type: str) -> DataFrame:
+    narrow = bars.select("row_no", "ticker", "date_text", column)
+    transformed = grouped_transform(narrow, "ticker", ["date_text", "row_no"], column, function, result, result_type)
+    return transformed.select("row_no", "ticker", result)
 
-    A close's influence shrinks by ``1 - weight`` with each later one. Each slice of a long series starts so far
-    back that whatever came before has shrunk below the smallest double, so slicing changes no value.
-    """
-    if not 0 < weight < 1:
-        raise ValueError(f"weight must lie between 0 and 1, not {weight}")
 
-    def smooth(closes: pd.Series) -> pd.Series:
-        return closes.where(np.isfinite(closes)).ewm(alpha=weight, adjust=False, ignore_na=True).mean()
+def smoothed_closes(bars: DataFrame, weight: float = 0.1) -> DataFrame:
+    """Exponentially smooth each ticker's closes; a missing or infinite close repeats the previous value."""
+    return _along_tickers(bars, "close_price", exponential_smoothing(weight), "smoothed_close", "double")
+
 
-    memory = behind(math.ceil(_DOUBLE_RANGE_BITS / -math.log2(1 - weight)), is_finite(F.col("close_price")))
-    closes = bars.select("row_no", "ticker", "date_text", "close_price")
-    order = ["date_text", "row_no"]
-    smoothed = grouped_transform(closes, "ticker", order, "close_price", smooth, "smoothed_close", [memory])
-    return smoothed.select("row_no", "ticker", "smoothed_close")
+def running_volumes(bars: DataFrame) -> DataFrame:
+    """Each ticker's exact volume to date; null before its first volume, and wherever the sum is beyond 64 bits."""
+    return _along_tickers(bars, "volume", RUNNING_SUM, "running_volume", "bigint")
