@@ -6,10 +6,11 @@ import pytest
 
 from tests.awkward import encoded
 from tests.file_by_file import read_one_by_one
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, frame, rows_of
 from tickloom.plans.files import queries
 from tickloom.plans.files.mixed import read_price_files
-from tickloom.sources import deliveries
+from tickloom.sources import csv_batches, deliveries
+from tickloom.streaming.queries import stream_file_ingest
 
 
 def test_mixed_files_agree_with_reading_them_one_by_one(spark, either_data):
@@ -27,7 +28,7 @@ def test_the_panel_survives_a_trip_through_feather(spark, either_data):
 
 @pytest.mark.parametrize("chunk_rows", [1, 100])
 def test_paths_are_read_by_extension_and_failures_stop_nothing(spark, tmp_path, monkeypatch, chunk_rows):
-    monkeypatch.setattr(deliveries, "_CSV_CHUNK_ROWS", chunk_rows)
+    monkeypatch.setattr(csv_batches, "_CHUNK_ROWS", chunk_rows)
     loosely_typed = pa.table({"Volume": [3.0, 2.5, nan, 1e30], "Close": ["1.5", "x", None, "2"], "Ticker": [7] * 4})
     # The damaged files are made up for this test.
     files = {
@@ -61,5 +62,20 @@ def test_paths_are_read_by_extension_and_failures_stop_nothing(spark, tmp_path,
 
 def test_files_too_large_to_hold_are_read_twice(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(deliveries, "_HELD_BYTES", 0)
-    monkeypatch.setattr(deliveries, "_CSV_CHUNK_ROWS", 3)
+    monkeypatch.setattr(csv_batches, "_CHUNK_ROWS", 3)
     assert_rows(queries.read_files_by_extension(spark, awkward_dir), read_one_by_one(awkward_dir)[1])
+
+
+@pytest.mark.parametrize("kind", ["feather1", "feather"])
+def test_no_damaged_byte_of_a_feather_file_stops_a_job(spark, tmp_path, kind):
+    # The damaged files are made up for this test: each has one byte inverted.
+    sound = encoded(pa.table({"Date": ["day"], "Close": [1.5], "Ticker": ["A"]}), kind)
+    damaged = [sound[:at] + bytes([sound[at] ^ 0xFF]) + sound[at + 1 :] for at in range(len(sound))]
+    files = [(number, f"{number}.feather", content) for number, content in enumerate([*damaged, sound])]
+    frame(spark, "price_files", files).write.parquet(str(tmp_path / "price_files.parquet"))
+
+    statuses = dict(rows_of(queries.file_read_report(spark, str(tmp_path)).select("file_id", "status")))
+    assert len(statuses) == len(files) and set(statuses.values()) == {"ok", "unreadable"}
+    for query in (queries.read_files_by_extension, stream_file_ingest):
+        records = query(spark, str(tmp_path)).where(f"file_id = {len(damaged)}")
+        assert_rows(records.select("date_text", "close_price", "ticker"), [("day", 1.5, "A")])

@@ -7,10 +7,9 @@ the file.
 
 import csv
 import io
-import sys
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import suppress
-from itertools import chain, islice, zip_longest
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +23,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.filesystem import FILE_DOES_NOT_EXIST, SharedPath, arrow_location
 from tickloom.functions.numbers import nan_to_null, parse_decimal, parse_integer
-from tickloom.functions.text import MISSING_TOKENS
+from tickloom.sources.csv_batches import open_ragged_csv, open_well_formed_csv
 from tickloom.sources.feather import open_feather
 from tickloom.sources.readers import format_of
 
-_CSV_CHUNK_ROWS = 10_000
+_Reader = Callable[[pa.NativeFile], pa.RecordBatchReader]
+
+# No compression that these formats use shrinks data by more than this factor.
+_GREATEST_EXPANSION = 1 << 15
 
 # A file that decodes to more than this is checked first and then read again, rather than held in memory.
 _HELD_BYTES = 128 << 20
@@ -54,11 +56,11 @@ class FileColumn(NamedTuple):
 
 
 class _Content(NamedTuple):
-    """What a readable file holds. ``batches`` is None if they are too large to keep."""
+    """What a readable file holds. Its ``batches`` are read again if they were too large to keep."""
 
     names: list[str]
     record_count: int
-    batches: list[pa.RecordBatch] | None
+    batches: Iterable[pa.RecordBatch]
 
 
 def listed_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
@@ -114,55 +116,51 @@ def _on_all_cores(files: DataFrame) -> DataFrame:
 
 def _decode_file(file: dict, columns: Mapping[str, FileColumn], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """One file's report, then its records."""
-    file_format = format_of(file["file_path"])
+    file_format, file_type = format_of(file["file_path"]), _type_of(file)
     report = {"file_id": file["file_id"], "file_path": file["file_path"], "file_format": file_format}
-    content = _check(file, file_format) if file_format else None
+    readers = _READERS.get(file_format, ()) if file_type == FileType.File else ()
+    content = next(filter(None, (_check(file, reader) for reader in readers)), None)
     if content:
         report |= {"status": "ok", "record_count": content.record_count, "column_names": content.names}
-    elif not _exists(file):
+    elif file_type == FileType.NotFound:
         report["status"] = FILE_DOES_NOT_EXIST
     else:
         report["status"] = "unreadable" if file_format else "unknown extension"
     yield pa.RecordBatch.from_pylist([report], schema)
     if content and columns:
-        batches = _read_again(file, file_format) if content.batches is None else content.batches
-        yield from _records(batches, file["file_id"], columns, schema)
+        yield from _records(content.batches, file["file_id"], columns, schema)
 
 
-def _exists(file: dict) -> bool:
+def _type_of(file: dict) -> FileType:
     """Storage that cannot be reached raises here, so Spark retries the task rather than blame the file."""
     if "file_bytes" in file:
-        return file["file_bytes"] is not None
+        return FileType.NotFound if file["file_bytes"] is None else FileType.File
     storage, location = arrow_location(file["file_path"])
-    return storage.get_file_info(location).type != FileType.NotFound
+    return storage.get_file_info(location).type
 
 
-def _open(file: dict) -> pa.NativeFile:
-    if "file_bytes" not in file:
-        storage, location = arrow_location(file["file_path"])
-        return storage.open_input_file(location)
-    if file["file_bytes"] is None:
-        raise FileNotFoundError(file["file_path"])
-    return pa.BufferReader(file["file_bytes"])
+class _StoredFile(io.RawIOBase):
+    """A file whose failures to read stand out, for Arrow raises the same ``OSError`` on damaged data."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+        self.seek, self.tell, self.close = file.seek, file.tell, file.close
 
+    def readable(self) -> bool:
+        return True
 
-def _open_csv(source: pa.NativeFile) -> pa.RecordBatchReader:
-    """UTF-8 with a header, all as text. Empty lines are skipped and short ones padded; other faults are errors."""
-    csv.field_size_limit(sys.maxsize)
-    records = filter(None, csv.reader(io.TextIOWrapper(source, "utf-8-sig", newline=""), strict=True))
-    names = next(records, None)
-    if names is None:
-        raise csv.Error("there is no header")
-    schema, missing = pa.schema([(name, pa.string()) for name in names]), pa.array(MISSING_TOKENS)
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._file.read(size)
+        except OSError as error:
+            raise RuntimeError(f"the storage failed: {error}") from error
 
-    def batches() -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(records, _CSV_CHUNK_ROWS)):
-            texts = [pa.array(column[1:], pa.string()) for column in zip_longest(names, *chunk)]
-            if len(texts) > len(names):
-                raise csv.Error("a record has more fields than the header")
-            yield pa.record_batch([pc.if_else(pc.is_in(text, missing), None, text) for text in texts], schema)
 
-    return pa.RecordBatchReader.from_batches(schema, batches())
+def _open(file: dict) -> pa.NativeFile:
+    if "file_bytes" in file:
+        return pa.BufferReader(file["file_bytes"])
+    storage, location = arrow_location(file["file_path"])
+    return pa.PythonFile(_StoredFile(storage.open_input_file(location)), "r")
 
 
 def _open_parquet(source: pa.NativeFile) -> pa.RecordBatchReader:
@@ -170,31 +168,42 @@ def _open_parquet(source: pa.NativeFile) -> pa.RecordBatchReader:
     return pa.RecordBatchReader.from_batches(file.schema_arrow, file.iter_batches(use_threads=False))
 
 
-_READERS = {"csv": _open_csv, "parquet": _open_parquet, "feather": open_feather}
+# The readers to try for each format, in turn.
+_READERS = {"csv": [open_well_formed_csv, open_ragged_csv], "parquet": [_open_parquet], "feather": [open_feather]}
 
 
-def _check(file: dict, file_format: str) -> _Content | None:
-    """Decode a whole file; None if that fails.
-
-    Arrow raises the same errors for damaged data as for a dropped connection, so a path gets a second attempt.
-    """
-    for _ in range(1 if "file_bytes" in file else 2):
-        held, size, record_count = [], 0, 0
-        with suppress(pa.ArrowException, csv.Error, ValueError, OSError), _open(file) as source:
-            reader = _READERS[file_format](source)
+def _check(file: dict, open_reader: _Reader) -> _Content | None:
+    """Decode a whole file; None if its content is at fault. A lack of memory or of storage fails the task."""
+    held, size, record_count = [], 0, 0
+    with _open(file) as source:
+        file_bytes = source.size()
+        try:
+            reader = open_reader(source)
             for batch in reader:
                 batch.validate(full=True)
                 record_count += batch.num_rows
                 size += batch.nbytes
                 if size <= _HELD_BYTES:
                     held.append(batch)
-            return _Content(reader.schema.names, record_count, held if size <= _HELD_BYTES else None)
-    return None
+            names = reader.schema.names
+        except (MemoryError, pa.ArrowCapacityError) as error:
+            if not _is_absurd_request(error, file_bytes):
+                raise
+            return None
+        except (pa.ArrowException, csv.Error, ValueError, OSError):
+            return None
+    return _Content(names, record_count, held if size <= _HELD_BYTES else _read_again(file, open_reader))
+
+
+def _is_absurd_request(error: Exception, file_bytes: int) -> bool:
+    """Whether Arrow asked for more memory than a file of this size could ever fill, as a damaged length makes it do."""
+    requested = re.search(r"alloc of size (\d+) failed", str(error))
+    return int(requested[1]) > _GREATEST_EXPANSION * file_bytes + (1 << 30) if requested else False
 
 
-def _read_again(file: dict, file_format: str) -> Iterator[pa.RecordBatch]:
+def _read_again(file: dict, open_reader: _Reader) -> Iterator[pa.RecordBatch]:
     with _open(file) as source:
-        yield from _READERS[file_format](source)
+        yield from open_reader(source)
 
 
 def _records(

@@ -3,7 +3,12 @@
 Every file is opened inside tasks, so the files must lie on storage that all executors share.
 """
 
+import faulthandler
 import math
+import os
+import pickle
+import resource
+import signal
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -21,6 +26,9 @@ PIECE_BYTES = 128 << 20
 
 _VERSION_1_MAGIC = b"FEA1"
 
+# A forked child that inherited a held lock would wait for ever. After this long it is ended, and the task retried.
+_CHILD_SECONDS = 600
+
 # Arrow types that Spark lacks, and the nearest ones that hold all their values.
 _WIDER_TYPES = {
     "uint8": pa.int16(),
@@ -35,12 +43,46 @@ _WIDER_TYPES = {
 def open_feather(source: pa.NativeFile, piece: int = 0, pieces: int = 1) -> pa.RecordBatchReader:
     """Stream one of ``pieces`` equal runs of a file's record batches. A version 1 file is all in its first piece."""
     if source.read_at(len(_VERSION_1_MAGIC), 0) == _VERSION_1_MAGIC:
-        return (feather.read_table(source) if piece == 0 else pa.table({})).to_reader()
+        return (_read_version_1(source.read_at(source.size(), 0)) if piece == 0 else pa.table({})).to_reader()
     reader = pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(use_threads=False))
     first, end = (reader.num_record_batches * edge // pieces for edge in (piece, piece + 1))
     return pa.RecordBatchReader.from_batches(reader.schema, map(reader.get_batch, range(first, end)))
 
 
+def _read_version_1(content: bytes) -> pa.Table:
+    """Decode in a child process, since Arrow trusts the metadata of this version and crashes if that is damaged."""
+    from_child, to_parent = os.pipe()
+    if (child := os.fork()) == 0:
+        try:
+            faulthandler.disable()
+            signal.alarm(_CHILD_SECONDS)
+            resource.setrlimit(resource.RLIMIT_CORE, (0, 0))
+            with open(to_parent, "wb") as pipe:
+                pickle.dump(_checked_table(content), pipe)
+        finally:
+            os._exit(0)
+    os.close(to_parent)
+    with open(from_child, "rb") as pipe:
+        reply = pipe.read()
+    exit_code = os.waitstatus_to_exitcode(os.waitpid(child, 0)[1])
+    if -exit_code in (signal.SIGKILL, signal.SIGALRM):
+        raise RuntimeError("the process that decoded a Feather file ran out of memory or time")
+    if exit_code:
+        raise pa.ArrowInvalid("the Feather file is damaged")
+    if isinstance(outcome := pickle.loads(reply), Exception):
+        raise outcome
+    return outcome
+
+
+def _checked_table(content: bytes) -> pa.Table | Exception:
+    try:
+        table = feather.read_table(pa.BufferReader(content), use_threads=False)
+        table.validate(full=True)
+        return pa.table(table.columns, table.column_names)
+    except Exception as error:
+        return error
+
+
 def read_feather(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
