@@ -56,6 +56,35 @@ def test_a_declared_csv_schema_reads_missing_tokens_as_null(spark, tmp_path):
     assert_rows(table, [("2001-01-01", None), (None, 1.5)])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_and_other_files_are_still_split(spark, tmp_path, line_end):
+    notes = ["two\nlines", "a\r\n\r\nb\r", 'say "hi",\n\n', "plain"]
+    records = ["id,note", *(f'{id},"{note.replace(chr(34), 2 * chr(34))}"' for id, note in enumerate(notes))]
+    (tmp_path / "line breaks.csv").write_bytes(line_end.join([*records, ""]).encode())
+    assert_rows(read_csv(spark, str(tmp_path)), enumerate(notes))
+    (tmp_path / "plain [1].csv").write_text("id,note\n" + '9,"x, y"\n' * 2000)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        table = read_csv(spark, str(tmp_path), "id int, note string")
+        assert table.rdd.getNumPartitions() > 5
+        assert_rows(table, [*enumerate(notes), *[(9, "x, y")] * 2000])
+
+
+@pytest.mark.parametrize("schema", [None, "_c0 int, `Mkt-RF` double, HML double, RF double"])
+def test_files_with_their_columns_in_other_orders_are_matched_by_name(spark, tmp_path, schema):
+    (tmp_path / "a.csv").write_text(",Mkt-RF,HML\n200001,1.5,3\n")
+    (tmp_path / "b.csv").write_text(",HML,RF,Mkt-RF\n200002,3.5,0.1,1.5\n")
+    assert_rows(read_csv(spark, str(tmp_path), schema), [(200001, 1.5, 3.0, None), (200002, 1.5, 3.5, 0.1)])
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_value_that_does_not_fit_its_type_is_null_in_either_mode(spark, tmp_path, ansi):
+    (tmp_path / "a.csv").write_text("id,close\n1,halted\n")
+    (tmp_path / "b.csv").write_text("close,id\n2,2\n")
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert_rows(read_csv(spark, str(tmp_path), "id int, close double"), [(1, None), (2, 2.0)])
+        assert_rows(read_csv(spark, str(tmp_path)), [(1, "halted"), (2, "2")])
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     files = {"a b+c/long.csv": [str(nth) if nth % 7 else "" for nth in range(3000)], "short.csv": ["x", "y"]}
     for name, lines in files.items():

@@ -15,10 +15,14 @@ from tickloom.operators.series import OrderedSeries, so_far
 from tickloom.scratch import materialize
 
 
+def plain_path(file_uri: Column) -> Column:
+    """A file's address as Spark reports it, such as in ``_metadata.file_path``, without the URL escapes."""
+    return F.regexp_replace(F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
+
+
 def relative_path(spark: SparkSession, folder: str, file_uri: Column) -> Column:
     """A ``_metadata.file_path`` as a plain path below ``folder``, or in full if it does not lie there."""
-    prefix = f"{SharedPath(spark, folder).qualified()}/"
-    path = F.regexp_replace(F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
+    prefix, path = f"{SharedPath(spark, folder).qualified()}/", plain_path(file_uri)
     return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
 
 

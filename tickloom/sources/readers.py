@@ -1,18 +1,24 @@
 """One entry point for a table kept as CSV, Parquet or Feather. Large files are split among tasks."""
 
 import re
+from collections import defaultdict
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from tickloom.filesystem import require_path
 from tickloom.functions.text import column_index, header_names, missing_to_null, split_csv, unquote
+from tickloom.scratch import cached
 from tickloom.sources.feather import read_feather
-from tickloom.sources.lines import file_layouts, number_data_lines, read_lines
+from tickloom.sources.lines import file_layouts, number_data_lines, plain_path, read_lines
 
 FORMATS = ("csv", "parquet", "feather")
 
+_LINE_ENDS = {0: "\n", 1: "\r\n", 2: "\r"}
+
 
 def format_of(path: str) -> str | None:
     """The format that a path's last extension names, in any case. Content never decides the format."""
@@ -25,8 +31,8 @@ def read_table(
 ) -> DataFrame:
     """Read a file, folder or glob in the format of its extension, or in ``file_format`` if that is given.
 
-    With a ``schema``, its columns are picked by name and cast. An absent path raises ``FileNotFoundError`` and
-    an unknown format ``ValueError``; a corrupt file raises its reader's own error.
+    With a ``schema``, its columns are picked by name and cast, to null where a value does not fit. An absent path
+    raises ``FileNotFoundError`` and an unknown format ``ValueError``; a corrupt file raises its reader's own error.
     """
     require_path(spark, path)
     match file_format or format_of(path.rstrip("/")):
@@ -40,24 +46,61 @@ def read_table(
             raise ValueError(f"cannot tell the format of {path}: it must be one of {', '.join(FORMATS)}")
     if schema is None:
         return table
-    return table.select(*[_named(field.name).cast(field.dataType) for field in _parsed(schema)])
+    return table.select(*[_named(each.name).try_cast(each.dataType).alias(each.name) for each in _parsed(schema)])
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files that share one header and have one record per line.
+    """Read CSV files, each by its own header. Columns are matched by name, and one that a file lacks is null.
+
+    With a ``schema``, the usual spellings of a missing value are null, and so is a value that does not fit its type;
+    dates stay text unless it says otherwise. Without one, Spark infers the types. A blank first name becomes ``_c0``.
 
-    With a ``schema``, the usual spellings of a missing value are null and dates stay text unless it says
-    otherwise. Without one, Spark infers the types. A file with another header fails the job. A blank first name
-    becomes ``_c0``; Spark cannot check such a header, so mixed files of that kind need :func:`read_csv_head`.
+    Quoted fields may hold line breaks. A file that has such is read by one task, and all others are split.
     """
-    reader = spark.read.options(header=True, escape='"', inferSchema=schema is None)
-    found = reader.csv(path).schema
-    has_blank_name = any(name == f"_c{index}" for index, name in enumerate(found.names))
-    table = reader.csv(path, found, enforceSchema=has_blank_name)
+    parts = [
+        spark.read.csv(paths, header=True, escape='"', inferSchema=schema is None, multiLine=bool(end), lineSep=end)
+        for paths, end in _csv_groups(spark, path)
+    ]
+    table = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), _with_common_types(parts))
     if schema is None:
         return table
     fields = _parsed(schema)
-    return table.select(*[missing_to_null(_named(each.name)).cast(each.dataType).alias(each.name) for each in fields])
+    typed = [missing_to_null(_named(field.name)).try_cast(field.dataType).alias(field.name) for field in fields]
+    return table.select(*typed)
+
+
+def _csv_groups(spark: SparkSession, path: str) -> list[tuple[list[str], str | None]]:
+    """The files that can be read together, as they share a header. Where records span lines, also their line end.
+
+    One scan in splits finds this. Paths are collected only if the files differ, and Spark lists them here anyway.
+    """
+    line, serial = F.col("value"), F.col("serial")
+    lines = spark.read.text(path, lineSep="\n").select(
+        line, "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("serial")
+    )
+    may_be_header = F.when((F.col("file_block_start") == 0) & ~line.isin("", "\r"), serial)
+    line_end = F.when(~line.contains("\r"), 0).when(F.instr(line, "\r") == F.length(line), 1).otherwise(2)
+    has_open_quote = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    files = lines.groupBy("file_path").agg(
+        F.min_by(F.xxhash64(F.substring_index(line, "\r", 1)), may_be_header).alias("header"),
+        F.when(F.bool_or(has_open_quote), F.min_by(line_end, may_be_header)).alias("line_end"),
+    )
+    with cached(files):
+        kinds = files.select("header", "line_end").distinct().take(2)
+        if len(kinds) < 2:
+            return [([path], _LINE_ENDS.get(kinds[0].line_end) if kinds else None)]
+        literal_path = F.regexp_replace(plain_path(F.col("file_path")), r"[\\*?\[\]{}]", r"\\$0")
+        groups = files.groupBy("header", "line_end").agg(F.sort_array(F.collect_list(literal_path)).alias("paths"))
+        return sorted((group.paths, _LINE_ENDS.get(group.line_end)) for group in groups.collect())
+
+
+def _with_common_types(parts: list[DataFrame]) -> list[DataFrame]:
+    """Turn a column into text if its types differ in a way that widening numbers cannot settle."""
+    kinds = defaultdict(set)
+    for field in chain.from_iterable(part.schema for part in parts):
+        kinds[field.name].add("number" if isinstance(field.dataType, NumericType) else field.dataType.simpleString())
+    clashes = [{name: _named(name).cast("string") for name in part.columns if len(kinds[name]) > 1} for part in parts]
+    return [part.withColumns(as_text) for part, as_text in zip(parts, clashes)]
 
 
 def read_csv_head(spark: SparkSession, path: str, rows: int, schema: StructType | str) -> DataFrame:
@@ -81,7 +124,7 @@ def leading_records(lines: DataFrame, rows: int, schema: StructType | str) -> Da
 
     leading = number_data_lines(lines, file_layouts(lines, find_columns)).where(F.col("data_no") <= rows)
     values = [
-        missing_to_null(unquote(F.get("fields", F.col("indexes")[nth]))).cast(field.dataType).alias(field.name)
+        missing_to_null(unquote(F.get("fields", F.col("indexes")[nth]))).try_cast(field.dataType).alias(field.name)
         for nth, field in enumerate(fields)
     ]
     return leading.withColumn("fields", split_csv(F.col("line_text"))).select("file_path", "line_no", *values)
