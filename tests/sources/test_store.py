@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, configured, frame
-from tickloom.scratch import scratch_folder
+from tests.support import assert_rows, configured, frame, rows_scanned
+from tickloom.operators.lookup import Lookup
+from tickloom.scratch import materialize, scratch_folder, scratch_scope
 from tickloom.sources.store import KeyedTable, ScreenedTable, StoredTable
 
 SCHEMA = "key string, version int, value string"
@@ -89,3 +90,49 @@ def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark, tmp_pat
         with configured(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             folders = {Path(scratch_folder(spark, "test").removeprefix("file:")) for _ in range(2)}
     assert folders == set(tmp_path.iterdir()) and len(folders) == 2
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = Path(scratch_folder(spark, "test").removeprefix("file:"))
+        assert inside.exists()
+    assert not inside.exists() and outside.count() == 3
+
+
+def _large_table(spark, path, **options):
+    table = KeyedTable(spark, str(path), ["key"], ["version"], bucket="pmod(xxhash64(key), 20)", **options)
+    table.create(spark.range(40_000).selectExpr("string(id) AS key", "5 AS version", "md5(string(id)) AS value"))
+    return table
+
+
+def test_a_read_scans_the_settled_rows_once_and_a_read_by_key_only_its_bucket(spark, tmp_path):
+    _large_table(spark, tmp_path)
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"], bucket="pmod(xxhash64(key), 7)")
+    table.merge(frame(spark, SCHEMA, [("1", 6, "new"), ("2", 4, "stale")]))
+    with rows_scanned(spark) as scanned:
+        assert_rows(table.read().where("length(value) < 32"), [("1", 6, "new")])
+    assert 40_000 <= scanned.rows < 40_100
+    with rows_scanned(spark) as scanned:
+        assert table.read_matching(Lookup(frame(spark, "key string", [("3",)]), "key")).count() == 1
+    assert scanned.rows < 3000
+
+
+def test_small_merges_keep_the_folders_few_and_never_rewrite_a_large_table(spark, tmp_path):
+    table = _large_table(spark, tmp_path, compact_after=4)
+    base = table.folders()[0]
+    for number in range(14):
+        table.merge(frame(spark, SCHEMA, [(str(number), 6, "new")]), number, delete_where=F.col("key") == "0")
+        assert len(table.folders()) <= 4 and len(list(tmp_path.iterdir())) <= 8
+    assert table.folders()[0] == base
+    assert_rows(table.read().groupBy("version").count(), [(5, 40_000 - 14), (6, 13)])
+
+
+def test_folding_appends_removes_no_folder_of_another_run(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).append(spark.range(1), 0)
+    (earlier,) = tmp_path.iterdir()
+    table = StoredTable(spark, str(tmp_path), compact_after=2)
+    for batch_no in (1, 2, 2, 3, 4, 4, 5, 6):
+        table.append(spark.range(batch_no, batch_no + 1), batch_no)
+    assert_rows(table.read(), zip(range(7)))
+    assert earlier.exists() and len(list(tmp_path.iterdir())) <= 6

@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import encoded
 from tests.file_by_file import read_one_by_one
-from tests.support import assert_rows, assert_same_table, expected_result, frame, midnight, stopping_at
+from tests.support import assert_rows, assert_same_table, expected_result, frame, midnight, rows_scanned, stopping_at
+from tickloom.scratch import scratch_folder
 from tickloom.sources.tables import load_table
 from tickloom.streaming import queries
 from tickloom.streaming.exchanges import GroupLists
@@ -91,6 +93,26 @@ def test_a_day_summed_afresh_keeps_its_bars_from_the_utc_days_around_it(spark, t
     assert_rows(job.read().selectExpr("day(trade_date)", "total_volume"), [(9, 1), (10, 4), (11, 2)])
 
 
+def test_a_batch_of_one_day_reads_only_the_folders_around_it(spark, tmp_path):
+    day = "date_add(DATE '1990-01-01', int(id % 5000)) || ' 00:00:00-05:00' AS date_text"
+    values = "1D AS close_price", "5L AS volume", "'T' || id DIV 5000 AS ticker", "'usa' AS country"
+    job = DailyVolume(spark, str(tmp_path))
+    job.absorb(spark.range(50_000).selectExpr("id AS row_no", day, *values), 0)
+    with rows_scanned(spark) as scanned:
+        _absorb(job, 1, (50_000, midnight("2001-01-02"), 3.0, 10, "A", "usa"))
+    assert scanned.rows < 50_000 / 6
+    assert_rows(job.read().where("bar_count != 10").select("bar_count", "total_volume"), [(11, 60)])
+
+
+def test_batches_leave_no_scratch_folders_behind(spark, awkward_dir, tmp_path, large_data_plans):
+    job = RateService(spark, str(tmp_path), load_table(spark, awkward_dir, "curve_knots"))
+    scratch = Path(scratch_folder(spark, "test").removeprefix("file:")).parent
+    before = set(scratch.glob("tickloom-step-*"))
+    answers = job.replay(load_table(spark, awkward_dir, "rate_requests"), "request_id", 2)
+    assert set(scratch.glob("tickloom-step-*")) == before
+    assert_same_table(answers, expected_result("stream_rate_requests", awkward_dir))
+
+
 def test_seven_days_of_silence_end_a_spell_until_a_late_bar_joins_it_up(spark, tmp_path):
     job = TradingSpells(spark, str(tmp_path))
     _absorb(job, 0, *[(day, f"1970-01-0{day} 00:00:00+00:00", 1.0, 1, "A", "usa") for day in (1, 8)])
@@ -128,3 +150,7 @@ def test_files_that_land_in_a_folder_are_read_once(spark, tmp_path):
     assert_rows(job.read().select("ticker", "close_price"), [("A", 1.0), ("B", 2.0), ("C", 3.0)])
     assert_rows(job.failed_files().select("status"), [("unreadable",)])
     assert job.keyless_records.read().count() == 1
+    (landing / "no bytes.csv").touch()
+    job.catch_up(str(landing))
+    failed_names = job.failed_files().selectExpr("substring_index(file_path, '/', -1)")
+    assert_rows(failed_names, [("mislabelled.parquet",), ("no bytes.csv",)])

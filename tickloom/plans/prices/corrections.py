@@ -14,8 +14,8 @@ from tickloom.operators.lookup import Lookup
 from tickloom.operators.series import OrderedSeries, ahead, so_far
 from tickloom.plans.prices.features import price_features
 from tickloom.plans.prices.study import DEFAULT_STUDY, Study
-from tickloom.scratch import materialize
-from tickloom.sources.store import KeyedTable, StoredTable
+from tickloom.scratch import materialize, scratch_scope
+from tickloom.sources.store import KeyedTable, StoredTable, hash_bucket
 from tickloom.sources.tables import PRICE_COLUMNS
 
 BAR_KEY = ["ticker", "date_text"]
@@ -48,7 +48,8 @@ class PricePanel:
     """A stored panel with one current bar per key, and quarantines for the bars and updates that have no key."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._bars = KeyedTable(spark, f"{folder}/bars", BAR_KEY, VERSION_ORDER)
+        self._bars = KeyedTable(spark, f"{folder}/bars", BAR_KEY, VERSION_ORDER, bucket=hash_bucket(spark, "ticker"))
+        self.batches = StoredTable(spark, f"{folder}/batches")
         self.keyless_bars = StoredTable(spark, f"{folder}/keyless_bars")
         self.keyless_updates = KeyedTable(spark, f"{folder}/keyless_updates", ["update_no"])
 
@@ -61,30 +62,33 @@ class PricePanel:
     def apply(self, updates: DataFrame) -> None:
         """Insert, replace and withdraw bars in one commit."""
         self.keyless_updates.merge(updates.where(~has_bar_key()))
-        self._merge(updates)
+        self._bars.merge(update_versions(updates), delete_where=F.col("withdrawn"))
 
     def apply_by_batch(self, updates: DataFrame) -> None:
-        """Merge each ``batch_no`` in a commit of its own, skipping the batches that are in already."""
-        self.keyless_updates.merge(updates.where(~has_bar_key()))
-        pending = set(updates.agg(F.collect_set("batch_no")).first()[0]) - self._bars.batches()
-        for batch_no in sorted(pending):
-            self._merge(updates.where(F.col("batch_no") == batch_no), batch_no)
+        """Apply the batches that ``batches`` does not list yet, each one whole, and then list them there.
+
+        A batch is known by its number and its messages, so one that comes again with more of them is applied again.
+        The updates are scanned as often for a thousand batches as for one.
+        """
+        digest = F.bit_xor(F.xxhash64("update_no")).alias("digest")
+        arrived = updates.select("batch_no", "update_no").distinct().groupBy("batch_no").agg(digest)
+        pending = Lookup(arrived.subtract(self.batches.read()) if self.batches.exists() else arrived, "batch_no")
+        if not pending.table.isEmpty():
+            self.apply(pending.join(updates, "left_semi").select(*updates.columns))
+            self.batches.append(pending.table)
 
     def read(self, wanted: Lookup | None = None) -> DataFrame:
         """The current bars, all or those ``wanted``. ``update_no`` names the update that gave a bar, if one did."""
         bars = self._bars.read() if wanted is None else self._bars.read_matching(wanted)
         return bars.select(*BAR_KEY, *BAR_VALUES, "update_no")
 
-    def _merge(self, updates: DataFrame, batch_no: int | None = None) -> None:
-        self._bars.merge(update_versions(updates), batch_no, delete_where=F.col("withdrawn"))
-
 
 class FeatureStore:
     """A stored panel and its feature table, refreshed together. Each study needs a folder of its own."""
 
     def __init__(self, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY):
         self.panel = PricePanel(spark, f"{folder}/panel")
-        self.features = KeyedTable(spark, f"{folder}/features", BAR_KEY)
+        self.features = KeyedTable(spark, f"{folder}/features", BAR_KEY, bucket=hash_bucket(spark, "ticker"))
         self._study = study
 
     def start(self, bars: DataFrame) -> None:
@@ -93,6 +97,7 @@ class FeatureStore:
         if not self.features.exists():
             self.features.create(self._features_of(self.panel.read()))
 
+    @scratch_scope()
     def refresh(self, updates: DataFrame) -> None:
         """Apply ``updates``, rework the tickers they touch, and merge the feature rows that came out different.
 
@@ -115,7 +120,7 @@ class BarHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = KeyedTable(spark, path, [*BAR_KEY, "version_no"])
+        self._versions = KeyedTable(spark, path, [*BAR_KEY, "version_no"], bucket=hash_bucket(spark, "ticker"))
 
     def start(self, bars: DataFrame) -> None:
         """Write version 0 of every bar, unless an earlier run has."""
@@ -123,6 +128,7 @@ class BarHistory:
             current = {"version_no": F.lit(0), "valid_to": F.lit(None).cast("timestamp")}
             self._versions.create(_first_versions(bars).withColumns(current))
 
+    @scratch_scope()
     def record(self, updates: DataFrame) -> None:
         """Put each update in its place among the stored versions, renumbering only the bars it touches."""
         arrived = update_versions(updates)
@@ -144,4 +150,4 @@ class BarHistory:
         """The panel as it stood at ``moment``, so that a study sees no correction issued later."""
         begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
         not_ended = F.col("valid_to").isNull() | (moment < F.col("valid_to"))
-        return self.read().where(begun & not_ended & ~F.col("withdrawn")).select(*BAR_KEY, "version_no", *BAR_VALUES)
+        return self.read().where(begun & not_ended & ~F.col("withdrawn")).drop("valid_to", "withdrawn")

@@ -24,3 +24,6 @@ MAX_BROADCAST_ROWS = Setting("spark.tickloom.maxBroadcastRows", 500_000)
 
 # Curves are broadcast only if they have at most this many knots in all, at 16 bytes a knot.
 MAX_BROADCAST_KNOTS = Setting("spark.tickloom.maxBroadcastKnots", 2_000_000)
+
+# A new stored table that is read by ticker or by curve gets this many folders. Aim at a few gigabytes for each.
+STORE_BUCKETS = Setting("spark.tickloom.storeBuckets", 16)

@@ -1,9 +1,11 @@
 """Parquet result tables that a stopped job cannot leave half written.
 
-A table is a folder of numbered commits. Each commit is an ordinary Spark write into a new subfolder,
-followed by a marker file that holds its schema. Readers see only marked commits, starting at the newest
-one that holds the whole table. Nothing is overwritten or deleted, so a rerun is always safe and a reader
-is never disturbed. A table has one writer at a time.
+A table is a folder of numbered commits. Each commit is an ordinary Spark write into a new subfolder, followed by a
+marker file that holds its schema. Readers see only marked commits, and a commit may stand in for a run of earlier
+ones. Nothing is overwritten, so a rerun is always safe. A table has one writer at a time.
+
+Once there are many commits, the newest are folded into one. An older commit joins them only if it is not much larger
+than they are together, so a large table is rewritten only after changes of a like size.
 """
 
 import json
@@ -19,51 +21,70 @@ from pyspark.sql.types import StructType
 from tickloom.filesystem import SharedPath
 from tickloom.operators.keyed import join_null_safe, latest_per_key
 from tickloom.operators.lookup import Lookup
+from tickloom.settings import STORE_BUCKETS
+
+BUCKET = "key_bucket"
 
 _MARKER = "_schema.json"
-_WHOLE, _PART = "whole", "part"
+_FOLDED_SIZE_RATIO = 2
 
 
 class _Commit(NamedTuple):
+    """``first`` is the number of the earliest commit that this one stands in for: 0 if it holds the whole table."""
+
     number: int
-    kind: str
+    first: int
     batch_no: int | None
     folder: str
 
 
+def hash_bucket(spark: SparkSession, key: str) -> str:
+    """SQL for a ``bucket`` of a :class:`KeyedTable` that is mostly read by some values of one ``key``."""
+    return f"pmod(xxhash64({key}), {STORE_BUCKETS.get(spark)})"
+
+
 class _CommitFolder:
-    """What both kinds of table share: listing, writing and reading commits."""
+    """What both kinds of table share: listing, writing, folding and reading commits."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), compact_after: int = 16):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
+        self.compact_after = compact_after
+        self._written: dict[int, str] = {}
 
     def exists(self) -> bool:
         return bool(self._commits())
 
     def batches(self) -> set[int]:
-        """The numbers of the batches that the table has taken in."""
+        """The numbers of the batches that the table has taken in lately. The last one is always among them."""
         return {commit.batch_no for commit in self._commits()} - {None}
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now. Its other subfolders may be expired."""
         return [commit.folder for commit in self._live_commits()]
 
+    def compact(self) -> None:
+        """Rewrite the whole table as one commit."""
+        self._fold(self._live_commits(), 0)
+
     def _commits(self) -> list[_Commit]:
         commits = []
         for marker in SharedPath(self.spark, f"{self.path}/*/{_MARKER}").matches():
             folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _attempt, *batch = folder.rsplit("/", 1)[1].split("-", 3)
-            commits.append(_Commit(int(number), kind, int(batch[0]) if batch else None, folder))
+            number, extent, _attempt, *batch = folder.rsplit("/", 1)[1].split("-", 3)
+            first = {"whole": 0, "part": number}.get(extent, extent.removeprefix("from"))
+            commits.append(_Commit(int(number), int(first), int(batch[0]) if batch else None, folder))
         return commits
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        if not commits:
+        live = []
+        for commit in reversed(self._commits()):
+            if not live or commit.number < live[-1].first:
+                live.append(commit)
+        if not live:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        start = max((commit.number for commit in commits if commit.kind == _WHOLE), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        return live[::-1]
 
     def _next_number(self, batch_no: int | None = None) -> int | None:
         """The number of the next commit, or None if this batch is in already."""
@@ -72,26 +93,50 @@ class _CommitFolder:
             return None
         return commits[-1].number + 1 if commits else 1
 
-    def _write(self, rows: DataFrame, number: int, kind: str, batch_no: int | None = None) -> None:
-        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+    def _folder_columns(self, first: int) -> list[str]:
+        return self.partition_by
+
+    def _write(self, rows: DataFrame, number: int, first: int, batch_no: int | None = None) -> None:
+        extent = {0: "whole", number: "part"}.get(first, f"from{first}")
+        folder = f"{self.path}/{number:010d}-{extent}-{uuid.uuid4().hex[:8]}"
         if batch_no is not None:
             folder += f"-{batch_no}"
-        rows.write.parquet(folder, partitionBy=self.partition_by)
+        rows.write.parquet(folder, partitionBy=self._folder_columns(first))
         SharedPath(self.spark, f"{folder}/{_MARKER}").create(rows.schema.json())
+        self._written[number] = folder
 
-    def _rewrite(self, rows: DataFrame) -> None:
-        """Store the table's own rows as one commit. It names the last batch, the one that a stream may run again."""
-        last = self._commits()[-1]
-        self._write(rows, last.number + 1, _WHOLE, last.batch_no)
+    def _fold_if_many(self) -> None:
+        live = self._live_commits()
+        if len(live) > self.compact_after:
+            sizes, start = [SharedPath(self.spark, commit.folder).size() for commit in live], self.compact_after // 2
+            while start and sizes[start - 1] <= _FOLDED_SIZE_RATIO * sum(sizes[start:]):
+                start -= 1
+            self._fold(live, start)
+
+    def _fold(self, live: list[_Commit], start: int) -> None:
+        """Store the commits from ``start`` on as one. It names the last batch, the one that a stream may run again.
+
+        The commits that an earlier fold made needless are removed now, if this object wrote them. A reader thus has
+        until the next fold but one, and the folders of other runs are never touched.
+        """
+        first = live[start].first if start else 0
+        self._write(self._folded(live[start:], first), live[-1].number + 1, first, live[-1].batch_no)
+        for number in self._written.keys() - {commit.number for commit in live} - {live[-1].number + 1}:
+            SharedPath(self.spark, self._written.pop(number)).remove()
+
+    def _folded(self, commits: Sequence[_Commit], first: int) -> DataFrame:
+        return self._scan(commits)
+
+    def _schema(self, commit: _Commit) -> StructType:
+        return StructType.fromJson(json.loads(SharedPath(self.spark, f"{commit.folder}/{_MARKER}").read_text()))
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        marker = SharedPath(self.spark, f"{commits[-1].folder}/{_MARKER}")
-        schema = StructType.fromJson(json.loads(marker.read_text()))
-        reader = self.spark.read.schema(schema)
-        if not self.partition_by:
-            return reader.parquet(*[commit.folder for commit in commits])
+        schema = self._schema(commits[-1])
         # Spark discovers partition folders below one root only.
-        return reduce(DataFrame.union, (reader.parquet(commit.folder) for commit in commits)).select(*schema.names)
+        roots = [[commit.folder] for commit in commits if self._folder_columns(commit.first)]
+        flat = [commit.folder for commit in commits if not self._folder_columns(commit.first)]
+        scans = (self.spark.read.schema(schema).parquet(*folders) for folders in [*roots, flat] if folders)
+        return reduce(DataFrame.unionByName, scans).select(*schema.names)
 
 
 class StoredTable(_CommitFolder):
@@ -99,17 +144,14 @@ class StoredTable(_CommitFolder):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's only content, and return them as stored."""
-        self._write(rows, self._next_number(), _WHOLE)
+        self._write(rows, self._next_number(), 0)
         return self.read()
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
-        """Add ``rows``, unless this ``batch_no`` was added before."""
+        """Add ``rows``, unless this ``batch_no`` is among :meth:`batches`."""
         if number := self._next_number(batch_no):
-            self._write(rows, number, _PART, batch_no)
-
-    def compact(self) -> None:
-        """Rewrite many small appends as one commit."""
-        self._rewrite(self.read())
+            self._write(rows, number, number, batch_no)
+            self._fold_if_many()
 
     def read(self) -> DataFrame:
         return self._scan(self._live_commits())
@@ -154,9 +196,11 @@ class ScreenedTable:
 class KeyedTable(_CommitFolder):
     """A table with one row per key, kept current by merges.
 
-    Of a key's versions, the greatest by the ``precedence`` columns wins, then the one merged last. A merge
-    stores only its own rows, so it costs as much as the batch and not as much as the table; reading applies
-    the merges, and every ``compact_after`` merges they are folded in for good.
+    Of a key's versions, the greatest by the ``precedence`` columns wins, then the one merged last. A merge stores only
+    its own rows, so it costs as much as the batch and not as much as the table. Reading applies the merges.
+
+    ``bucket`` is SQL for a whole number that follows from the keys and has a few thousand values at most. The settled
+    rows then lie in one folder for each, and a read of some keys opens only theirs. A table keeps its first ``bucket``.
     """
 
     def __init__(
@@ -165,29 +209,31 @@ class KeyedTable(_CommitFolder):
         path: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
-        compact_after: int = 64,
+        compact_after: int = 16,
+        bucket: str | None = None,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, [BUCKET] if bucket else [], compact_after)
         self.keys = list(keys)
         self.precedence = list(precedence)
-        self.compact_after = compact_after
+        self._first_bucket = bucket
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, one per key."""
         if self.exists():
             raise FileExistsError(f"a table has already been written to {self.path}")
-        self._write(rows.withColumns({"_deleted": F.lit(False), "_commit": F.lit(1)}), 1, _WHOLE)
+        self._write(self._laid_out(self._versions(rows, 1), 0), 1, 0)
 
     def merge(self, rows: DataFrame, batch_no: int | None = None, delete_where: Column | None = None) -> None:
-        """Insert, replace and delete rows, unless this ``batch_no`` was merged before.
+        """Insert, replace and delete rows, unless this ``batch_no`` is among :meth:`batches`.
 
         A deletion is a version like any other, so a late row of lower precedence cannot undo it.
         """
         if number := self._next_number(batch_no):
-            deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-            self._write(rows.withColumns({"_deleted": deleted, "_commit": F.lit(number)}), number, _PART, batch_no)
-            if len(self._live_commits()) > self.compact_after:
-                self.compact()
+            versions, first = self._versions(rows, number, delete_where), number
+            if number == 1 and self.partition_by:
+                versions, first = self._latest(versions), 0
+            self._write(self._laid_out(versions, first), number, first, batch_no)
+            self._fold_if_many()
 
     def replace_part(self, read_part: Callable[[], DataFrame], fresh: DataFrame, batch_no: int | None = None) -> None:
         """Turn the rows that ``read_part`` gives of this table into ``fresh``, whose keys must not be null.
@@ -204,32 +250,70 @@ class KeyedTable(_CommitFolder):
         changes = changes.select(*self.keys, "_new.*", F.isnull("_new").alias("_deleted"))
         self.merge(changes.select(*fresh.columns, "_deleted"), batch_no, F.col("_deleted"))
 
-    def compact(self) -> None:
-        """Rewrite the table as one commit, sorted by key within files so that reads of some keys skip the rest."""
-        versions = self._current_versions()
-        if not self.precedence:
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition on the keys and ``BUCKET``, which narrows the scans."""
+        current = self._current_versions(self._live_commits(), F.lit(True) if where is None else where)
+        return current.where(~F.col("_deleted")).drop("_deleted", "_commit", BUCKET)
+
+    def read_matching(self, wanted: Lookup) -> DataFrame:
+        """The rows whose keys, or part of them, are ``wanted``. That part must decide their bucket."""
+        commits, in_buckets = self._live_commits(), F.lit(True)
+        if self.partition_by:
+            in_buckets = self._in_buckets_of(wanted.table.select(self._bucket()))
+        return wanted.join(self.read(in_buckets), "left_semi", skewed_like=self._scan(commits).where(in_buckets))
+
+    def _bucket(self) -> Column:
+        commits = self._commits()
+        sql = self._schema(commits[-1])[BUCKET].metadata["sql"] if commits else self._first_bucket
+        return F.expr(sql).cast("int").alias(BUCKET, metadata={"sql": sql})
+
+    @staticmethod
+    def _in_buckets_of(rows: DataFrame) -> Column:
+        return F.col(BUCKET).isin(rows.agg(F.collect_set(BUCKET)).first()[0])
+
+    @staticmethod
+    def _versions(rows: DataFrame, number: int, delete_where: Column | None = None) -> DataFrame:
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        return rows.withColumns({"_deleted": deleted, "_commit": F.lit(number)})
+
+    def _folder_columns(self, first: int) -> list[str]:
+        """A merge gets no folders, as it would have a tiny file in each. Its sorted files are skipped by statistics."""
+        return [] if first else self.partition_by
+
+    def _laid_out(self, versions: DataFrame, first: int) -> DataFrame:
+        """Sort by bucket and key within files. Rebalancing spreads a large bucket over many of them."""
+        if not self.partition_by:
+            return versions
+        versions = versions.drop(BUCKET).select("*", self._bucket())
+        return (versions if first else versions.hint("rebalance", BUCKET)).sortWithinPartitions(BUCKET, *self.keys)
+
+    def _folded(self, commits: Sequence[_Commit], first: int) -> DataFrame:
+        versions = self._current_versions(commits, F.lit(True))
+        if not first and not self.precedence:
             versions = versions.where(~F.col("_deleted"))
-        self._rewrite(versions.sortWithinPartitions(*self.keys))
+        return self._laid_out(versions.sortWithinPartitions(*self.keys), first)
 
-    def read(self) -> DataFrame:
-        return self._current_versions().where(~F.col("_deleted")).drop("_deleted", "_commit")
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.keys, [*self.precedence, "_commit"])
 
-    def read_matching(self, wanted: Lookup) -> DataFrame:
-        """The rows whose keys, or part of them, are ``wanted``."""
-        return wanted.join(self.read(), "left_semi", skewed_like=self._scan(self._live_commits()))
-
-    def _current_versions(self) -> DataFrame:
-        """Each key's winning version. Rows that no merge has touched pass by the aggregation."""
-        commits = self._live_commits()
-        order = [*self.precedence, "_commit"]
-        if commits[0].kind == _PART:
-            return latest_per_key(self._scan(commits), self.keys, order)
-        settled = self._scan(commits[:1])
+    def _current_versions(self, commits: Sequence[_Commit], where: Column) -> DataFrame:
+        """Each key's winning version. A settled row is read once, and is shuffled only if its bucket has changes."""
+        if commits[0].first:
+            return self._latest(self._scan(commits).where(where))
+        settled = self._scan(commits[:1]).where(where)
         if len(commits) == 1:
             return settled
-        contenders = self._scan(commits[1:])
-        touched = contenders.select(*self.keys).distinct()
-        if self.precedence:
-            contenders = contenders.unionByName(join_null_safe(settled, touched, self.keys, "left_semi"))
-        untouched = join_null_safe(settled, touched, self.keys, "left_anti")
-        return untouched.unionByName(latest_per_key(contenders, self.keys, order))
+        changes = self._scan(commits[1:]).where(where)
+        is_touched = self._in_buckets_of(changes) if self.partition_by else F.lit(True)
+        return settled.where(~is_touched).unionByName(self._merged(settled.where(is_touched), changes))
+
+    def _merged(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
+        if not self.precedence:
+            unchanged = join_null_safe(settled, changes.select(*self.keys).distinct(), self.keys, "left_anti")
+            return unchanged.unionByName(self._latest(changes))
+        old, new, whole_row = F.col("old"), F.col("new"), F.struct(*settled.columns)
+        newest = self._latest(changes).select(whole_row.alias("new"))
+        same_key = [old[key].eqNullSafe(new[key]) for key in self.keys]
+        old_rank, new_rank = (F.struct(*(side[name].alias(name) for name in self.precedence)) for side in (old, new))
+        winner = F.when(new.isNull() | (old_rank > new_rank), old).otherwise(new).alias("winner")
+        return settled.select(whole_row.alias("old")).join(newest, same_key, "full").select(winner).select("winner.*")

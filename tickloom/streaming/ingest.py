@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tickloom.operators.numbering import number_rows
 from tickloom.plans.files.layout import PRICE_FILE_COLUMNS
 from tickloom.plans.prices.corrections import BAR_KEY, BAR_VALUES, VERSION_ORDER, has_bar_key, update_versions
+from tickloom.scratch import cached
 from tickloom.sources.deliveries import decode_files, file_records, file_reports
+from tickloom.sources.lines import plain_path
 from tickloom.sources.store import KeyedTable
-from tickloom.streaming.job import ANY_FILE_AGE, StreamJob, cached
+from tickloom.streaming.job import ANY_FILE_AGE, StreamJob
 
 
 class UpdateStream(StreamJob):
@@ -61,8 +63,8 @@ class FileIngest(StreamJob):
 class FolderIngest(FileIngest):
     """:class:`FileIngest` for a folder in which the price files themselves land.
 
-    Files are numbered by batch, then by modification time and path. Spark's listing passes over files that are
-    hidden or have no bytes, so a writer should finish a file under a hidden name.
+    Files are numbered by batch, then by modification time and path. Spark's listing passes over names that start
+    with a dot or an underscore, so a writer should finish a file under such a name.
     """
 
     _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -75,5 +77,14 @@ class FolderIngest(FileIngest):
         return files.select("modificationTime", F.col("path").alias("file_path"))
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        numbered = number_rows(batch, ["modificationTime", "file_path"], "nth")
+        numbered = number_rows(self._landed(batch_no), ["modificationTime", "file_path"], "nth")
         super().absorb(numbered.withColumn("file_id", F.col("nth") + (batch_no << self._FILE_NUMBER_BITS)), batch_no)
+
+    def _landed(self, batch_no: int) -> DataFrame:
+        """A batch's files as the stream's checkpoint lists them. The batch itself has no row for a file of no bytes."""
+        entries = self.spark.read.json(
+            f"{self.checkpoint}/sources/0/{{{batch_no},{batch_no}.compact}}",
+            "path string, timestamp bigint, batchId bigint",
+        )
+        own = entries.where(F.col("batchId") == batch_no)
+        return own.select(F.col("timestamp").alias("modificationTime"), plain_path(F.col("path")).alias("file_path"))

@@ -7,35 +7,20 @@ changes nothing twice. A job that writes several tables commits the one it reads
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.filesystem import SharedPath
-from tickloom.scratch import scratch_folder
-from tickloom.session import preferring
+from tickloom.operators.arrivals import in_deliveries
+from tickloom.scratch import scratch_folder, scratch_scope
 from tickloom.sources.tables import TABLES, declared_schema
 
 # Spark would pass over a file that lands with a modification time a week older than the newest one's.
 ANY_FILE_AGE = "36500d"
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several writes of one micro-batch. Their lineage stays, so a lost block is recomputed."""
-    # Otherwise a small batch keeps all its shuffle partitions, and every write of it makes as many files.
-    with preferring(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
-        rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint under one ``folder``. Start it there again to resume."""
 
@@ -45,6 +30,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
@@ -61,12 +47,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Run on any streaming DataFrame with the input's columns. ``trigger`` is as in ``DataStreamWriter``."""
-        checkpoint = f"{self.folder}/checkpoint"
-        if SharedPath(self.spark, f"{self.folder}/*").matches() and not SharedPath(self.spark, checkpoint).matches():
+        has_tables = SharedPath(self.spark, f"{self.folder}/*").matches()
+        if has_tables and not SharedPath(self.spark, self.checkpoint).matches():
             # Batches would be numbered from 0 again, and the tables would skip them as seen.
             raise ValueError(f"{self.folder} is not empty but has no checkpoint; restore that, or use a new folder")
-        writer = stream.writeStream.foreachBatch(self.absorb)
-        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=checkpoint)
+        writer = stream.writeStream.foreachBatch(scratch_scope()(self.absorb))
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self, landing: str) -> None:
         """Take in the files that are new in the ``landing`` folder, then stop."""
@@ -79,13 +65,7 @@ class StreamJob(ABC):
         however many files they have.
         """
         landing = scratch_folder(self.spark, "landing")
-        order = F.col(arrival)
-        shares = F.array(*[F.lit(nth / deliveries) for nth in range(1, deliveries + 1)])
-        cuts = sorted(set(history.agg(F.percentile_approx(order, shares, 100)).first()[0] or ()))[:-1]
-        for after, until in pairwise([None, *cuts, None]):
-            delivery = history.select(*TABLES[self.input_table])
-            delivery = delivery if after is None else delivery.where(order > after)
-            delivery = delivery if until is None else delivery.where(order <= until)
+        for delivery in in_deliveries(history.select(*TABLES[self.input_table]), F.col(arrival), deliveries):
             delivery.write.parquet(landing, mode="append")
             self.catch_up(landing)
         return self.read()

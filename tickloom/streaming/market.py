@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import log_ratio
 from tickloom.functions.times import SECONDS_PER_DAY, utc_day_number
 from tickloom.plans.prices.quality import known_volume, sound_bars, traded_bars, without_resends
-from tickloom.sources.store import KeyedTable
+from tickloom.sources.store import BUCKET, KeyedTable
 from tickloom.streaming.job import StreamJob
 
 
@@ -53,10 +53,12 @@ class DailyVolume(StreamJob):
 
     input_table = "price_bars"
     _MAX_STRETCHES = 12
+    _FOLDER_DAYS = 91
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._bars = KeyedTable(spark, f"{folder}/bars", ["utc_day", "ticker", "bar_epoch"], ["row_no"])
+        quarter = f"floor(utc_day / {self._FOLDER_DAYS})"
+        self._bars = KeyedTable(spark, f"{folder}/bars", ["utc_day", "ticker", "bar_epoch"], ["row_no"], bucket=quarter)
         self._totals = KeyedTable(spark, f"{folder}/totals", ["country", "trade_date"])
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
@@ -64,15 +66,16 @@ class DailyVolume(StreamJob):
         self._bars.merge(bars.select(*self._bars.keys, "row_no", *self._totals.keys, "close_price", "volume"), batch_no)
 
         # An offset is under a day, so a bar's local day is at most one away from its day in UTC. The filters are
-        # literal so that the scans can skip the files of all other days.
+        # literal so that the scans can skip the folders of other quarters, and the files of other days.
         is_touched = is_needed = F.lit(False)
         for first, last in self._stretches(bars.agg(F.collect_set("utc_day")).first()[0]):
             dates = [F.date_from_unix_date(F.lit(day)) for day in (first - 1, last + 1)]
             is_touched |= F.col("trade_date").between(*dates)
-            is_needed |= F.col("utc_day").between(first - 2, last + 2)
+            in_folders = F.col(BUCKET).between((first - 2) // self._FOLDER_DAYS, (last + 2) // self._FOLDER_DAYS)
+            is_needed |= in_folders & F.col("utc_day").between(first - 2, last + 2)
         totals = (
-            self._bars.read()
-            .where(is_needed & is_touched & F.col("country").isNotNull())
+            self._bars.read(is_needed)
+            .where(is_touched & F.col("country").isNotNull())
             .groupBy(*self._totals.keys)
             .agg(
                 F.count("*").alias("bar_count"),

@@ -5,9 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.lookup import Lookup
 from tickloom.plans.curves.interpolation import CurveBook
-from tickloom.scratch import checkpoint
+from tickloom.scratch import materialize, scratch_folder
 from tickloom.session import preferring
-from tickloom.sources.store import StoredTable
+from tickloom.sources.store import KeyedTable, StoredTable, hash_bucket
 from tickloom.sources.tables import TABLES
 from tickloom.streaming.job import StreamJob
 
@@ -23,10 +23,13 @@ class RateService(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, knots: DataFrame):
         super().__init__(spark, folder)
         self._answers = StoredTable(spark, f"{folder}/answers")
-        self._knots = knots
         self._book = CurveBook(knots)
         if self._book.is_broadcast:
             self._book.store()
+        else:
+            columns, by_curve = list(TABLES["curve_knots"]), hash_bucket(spark, "curve_id")
+            self._knots = KeyedTable(spark, scratch_folder(spark, "knots"), columns, bucket=by_curve)
+            self._knots.create(knots.select(*columns).distinct())
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Drop retries in Spark's state store. It never forgets an id, so unless the session chooses, it is on disk."""
@@ -41,9 +44,9 @@ class RateService(StreamJob):
         book = self._book
         if not book.is_broadcast:
             # A batch asks for few of so many curves, and those are usually few enough to broadcast.
-            batch = checkpoint(batch)
+            batch = materialize(batch)
             asked = Lookup(batch.select("curve_id").distinct(), "curve_id")
-            book = CurveBook(checkpoint(asked.join(self._knots, "left_semi")))
+            book = CurveBook(materialize(self._knots.read_matching(asked)))
         answers = book.interpolate(batch, "request_id")
         self._answers.append(answers.select(*TABLES[self.input_table], "zero_rate"), batch_no)
 
