@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from tests.support import assert_rows, lines_table
-from tickloom.plans.factors.parsing import audit_files, store_factor_table
+from tickloom.plans.factors.parsing import audit_files, raw_factor_rows, store_factor_table, store_factor_values
 from tickloom.sources.store import ScreenedTable
 
 # A factor file made up for these tests.
@@ -43,3 +43,19 @@ def test_the_audit_shows_what_a_bound_loses_and_lets_in(spark):
         audit_files(lines_table(spark, {"f": LINES, "bare": LINES[:1]}), row_bound=3),
         [("f", 3, 1, date(1987, 1, 1), date(1987, 5, 1), 2, 0, 1, 1), ("bare", 0, 0, None, None, 0, 0, 0, 0)],
     )
+
+
+def test_the_raw_rows_show_the_text_behind_every_null(spark, tmp_path):
+    lines = lines_table(spark, {"f": [" , Mkt-RF ,SMB, HML,RF", '198701,NA,1"5,  2.0,NaN']})
+    assert_rows(store_factor_table(lines, str(tmp_path)), [("f", 2, date(1987, 1, 1), None, None, 0.02, None, None)])
+    assert_rows(raw_factor_rows(lines), [("f", 2, "198701", "NA", '1"5', "2.0", "NaN", None)])
+
+
+def test_columns_of_any_name_are_kept_and_can_be_rescaled(spark, tmp_path):
+    files = {"five": [",SMB,RMW,CMA,smb,Status", "198701,1,2,3,4,5"], "three": [",SMB,,SMB", "198701,1,2"]}
+    lines = lines_table(spark, files)
+    table = store_factor_table(lines, str(tmp_path / "wide"), rescale=["SMB", "RMW", "CMA"])
+    expected = [(0.01, 0.02, 0.03, 4.0, 5.0), (0.01, None, None, None, None)]
+    assert_rows(table.select("smb", "rmw", "cma", "smb_", "status_"), expected)
+    values = store_factor_values(lines, str(tmp_path / "long"), ["RMW"]).where("column_no IN (3, 4)")
+    assert_rows(values.select("factor", "factor_value"), [("RMW", 0.02), ("CMA", 3.0), ("", 2.0), ("SMB", None)])

@@ -4,7 +4,8 @@ A file starts with a header whose first name is blank. Monthly lines follow: ``y
 padded with spaces and never quoted. A block of yearly lines and a footer may close it.
 """
 
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,7 @@ from tickloom.functions.text import column_index
 from tickloom.functions.times import month_number, parse_year_month
 from tickloom.operators.lookup import Lookup
 from tickloom.sources.lines import file_layouts, number_data_lines, read_lines
-from tickloom.sources.readers import leading_records
-from tickloom.sources.store import ScreenedTable
+from tickloom.sources.store import ScreenedTable, StoredTable
 
 # Each column's name in a factor file's header, and in our tables.
 FACTORS = {"Mkt-RF": "mkt_rf", "SMB": "smb", "HML": "hml"}
@@ -25,25 +25,57 @@ FILE_COLUMNS = {**FACTORS, "RF": "rf", "Extra": "extra"}
 # 99 years of months: the length of the monthly block in a standard file.
 ROW_BOUND = 1188
 
+_MAX_COLUMNS = 1000
+_OWN_COLUMNS = ("file_path", "line_no", "line_text", "header_no", "data_no", "month_text", "month_start", "status")
 
-def _layouts(lines: DataFrame) -> Lookup:
+
+def _fields(line: Column) -> Column:
+    return F.split(F.trim(line), " *, *")
+
+
+def _layouts(lines: DataFrame, columns: Mapping[str, str] = FILE_COLUMNS) -> Lookup:
     def find_columns(header: Column) -> dict[str, Column]:
-        names = F.transform(F.split(header, ","), lambda name: F.trim(name))
-        return {f"{column}_at": column_index(names, name) for name, column in FILE_COLUMNS.items()}
+        return {"_places": F.array(*[column_index(_fields(header), name) for name in columns])}
 
     return file_layouts(lines, find_columns)
 
 
-def _with_values(lines: DataFrame, rescale: Collection[str] = tuple(FACTORS)) -> DataFrame:
-    """Add ``month_start``, null unless the line is a monthly one, and the numbers in the known columns."""
-    texts, numbers = {"month_text": F.trim(F.get("fields", 0))}, {}
-    for name, column in FILE_COLUMNS.items():
-        texts[column] = F.trim(F.get("fields", f"{column}_at"))
+def _with_texts(lines: DataFrame, columns: Mapping[str, str] = FILE_COLUMNS) -> DataFrame:
+    """Add the ``month_text`` and the text of each column, trimmed; null where a line or its file has no such field."""
+    places = {"month_text": F.lit(0)} | {column: F.col("_places")[nth] for nth, column in enumerate(columns.values())}
+    split = lines.withColumn("_fields", F.split("line_text", ","))
+    return split.withColumns({column: F.trim(F.get("_fields", place)) for column, place in places.items()})
+
+
+def _with_values(
+    lines: DataFrame, rescale: Collection[str] = tuple(FACTORS), columns: Mapping[str, str] = FILE_COLUMNS
+) -> DataFrame:
+    """Add ``month_start``, null unless the line is a monthly one, and the number in each column."""
+    numbers = {}
+    for name, column in columns.items():
         number = parse_decimal(F.col(column))
         numbers[column] = percent_to_fraction(number) if name in rescale else number
     month_start = F.when(F.col("line_no") > F.col("header_no"), parse_year_month(F.col("month_text")))
-    split = lines.withColumn("fields", F.split("line_text", ",")).withColumns(texts)
-    return split.withColumn("month_start", computed_once(month_start)).withColumns(numbers)
+    return _with_texts(lines, columns).withColumn("month_start", computed_once(month_start)).withColumns(numbers)
+
+
+def _header_names(lines: DataFrame) -> Lookup:
+    return file_layouts(lines, lambda header: {"names": _fields(header)})
+
+
+def _all_columns(lines: DataFrame) -> dict[str, str]:
+    """The usual columns, then any others that a header names, each under a plain and distinct name."""
+    named = _header_names(lines).table.select(F.posexplode("names").alias("place", "name"))
+    found = named.where("place > 0 AND name != ''").select("name").distinct().orderBy("name").take(_MAX_COLUMNS + 1)
+    if len(found) > _MAX_COLUMNS:
+        raise ValueError(f"the headers name over {_MAX_COLUMNS} columns: choose some, or use store_factor_values")
+    columns = dict(FILE_COLUMNS)
+    for (name,) in found:
+        column = re.sub(r"[\W_]+", "_", name.lower()).strip("_") or "factor"
+        while column in {*columns.values(), *_OWN_COLUMNS}:
+            column += "_"
+        columns.setdefault(name, column)
+    return columns
 
 
 def monthly_lines(lines: DataFrame) -> DataFrame:
@@ -54,36 +86,57 @@ def monthly_lines(lines: DataFrame) -> DataFrame:
 
 
 def raw_factor_rows(lines: DataFrame, row_bound: int = ROW_BOUND) -> DataFrame:
-    """The month and the factors of each file's first ``row_bound`` data lines, as the text that was delivered.
+    """The fields of each file's first ``row_bound`` data lines, as the very text that the factor table is parsed from.
 
-    This shows what lies behind a null in the factor table.
+    This shows what lies behind a null there. Only a field that is absent is null here.
     """
-    schema = ", ".join(f"`{name}` string" for name in ["_c0", *FACTORS])
-    return leading_records(lines, row_bound, schema).withColumnsRenamed({"_c0": "month_text", **FACTORS})
+    leading = number_data_lines(lines, _layouts(lines)).where(F.col("data_no") <= row_bound)
+    return _with_texts(leading).select("file_path", "line_no", "month_text", *FILE_COLUMNS.values())
 
 
 def store_factor_table(
-    lines: DataFrame, path: str, row_bound: int = ROW_BOUND, rescale: Collection[str] = tuple(FACTORS)
+    lines: DataFrame,
+    path: str,
+    row_bound: int = ROW_BOUND,
+    rescale: Collection[str] = tuple(FACTORS),
+    columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Store the first ``row_bound`` data lines of each file as dated returns, and return them.
 
-    The columns headed as in ``rescale`` go from percent to fractions; the others stay as they are. A line within
-    the bound whose month is not real goes, with its text, to the quarantine of the :class:`ScreenedTable` at
-    ``path``. A rerun replaces both.
+    ``columns`` maps header names to those in the table. Without it, the table has the usual ones and all others that
+    the files name. The columns headed as in ``rescale`` go from percent to fractions. A line within the bound whose
+    month is not real goes, with its text, to the quarantine of the :class:`ScreenedTable` at ``path``. A rerun
+    replaces both.
     """
-    if unknown := set(rescale) - set(FILE_COLUMNS):
-        raise ValueError(f"cannot rescale {', '.join(sorted(unknown))}: the columns are {', '.join(FILE_COLUMNS)}")
-    leading = _with_values(number_data_lines(lines, _layouts(lines)).where(F.col("data_no") <= row_bound), rescale)
+    columns = columns or _all_columns(lines)
+    if unknown := set(rescale) - set(columns):
+        raise ValueError(f"cannot rescale {', '.join(sorted(unknown))}: the columns are {', '.join(columns)}")
+    leading = number_data_lines(lines, _layouts(lines, columns)).where(F.col("data_no") <= row_bound)
     bad_month = F.col("month_start").isNull()
     verdict = [
         F.when(bad_month, "bad_month").otherwise("ok").alias("status"),
         F.when(bad_month, F.col("line_text")).alias("line_text"),
     ]
-    table = ScreenedTable(lines.sparkSession, path)
-    table.replace(leading.select("file_path", "line_no", "month_start", *FILE_COLUMNS.values(), *verdict))
+    parsed, table = _with_values(leading, rescale, columns), ScreenedTable(lines.sparkSession, path)
+    table.replace(parsed.select("file_path", "line_no", "month_start", *columns.values(), *verdict))
     return table.accepted().drop("line_text")
 
 
+def store_factor_values(lines: DataFrame, path: str, rescale: Collection[str] = tuple(FACTORS)) -> DataFrame:
+    """Store one row for each monthly line and column of its file, whatever the columns are, and return the rows.
+
+    ``column_no`` counts from the month's, which is 1. The columns headed as in ``rescale`` go from percent to
+    fractions. A field that is absent or no number is null. A rerun replaces the table at ``path``.
+    """
+    monthly = _with_values(_header_names(lines).join(lines), columns={}).where(F.col("month_start").isNotNull())
+    cells = monthly.select("*", F.posexplode("names").alias("place", "factor")).where("place > 0")
+    number = parse_decimal(F.trim(F.get("_fields", "place")))
+    value = F.when(F.col("factor").isin(*rescale), percent_to_fraction(number)).otherwise(number)
+    column_no = (F.col("place") + 1).alias("column_no")
+    values = cells.select("file_path", "line_no", column_no, "month_start", "factor", value.alias("factor_value"))
+    return StoredTable(lines.sparkSession, path).replace(values)
+
+
 def factor_table_from_csv(
     spark: SparkSession, csv_path: str, path: str, row_bound: int = ROW_BOUND, rescale: Collection[str] = tuple(FACTORS)
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.operators.arrivals import in_deliveries
 from tickloom.plans.factors import parsing, releases
 from tickloom.scratch import scratch_folder
 from tickloom.sources.tables import load_table
@@ -18,7 +19,13 @@ def csv_scan_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the leading rows of each monthly factor file as dated fractional returns."""
-    return parsing.store_factor_table(_lines(spark, data_dir), scratch_folder(spark, "factor-table"))
+    path = scratch_folder(spark, "factor-table")
+    return parsing.store_factor_table(_lines(spark, data_dir), path, columns=parsing.FILE_COLUMNS)
+
+
+def factor_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every column of each monthly factor file, whatever its name, as one long table of dated values."""
+    return parsing.store_factor_values(_lines(spark, data_dir), scratch_folder(spark, "factor-values"))
 
 
 def factor_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +36,8 @@ def factor_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the releases of each market's factor file into one stored table of current monthly factors."""
     store = releases.FactorStore(spark, scratch_folder(spark, "factor-store"))
-    store.load(_lines(spark, data_dir))
+    for delivery in in_deliveries(_lines(spark, data_dir), releases.release_number(), 2):
+        store.load(delivery)
     return store.read()
 
 

@@ -18,6 +18,11 @@ def _market() -> Column:
     return F.substring_index("file_path", "/", 1).alias("market")
 
 
+def release_number() -> Column:
+    """The date in a file's name, ``<market>/<yyyyMMdd>.factors.csv``, as a number; 0 if it has none."""
+    return F.zeroifnull(F.regexp_extract("file_path", "/([0-9]+)", 1).try_cast("bigint"))
+
+
 def _file_months(lines: DataFrame) -> DataFrame:
     """Each file's last line for each month. From here on the calendar bounds the rows of a file."""
     return latest_per_key(monthly_lines(lines), ["file_path", "month_start"], ["line_no"]).drop("line_no")

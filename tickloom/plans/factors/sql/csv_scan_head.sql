@@ -1,8 +1,8 @@
-WITH price_lines AS (SELECT * FROM factor_lines)
-SELECT file_path, line_no,
-       CASE WHEN header_names[1] = '' THEN cells[1] END AS month_text,
-       cells[list_position(header_names, 'Mkt-RF')] AS mkt_rf,
-       cells[list_position(header_names, 'SMB')] AS smb,
-       cells[list_position(header_names, 'HML')] AS hml
-FROM $csv_fields
-SEMI JOIN (SELECT * FROM $factor_fields WHERE data_no <= 1188) USING (file_path, line_no)
+SELECT file_path, line_no, fields[1] AS month_text,
+       fields[list_position(header_names, 'Mkt-RF')] AS mkt_rf,
+       fields[list_position(header_names, 'SMB')] AS smb,
+       fields[list_position(header_names, 'HML')] AS hml,
+       fields[list_position(header_names, 'RF')] AS rf,
+       fields[list_position(header_names, 'Extra')] AS extra
+FROM $factor_fields
+WHERE data_no <= 1188

@@ -13,7 +13,7 @@ WITH split AS (
     FROM split
     WINDOW lines AS (PARTITION BY file_path ORDER BY line_no)
 )
-SELECT file_path, line_no, data_no,
+SELECT file_path, line_no, data_no, header_names, fields, numbers,
        CASE WHEN is_data AND regexp_full_match(fields[1], '[0-9]{4}(0[1-9]|1[0-2])') AND fields[1] >= '0001'
             THEN CAST(try_strptime(fields[1], '%Y%m') AS DATE) END AS month_start,
        numbers[list_position(header_names, 'Mkt-RF')] AS mkt_rf,
