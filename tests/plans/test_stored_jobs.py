@@ -1,15 +1,27 @@
 """Jobs that merge into stored tables give the same table whatever the order, the repeats and the stops."""
 
 from datetime import UTC, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, assert_same_table, expected_result, frame, midnight, rows_of, stopping_at
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    expected_result,
+    frame,
+    midnight,
+    rows_of,
+    rows_scanned,
+    stopping_at,
+)
+from tickloom.catalog import all_queries
 from tickloom.plans.curves.history import CurveStore
 from tickloom.plans.factors.releases import FactorStore
 from tickloom.plans.files.csv_prices import load_price_lines
 from tickloom.plans.prices.corrections import BarHistory, FeatureStore, PricePanel, has_bar_key
+from tickloom.sources.store import KeyedTable
 from tickloom.sources.tables import load_table, load_tables
 
 
@@ -22,7 +34,7 @@ def test_the_panel_resumes_between_batches(spark, awkward_dir, tmp_path):
     panel = PricePanel(spark, str(tmp_path))
     panel.start(bars)
     panel.apply_by_batch(updates.where("batch_no = 2"))
-    with stopping_at("bars", commit=4), pytest.raises(InterruptedError):
+    with stopping_at("bars", commit=3), pytest.raises(InterruptedError):
         panel.apply_by_batch(updates)
     for _ in range(2):
         panel.start(bars)
@@ -32,6 +44,29 @@ def test_the_panel_resumes_between_batches(spark, awkward_dir, tmp_path):
     assert panel.keyless_bars.read().count() == bars.where(~has_bar_key()).count()
 
 
+def test_a_batch_that_comes_again_with_more_messages_is_applied_in_full(spark, awkward_dir, tmp_path):
+    bars, updates = load_tables(spark, awkward_dir, "price_bars", "price_updates")
+    panel = PricePanel(spark, str(tmp_path))
+    panel.start(bars)
+    panel.apply_by_batch(updates.where("update_no % 2 = 0"))
+    panel.apply_by_batch(updates)
+    with stopping_at("bars", commit=4):
+        panel.apply_by_batch(updates)
+    assert_same_table(panel.read(), expected_result("price_panel_upsert", awkward_dir))
+
+
+@pytest.mark.parametrize(("job_class", "step"), [(FeatureStore, "refresh"), (BarHistory, "record")])
+def test_one_update_reads_a_small_share_of_the_stored_bars(spark, tmp_path, job_class, step):
+    values = "1D AS close_price", "5L AS volume", "'usa' AS country"
+    keys = "id AS row_no", "'2001 ' || id AS date_text", "'T' || id % 2000 AS ticker"
+    bars = spark.range(64_000).selectExpr(*keys, *values)
+    job = job_class(spark, str(tmp_path))
+    job.start(bars)
+    with rows_scanned(spark) as scanned:
+        getattr(job, step)(frame(spark, "price_updates", [(1, 1, _july(1), "2001 7", 2.0, 5, "T7", "usa", False)]))
+    assert 0 < scanned.rows < 64_000 / 6
+
+
 def test_a_refresh_that_stops_after_the_panel_is_finished_by_its_rerun(spark, awkward_dir, tmp_path):
     bars, updates = load_tables(spark, awkward_dir, "price_bars", "price_updates")
     store = FeatureStore(spark, str(tmp_path))
@@ -96,3 +131,11 @@ def test_curve_deliveries_may_load_in_any_order(spark, awkward_dir, tmp_path):
     store.load(files.where("curve_id < 25"), knots)
     assert_same_table(store.read(), expected_result("curve_store_upsert", awkward_dir))
     assert_rows(store.quarantine().select("status").distinct(), [("undated",), ("no_knots",), ("bad_curve",)])
+
+
+@pytest.mark.parametrize(("name", "table"), [("factor_upsert", "factor-store"), ("curve_store_upsert", "/curves")])
+def test_the_upsert_queries_merge_into_stored_rows(spark, data_root, name, table):
+    with mock.patch.object(KeyedTable, "merge", autospec=True, side_effect=KeyedTable.merge) as merge:
+        all_queries()[name](spark, str(data_root / "sf0.001"))
+    (stored,) = {call.args[0] for call in merge.call_args_list if table in call.args[0].path}
+    assert [spark.read.parquet(folder).isEmpty() for folder in stored.folders()] == [False, False]

@@ -1,10 +1,16 @@
 """The shape of the plans: what is shuffled, what is read, and what leaves the JVM."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from tests.support import assert_same_table, configured, expected_result, rows_scanned
 from tickloom.catalog import all_queries
+from tickloom.plans.curves import interpolation
+from tickloom.plans.prices.features import price_features
+from tickloom.settings import MAX_BROADCAST_KNOTS, MIN_SLICE_ROWS
+from tickloom.sources.tables import load_table
 
 
 @pytest.fixture
@@ -47,3 +53,26 @@ def test_a_study_reads_only_its_own_folders(plan_of):
 
 def test_top_movers_are_limited_before_their_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("top_movers")
+
+
+def test_features_in_slices_scan_the_panel_three_times(spark, tmp_path):
+    values = "1D AS close_price", "5L AS volume", "'usa' AS country", "'T' || if(id % 3 = 0, 0, id % 999) AS ticker"
+    bars = spark.range(200_000).selectExpr("id AS row_no", "'2001 ' || id AS date_text", *values)
+    bars.write.parquet(f"{tmp_path}/bars")
+    with configured(spark, {MIN_SLICE_ROWS.key: "10000"}), rows_scanned(spark) as scanned:
+        assert len(price_features(spark.read.parquet(f"{tmp_path}/bars")).toArrow()) == 200_000
+    assert round(scanned.rows / 200_000) == 3
+
+
+def test_forward_rates_sort_their_requests_once(spark, awkward_dir, large_data_plans):
+    with mock.patch.object(interpolation, "nearest_marks", wraps=interpolation.nearest_marks) as lookup:
+        rates = all_queries()["curve_forward_rates"](spark, awkward_dir)
+    assert lookup.call_count == 1
+    assert_same_table(rates, expected_result("curve_forward_rates", awkward_dir))
+
+
+def test_only_the_wanted_curves_count_towards_the_broadcast(spark, data_root):
+    knots = load_table(spark, str(data_root / "sf0.01"), "curve_knots")
+    with configured(spark, {MAX_BROADCAST_KNOTS.key: str(knots.count() - 1)}):
+        assert not interpolation.CurveBook(knots).is_broadcast
+        assert interpolation.CurveBook(knots, wanted=knots.limit(1)).is_broadcast

@@ -9,7 +9,7 @@ from tickloom.functions.numbers import percent_to_fraction
 from tickloom.operators.grouping import collect_in_order
 from tickloom.plans.curves.interpolation import CurveBook
 from tickloom.plans.curves.quality import checked_knots, current_curves, curve_verdicts, dated_files
-from tickloom.scratch import materialize
+from tickloom.scratch import materialize, scratch_scope
 from tickloom.sources.store import KeyedTable
 
 # One, three and six months; one, two, three, five, seven and ten years.
@@ -28,8 +28,12 @@ class CurveStore:
         self._curves = KeyedTable(spark, f"{folder}/curves", _SET_AND_DATE, ["curve_id"])
         self._deliveries = KeyedTable(spark, f"{folder}/deliveries", ["curve_id"])
 
+    @scratch_scope()
     def load(self, files: DataFrame, knots: DataFrame) -> None:
         """Merge delivered ``files`` with their ``knots``. After a stop, the same call finishes the work."""
+        # A delivery's ids are mostly neighbours, so their range lets the scans skip the knots of other deliveries.
+        lowest, highest = files.agg(F.min("curve_id"), F.max("curve_id")).first()
+        knots = knots.where(F.col("curve_id").between(F.lit(lowest), F.lit(highest)))
         status = (
             F.when(F.col("curve_date").isNull(), "undated")
             .when(F.col("usable").isNull(), "no_knots")

@@ -1,5 +1,7 @@
 """Linear interpolation of zero rates for whole tables of maturities."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,22 @@ class CurveBook:
     If the knots are few enough (``settings.MAX_BROADCAST_KNOTS``), each curve is packed into sorted arrays and
     broadcast, and requests are answered where they lie by binary search. Otherwise requests and knots are
     sorted together in an as-of lookup. Neither plan minds a curve that draws most requests or holds most knots.
+
+    ``wanted`` may have the ``curve_id`` of every curve that will be asked for. Where the knots are too many, all
+    others are dropped before the plan is chosen.
     """
 
-    def __init__(self, knots: DataFrame):
-        self._knot_count = knots.count()
-        self.is_broadcast = self._knot_count <= MAX_BROADCAST_KNOTS.get(knots.sparkSession)
-        self._curves = _pack(knots) if self.is_broadcast else _number(knots)
+    def __init__(self, knots: DataFrame, wanted: DataFrame | None = None):
+        most = MAX_BROADCAST_KNOTS.get(knots.sparkSession)
+        self._knots, self._knot_count = knots, knots.count()
+        if self._knot_count > most and wanted is not None:
+            self._knots = materialize(Lookup(wanted.select("curve_id").distinct(), "curve_id").join(knots, "left_semi"))
+            self._knot_count = self._knots.count()
+        self.is_broadcast = self._knot_count <= most
+
+    @cached_property
+    def _curves(self) -> DataFrame:
+        return _pack(self._knots) if self.is_broadcast else _number(self._knots)
 
     def store(self) -> None:
         """Do the checking and sorting now and keep the result, for a book that will answer many batches."""
@@ -148,12 +160,18 @@ def bracket_requests(requests: DataFrame, book: CurveBook) -> DataFrame:
 
 def forward_rates(requests: DataFrame, book: CurveBook, term_days: int = 91) -> DataFrame:
     """The continuously compounded rate for the ``term_days`` that start at each requested maturity."""
-    start, end = F.col("maturity_days"), F.col("end_days")
-    spans = distinct_requests(requests).withColumn("end_days", F.try_add(start, F.lit(term_days)))
-    started = book.interpolate(spans, "request_id").select(*spans.columns, F.col("zero_rate").alias("start_rate"))
-    ended = book.interpolate(started, "request_id", "end_days").withColumnRenamed("zero_rate", "end_rate")
-    forward_rate = (F.col("end_rate") * end - F.col("start_rate") * start) / term_days
-    return ended.select("request_id", "start_rate", "end_rate", forward_rate.alias("forward_rate"))
+    days, rate = F.col("maturity_days"), F.col("zero_rate")
+    both_ends = F.posexplode(F.array(days, F.try_add(days, F.lit(term_days)))).alias("side", "maturity_days")
+    maturities = requests.dropDuplicates(["request_id"]).select("request_id", "curve_id", both_ends)
+    rates = book.interpolate(maturities, "request_id")
+
+    def at(side: int, value: Column) -> Column:
+        return F.max(F.when(F.col("side") == side, value))
+
+    forward_rate = (at(1, rate * days) - at(0, rate * days)) / term_days
+    return rates.groupBy("request_id").agg(
+        at(0, rate).alias("start_rate"), at(1, rate).alias("end_rate"), forward_rate.alias("forward_rate")
+    )
 
 
 def rate_of_each_file(files: DataFrame, book: CurveBook, maturity_days: int = 30) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.plans.curves import history, interpolation, quality, valuation
+from tickloom.operators.arrivals import in_deliveries
+from tickloom.plans.curves import history, interpolation, quality, risk, valuation
 from tickloom.scratch import scratch_folder
-from tickloom.sources.tables import load_table, load_tables
+from tickloom.sources.tables import load_tables
 
 
-def _book(spark: SparkSession, data_dir: str) -> interpolation.CurveBook:
-    return interpolation.CurveBook(load_table(spark, data_dir, "curve_knots"))
+def _with_book(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, interpolation.CurveBook]:
+    """A table that names curves, and a book that holds those."""
+    rows, knots = load_tables(spark, data_dir, table, "curve_knots")
+    return rows, interpolation.CurveBook(knots, wanted=rows)
 
 
 def _valued_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,28 +25,30 @@ def curve_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curve_rate_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day zero rate of every delivered curve file, dated by its name."""
-    return interpolation.rate_of_each_file(load_table(spark, data_dir, "curve_files"), _book(spark, data_dir), 30)
+    return interpolation.rate_of_each_file(*_with_book(spark, data_dir, "curve_files"), 30)
 
 
 def curve_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested maturity's place on its curve, and the knots on either side."""
-    return interpolation.bracket_requests(load_table(spark, data_dir, "rate_requests"), _book(spark, data_dir))
+    return interpolation.bracket_requests(*_with_book(spark, data_dir, "rate_requests"))
 
 
 def curve_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linearly interpolated zero rate for each request, or the reason why there is none."""
-    return interpolation.answer_requests(load_table(spark, data_dir, "rate_requests"), _book(spark, data_dir))
+    return interpolation.answer_requests(*_with_book(spark, data_dir, "rate_requests"))
 
 
 def curve_forward_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-month forward rate that starts at each requested maturity."""
-    return interpolation.forward_rates(load_table(spark, data_dir, "rate_requests"), _book(spark, data_dir))
+    return interpolation.forward_rates(*_with_book(spark, data_dir, "rate_requests"))
 
 
 def curve_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered curves into a stored history with one sorted, usable curve per set and date."""
     store = history.CurveStore(spark, scratch_folder(spark, "curve-store"))
-    store.load(*load_tables(spark, data_dir, "curve_files", "curve_knots"))
+    files, knots = load_tables(spark, data_dir, "curve_files", "curve_knots")
+    for delivery in in_deliveries(files, files["curve_id"], 2):
+        store.load(delivery, knots)
     return store.read()
 
 
@@ -71,3 +76,8 @@ def knot_sensitivities(spark: SparkSession, data_dir: str) -> DataFrame:
 def deal_flat_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single rate that gives each deal the same value as its zero rates do."""
     return valuation.flat_yields(_valued_flows(spark, data_dir))
+
+
+def deal_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deal's 95 % value at risk and expected shortfall under the past year's moves of its curves."""
+    return risk.value_at_risk(*load_tables(spark, data_dir, "cash_flows", "curve_files", "curve_knots"))

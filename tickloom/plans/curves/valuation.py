@@ -18,7 +18,6 @@ DAYS_PER_YEAR = 365
 BASIS_POINT = 0.0001
 
 _YIELD_TOLERANCE = 1e-12
-_MAX_NEWTON_STEPS = 200
 
 
 def rated_flows(flows: DataFrame, files: DataFrame, knots: DataFrame) -> DataFrame:
@@ -29,8 +28,9 @@ def rated_flows(flows: DataFrame, files: DataFrame, knots: DataFrame) -> DataFra
     """
     flows = flows.select(*TABLES["cash_flows"])
     in_force = in_force_on(flows, current_curves(files, knots), "curve_set", "value_date", "curve_date")
-    with_curve = Lookup(in_force, "curve_set", "value_date").join(flows.distinct(), "left", skewed_like=flows)
-    return CurveBook(knots).interpolate(with_curve, "flow_id")
+    curves = Lookup(in_force, "curve_set", "value_date")
+    with_curve = curves.join(flows.distinct(), "left", skewed_like=flows)
+    return CurveBook(knots, wanted=curves.table).interpolate(with_curve, "flow_id")
 
 
 def valued_flows(flows: DataFrame, files: DataFrame, knots: DataFrame) -> DataFrame:
@@ -93,20 +93,19 @@ def _solve_yields(schedules: pa.Array, values: pa.Array, least_rates: pa.Array)
     """Newton's method for a batch of deals at once; null where there is no schedule.
 
     The log of a deal's value is convex and falling in the yield, so from its least zero rate the steps climb
-    to the root without overshooting.
+    to the root without overshooting. Each deal goes on for as long as its yield still rises.
     """
     payments = schedules.flatten()
     deal = np.repeat(np.arange(len(schedules)), pc.list_value_length(schedules).fill_null(0).to_numpy())
     years, amounts = payments.field("years").to_numpy(), payments.field("amount").to_numpy()
     targets = values.to_numpy(zero_copy_only=False)
     yields = least_rates.to_numpy(zero_copy_only=False)
+    rising = np.ones(len(schedules), bool)
     with np.errstate(divide="ignore", invalid="ignore"):
-        for _ in range(_MAX_NEWTON_STEPS):
+        while rising.any():
             discounted = amounts * np.exp(-yields[deal] * years)
             worth = np.bincount(deal, discounted, len(schedules))
             duration = np.bincount(deal, discounted * years, len(schedules)) / worth
-            step = np.log(worth / targets) / duration
-            yields = yields + step
-            if not (step > _YIELD_TOLERANCE).any():
-                break
+            stepped = np.where(rising, yields + np.log(worth / targets) / duration, yields)
+            yields, rising = stepped, stepped - yields > _YIELD_TOLERANCE
     return pa.array(yields, from_pandas=True)

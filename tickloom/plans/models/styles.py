@@ -11,8 +11,6 @@ from tickloom.operators.numbering import number_rows
 from tickloom.plans.models.factor_models import BETAS
 from tickloom.scratch import checkpoint
 
-_MAX_STEPS = 300
-
 Centres = list[tuple[float, ...]]
 
 
@@ -33,9 +31,10 @@ def style_clusters(loadings: DataFrame, clusters: int = 4, unsettled_share: floa
         ranked = number_rows(points, ["beta_mkt", "ticker"], "place")
         centres, _ = _means(ranked, F.floor((F.col("place") - 1) * clusters / count))
 
-    # Whenever there is an assignment, the centres are the means of its clusters.
+    # Whenever there is an assignment, the centres are the means of its clusters. Every step that moves a ticker
+    # lowers the sum of squared distances, so no assignment comes twice and the steps end.
     assignment = None
-    for _ in range(_MAX_STEPS):
+    while True:
         nearest = _nearest(centres)
         means, moved = _means(points, nearest, assignment)
         if assignment is not None and moved <= unsettled_share * count:
@@ -45,7 +44,6 @@ def style_clusters(loadings: DataFrame, clusters: int = 4, unsettled_share: floa
             assignment, centres = nearest, means
         else:
             assignment, centres = None, _refilled(points, means, len(centres))
-    raise RuntimeError(f"the clusters did not settle in {_MAX_STEPS} steps")
 
 
 def _distances(centres: Centres) -> Column:
