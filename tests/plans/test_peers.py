@@ -29,6 +29,18 @@ def test_a_side_that_is_constant_on_the_shared_days_is_no_peer(spark):
     assert_rows(peers, [("wavy", 1, "twin", 24, 1.0), ("twin", 1, "wavy", 24, 1.0)])
 
 
+def test_steadily_accruing_prices_need_no_second_look_at_any_pair(spark, monkeypatch):
+    monkeypatch.setattr("tickloom.plans.market.peers._careful_correlations", None)
+    returns = 0.01 + np.random.default_rng(1).normal(0, 1e-7, (12, 40))
+    days = [midnight(date(2001, 1, 1) + timedelta(day)) for day in range(40)]
+    closes = np.exp(returns.cumsum(axis=1))
+    bars = [(0, *bar, 1, str(nth), "usa") for nth, row in enumerate(closes) for bar in zip(days, row)]
+    peers = correlated_peers(frame(spark, "price_bars", bars).selectExpr("*", "1 AS exchange_code"), count=1)
+    truth = np.corrcoef(returns[:, 1:]) - 2 * np.eye(12)
+    best = [(str(nth), 1, str(row.argmax()), 39, float(row.max())) for nth, row in enumerate(truth)]
+    assert_rows(peers, best, absolute=1e-7)
+
+
 def _recall(found, returns):
     """Check the form of each ticker's peers; give the share of them that are as good as its true fifth best."""
     peers = defaultdict(list)

@@ -12,6 +12,7 @@ from tickloom.plans.curves.interpolation import CurveBook
 from tickloom.plans.curves.quality import current_curves, dated_files
 from tickloom.plans.curves.valuation import DAYS_PER_YEAR
 from tickloom.plans.market.bars import daily_bars, monthly_returns, ticker_days
+from tickloom.scratch import materialize
 
 FACTORS = ["mkt_rf", "smb", "hml"]
 
@@ -35,7 +36,9 @@ def daily_excess_returns(
     The rate is that of the set's latest usable curve on or before the day. It is looked up once per date,
     however many tickers traded.
     """
-    curves = current_curves(dated_files(files).where(F.col("curve_set") == curve_set), knots)
+    files = dated_files(files).where(F.col("curve_set") == curve_set)
+    knots = materialize(knots.join(files, "curve_id", "left_semi"))
+    curves = current_curves(files, knots)
     rates = CurveBook(knots).interpolate(curves.withColumn("maturity_days", F.lit(maturity_days)), "curve_date")
     dates = bars.select(F.lit(curve_set).alias("curve_set"), written_date(F.col("date_text")).alias("trade_date"))
     editions = rates.select("curve_set", "curve_date", "curve_id", "zero_rate")

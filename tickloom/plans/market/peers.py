@@ -161,6 +161,7 @@ def _on_dates(series: pa.Array, dates: pa.Array) -> tuple[np.ndarray, np.ndarray
 
 def _pairwise_correlations(left: pa.Array, right: pa.Array, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """The correlation of each left and right list over the dates that both have, and the number of those dates."""
+    left, right = _about_medians(left), _about_medians(right)
     left_dates, right_dates = (side.flatten().field("trade_date").unique() for side in (left, right))
     dates = left_dates.filter(pc.is_in(left_dates, right_dates))
     sums = np.zeros((6, len(left), len(right)))
@@ -174,13 +175,25 @@ def _pairwise_correlations(left: pa.Array, right: pa.Array, min_days: int) -> tu
         spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
         correlation = np.where(comparable, (products - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y), np.nan)
     doubtful = comparable & ((spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y))
-    for row, column in np.argwhere(doubtful):
-        correlation[row, column] = _careful_correlation(left[row].values, right[column].values)
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        correlation[row, doubtful[row]] = _careful_correlations(left[row].values, right.filter(doubtful[row]))
     return np.clip(correlation, -1, 1), shared
 
 
-def _careful_correlation(*pair: pa.StructArray) -> float:
-    """One pair's correlation from its centred returns; NaN if a side is constant on the shared dates."""
-    _, *places = np.intersect1d(*[side.field("trade_date") for side in pair], return_indices=True)
-    both = np.array([side.field("day_return").to_numpy()[place] for side, place in zip(pair, places)])
-    return np.corrcoef(both)[0, 1] if np.ptp(both, axis=1).all() else np.nan
+def _about_medians(series: pa.Array) -> pa.Array:
+    """Take each list's middle return off its returns. That changes no correlation, and keeps the digits of the sums."""
+    entries, lengths = series.flatten(), pc.list_value_length(series).to_numpy()
+    offsets, returns = np.append(0, np.cumsum(lengths)).astype(np.int32), entries.field("day_return").to_numpy()
+    middles = [np.partition(own, len(own) // 2)[len(own) // 2] for own in np.split(returns, offsets[1:])[:-1]]
+    centred = [entries.field("trade_date"), returns - np.repeat(middles, lengths)]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(centred, ["trade_date", "day_return"]))
+
+
+def _careful_correlations(own: pa.StructArray, others: pa.Array) -> np.ndarray:
+    """One list's correlations with others, each pair centred on its shared dates; NaN if a side is constant there."""
+    present, y = _on_dates(others, own.field("trade_date"))
+    sides = np.array([present * own.field("day_return").to_numpy(), y])
+    sides = (sides - sides[:, np.arange(len(others)), present.argmax(axis=1), None]) * present
+    x, y = (sides - sides.sum(axis=2, keepdims=True) / present.sum(axis=1, keepdims=True)) * present
+    with np.errstate(invalid="ignore"):
+        return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.plans.market import bars, cross_section, excess, peers, timeseries
+from tickloom.plans.market import backtest, bars, calendar, cross_section, excess, peers, timeseries
+from tickloom.scratch import scratch_folder
 from tickloom.sources.tables import load_table, load_tables
 
 
@@ -69,3 +70,13 @@ def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ticker and year, about the five tickers in the whole market with the most similar monthly returns."""
     return peers.similar_tickers(load_table(spark, data_dir, "price_bars"))
+
+
+def calendar_aligned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every ticker on its market's trading calendar, with the last close carried over missed days."""
+    return calendar.store_aligned_panel(daily_bars(spark, data_dir), scratch_folder(spark, "aligned-panel"))
+
+
+def volume_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's returns after costs from holding the tickers whose volume grew most against those that lagged."""
+    return backtest.backtest_volume_signal(daily_bars(spark, data_dir), scratch_folder(spark, "positions"))
