@@ -1,7 +1,7 @@
 """Finding the queries by name, and the SQL that states their results."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module, resources
 from string import Template
 
@@ -32,12 +32,12 @@ def all_queries() -> dict[str, Query]:
     return found
 
 
-def sql_definition(name: str) -> str | None:
+def sql_definition(name: str, packages: Sequence[str] = _PACKAGES) -> str | None:
     """The DuckDB SQL that states a query's result, or None if SQL cannot. It shares no code with the Spark job.
 
     It is kept in a package's ``sql/<name>.sql``, where ``$other`` stands for the result of ``other.sql``.
     """
-    for package in _PACKAGES:
+    for package in packages:
         file = resources.files(package) / "sql" / f"{name}.sql"
         if file.is_file():
             template = Template(file.read_text(encoding="utf-8"))

@@ -1,6 +1,9 @@
 """The price jobs, run on a folder of input tables. Jobs that store tables do so in a scratch folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.plans.prices import corrections, features, panel, profiles
 from tickloom.plans.prices.study import Study
@@ -66,6 +69,11 @@ def grouped_transform_smoothing(spark: SparkSession, data_dir: str) -> DataFrame
     return panel.smoothed_closes(_bars(spark, data_dir))
 
 
+def grouped_transform_running_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's exact volume to date, by a pandas function that needs the whole past."""
+    return panel.running_volumes(_bars(spark, data_dir))
+
+
 def parquet_country_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel in folders by country and year, and read one country and period back."""
     stored = panel.PartitionedPanel(spark, scratch_folder(spark, "partitioned-panel"))
@@ -95,12 +103,23 @@ def price_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.features.read()
 
 
-def price_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of each bar with the span in which it was current."""
+def _stored_history(spark: SparkSession, data_dir: str) -> corrections.BarHistory:
     history = corrections.BarHistory(spark, scratch_folder(spark, "bar-history"))
     history.start(_bars(spark, data_dir))
     history.record(load_table(spark, data_dir, "price_updates"))
-    return history.read()
+    return history
+
+
+def price_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each bar with the span in which it was current."""
+    return _stored_history(spark, data_dir).read()
+
+
+def price_panel_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2006, 7, 6, tzinfo=UTC)
+) -> DataFrame:
+    """The panel as it was known at one moment, read from the stored history of its bars."""
+    return _stored_history(spark, data_dir).known_at(F.lit(moment))
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
