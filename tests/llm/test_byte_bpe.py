@@ -63,7 +63,8 @@ def test_a_character_is_given_as_soon_as_its_last_token_arrives(ranks):
 def test_odd_rows_agree_with_tiktoken_and_survive_a_round_trip(spark, ranks):
     rng = random.Random(2)
     any_characters = "".join(chr(point) + rng.choice(["", " ", "s", "1", "."]) for point in range(0x3000))
-    rows, expected = [*enumerate(odd_texts()), (None, any_characters), (1, "twice"), (1, "twice")], _library_encoder(ranks)
+    rows = [*enumerate(odd_texts()), (None, any_characters), (1, "twice"), (1, "twice")]
+    expected = _library_encoder(ranks)
     decoded = decode_ids(encode_texts(documents(spark, rows), ranks), ranks)
     assert_rows(decoded.select("doc_id", "ids", "decoded"), [(id, expected(text), text or "") for id, text in rows])
 

@@ -88,6 +88,6 @@ def test_empty_tables_teach_and_give_nothing(spark):
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     predicted = queries.predicted_languages(spark, str(data_root / "sf0.01"))
-    labelled = predicted.where("held_out").join(spark.read.parquet(str(data_root / "sf0.01/documents.parquet")), "doc_id")
+    labelled = predicted.where("held_out").join(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), "doc_id")
     verdicts = [is_right for (is_right,) in rows_of(labelled.selectExpr("lang = lang_pred"))]
     assert len(verdicts) > 100 and np.mean(verdicts) > 0.95

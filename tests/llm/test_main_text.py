@@ -28,7 +28,7 @@ CHATTER = f"<p>{prose(_RNG, 200)}</p>" * 3
         "<table><tr><td>{links}<td><h1>Title</h1>{story}<td><p>Buy now</p>{links}</table>",
         "<div>{links}<div><h1>Title</h1><div>{story}{links}</div></div></div>",
         "<header><h1>Site</h1></header><article><header><h1>Title</h1></header><div>{story}</div></article>",
-        '<main><h1>Title</h1>{story}<div class="ad-slot">Buy</div></main><section id="userComments">{chatter}</section>',
+        '<main><h1>Title</h1>{story}<div class="ad-slot">Buy</div></main><div id="userComments">{chatter}</div>',
         '<form><div class="page sidebar-left"><h1>Title</h1>{story}<aside>{chatter}</aside></div></form>',
         '<div role="dialog">{chatter}</div><h1>Title</h1>{story}<p hidden>x</p><form><p>Join<input></form>',
     ],
@@ -74,7 +74,8 @@ def test_odd_deep_and_long_pages(spark):
 
 def test_the_sample_pages_give_their_articles(spark, data_root):
     expected = []
-    for page_id, url, html in rows_of(pq.read_table(data_root / "sf0.1/pages.parquet", columns=["page_id", "url", "html"])):
+    pages = pq.read_table(data_root / "sf0.1/pages.parquet", columns=["page_id", "url", "html"])
+    for page_id, url, html in rows_of(pages):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
         text = "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))

@@ -67,7 +67,7 @@ def test_odd_sketches_are_the_sharper_the_higher_the_similarity(shared, toleranc
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, large_data_plans):
     text, other = _numbered("w", 0, 50), _numbered("v", 0, 50)
-    rows = [(2, text), (1, text + " more"), (1, text + " more"), (None, text), (3, None), (4, None), (5, "z"), (5, other)]
+    rows = [(2, text), *[(1, text + " more")] * 2, (None, text), (3, None), (4, None), (5, "z"), (5, other)]
     docs = documents(spark, [*rows, (6, "Z")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

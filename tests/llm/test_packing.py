@@ -62,7 +62,8 @@ def test_odd_rows_are_tokenised_as_whole_texts_would_be(spark, vocabulary):
 def test_ties_and_repeated_rows_get_the_same_places_however_they_are_partitioned(spark):
     rng = random.Random(5)
     rows = [(rng.choice([None, 1, 2, number]), rng.choice([7, 7, 7, 64, rng.randint(1, 64)])) for number in range(900)]
-    pieces = with_clashes(frame(spark, "doc_id bigint, tokens int", rows)).drop("length").withColumnRenamed("tokens", "length")
+    pieces = with_clashes(frame(spark, "doc_id bigint, tokens int", rows))
+    pieces = pieces.withColumn("length", pieces["tokens"])
     packed = pack_pieces(pieces, 64, lot_rows=50)
     assert Counter(rows_of(packed.select("doc_id", "length"))) == Counter(rows)
     assert _padding_share(packed, 64) < 0.05

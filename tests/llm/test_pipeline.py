@@ -10,14 +10,16 @@ from tickloom.scratch import materialize
 
 def _documents(spark, rows):
     described = [(id, text, None if id == 7 else "xx", None, text and len(text) or 0) for id, text in rows]
-    return with_clashes(frame(spark, "doc_id bigint, text string, lang string, source string, n_chars bigint", described))
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    return with_clashes(frame(spark, schema, described))
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     rng = random.Random(1)
     original, passage, clean = prose(rng, 200), prose(rng, 60), prose(rng, 5000)
+    near_copy = f"{edited(rng, original, 2)}:{passage}"
+    texts = [f"{original}:{passage}", None, "123 ?!", near_copy, f"A{passage}B " + "ka " * 9]
     # The password is made up for this test.
-    texts = [f"{original}:{passage}", None, "123 ?!", f"{edited(rng, original, 2)}:{passage}", f"A{passage}B " + "ka " * 9]
     rows = [*enumerate(texts), (5, "ka lo password=hunter2hunter2 mi"), (7, clean)]
     docs = source = _documents(spark, rows)
     seen = []

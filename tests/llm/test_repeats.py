@@ -63,7 +63,9 @@ def _corpus():
     return [*rows, (5, twice), (5, twice), (5, passage), (None, original), (None, unnamed), (None, unnamed)]
 
 
-@pytest.mark.parametrize(("width", "sharding"), [(50, Sharding()), (50, Sharding(40_000, 500, 2, 20)), (13, Sharding())])
+@pytest.mark.parametrize(
+    ("width", "sharding"), [(50, Sharding()), (50, Sharding(40_000, 500, 2, 20)), (13, Sharding())]
+)
 def test_repeats_agree_with_brute_force_however_the_work_is_spread(spark, width, sharding):
     cut = remove_repeats(documents(spark, _corpus()), width, sharding=sharding)
     expected = [(*row, "clash") for row in _by_brute_force(_corpus(), width)]

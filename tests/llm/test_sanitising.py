@@ -34,11 +34,11 @@ _RULES = [
 
 
 def _plain_spans(text):
-    return [(kind, *found.span()) for kind, rule, is_valid in _RULES for found in re.finditer(rule, text) if is_valid(found[0])]
+    return [(kind, *hit.span()) for kind, rule, valid in _RULES for hit in re.finditer(rule, text) if valid(hit[0])]
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"a_@.+- (é٣", "b@c.d", "1.2.", "255", "256", "0007", "+1 555 ", "4111 1111 1111 1111"])))
+@given(st.lists(st.sampled_from([*"a_@.+- (é٣", "b@c.d", "1.2.", "255", "256", "007", "+1 555 ", "41111111 11111111"])))
 def test_identifiers_are_those_of_the_plain_patterns(parts):
     text = "".join(parts)
     assert [(span.kind, span.start, span.end) for span in find_identifiers(text)] == _plain_spans(text)
@@ -58,18 +58,20 @@ def _corpus():
 def test_disclosure_is_the_share_of_an_entitys_information_that_a_term_gives(spark):
     found = disclosures(documents(spark, _corpus())).where("term IN ('zebulon', 'the')")
     pmi = log2((8 / 256) / (8 / 256 * 9 / 256))
-    assert_rows(found, [("email:zq@mail.example", "zebulon", 8, pmi, pmi / 5), ("email:zq@mail.example", "the", 8, 0.0, 0.0)])
+    entity = "email:zq@mail.example"
+    assert_rows(found, [(entity, "zebulon", 8, pmi, pmi / 5), (entity, "the", 8, 0.0, 0.0)])
 
 
 def test_revealing_terms_are_generalised_or_removed_even_without_their_entity(spark, either_plan):
     policy = Policy(broader={"oakton": "oakshire", "oakshire": "north", "north": "land", "land": "north"})
     rows = [*_corpus(), *((None, text) for text in odd_texts())]
     results = rows_of(sanitise(documents(spark, rows), policy).select("doc_id", "text", "sanitised", "spans", "terms"))
-    changed = {id: (sanitised, spans) for id, text, sanitised, spans, _ in results if sanitised != (text or "") or spans}
+    changed = {id: (after, spans) for id, text, after, spans, _ in results if after != (text or "") or spans}
     assert len(results) == len(rows) and {row[-1] for row in results} == {"clash"}
     assert sorted(changed) == list(range(9))
     assert " the [TERM] of north [EMAIL] " in changed[0][0]
-    assert changed[8] == ("the [TERM] of north", [dict(kind="term", start=4, end=11), dict(kind="term", start=15, end=21)])
+    spans = [{"kind": "term", "start": 4, "end": 11}, {"kind": "term", "start": 15, "end": 21}]
+    assert changed[8] == ("the [TERM] of north", spans)
 
 
 def test_copies_are_no_evidence(spark):
@@ -82,7 +84,7 @@ def test_copies_are_no_evidence(spark):
 def test_named_terms_are_protected_with_whatever_implies_them(spark):
     texts = [f"case {number} has dragonpox, takes scalezol" for number in range(4)] + ["SCALEZOL! +1 555 010 1.2.3.4"]
     texts += [f"case {number % 4} has rest, takes tea" for number in range(200)]
-    cleaned = sanitise(documents(spark, enumerate(texts)), Policy(protected={"dragonpox"})).where("doc_id BETWEEN 3 AND 5")
+    cleaned = sanitise(documents(spark, enumerate(texts)), Policy(protected={"dragonpox"})).where("doc_id IN (3, 4, 5)")
     expected = ["case 3 has [TERM], takes [TERM]", "[TERM]! [PHONE]", "case 0 has rest, takes tea"]
     assert_rows(cleaned.select("sanitised"), zip(expected))
 

@@ -42,7 +42,7 @@ def _spans_by_text(spark, texts):
 
 def test_patterns_agree_with_python_on_odd_and_crowded_texts(spark):
     rng = random.Random(1)
-    parts = ["token", "API_Key", "paſſword", "=", ": ", '"', " ", "😀", "\n", "AKIA", "0123456789AB", "abcdef0123456789", "x"]
+    parts = ["token", "API_Key", "paſſword", ": ", *'=" 😀\nx', "AKIA", "0123456789AB", "abcdef0123456789"]
     texts = [*odd_texts(), *odd_texts(), "token=token: abcdefgh", "secret=12345678 " * 3000]
     texts += ["".join(rng.choices(parts, k=60)) for _ in range(300)]
     for text, spans in _spans_by_text(spark, texts).items():
@@ -76,7 +76,8 @@ def test_random_keys_of_every_encoding_are_found_and_long_words_are_not(spark):
     rng = random.Random(3)
     keys = ["".join(rng.choices(encoding.alphabet, k=length)) for encoding in ENCODINGS for length in range(24, 74)]
     words = [prose(rng, 12, "ka lo mi re su".split()).replace(" ", joint) for joint in ("", "-", "_", "/") * 100]
-    words += ["AbstractSingletonProxyFactoryBean", "DONAUDAMPFSCHIFFFAHRTSKAPITAEN", _BASE62, "x1" * 20, "1234567890" * 3]
+    words += ["AbstractSingletonProxyFactoryBean", "DONAUDAMPFSCHIFFFAHRTSKAPITAEN"]
+    words += [_BASE62, "x1" * 20, "1234567890" * 3]
     spans = _spans_by_text(spark, [f"é {token}." for token in keys + words])
     reported = Counter(("random", 2, 2 + len(key)) in spans[f"é {key}."] for key in keys)
     assert reported[True] > 0.98 * len(keys)

@@ -78,7 +78,7 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
 
 
 class _Basis:
-    """One pattern for each class, with the ``amounts`` in which they meet the demand and the classes' dual ``prices``."""
+    """One pattern for each class, the ``amounts`` in which they meet the demand, and the classes' dual ``prices``."""
 
     def __init__(self, sizes: np.ndarray, demand: np.ndarray, capacity: int):
         """Start with a sequence for every piece, and replace those by patterns that are filled longest first."""

@@ -154,7 +154,8 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     tier = F.floor(16 * F.log2("count")) * 256 + F.pmod(F.xxhash64("gram"), F.lit(256))
     tiered = counts.withColumn("tier", tier)
     so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("tier")))
-    within_bound = tiered.groupBy("lang", "tier").count().withColumn("so_far", so_far).where(F.col("so_far") <= max_grams)
+    histogram = tiered.groupBy("lang", "tier").count()
+    within_bound = histogram.withColumn("so_far", so_far).where(F.col("so_far") <= max_grams)
     cuts = within_bound.groupBy("lang").agg(F.min("tier").alias("cut"))
     return tiered.join(F.broadcast(cuts), "lang").where("tier >= cut").select("lang", "gram", "count")
 

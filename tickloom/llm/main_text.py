@@ -20,7 +20,9 @@ from tickloom.llm.html_tree import BLOCKS, TEXT, Node, parse
 from tickloom.llm.workers import text_udf
 
 # Elements that are never content, and words by which classes, ids and roles commonly name page furniture.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+)
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog discussion foot footer gdpr masthead menu modal nav navbar
@@ -133,7 +135,8 @@ def _landmarks(nodes: list[Node]) -> list[int]:
     """The nodes that surely belong to the main part: ``main`` itself, and what holds a headline and its paragraphs."""
     holders = [nodes[number] for number in {node.parent for node in nodes if node.tag == "h1"}]
     stories = [node for node in holders if node.tag == "article" or sum(nodes[c].tag == "p" for c in node.children) > 1]
-    return [node.number for node in nodes if node.tag == "main"] + [node.number for node in stories if node.tag != "header"]
+    mains = [node for node in nodes if node.tag == "main"]
+    return [node.number for node in mains + stories if node.tag != "header"]
 
 
 def _declares_furniture(node: Node, in_article: bool) -> bool:
@@ -143,7 +146,8 @@ def _declares_furniture(node: Node, in_article: bool) -> bool:
     if not node.attributes:
         return False
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(node.attributes)}
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(attributes.get("style", "")):
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
         return True
     if node.tag not in BLOCKS and node.tag != "ins":
         return False

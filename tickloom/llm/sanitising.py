@@ -65,7 +65,7 @@ class Policy:
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy(), text: str = "text") -> DataFrame:
-    """Each ``entity`` and ``term`` that enough ``witnesses`` hold together, with their ``pmi`` in bits and ``disclosure``.
+    """Each ``entity`` and ``term`` that enough ``witnesses`` hold together, their ``pmi`` in bits, and ``disclosure``.
 
     Copies are no evidence. Documents with the same least shingle hash, as copies and most near copies have, are one
     witness, while a term's own frequency counts them all. The words of a much-copied page thus reveal nothing.
@@ -76,14 +76,16 @@ def disclosures(docs: DataFrame, policy: Policy = Policy(), text: str = "text")
     total = tallies.where("entity IS NULL AND term IS NULL").agg(F.sum("documents")).first()[0] or 0
 
     sightings = tallies.where("entity IS NOT NULL").groupBy("entity", "term")
-    attested = sightings.agg(F.count_distinct("witness").alias("witnesses")).where(F.col("witnesses") >= policy.min_witnesses)
+    attested = sightings.agg(F.count_distinct("witness").alias("witnesses"))
+    attested = attested.where(F.col("witnesses") >= policy.min_witnesses)
     entities = attested.where("term IS NULL").select("entity", F.col("witnesses").alias("with_entity"))
     terms = tallies.where("entity IS NULL").groupBy("term").agg(F.sum("documents").alias("with_term"))
 
     information = F.log2(total / F.col("with_entity"))
     pmi = information + F.log2(F.col("witnesses") / F.col("with_term"))
     pairs = attested.join(entities, "entity").join(terms, "term")
-    return pairs.select("entity", "term", "witnesses", pmi.alias("pmi"), F.try_divide(pmi, information).alias("disclosure"))
+    disclosure = F.try_divide(pmi, information)
+    return pairs.select("entity", "term", "witnesses", pmi.alias("pmi"), disclosure.alias("disclosure"))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") -> DataFrame:
@@ -115,7 +117,8 @@ def _with_own_terms(rows: DataFrame, revealing: DataFrame, policy: Policy) -> Da
     """Where the revealing terms are too many to broadcast, give each row those ``terms`` that its text holds."""
 
     def terms_of(texts: pa.Array) -> pa.Array:
-        return pa.array([list(policy.terms(_WORD.findall(text or ""))) for text in texts.to_pylist()], pa.list_(pa.string()))
+        terms = [list(policy.terms(_WORD.findall(text or ""))) for text in texts.to_pylist()]
+        return pa.array(terms, pa.list_(pa.string()))
 
     keyed = rows.withColumn("digest", F.md5("text"))
     held = keyed.select("digest", F.explode_outer(text_udf(terms_of, "array<string>")("text")).alias("term"))
@@ -148,7 +151,8 @@ def _terms_near_entities(text: str, identifiers: list[Span], policy: Policy) ->
     starts = [word.start() for word in words]
     mentions = [(entity_name(text, span), span.start) for span in identifiers]
     if policy.protected:
-        mentions += [(f"{TERM}:{word[0].lower()}", word.start()) for word in words if word[0].lower() in policy.protected]
+        named = [word for word in words if word[0].lower() in policy.protected]
+        mentions += [(f"{TERM}:{word[0].lower()}", word.start()) for word in named]
     pairs = set()
     for entity, start in mentions:
         at = bisect_left(starts, start)

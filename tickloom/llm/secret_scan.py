@@ -49,11 +49,14 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.001, text: str
 
     def spans(order: int, kind: str, pattern: str) -> Column:
         matches = F.filter(find_matches(content, pattern), lambda match: is_reported(kind, match["value"]))
-        return F.transform(matches, lambda m: record(start=m["start"], order=F.lit(order), end=m["end"], kind=F.lit(kind)))
+        return F.transform(
+            matches, lambda match: record(start=match["start"], order=F.lit(order), end=match["end"], kind=F.lit(kind))
+        )
 
     kinds = {**PATTERNS, RANDOM: _TOKEN}
     ordered = F.sort_array(F.concat(*(spans(order, *kind) for order, kind in enumerate(kinds.items()))))
-    return docs.withColumn("secrets", F.transform(ordered, lambda s: record(kind=s["kind"], start=s["start"], end=s["end"])))
+    secrets = F.transform(ordered, lambda span: record(kind=span["kind"], start=span["start"], end=span["end"]))
+    return docs.withColumn("secrets", secrets)
 
 
 def redact_secrets(

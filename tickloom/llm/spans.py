@@ -26,7 +26,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def find_matches(text: Column, pattern: str) -> Column:
-    """The leftmost, non-overlapping matches of a pattern that matches no empty string: ``start``, ``end``, ``value``."""
+    """The ``start``, ``end`` and ``value`` of each leftmost, non-overlapping match. No match may be empty."""
 
     def located(values: Column) -> Column:
         steps = F.zip_with(F.split(text, pattern), values, lambda gap, value: F.length(gap) + F.length(value))
@@ -43,7 +43,8 @@ def _match(start: Column, end: Column, value: Column) -> Column:
 
 def list_spans(spans: Column) -> Column:
     """``kind:start:end`` for each span, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    listed = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(listed, ",")
 
 
 def replace_spans(text: Column, spans: Column, mark: str) -> Column:
@@ -52,7 +53,7 @@ def replace_spans(text: Column, spans: Column, mark: str) -> Column:
     def between_runs(characters: Column, covered: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), covered)
         ends = F.concat(spans["start"], F.array(F.size(characters)))
-        gaps = F.zip_with(starts, ends, lambda start, end: F.when(start <= end, F.slice(characters, start + 1, end - start)))
+        gaps = F.zip_with(starts, ends, lambda low, high: F.when(low <= high, F.slice(characters, low + 1, high - low)))
         return F.array_join(F.transform(gaps, lambda gap: F.array_join(gap, "")), mark)
 
     replaced = let(F.split(text, ""), lambda characters: between_runs(characters, running(spans["end"], F.greatest)))

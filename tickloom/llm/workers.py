@@ -33,5 +33,5 @@ class _WithCode:
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast an object of bounded size. A worker keeps its copy from task to task, and needs no installed package."""
+    """Broadcast an object of bounded size. A worker keeps its copy from task to task, and needs nothing installed."""
     return spark.sparkContext.broadcast(_WithCode(model))
