@@ -35,7 +35,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text"))
     cut = remove_repeats(docs.select("doc_id", "text", others.alias("others")))
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
-    return _recount(cut.select(*((text if name == "text" else cut["others"][name]).alias(name) for name in docs.columns)))
+    columns = [(text if name == "text" else cut["others"][name]).alias(name) for name in docs.columns]
+    return _recount(cut.select(*columns))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
