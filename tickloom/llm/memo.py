@@ -1,7 +1,47 @@
-"""Remembering the results for frequent words within a bounded space."""
+"""Encoding each distinct word once, and remembering the results within a bounded space."""
 
 from collections.abc import Callable, Sized
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# The more text is looked up at once, the more of its words are repeats.
+MEMO_SLICE_BYTES = 4 << 20
+
+
+class WordMemo:
+    """Keeps words and their encodings in Arrow arrays, a quarter of the size of a dictionary and faster to search.
+
+    ``encode_all`` turns a list of words into a list of bytes. Beyond ``max_bytes`` the later half of the words is
+    forgotten: the frequent ones were met early.
+    """
+
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], max_bytes: int = 48 << 20):
+        self._encode_all = encode_all
+        self._max_bytes = max_bytes
+        self._words, self._codes = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def encode(self, texts: pa.ListArray) -> pa.Array:
+        """For each list of words, their encodings joined."""
+        words = texts.flatten().dictionary_encode()
+        self._forget_surplus()
+        found = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(words.dictionary), -1)
+        entries[found[found >= 0]] = np.flatnonzero(found >= 0)
+
+        new_words = words.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
+        self._codes = pa.concat_arrays([self._codes, pa.array(self._encode_all(new_words.to_pylist()), pa.binary())])
+        self._words = pa.concat_arrays([self._words, new_words])
+        codes = self._codes.take(entries).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, codes), b"")
+
+    def _forget_surplus(self) -> None:
+        while len(self._words) and self._words.nbytes + self._codes.nbytes > self._max_bytes:
+            self._words, self._codes = self._words[: len(self._words) // 2], self._codes[: len(self._codes) // 2]
+
+
 # Longer words rarely come again.
 _LONGEST_KEY = 40
 

@@ -9,44 +9,62 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickloom.llm.cutting_stock import length_classes, plan_patterns
-from tickloom.llm.memo import Memo
+from tickloom.llm.memo import MEMO_SLICE_BYTES, WordMemo
 from tickloom.llm.transducer import pack_ids
 from tickloom.llm.workers import share, text_udf
 from tickloom.scratch import materialize
 
-_REMEMBERED_WORDS = 1_000_000
+_WORDS_AT_ONCE = 64
 _SLOTS = ("class", "first_rank", "end_rank", "per_sequence", "first_sequence")
 
 
 class _WordEncoder:
     """Tokenises each distinct word once, if the tokenizer drops white space and so cannot look across it."""
 
+    _SEPARATOR = " \x01 "
+
     def __init__(self, definition: str):
         self._definition = definition
-        self._encoded = Memo(self._encode, _REMEMBERED_WORDS)
+        self._memo = WordMemo(self._encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     @cached_property
     def _drops_white_space(self) -> bool:
-        probe = b" One word,\tand  another.\r\n\x0b\x0c1 2 "
+        probe = " One word,\tand  another.\r\n1\x0b2\x0c3 "
         return self._encode(probe) == b"".join(map(self._encode, probe.split()))
 
-    def _encode(self, text: bytes) -> bytes:
-        return pack_ids(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    def _encode(self, text: str) -> bytes:
+        return pack_ids(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """A call costs as much as a word, so words go in together and are parted again at a separator's ids.
+
+        Where those ids turn up elsewhere too, there are too many parts, and the words go in one by one.
+        """
+        separator, encoded = self._encode(self._SEPARATOR), []
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[start : start + _WORDS_AT_ONCE]
+            parts = self._encode(self._SEPARATOR.join(some)).split(separator) if separator else []
+            is_parted = len(parts) == len(some) and not any(len(part) % 4 for part in parts)
+            encoded += parts if is_parted else map(self._encode, some)
+        return encoded
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        texts, encoded = texts.cast(pa.binary()).fill_null(b"").to_pylist(), self._encoded.__getitem__
         if self._drops_white_space:
-            return pa.array([b"".join(map(encoded, text.split())) for text in texts], pa.binary())
-        return pa.array([self._encode(text) for text in texts], pa.binary())
+            return self._memo.encode(pc.ascii_split_whitespace(texts.fill_null("")))
+        return pa.array([self._encode(text or "") for text in texts.to_pylist()], pa.binary())
 
 
 def cut_pieces(
@@ -59,7 +77,7 @@ def cut_pieces(
     columns are ignored.
     """
     shared = share(docs.sparkSession, _WordEncoder(Path(tokenizer_path).read_text(encoding="utf-8")))
-    encode = text_udf(lambda texts: shared.value.encode(texts), "binary")
+    encode = text_udf(lambda texts: shared.value.encode(texts), "binary", MEMO_SLICE_BYTES)
     ids = F.concat(encode(docs[text].cast("string")), F.lit(pack_ids([end_id])))
     encoded = docs.select(docs[id].alias("id"), ids.alias("ids")).withColumn("doc_tokens", F.expr("length(ids) div 4"))
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("doc_tokens") - 1, F.lit(capacity))
@@ -121,7 +139,8 @@ def _slot_table(plan: list[tuple[np.ndarray, int]], n_classes: int) -> pa.Table:
     slots, next_rank, next_sequence = [], np.zeros(n_classes, np.int64), 0
     for pattern, times in plan:
         end_rank = next_rank + times * pattern
-        slots += [(held, next_rank[held], end_rank[held], pattern[held], next_sequence) for held in pattern.nonzero()[0]]
+        for held in np.flatnonzero(pattern):
+            slots.append((held, next_rank[held], end_rank[held], pattern[held], next_sequence))
         next_rank, next_sequence = end_rank, next_sequence + times
     return pa.table(dict(zip(_SLOTS, np.array(slots, np.int64).reshape(-1, len(_SLOTS)).T)))
 
