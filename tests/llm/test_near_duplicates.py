@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import documents, edited, odd_texts, prose
 from tests.support import assert_rows, rows_of
-from tickloom.llm import queries
+from tickloom.llm import linking, queries
 from tickloom.llm.linking import Tiling
 from tickloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tickloom.llm.odd_sketches import Similarity
@@ -50,6 +51,18 @@ def test_groups_agree_with_comparing_all_pairs(spark, tiling):
     assert_rows(near_duplicate_groups(documents(spark, _corpus()), tiling=tiling), _by_all_pairs(_corpus()))
 
 
+@pytest.mark.parametrize("own_words", [50, 22])
+def test_documents_that_share_only_a_footer_do_not_all_meet(spark, own_words):
+    footer = _numbered("footer", 0, 104)
+    rows = [(id, f"{_numbered(f'own{id}_', 0, own_words)} {footer}") for id in range(600)]
+    rows += [(600 + id, f"changed {rows[id][1]}") for id in range(3)]
+    with mock.patch.object(linking, "_connect", wraps=linking._connect) as connect:
+        groups = near_duplicate_groups(documents(spark, rows), tiling=Tiling(members=16))
+    assert_rows(groups, _by_all_pairs(rows))
+    meetings = [call.args[0] for call in connect.call_args_list if call.kwargs["across"]]
+    assert meetings and all(cells.where("leads").select("node").distinct().count() <= 6 for cells in meetings)
+
+
 def test_groups_of_the_sample_corpus(spark, data_root):
     rows = rows_of(pq.read_table(data_root / "sf0.001/documents.parquet", columns=["doc_id", "text"]))
     assert_rows(queries.near_duplicates(spark, str(data_root / "sf0.001")), _by_all_pairs(rows))

@@ -6,6 +6,9 @@ most one link for each member that it sees.
 A large group is cut into tiles. A few members, its guides, are copied into every tile, so that a group of copies
 comes out as one component in linear time. Members that end up outside a group's main component are its strays. They
 alone then meet all other tiles, which makes the result exact.
+
+A group of unlike members, such as pages with one footer, would be all strays, and that meeting would be quadratic.
+So where the strays fill more than a tile, the members are first screened by a lossless test of linear cost.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,6 +28,9 @@ from tickloom.scratch import materialize
 # Given some members' rows, a function that tells which pairs of row numbers are linked.
 PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# Given some nodes, those that may be linked with another of them. ``is_pivot`` holds for at least one end of each link.
+Screen = Callable[[DataFrame], DataFrame]
+
 _GUIDES = 8
 _CONNECTED = "group bigint, tiles bigint, tile bigint, node bigint, root bigint"
 
@@ -37,7 +43,9 @@ class Tiling:
     bytes: int = 4 << 20
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest, tiling: Tiling) -> DataFrame:
+def spanning_links(
+    members: DataFrame, payloads: DataFrame, test: PairTest, screen: Screen, tiling: Tiling
+) -> DataFrame:
     """Links (``node``, ``root``) that connect whatever pairs within a group pass the ``test``.
 
     ``members`` has a ``group``, a ``node`` and the ``size`` of its payload in bytes. ``payloads`` has one row for each
@@ -56,7 +64,8 @@ def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest, tili
     links = within.select("node", "root")
     split = within.where("tiles > 1")
     if not split.isEmpty():
-        links = links.union(_connect(_stray_cells(split, payloads), test, across=True).select("node", "root"))
+        meetings = _meetings(_choose_visitors(split, screen), payloads)
+        links = links.union(_connect(meetings, test, across=True).select("node", "root"))
     return links.where("node != root").distinct()
 
 
@@ -68,23 +77,41 @@ def _all_of(choices: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(choices) - 1)
 
 
-def _stray_cells(split: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Put each party of a group's strays, about as large as a tile, together with each of the group's tiles."""
-    components = split.groupBy("group", "tiles", "root").count()
-    main = components.groupBy("group", "tiles").agg(
-        F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("count")
+def _choose_visitors(split: DataFrame, screen: Screen) -> DataFrame:
+    """The members of the groups that have strays, and who ``visits`` all tiles. Each missing link has a visitor."""
+    members = split.where(F.col("tile") == _draw("tile", "tiles"))
+    components = members.groupBy("group", "root").count()
+    largest = F.max(F.struct("count", "root"))
+    groups = components.groupBy("group").agg(largest.alias("main"), F.sum("count").alias("count"))
+    strays = F.col("count") - F.col("main.count")
+    marked = members.join(groups.where(strays > 0), "group").select(
+        *members.columns,
+        "count",
+        (F.col("root") != F.col("main.root")).alias("visits"),
+        (strays * F.col("tiles") > F.col("count")).alias("is_mixed"),
     )
-    parties = F.ceil(F.col("tiles") * (F.col("count") - F.col("main.count")) / F.col("count"))
-    unsettled = main.select("group", F.col("main.root").alias("main"), parties.alias("parties")).where("parties > 0")
+    marked = materialize(marked)
+    mixed = marked.where("is_mixed")
+    if mixed.isEmpty():
+        return marked
+    screened = materialize(mixed.join(screen(mixed.select("node").distinct()), "node"))
+    fewer = screened.groupBy("group").agg((F.count_if("is_pivot") < F.count_if("visits")).alias("pivots_are_fewer"))
+    chosen = screened.join(fewer, "group").withColumn("visits", F.expr("if(pivots_are_fewer, is_pivot, visits)"))
+    return marked.where("NOT is_mixed").union(chosen.select(*marked.columns))
+
+
+def _meetings(members: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Put each party of a group's visitors, about as large as a tile, in a cell with each of the group's tiles."""
+    parties = F.ceil(F.count_if("visits") * F.max("tiles") / F.max("count")).alias("parties")
+    visited = members.groupBy("group").agg(parties).where("parties > 0")
 
     def place(party: Column, tile: Column, leads: bool) -> Column:
         return F.struct(F.xxhash64("group", party, tile).alias("cell"), F.lit(leads).alias("leads"))
 
     hosting = F.transform(_all_of("parties"), lambda party: place(party, F.col("tile"), False))
     visiting = F.transform(_all_of("tiles"), lambda tile: place(_draw("party", "parties"), tile, True))
-    places = F.when(F.col("root") == F.col("main"), hosting).otherwise(F.concat(hosting, visiting))
-    once_each = split.where(F.col("tile") == _draw("tile", "tiles"))
-    return once_each.join(unsettled, "group").join(payloads, "node").select("*", F.inline(places))
+    places = F.when(F.col("visits"), F.concat(hosting, visiting)).otherwise(hosting)
+    return members.join(visited, "group").join(payloads, "node").select("*", F.inline(places))
 
 
 def _connect(cells: DataFrame, test: PairTest, across: bool) -> DataFrame:

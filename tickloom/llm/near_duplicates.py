@@ -80,15 +80,40 @@ def _node() -> Column:
 
 def _confirmed_links(sets: DataFrame, texts: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
     sketches = sets.select("node", "n_shingles", "sketch")
+
+    def with_texts(nodes: Lookup) -> DataFrame:
+        wanted = nodes.join(texts.select(_node().alias("node"), "text"), "left_semi", skewed_like=sets)
+        return materialize(wanted.dropDuplicates(["node"]).join(sketches, "node"))
+
+    def screen(nodes: DataFrame) -> DataFrame:
+        return _screen(with_texts(Lookup(nodes, "node")), similarity)
+
     banded = sets.select(F.explode("buckets").alias("group"), "node", F.lit(8 * similarity.sketch_words).alias("size"))
-    near = component_roots(spanning_links(banded, sketches, partial(_sketch_test, similarity), tiling))
+    near = component_roots(spanning_links(banded, sketches, partial(_sketch_test, similarity), screen, tiling))
 
     centres = near.select(F.col("root").alias("node"), "root").distinct()
     neighbours = Lookup(near.union(centres).toDF("node", "group"), "node")
     members = neighbours.table.join(sets.select("node", "size"), "node")
-    wanted = neighbours.join(texts.select(_node().alias("node"), "text"), "left_semi", skewed_like=sets)
-    payloads = materialize(wanted.dropDuplicates(["node"]).join(sketches, "node"))
-    return spanning_links(members, payloads, partial(_set_test, similarity), tiling)
+    return spanning_links(members, with_texts(neighbours), partial(_set_test, similarity), screen, tiling)
+
+
+def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rule out links among ``docs`` by the shingles that only one of them has, which no intersection can hold.
+
+    A set can be linked only if the rest of it reaches the threshold. The smaller set of a link has at most as many
+    shingles outside the intersection as the other, so it must reach it even with its own counted twice: it is a pivot.
+    """
+
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, similarity.shingle_words)
+        return pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))
+
+    held = docs.select("node", F.explode_outer(text_udf(shingles, "array<bigint>")("text")).alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    unshared = holders.where("holders = 1").groupBy("node").count()
+    size, own = F.col("n_shingles"), F.zeroifnull("count")
+    prospects = docs.join(unshared, "node", "left").where(similarity.is_reached(size - own, size))
+    return prospects.select("node", similarity.is_reached(size - own, size + own).alias("is_pivot"))
 
 
 def _sketch_test(similarity: Similarity, rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:

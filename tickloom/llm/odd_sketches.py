@@ -8,14 +8,18 @@ bits go to measuring the difference, and the estimate is the sharper the more al
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 from xxhash import xxh3_128_digest
 
 from tickloom.llm.arrays import GOLDEN, flat_bytes, mix, octets, offsets_of, ranges, run_starts, slices
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 SIGNATURE = "n_shingles bigint, set_digest binary, sketch binary, buckets array<bigint>"
 
 # A pair is dismissed only if its estimate is this many standard deviations below the threshold.
@@ -128,7 +132,7 @@ class Similarity:
         folding = self.sketch_bits / 4 * (math.expm1(load) - load) / (2 * self.samples) ** 2
         return self.threshold - _DEVIATIONS * math.sqrt(sampling + folding)
 
-    def is_reached(self, intersection: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def is_reached(self, intersection: Counts, union: Counts) -> Counts:
         """Compare with the threshold in whole numbers, so that a pair exactly on it counts."""
         threshold = Fraction(str(self.threshold))
         return intersection * threshold.denominator >= union * threshold.numerator
