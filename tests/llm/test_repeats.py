@@ -72,6 +72,12 @@ def test_repeats_agree_with_brute_force_however_the_work_is_spread(spark, width,
     assert_rows(cut.select("doc_id", "removed", "kept_bytes", "to"), expected)
 
 
+def test_very_long_texts_that_only_repeat_themselves(spark):
+    rows = [(1, "ab" * 5_000_000), (2, "<" + "ba" * 5_000_000 + ">")]
+    cut = remove_repeats(documents(spark, rows)).selectExpr("doc_id", "length(kept_text)", "size(removed)")
+    assert_rows(cut, [(1, 10_000_000, 0), (2, 2, 1)])
+
+
 def test_a_character_that_is_cut_leaves_the_text_whole(spark):
     cut = remove_repeats(documents(spark, [(1, "0123456789é"), (2, "<0123456789è>")]), min_bytes=8)
     assert_rows(cut.where("doc_id = 2").select("kept_bytes", "kept_text"), [(b"<\xa8>", "<>")])

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import flat_bytes, octets, runs, slices
+from tickloom.llm.arrays import flat_bytes, octets, runs
 from tickloom.llm.workers import share, text_udf
 from tickloom.scratch import materialize
 
@@ -23,18 +23,21 @@ UNDETERMINED = "und"
 
 # UTF-8 never uses this byte, so it can stand for the context before a text's start.
 _START = 0xFF
-_SLICE_BYTES = 2 << 20
+_PIECE_BYTES = 2 << 20
 _MAX_ORDER = 6
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the ``order`` bytes before it, as a little-endian number, and where each text's grams start.
+def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each byte with the ``order`` bytes before it, as a little-endian number, in pieces of bounded length.
 
-    Between two texts lie grams that end in ``_START``. They belong to neither.
+    With each piece come the bounds of all texts within it. Grams that end in ``_START`` lie between two texts.
     """
     data, offsets = flat_bytes(texts, before=bytes([_START] * order))
     data = np.append(data, np.full(order, _START, np.uint8))
-    return (octets(data)[: offsets[-1]] & np.uint64((1 << 8 * order + 8) - 1)).view(np.int64), offsets[:-1]
+    for start in range(0, offsets[-1], _PIECE_BYTES):
+        count = min(_PIECE_BYTES, offsets[-1] - start)
+        grams = octets(data[start : start + count + order])[:count] & np.uint64((1 << 8 * order + 8) - 1)
+        yield grams.view(np.int64), np.clip(offsets - start, 0, count)
 
 
 def _path(grams: np.ndarray, order: int, depth: int) -> np.ndarray:
@@ -99,12 +102,14 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each text (row) takes in each language (column)."""
-        grams, starts = _grams(texts, self.order)
-        encoded = pc.dictionary_encode(grams)
-        distinct, position = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        in_a_text = distinct >> 8 * self.order != _START
-        costs = (tree.bits(distinct) * in_a_text for tree in self.trees.values())
-        return np.column_stack([np.add.reduceat(cost.take(position), starts) for cost in costs])
+        bits = np.zeros((len(texts), len(self.trees)))
+        for grams, bounds in _grams(texts, self.order):
+            encoded, present = pc.dictionary_encode(grams), np.flatnonzero(np.diff(bounds))
+            distinct, position = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            for column, tree in enumerate(self.trees.values()):
+                costs = tree.bits(distinct) * (distinct >> 8 * self.order != _START)
+                bits[present, column] += np.add.reduceat(costs.take(position), bounds[present])
+        return bits
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -141,7 +146,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     for batch in batches:
         for name in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], name))
-            tallies = [pc.value_counts(_grams(part, order)[0]) for part in slices(texts, _SLICE_BYTES)]
+            tallies = [pc.value_counts(grams) for grams, _ in _grams(texts, order)]
             grams, counts = (field.to_numpy() for field in pa.concat_arrays(tallies).flatten())
             grams, position = np.unique(grams, return_inverse=True)
             counts = np.bincount(position, counts).astype(np.int64)
@@ -167,7 +172,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     ``und`` with a score of 0 for a null text, for one without a letter, and under a model that has learned nothing.
     """
     shared = share(docs.sparkSession, model)
-    predict = text_udf(lambda texts: shared.value.predict(texts), "lang_pred string, score double", _SLICE_BYTES)
+    predict = text_udf(lambda texts: shared.value.predict(texts), "lang_pred string, score double", 4 * _PIECE_BYTES)
     prediction = predict(docs[text].cast("string"))
     return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
 

@@ -28,7 +28,7 @@ from xxhash import xxh32_intdigest
 
 from tickloom.llm.arrays import even_cuts, flat_bytes, merge_spans, mix, octets, offsets_of, ranges, run_starts, runs
 from tickloom.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tickloom.llm.tables import shuffle_partitions
+from tickloom.llm.tables import numbered_groups, shuffle_partitions
 
 _LATEST = np.iinfo(np.int64).max
 _NO_ANCHOR = 0
@@ -36,6 +36,7 @@ _NO_HOME = -1
 _SCATTERED = -2
 _WINDOWS_AT_ONCE = 1 << 15
 _HOME_BYTES = 1 << 15
+_STRETCH_WINDOWS = 1 << 13
 
 _CENSUS = "to int, block array<int>, anchor array<bigint>, home array<int>, holders array<int>"
 _HOMES = "to int, anchor array<bigint>, home array<int>"
@@ -87,7 +88,7 @@ def remove_repeats(
     blocks = rows.withColumn("to", F.pmod(F.xxhash64(id, text), F.lit(parts)).cast("int"))
 
     def dealt(parcels: DataFrame) -> GroupedData:
-        return parcels.repartitionById(parts, "to").groupBy("to")
+        return numbered_groups(parcels, "to", parts)
 
     def back_at_blocks(parcels: DataFrame) -> PandasCogroupedOps:
         return dealt(blocks).cogroup(dealt(parcels))
@@ -166,13 +167,12 @@ class _Search:
         return _pack(pa.table({"anchor": anchors[shared], "home": homes[homes != _NO_HOME]}), block[shared])
 
     def send_stretches(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        """Cut out each maximal run of windows with one home, and address it to that home's shard."""
+        """Cut out each run of windows with one home, and address it to that home's shard."""
         block, number, known = self._open(rows), rows["to"][0].as_py(), _unpack(parcels)
         starts, anchors = _anchor_runs(block, self.width)
         homes = known["home"].take(pc.index_in(anchors, known["anchor"])).fill_null(_NO_HOME).to_numpy()
         first = run_starts(homes)
         bounds, homes = np.append(starts[first], len(block.data)), homes[first]
-        housed = homes != _NO_HOME
 
         def cut_out(starts: np.ndarray, ends: np.ndarray, homes: np.ndarray | None = None) -> pa.Table:
             data = block.data.tobytes()
@@ -182,7 +182,12 @@ class _Search:
             content = {"id": block.ids[block.row_at(starts)], "home": homes, "text": pa.array(texts, pa.binary())}
             return self._thin_copies(pa.table(place | content))
 
-        stretches = cut_out(bounds[:-1][housed], bounds[1:][housed] + self.width - 1, homes[housed])
+        # In pieces, a long text that only repeats itself has few distinct ones to sort.
+        pieces = -(-np.diff(bounds) // _STRETCH_WINDOWS) * (homes != _NO_HOME)
+        starts = np.repeat(bounds[:-1], pieces) + _STRETCH_WINDOWS * ranges(0, pieces)
+        ends = np.minimum(starts + _STRETCH_WINDOWS, np.repeat(bounds[1:], pieces)) + self.width - 1
+        stretches = cut_out(starts, ends, np.repeat(homes, pieces))
+
         is_scattered = (pc.field("home") == _SCATTERED) & pc.field("text").is_valid()
         starts, ends = (stretches.filter(is_scattered)[name].to_numpy() for name in ("start", "end"))
         windows = ranges(starts, ends - starts - self.width + 1)
@@ -202,12 +207,14 @@ class _Search:
     def search_shard(self, parcels: pa.Table) -> pa.Table:
         """Find the repeated windows of a shard, with one suffix array for as many homes as fit in it."""
         stretches = self._thin_copies(_unpack(parcels))
+        distinct = stretches.drop_null().group_by(["home", "id", "text"], use_threads=False)
+        distinct = distinct.aggregate([("block", "list"), ("start", "list")]).sort_by("home")
+        bounds = np.append(run_starts(distinct["home"].to_numpy()), len(distinct))
+        sizes = np.diff(offsets_of(pc.binary_length(distinct["text"]).to_numpy())[bounds])
+
         found = [stretches.filter(pc.field("text").is_null()).select(["block", "start", "end"])]
-        stretches = stretches.filter(pc.field("text").is_valid()).sort_by("home")
-        bounds = np.append(run_starts(stretches["home"].to_numpy()), len(stretches))
-        sizes = np.diff(offsets_of(pc.binary_length(stretches["text"]).to_numpy())[bounds])
         for first, last in even_cuts(sizes, self.sharding.array_bytes):
-            found.append(_repeated_spans(stretches[bounds[first] : bounds[last]], self.width))
+            found.append(_repeated_spans(distinct[bounds[first] : bounds[last]], self.width))
         spans = pa.concat_tables(found)
         return _pack(spans.drop_columns("block"), spans["block"].to_numpy())
 
@@ -281,7 +288,8 @@ def _least_hashes(data: np.ndarray, width: int) -> np.ndarray:
 def _repeated_spans(stretches: pa.Table, width: int) -> pa.Table:
     """The spans of some stretches that are covered by windows which also occur under a smaller id.
 
-    Equal windows are neighbours in the suffix array, with common prefixes of at least their width.
+    Equal windows are neighbours in the suffix array, with common prefixes of at least their width. Each stretch
+    lists the places that it was cut from, and its spans are given for all of them.
     """
     data, offsets = flat_bytes(stretches["text"].combine_chunks(), after=b"\0")
     suffixes = suffix_array(data)
@@ -296,8 +304,10 @@ def _repeated_spans(stretches: pa.Table, width: int) -> pa.Table:
 
     starts, ends = merge_spans(repeats, repeats + width)
     stretch = np.searchsorted(offsets, starts, side="right") - 1
-    shift = (stretches["start"].to_numpy() - offsets[:-1])[stretch]
-    return pa.table({"block": stretches["block"].take(stretch), "start": starts + shift, "end": ends + shift})
+    blocks, origins = (stretches[name].combine_chunks().take(stretch) for name in ("block_list", "start_list"))
+    span = pc.list_parent_indices(origins).to_numpy()
+    shift = origins.flatten().to_numpy() - offsets[stretch[span]]
+    return pa.table({"block": blocks.flatten(), "start": starts[span] + shift, "end": ends[span] + shift})
 
 
 def _pack(items: pa.Table, destinations: np.ndarray) -> pa.Table:

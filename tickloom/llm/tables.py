@@ -1,8 +1,8 @@
-"""Loading the corpus tables and finding the vocabulary files."""
+"""Loading the corpus tables, spreading them over tasks, and finding the vocabulary files."""
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from tickloom.filesystem import SharedPath, require_path
 from tickloom.sources.tables import require_columns
@@ -17,6 +17,8 @@ CORPUS_TABLES = {
 # A table below this size may well be a single row group, which only one task can read.
 _ONE_ROW_GROUP_BYTES = 24 << 20
 
+_TASKS_PER_PARTITION = 4
+
 
 def load_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<table>.parquet``. A small table is dealt out over all cores, as the work on a text dwarfs moving it."""
@@ -33,6 +35,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def numbered_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by an integer column from 0 to ``count`` - 1. Dealing groups out in turn is more even than hashing them."""
+    return rows.repartitionById(min(count, _TASKS_PER_PARTITION * shuffle_partitions(rows)), number).groupBy(number)
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

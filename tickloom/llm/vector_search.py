@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import ranges, runs
-from tickloom.llm.tables import shuffle_partitions
+from tickloom.llm.tables import numbered_groups, shuffle_partitions
 
 # Below this squared length, no inner product of two vectors overflows 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**62
@@ -63,7 +63,7 @@ def top_inner_products(
     files = candidates.groupBy("block").applyInArrow(lambda rows: _write_file(rows, k, cell_bits), _FILE)
     files = files.withColumn("task", F.explode(_tasks(F.col("block") * query_blocks, query_blocks, 1)))
     queries = queries.withColumn("task", F.explode(_tasks(F.col("block"), file_blocks, query_blocks)))
-    by_task = [rows.repartitionById(query_blocks * file_blocks, "task").groupBy("task") for rows in (queries, files)]
+    by_task = [numbered_groups(rows, "task", query_blocks * file_blocks) for rows in (queries, files)]
     found = by_task[0].cogroup(by_task[1]).applyInArrow(lambda asked, file: _search_file(asked, file, k), _RESULTS)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
