@@ -30,6 +30,7 @@ CHATTER = f"<p>{prose(_RNG, 200)}</p>" * 3
         "<header><h1>Site</h1></header><article><header><h1>Title</h1></header><div>{story}</div></article>",
         '<main><h1>Title</h1>{story}<div class="ad-slot">Buy</div></main><div id="userComments">{chatter}</div>',
         '<form><div class="page sidebar-left"><h1>Title</h1>{story}<aside>{chatter}</aside></div></form>',
+        "<div>{links}</div><article><header><h1>Title</h1></header>{story}</article><div>{chatter}</div>",
         '<div role="dialog">{chatter}</div><h1>Title</h1>{story}<p hidden>x</p><form><p>Join<input></form>',
     ],
 )

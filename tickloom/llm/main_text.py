@@ -42,6 +42,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 # A further part of the page is content only if its density sum is at least this share of the highest.
 _NOTABLE_SHARE = 0.5
+# A subtree that the markup presents as the story needs only this share to be the heart, ahead of any unnamed chatter.
+_STORY_SHARE = 0.1
 # Within the content, a box is dropped if more than this share of its characters are links.
 _MOSTLY_LINKS = 0.7
 
@@ -133,7 +135,8 @@ def _furniture(nodes: list[Node]) -> list[bool]:
 
 def _landmarks(nodes: list[Node]) -> list[int]:
     """The nodes that surely belong to the main part: ``main`` itself, and what holds a headline and its paragraphs."""
-    holders = [nodes[number] for number in {node.parent for node in nodes if node.tag == "h1"}]
+    holders = {nodes[node.parent] for node in nodes if node.tag == "h1"}
+    holders |= {nodes[node.parent] for node in holders if node.tag == "header" and nodes[node.parent].tag == "article"}
     stories = [node for node in holders if node.tag == "article" or sum(nodes[c].tag == "p" for c in node.children) > 1]
     mains = [node for node in nodes if node.tag == "main"]
     return [node.number for node in mains + stories if node.tag != "header"]
@@ -158,23 +161,22 @@ def _declares_furniture(node: Node, in_article: bool) -> bool:
 
 def _content_roots(nodes: list[Node], densities: list[Density]) -> list[Node]:
     """The densest subtree and the other notable ones that pass its threshold, in page order and none within another."""
-    if densities[0].densest is None:
+    if densities[0].densest is None or not (highest := densities[densities[0].densest].total):
         return []
-    path = [nodes[densities[0].densest]]
+    stories = [densities[number].densest for number in _landmarks(nodes) if densities[number].densest is not None]
+    stories = [number for number in sorted(stories) if densities[number].total >= _STORY_SHARE * highest]
+    path = [nodes[max(stories, key=lambda number: densities[number].total, default=densities[0].densest)]]
     while path[-1].parent >= 0:
         path.append(nodes[path[-1].parent])
-    heart, highest = path[0], densities[path[0].number].total
-    threshold = min(densities[node.number].composite for node in path)
-    if not highest:
-        return []
+    heart, threshold = path[0], min(densities[node.number].composite for node in path)
 
     def is_like_heart(node: Node) -> bool:
         is_named = bool(node.attributes) or node.tag == "section"
         return is_named and (node.parent, node.tag, node.attributes) == (heart.parent, heart.tag, heart.attributes)
 
-    chosen = {next((node for node in path if node.tag == "article"), heart), *_headline(nodes, densities, path)}
-    chosen.update(node for node in nodes if is_like_heart(node))
-    waiting = [nodes[0]]
+    article = next((node for node in path if node.tag == "article"), None)
+    chosen = {article or heart, *_headline(nodes, densities, path), *filter(is_like_heart, nodes)}
+    waiting = [article or nodes[0]]
     while waiting:
         node = waiting.pop()
         own = densities[node.number]
