@@ -31,7 +31,9 @@ PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 # Given some nodes, those that may be linked with another of them. ``is_pivot`` holds for at least one end of each link.
 Screen = Callable[[DataFrame], DataFrame]
 
-_GUIDES = 8
+# A group has one guide for certain, and further ones that take about this share of a tile.
+_GUIDE_SHARE = 1 / 32
+
 _CONNECTED = "group bigint, tiles bigint, tile bigint, node bigint, root bigint"
 
 
@@ -51,11 +53,13 @@ def spanning_links(
     ``members`` has a ``group``, a ``node`` and the ``size`` of its payload in bytes. ``payloads`` has one row for each
     ``node``, with the columns that the test reads.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("count"), F.sum("size").alias("bytes")).where("count > 1")
-    tiles = F.ceil(F.greatest(F.col("count") / tiling.members, F.col("bytes") / tiling.bytes))
-    grouped = members.drop("size").join(sizes.select("group", "count", tiles.alias("tiles")), "group")
+    count = F.count("*")
+    tiles = F.ceil(F.least(count, F.greatest(count / tiling.members, F.sum("size") / tiling.bytes)))
+    groups = members.groupBy("group").agg(count.alias("count"), tiles.alias("tiles"), F.min("node").alias("first"))
+    grouped = members.drop("size").join(groups.where("count > 1"), "group")
 
-    is_guide = (F.col("tiles") > 1) & (_draw("guide", "count") < _GUIDES)
+    more_guides = F.floor(_GUIDE_SHARE * F.col("count") / F.col("tiles"))
+    is_guide = (F.col("node") == F.col("first")) | (_draw("guide", "count") < more_guides)
     own_tiles = F.when(is_guide, _all_of("tiles")).otherwise(F.array(_draw("tile", "tiles")))
     tiled = grouped.join(payloads, "node").withColumn("tile", F.explode(own_tiles))
     tiled = tiled.withColumns({"cell": F.xxhash64("group", "tile"), "leads": is_guide, "root": F.col("node")})
