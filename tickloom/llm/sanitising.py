@@ -15,11 +15,13 @@ from collections.abc import Callable, Iterator, Mapping, Set
 from dataclasses import dataclass, field
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickloom.llm.arrays import slices
+from tickloom.llm.arrays import mix, slices
 from tickloom.llm.odd_sketches import shingle_sets
 from tickloom.llm.personal_data import Span, entity_name, find_identifiers
 from tickloom.llm.workers import text_udf
@@ -30,8 +32,11 @@ TERM = "term"
 
 _WORD = re.compile(r"\w+")
 _WITNESS_WORDS = 5
+_WITNESS_DRAWS = mix(np.arange(3)) | 1
 
-_TALLY = pa.schema({"entity": pa.string(), "term": pa.string(), "witness": pa.int64(), "documents": pa.int64()})
+_TALLY = pa.schema(
+    {"entity": pa.string(), "term": pa.string(), "witness": pa.list_(pa.int32()), "documents": pa.int64()}
+)
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _SANITISED = "spans array<struct<kind: string, start: bigint, end: bigint>>, sanitised string"
 
@@ -68,15 +73,16 @@ def disclosures(docs: DataFrame, policy: Policy = Policy(), text: str = "text")
     """Each ``entity`` and ``term`` that enough ``witnesses`` hold together, their ``pmi`` in bits, and ``disclosure``.
 
     Copies are no evidence. Documents with the same least shingle hash, as copies and most near copies have, are one
-    witness, while a term's own frequency counts them all. The words of a much-copied page thus reveal nothing.
+    witness, and of three such hashes the one that gives fewest witnesses counts. A term's own frequency counts all
+    copies, so the words of a much-copied page reveal nothing.
     """
     texts = docs.select(docs[text].cast("string").alias("text"))
-    schema = "entity string, term string, witness bigint, documents bigint"
-    tallies = materialize(texts.mapInArrow(partial(_tally, policy=policy), schema))
+    tallies = materialize(texts.mapInArrow(partial(_tally, policy=policy), from_arrow_schema(_TALLY)))
     total = tallies.where("entity IS NULL AND term IS NULL").agg(F.sum("documents")).first()[0] or 0
 
-    sightings = tallies.where("entity IS NOT NULL").groupBy("entity", "term")
-    attested = sightings.agg(F.count_distinct("witness").alias("witnesses"))
+    sightings = tallies.select("entity", "term", F.posexplode("witness").alias("draw", "witness")).distinct()
+    by_draw = [F.count_if(F.col("draw") == draw) for draw in range(len(_WITNESS_DRAWS))]
+    attested = sightings.groupBy("entity", "term").agg(F.least(*by_draw).alias("witnesses"))
     attested = attested.where(F.col("witnesses") >= policy.min_witnesses)
     entities = attested.where("term IS NULL").select("entity", F.col("witnesses").alias("with_entity"))
     terms = tallies.where("entity IS NULL").groupBy("term").agg(F.sum("documents").alias("with_term"))
@@ -138,7 +144,7 @@ def _tally(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.Rec
                 if spans or not terms.isdisjoint(policy.protected):
                     near[row] = _terms_near_entities(text, spans, policy)
             shingles = shingle_sets(part.take(pa.array(near, pa.int64())), _WITNESS_WORDS)
-            witnesses = [int(ascending[0] >> 1) for ascending in shingles]
+            witnesses = [tuple((np.outer(own, _WITNESS_DRAWS).min(axis=0) >> 33).tolist()) for own in shingles]
             seen = {(*pair, witness, None) for pairs, witness in zip(near.values(), witnesses) for pair in pairs}
             if seen:
                 yield pa.record_batch(list(zip(*seen)), _TALLY)
