@@ -126,7 +126,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
-            print(f"{name:30}{query.__doc__}")
+            print(f"{name:32} {query.__doc__}")
         return 0
     try:
         result = args.run(spark or build_session(), args)
