@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import flat_bytes, octets, runs
-from tickloom.llm.workers import share, text_udf
+from tickloom.llm.workers import map_texts, share, text_udf
 from tickloom.scratch import materialize
 
 UNDETERMINED = "und"
 
 # UTF-8 never uses this byte, so it can stand for the context before a text's start.
 _START = 0xFF
-_PIECE_BYTES = 2 << 20
+_PIECE_BYTES = 1 << 20
 _MAX_ORDER = 6
+_HELD_COUNTS = 500_000
 
 
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -132,7 +133,7 @@ def train_language_model(
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be from 1 to {_MAX_ORDER}")
     labelled = docs.select(docs[label].cast("string").alias("lang"), docs[text].cast("string").alias("text")).dropna()
-    counts = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram bigint, count bigint")
+    counts = map_texts(labelled, partial(_count_grams, order=order), "lang string, gram bigint, count bigint")
     counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     table = _most_frequent(counts, max_grams).toArrow()
     trees = {}
@@ -143,15 +144,24 @@ def train_language_model(
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    """Each language's counts, added up over as many batches as fit in a bounded space."""
+    held = []
     for batch in batches:
         for name in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], name))
-            tallies = [pc.value_counts(grams) for grams, _ in _grams(texts, order)]
-            grams, counts = (field.to_numpy() for field in pa.concat_arrays(tallies).flatten())
-            grams, position = np.unique(grams, return_inverse=True)
-            counts = np.bincount(position, counts).astype(np.int64)
-            tally = pa.record_batch({"lang": pa.repeat(name, len(grams)), "gram": grams, "count": counts})
-            yield tally.filter(grams >> 8 * order != _START)
+            for grams, _ in _grams(batch["text"].filter(pc.equal(batch["lang"], name)), order):
+                grams, counts = pc.value_counts(grams).flatten()
+                tally = pa.table({"lang": pa.repeat(name, len(grams)), "gram": grams, "count": counts})
+                held.append(tally.filter(grams.to_numpy() >> 8 * order != _START))
+        if sum(map(len, held)) > _HELD_COUNTS:
+            yield from _added_up(held)
+            held = []
+    if held:
+        yield from _added_up(held)
+
+
+def _added_up(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
+    totals = pa.concat_tables(tallies).group_by(["lang", "gram"], use_threads=False).aggregate([("count", "sum")])
+    return totals.rename_columns({"count_sum": "count"}).to_batches()
 
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import run_starts, runs
 from tickloom.llm.tables import shuffle_partitions
+from tickloom.llm.workers import map_texts
 from tickloom.operators.components import unite
 from tickloom.scratch import materialize
 
@@ -121,7 +122,7 @@ def _meetings(members: DataFrame, payloads: DataFrame) -> DataFrame:
 def _connect(cells: DataFrame, test: PairTest, across: bool) -> DataFrame:
     """Find the components of each cell. If ``across``, only pairs of a leading and another member are tested."""
     ordered = cells.repartition(shuffle_partitions(cells), "cell").sortWithinPartitions("cell", F.desc("leads"), "node")
-    return ordered.mapInArrow(partial(_connect_cells, test=test, across=across), _CONNECTED)
+    return map_texts(ordered, partial(_connect_cells, test=test, across=across), _CONNECTED)
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # The more text is looked up at once, the more of its words are repeats.
-MEMO_SLICE_BYTES = 4 << 20
+MEMO_SLICE_BYTES = 5 << 20
 
 
 class WordMemo:
@@ -17,7 +17,7 @@ class WordMemo:
     forgotten: the frequent ones were met early.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], max_bytes: int = 48 << 20):
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], max_bytes: int = 32 << 20):
         self._encode_all = encode_all
         self._max_bytes = max_bytes
         self._words, self._codes = pa.array([], pa.string()), pa.array([], pa.binary())

@@ -15,13 +15,14 @@ earliest before they travel, and the windows of a very frequent anchor are scatt
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from xxhash import xxh32_intdigest
@@ -29,6 +30,7 @@ from xxhash import xxh32_intdigest
 from tickloom.llm.arrays import even_cuts, flat_bytes, merge_spans, mix, octets, offsets_of, ranges, run_starts, runs
 from tickloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tickloom.llm.tables import numbered_groups, shuffle_partitions
+from tickloom.llm.workers import lean_memory
 
 _LATEST = np.iinfo(np.int64).max
 _NO_ANCHOR = 0
@@ -56,7 +58,7 @@ class Sharding:
     """
 
     block_bytes: int = 8 << 20
-    array_bytes: int = 1 << 20
+    array_bytes: int = 3 << 18
     crowd: int = 8
     multitude: int = 1 << 15
 
@@ -87,21 +89,26 @@ def remove_repeats(
 
     blocks = rows.withColumn("to", F.pmod(F.xxhash64(id, text), F.lit(parts)).cast("int"))
 
-    def dealt(parcels: DataFrame) -> GroupedData:
-        return numbered_groups(parcels, "to", parts)
+    def at_destination(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
+        return numbered_groups(parcels, "to", parts).applyInArrow(lambda arrived: _run(step, arrived), schema)
 
-    def back_at_blocks(parcels: DataFrame) -> PandasCogroupedOps:
-        return dealt(blocks).cogroup(dealt(parcels))
+    def back_at_blocks(parcels: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
+        both = numbered_groups(blocks, "to", parts).cogroup(numbered_groups(parcels, "to", parts))
+        return both.applyInArrow(lambda block, arrived: _run(step, block, arrived), schema)
 
-    census = dealt(blocks).applyInArrow(lambda block: search.report_anchors(block), _CENSUS)
-    homes = dealt(census).applyInArrow(lambda reports: search.choose_homes(reports), _HOMES)
-    stretches = back_at_blocks(homes).applyInArrow(lambda block, told: search.send_stretches(block, told), _STRETCHES)
-    spans = dealt(stretches).applyInArrow(lambda shard: search.search_shard(shard), _SPANS)
-    schema = StructType([*plain, *added])
-    cut = back_at_blocks(spans).applyInArrow(lambda block, found: search.cut_block(block, found), schema)
+    census = at_destination(blocks, search.report_anchors, _CENSUS)
+    homes = at_destination(census, search.choose_homes, _HOMES)
+    stretches = back_at_blocks(homes, search.send_stretches, _STRETCHES)
+    spans = at_destination(stretches, search.search_shard, _SPANS)
+    cut = back_at_blocks(spans, search.cut_block, StructType([*plain, *added]))
     return cut.toDF(*names, *added.names)
 
 
+def _run(step: Callable[..., pa.Table], *tables: pa.Table) -> pa.Table:
+    with lean_memory():
+        return step(*tables)
+
+
 @dataclass(frozen=True)
 class _Block:
     """A block's rows in an order that every pass and every retried task repeats, with their texts end to end."""

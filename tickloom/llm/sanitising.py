@@ -24,13 +24,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tickloom.llm.arrays import mix, slices
 from tickloom.llm.odd_sketches import shingle_sets
 from tickloom.llm.personal_data import Span, entity_name, find_identifiers
-from tickloom.llm.workers import text_udf
+from tickloom.llm.workers import map_texts, text_udf
 from tickloom.scratch import materialize
 from tickloom.settings import MAX_BROADCAST_ROWS
 
 TERM = "term"
 
 _WORD = re.compile(r"\w+")
+_HELD_TERMS = 500_000
 _WITNESS_WORDS = 5
 _WITNESS_DRAWS = mix(np.arange(3)) | 1
 
@@ -77,7 +78,7 @@ def disclosures(docs: DataFrame, policy: Policy = Policy(), text: str = "text")
     copies, so the words of a much-copied page reveal nothing.
     """
     texts = docs.select(docs[text].cast("string").alias("text"))
-    tallies = materialize(texts.mapInArrow(partial(_tally, policy=policy), from_arrow_schema(_TALLY)))
+    tallies = materialize(map_texts(texts, partial(_tally, policy=policy), from_arrow_schema(_TALLY)))
     total = tallies.where("entity IS NULL AND term IS NULL").agg(F.sum("documents")).first()[0] or 0
 
     sightings = tallies.select("entity", "term", F.posexplode("witness").alias("draw", "witness")).distinct()
@@ -134,8 +135,9 @@ def _with_own_terms(rows: DataFrame, revealing: DataFrame, policy: Policy) -> Da
 
 def _tally(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
     """Count the documents in all (no term) and by term, and list who saw each entity, alone (no term) and by term."""
+    documents = Counter()
     for batch in batches:
-        documents = Counter({None: len(batch)})
+        documents[None] += len(batch)
         for part in slices(batch["text"]):
             near = {}
             for row, text in enumerate(part.fill_null("").to_pylist()):
@@ -148,8 +150,15 @@ def _tally(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.Rec
             seen = {(*pair, witness, None) for pairs, witness in zip(near.values(), witnesses) for pair in pairs}
             if seen:
                 yield pa.record_batch(list(zip(*seen)), _TALLY)
-        nulls = [None] * len(documents)
-        yield pa.record_batch([nulls, list(documents), nulls, list(documents.values())], _TALLY)
+        if len(documents) > _HELD_TERMS:
+            yield _as_tally(documents)
+            documents.clear()
+    yield _as_tally(documents)
+
+
+def _as_tally(documents: Counter) -> pa.RecordBatch:
+    nulls = [None] * len(documents)
+    return pa.record_batch([nulls, list(documents), nulls, list(documents.values())], _TALLY)
 
 
 def _terms_near_entities(text: str, identifiers: list[Span], policy: Policy) -> set[tuple[str, str | None]]:

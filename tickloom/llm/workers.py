@@ -1,15 +1,54 @@
 """Getting texts and models to the Python workers."""
 
+import ctypes
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.llm.arrays import SLICE_BYTES, slices
 
+Batches = Iterator[pa.RecordBatch]
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size. Spark's default suits short rows; of texts, both sides hold several copies.
+
+    The setting has to outlast the call, as a plan runs later. It changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
+@contextmanager
+def lean_memory() -> Iterator[None]:
+    """In a worker, let Arrow and NumPy share one heap, and hand its free part back to the system afterwards.
+
+    A worker outlives its task, and would otherwise keep the peaks of two allocators for as long as it lives.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
+def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+
+    def lean_work(batches: Batches) -> Batches:
+        with lean_memory():
+            yield from work(batches)
+
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lean_work, schema)
+
 
 def text_udf(
     work: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
@@ -17,8 +56,10 @@ def text_udf(
     """A column function that hands ``work`` slices of a string or binary column, however large Spark's batches are."""
 
     def by_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(part) for part in slices(batch, slice_bytes)])
+        with lean_memory():
+            return pa.concat_arrays([work(part) for part in slices(batch, slice_bytes)])
 
+    _use_small_batches(SparkSession.active())
     return F.arrow_udf(by_slices, result_type)
 
 
