@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, odd_texts, prose
 from tests.support import assert_rows, frame, rows_of
 from tickloom.llm import queries
-from tickloom.llm.byte_bpe import SPLIT_PATTERN, StreamDecoder, decode_ids, encode_texts, read_ranks
+from tickloom.llm.byte_bpe import SPLIT_PATTERN, StreamDecoder, decode_ids, encode_and_decode, encode_texts, read_ranks
 from tickloom.llm.tables import vocabulary_path
 from tickloom.llm.transducer import MergeTransducer, pack_ids
 from tickloom.llm.utf8_stream import Utf8Stream
@@ -25,6 +25,13 @@ def ranks():
     return read_ranks(vocabulary_path(queries.BYTE_RANKS))
 
 
+@pytest.fixture(params=["in one step", "in two steps"])
+def there_and_back(request, ranks):
+    if request.param == "in one step":
+        return lambda docs: encode_and_decode(docs, ranks)
+    return lambda docs: decode_ids(encode_texts(docs, ranks), ranks)
+
+
 def _library_encoder(ranks):
     encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: pack_ids(encoding.encode_ordinary(text or ""))
@@ -60,12 +67,12 @@ def test_a_character_is_given_as_soon_as_its_last_token_arrives(ranks):
     assert list(chunks) == [*(standard.decode(bytes([byte])) for byte in data), ""]
 
 
-def test_odd_rows_agree_with_tiktoken_and_survive_a_round_trip(spark, ranks):
+def test_odd_rows_agree_with_tiktoken_and_survive_a_round_trip(spark, ranks, there_and_back):
     rng = random.Random(2)
     any_characters = "".join(chr(point) + rng.choice(["", " ", "s", "1", "."]) for point in range(0x3000))
     rows = [*enumerate(odd_texts()), (None, any_characters), (1, "twice"), (1, "twice")]
     expected = _library_encoder(ranks)
-    decoded = decode_ids(encode_texts(documents(spark, rows), ranks), ranks)
+    decoded = there_and_back(documents(spark, rows))
     assert_rows(decoded.select("doc_id", "ids", "decoded"), [(id, expected(text), text or "") for id, text in rows])
 
 
@@ -74,8 +81,13 @@ def test_absent_unknown_and_unfinished_ids(spark, ranks):
     assert_rows(decode_ids(ids, ranks).select("decoded"), [("",), ("�",), ("a�",)])
 
 
-def test_an_empty_table_has_no_tokens(spark, ranks):
-    assert_rows(decode_ids(encode_texts(documents(spark, []), ranks), ranks), [])
+def test_a_round_trip_encodes_each_text_once(spark, there_and_back, capsys):
+    there_and_back(documents(spark, [(1, "text")])).select("ids", "decoded").explain()
+    assert capsys.readouterr().out.count("(text#") == 1
+
+
+def test_an_empty_table_has_no_tokens(spark, there_and_back):
+    assert_rows(there_and_back(documents(spark, [])), [])
 
 
 def test_digests_of_the_sample_corpus(spark, data_root, ranks):

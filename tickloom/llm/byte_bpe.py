@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from tickloom.llm.arrays import flat_bytes
-from tickloom.llm.memo import Memo
+from tickloom.llm.memo import MEMO_SLICE_BYTES, WordMemo
 from tickloom.llm.transducer import MergeTransducer
 from tickloom.llm.utf8_stream import Utf8Stream
 from tickloom.llm.workers import share, text_udf
@@ -21,7 +21,6 @@ from tickloom.llm.workers import share, text_udf
 # The pieces that the public byte-level vocabularies encode separately: contractions, words, numbers, signs and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 300_000
 _IDS_AT_ONCE = 1 << 14
 
 
@@ -37,14 +36,14 @@ class _Encoder:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self._transducer = MergeTransducer(ranks)
         self._pattern = regex.compile(pattern)
-        self._encoded = Memo(self._encode_piece, _REMEMBERED_PIECES)
+        self._memo = WordMemo(self._encode_pieces)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return self._transducer.encode(piece.encode())
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        return [self._transducer.encode(piece.encode()) for piece in pieces]
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        pieces, encoded = self._pattern.findall, self._encoded.__getitem__
-        return pa.array([b"".join(map(encoded, pieces(text or ""))) for text in texts.to_pylist()], pa.binary())
+        pieces = [pa.array([self._pattern.findall(text or "")], pa.list_(pa.string())) for text in texts.to_pylist()]
+        return self._memo.encode(pa.concat_arrays(pieces))
 
 
 class StreamDecoder:
@@ -61,9 +60,12 @@ class StreamDecoder:
             yield stream.feed(flat_bytes(self._tokens.take(np.minimum(ids, len(self._tokens) - 1)))[0].tobytes())
         yield stream.finish()
 
-    def decode_packed(self, packed: bytes) -> str:
-        ids = np.frombuffer(packed, "<u4")
-        return "".join(self.decode(ids[at : at + _IDS_AT_ONCE] for at in range(0, len(ids), _IDS_AT_ONCE)))
+    def decode_column(self, packed_ids: pa.Array) -> pa.Array:
+        texts = []
+        for packed in packed_ids.to_pylist():
+            ids = np.frombuffer(packed or b"", "<u4")
+            texts.append("".join(self.decode(ids[at : at + _IDS_AT_ONCE] for at in range(0, len(ids), _IDS_AT_ONCE))))
+        return pa.array(texts, pa.string())
 
 
 def encode_texts(
@@ -75,14 +77,27 @@ def encode_texts(
     single endless word. Rows are encoded one by one, so repeated rows stay repeated.
     """
     shared = share(docs.sparkSession, _Encoder(ranks, pattern))
-    return docs.withColumn(ids, text_udf(lambda texts: shared.value.encode(texts), "binary")(docs[text].cast("string")))
+    encode = text_udf(lambda texts: shared.value.encode(texts), "binary", MEMO_SLICE_BYTES)
+    # Otherwise Spark copies the call into any Python function that takes the ids, and every text is encoded twice.
+    return docs.withColumn(ids, encode.asNondeterministic()(docs[text].cast("string")))
 
 
 def decode_ids(docs: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the ``text`` of each row's packed ``ids``. Null ids are an empty text, and ill-formed bytes U+FFFD."""
     shared = share(docs.sparkSession, StreamDecoder(ranks))
+    return docs.withColumn(text, text_udf(lambda packed: shared.value.decode_column(packed), "string")(docs[ids]))
 
-    def decode(column: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode_packed(packed or b"") for packed in column.to_pylist()], pa.string())
 
-    return docs.withColumn(text, text_udf(decode, "string")(docs[ids]))
+def encode_and_decode(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, text: str = "text"
+) -> DataFrame:
+    """Add ``ids`` as :func:`encode_texts` does and ``decoded`` as :func:`decode_ids` does, with one worker for both."""
+    shared = share(docs.sparkSession, (_Encoder(ranks, pattern), StreamDecoder(ranks)))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        encoder, decoder = shared.value
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode_column(ids)], ["ids", "decoded"])
+
+    both = text_udf(there_and_back, "ids binary, decoded string", MEMO_SLICE_BYTES)(docs[text].cast("string"))
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import personal_data, secret_scan
-from tickloom.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from tickloom.llm.byte_bpe import encode_and_decode, read_ranks
 from tickloom.llm.language import identify_language, train_language_model
 from tickloom.llm.main_text import extract_main_text
 from tickloom.llm.near_duplicates import near_duplicate_groups
@@ -54,7 +54,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of their ids and of the text that they decode to."""
     ranks = read_ranks(vocabulary_path(BYTE_RANKS))
-    decoded = decode_ids(encode_texts(load_corpus(spark, sf_dir, "documents"), ranks), ranks)
+    decoded = encode_and_decode(load_corpus(spark, sf_dir, "documents"), ranks)
     return decoded.select(
         "doc_id",
         F.expr("length(ids) div 4").alias("n_tokens"),

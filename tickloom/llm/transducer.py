@@ -11,8 +11,6 @@ import struct
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from tickloom.llm.memo import Memo
-
 # One way to read the bytes that are still pending: some whole tokens, then the beginning of another.
 Guess = tuple[tuple[int, ...], bytes]
 
@@ -36,7 +34,7 @@ class MergeTransducer:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._beginnings = {token[:length]: token[:length] for token in ranks for length in range(1, len(token))}
-        self._stays_apart = Memo(self._survives_merging, max_transitions // 2)
+        self._verdicts: dict[tuple[int, ...], bool] = {}
         self._max_transitions = max_transitions
         # A state is known by 256 times its number, so that adding a byte to it gives the key of a transition.
         self._guesses: list[tuple[Guess, ...]] = []
@@ -67,7 +65,7 @@ class MergeTransducer:
     def _determinise(self, state: int, byte: int) -> tuple[int, bytes]:
         guesses = self._guesses[state >> 8]
         if len(self._transitions) >= self._max_transitions:
-            for table in (self._guesses, self._states, self._final_output, self._transitions):
+            for table in (self._guesses, self._states, self._final_output, self._transitions, self._verdicts):
                 table.clear()
             self._state(_NOTHING_PENDING)
             state = self._state(guesses)
@@ -87,7 +85,7 @@ class MergeTransducer:
             if beginning in self._beginnings:
                 unfinished.append((tokens, self._beginnings[beginning]))
             rank = self._ranks.get(beginning)
-            if rank is not None and not finished and self._stays_apart[*tokens[-1:], rank]:
+            if rank is not None and not finished and self._may_follow((*tokens[-1:], rank)):
                 finished.append(((*tokens, rank), b""))
         return unfinished + finished
 
@@ -99,6 +97,11 @@ class MergeTransducer:
             self._final_output.append(pack_ids(guesses[-1][0]))
         return state
 
+    def _may_follow(self, ids: tuple[int, ...]) -> bool:
+        if ids not in self._verdicts:
+            self._verdicts[ids] = self._survives_merging(ids)
+        return self._verdicts[ids]
+
     def _survives_merging(self, ids: tuple[int, ...]) -> bool:
         """Whether merging the bytes of one or two tokens, lowest rank and then leftmost first, gives those tokens."""
         tokens = [self._tokens[rank] for rank in ids]
