@@ -73,7 +73,9 @@ def rows_scanned(spark: SparkSession) -> Iterator[SimpleNamespace]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    scanned.rows = sum(statuses.lastStageAttempt(stage).inputRecords() for stage in stages)
+    # Once Spark has many stages on record, it forgets the skipped ones first. They read nothing.
+    recorded = [stage for stage in stages if tracker.getStageInfo(stage)]
+    scanned.rows = sum(statuses.lastStageAttempt(stage).inputRecords() for stage in recorded)
 
 
 def midnight(day: str) -> str:
