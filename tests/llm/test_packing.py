@@ -64,10 +64,10 @@ def test_ties_and_repeated_rows_get_the_same_places_however_they_are_partitioned
     rows = [(rng.choice([None, 1, 2, number]), rng.choice([7, 7, 7, 64, rng.randint(1, 64)])) for number in range(900)]
     pieces = with_clashes(frame(spark, "doc_id bigint, tokens int", rows))
     pieces = pieces.withColumn("length", pieces["tokens"])
-    packed = pack_pieces(pieces, 64, lot_rows=50)
+    packed = pack_pieces(pieces, 64)
     assert Counter(rows_of(packed.select("doc_id", "length"))) == Counter(rows)
     assert _padding_share(packed, 64) < 0.05
-    assert_rows(pack_pieces(pieces.repartition(5), 64, lot_rows=50), rows_of(packed))
+    assert_rows(pack_pieces(pieces.repartition(5), 64), rows_of(packed))
 
 
 @pytest.mark.parametrize("length", [None, 0, 9])

@@ -16,11 +16,13 @@ from tokenizers import Tokenizer
 
 from tickloom.llm.cutting_stock import length_classes, plan_patterns
 from tickloom.llm.memo import MEMO_SLICE_BYTES, WordMemo
+from tickloom.llm.tables import shuffle_partitions
 from tickloom.llm.transducer import pack_ids
 from tickloom.llm.workers import share, text_udf
 from tickloom.scratch import materialize
 
 _WORDS_AT_ONCE = 64
+_MAX_LOT_ROWS = 50_000
 _SLOTS = ("class", "first_rank", "end_rank", "per_sequence", "first_sequence")
 
 
@@ -91,9 +93,7 @@ def cut_pieces(
     )
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = 4096, length: str = "length", max_classes: int = 256, lot_rows: int = 50_000
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 4096, length: str = "length", max_classes: int = 256) -> DataFrame:
     """Add each piece's ``sequence_id``, from 0, and its ``offset`` there. A sequence has no gaps.
 
     Only the histogram of the lengths is collected. The plan for it is broadcast, and each piece finds its slot by its
@@ -114,6 +114,7 @@ def pack_pieces(
     sizes = length_classes(histogram, max_classes)
     demand = np.diff(np.cumsum(histogram)[sizes], prepend=0)
     class_of = np.searchsorted(sizes, np.arange(capacity + 1))
+    lot_rows = min(_MAX_LOT_ROWS, histogram.sum() // shuffle_partitions(rows) + 1)
     lots = np.append(demand, 0)[class_of] // lot_rows + 1
     classes = spark.createDataFrame(pa.table({"length": np.arange(capacity + 1), "class": class_of, "lots": lots}))
     slots = spark.createDataFrame(_slot_table(plan_patterns(sizes, demand, capacity), len(sizes)))
