@@ -62,20 +62,48 @@ def stopping_at(table: str, commit: int, committed: bool = False) -> Iterator[No
 
 
 @contextmanager
-def rows_scanned(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Once the block has ended, ``rows`` tells how many rows its jobs read from files."""
-    context, group, scanned = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+def _stages_run(spark: SparkSession) -> Iterator[list]:
+    """Once the block has ended, the list holds Spark's record of each stage of its jobs."""
+    context, group, recorded = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield scanned
+        yield recorded
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     # Once Spark has many stages on record, it forgets the skipped ones first. They read nothing.
-    recorded = [stage for stage in stages if tracker.getStageInfo(stage)]
-    scanned.rows = sum(statuses.lastStageAttempt(stage).inputRecords() for stage in recorded)
+    recorded += [statuses.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Once the block has ended, ``rows`` tells how many rows its jobs read from files."""
+    scanned = SimpleNamespace()
+    with _stages_run(spark) as stages:
+        yield scanned
+    scanned.rows = sum(stage.inputRecords() for stage in stages)
+
+
+@contextmanager
+def busiest_task(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Once the block has ended, ``share`` tells the most that one task read of any shuffle of 1,000 rows or more.
+
+    Adaptive execution neither merges nor splits partitions meanwhile, so the share is the plan's own doing.
+    """
+    busiest, context = SimpleNamespace(), spark.sparkContext
+    unaided = {f"spark.sql.adaptive.{aid}.enabled": "false" for aid in ("coalescePartitions", "skewJoin")}
+    with configured(spark, unaided), _stages_run(spark) as stages:
+        yield busiest
+    statuses, top = context._jsc.sc().statusStore(), context._gateway.new_array(context._jvm.double, 1)
+    top[0] = 1.0
+    busiest.share = max(
+        statuses.taskSummary(stage.stageId(), stage.attemptId(), top).get().shuffleReadMetrics().readRecords().head()
+        / stage.shuffleReadRecords()
+        for stage in stages
+        if stage.shuffleReadRecords() >= 1000
+    )
 
 
 def midnight(day: str) -> str:

@@ -1,5 +1,7 @@
 """Joining a large, perhaps skewed table to one that has a single row per key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,27 @@ from tickloom.scratch import checkpoint
 from tickloom.settings import MAX_BROADCAST_ROWS
 
 
+def skew_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Join so that a heavy key's ``rows`` stay spread out: its row of the ``table`` is broadcast, the rest shuffled.
+
+    Adaptive execution cannot promise that. It leaves a skewed join whole when the step before or after it groups by
+    the same key. Both sides may be read twice, and ``rows`` are sampled first, or the table they are ``skewed_like``.
+    """
+    keys = list(keys)
+    heavy = HeavyKeys.find(rows if skewed_like is None else skewed_like, keys)
+    if heavy is None:
+        return rows.join(table, keys, how)
+    in_place = heavy.only(rows).join(F.broadcast(heavy.only(table)), keys, how)
+    return in_place.unionByName(heavy.without(rows).join(table, keys, how))
+
+
 class Lookup:
     """A narrow table with one row per key, computed once and counted.
 
-    If it is small (``settings.MAX_BROADCAST_ROWS``), it is broadcast. If not, only its rows for the other side's
-    heavy keys are, and the rest is joined by a shuffle. Either way a heavy key's rows stay spread out. Adaptive
-    execution cannot promise that, as it leaves a skewed join whole when the next step groups by the same key.
+    If it is small (``settings.MAX_BROADCAST_ROWS``), it is broadcast. If not, it is joined by :func:`skew_join`.
+    Either way a heavy key's rows stay spread out.
     """
 
     def __init__(self, table: DataFrame, *keys: str):
@@ -25,8 +42,4 @@ class Lookup:
         """Join ``rows`` as the left side. If they are costly to compute, name a table they are ``skewed_like``."""
         if self._is_small:
             return rows.join(F.broadcast(self.table), self._keys, how)
-        heavy = HeavyKeys.find(rows if skewed_like is None else skewed_like, self._keys)
-        if heavy is None:
-            return rows.join(self.table, self._keys, how)
-        in_place = heavy.only(rows).join(F.broadcast(heavy.only(self.table)), self._keys, how)
-        return in_place.unionByName(heavy.without(rows).join(self.table, self._keys, how))
+        return skew_join(rows, self.table, self._keys, how, skewed_like)
