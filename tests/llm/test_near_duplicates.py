@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import documents, edited, odd_texts, prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, busiest_task, rows_of
 from tickloom.llm import linking, queries
 from tickloom.llm.linking import Tiling
 from tickloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -63,6 +63,25 @@ def test_documents_that_share_only_a_footer_do_not_all_meet(spark, own_words):
     assert meetings and all(cells.where("leads").select("node").distinct().count() <= 6 for cells in meetings)
 
 
+def test_small_clusters_that_share_a_footer_do_not_all_meet(spark):
+    footer = _numbered("footer", 0, 104)
+    rows = [(id, f"copy{id} {_numbered(f'own{id // 3}_', 0, 100)} {footer}") for id in range(2100)]
+    with mock.patch.object(linking, "_connect", wraps=linking._connect) as connect:
+        groups = near_duplicate_groups(documents(spark, rows), tiling=Tiling(members=16))
+    assert_rows(groups.select("doc_id", "component_id"), [(id, id - id % 3) for id, _ in rows])
+    meetings = [call.args[0] for call in connect.call_args_list if call.kwargs["across"]]
+    assert [cells.count() for cells in meetings] == [0]
+
+
+def test_no_task_gets_a_whole_group_of_copies(spark, large_data_plans):
+    rows = [(id, _numbered("exact", 0, 60)) for id in range(2000)]
+    rows += [(id, f"copy{id} {_numbered('near', 0, 60)}") for id in range(2000, 4000)]
+    with busiest_task(spark) as busiest:
+        groups = near_duplicate_groups(documents(spark, rows), tiling=Tiling(members=32))
+        assert_rows(groups.groupBy("component_id").count(), [(0, 2000), (2000, 2000)])
+    assert busiest.share < 0.35
+
+
 def test_groups_of_the_sample_corpus(spark, data_root):
     rows = rows_of(pq.read_table(data_root / "sf0.001/documents.parquet", columns=["doc_id", "text"]))
     assert_rows(queries.near_duplicates(spark, str(data_root / "sf0.001")), _by_all_pairs(rows))

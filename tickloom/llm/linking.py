@@ -8,7 +8,8 @@ comes out as one component in linear time. Members that end up outside a group's
 alone then meet all other tiles, which makes the result exact.
 
 A group of unlike members, such as pages with one footer, would be all strays, and that meeting would be quadratic.
-So where the strays fill more than a tile, the members are first screened by a lossless test of linear cost.
+So where the strays fill more than a tile, the members are first screened by a lossless test of linear cost. It looks
+only for links between *families*, the components that the tiles of all groups have found by then.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,13 +24,15 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import run_starts, runs
 from tickloom.llm.tables import shuffle_partitions
 from tickloom.llm.workers import map_texts
-from tickloom.operators.components import unite
+from tickloom.operators.components import component_roots, unite
+from tickloom.operators.lookup import skew_join
 from tickloom.scratch import materialize
 
 # Given some members' rows, a function that tells which pairs of row numbers are linked.
 PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
-# Given some nodes, those that may be linked with another of them. ``is_pivot`` holds for at least one end of each link.
+# Given some nodes with their ``family``, those that may be linked with one of them from another family.
+# ``is_pivot`` holds for at least one end of each such link.
 Screen = Callable[[DataFrame], DataFrame]
 
 # A group has one guide for certain, and further ones that take about this share of a tile.
@@ -57,7 +60,7 @@ def spanning_links(
     count = F.count("*")
     tiles = F.ceil(F.least(count, F.greatest(count / tiling.members, F.sum("size") / tiling.bytes)))
     groups = members.groupBy("group").agg(count.alias("count"), tiles.alias("tiles"), F.min("node").alias("first"))
-    grouped = members.drop("size").join(groups.where("count > 1"), "group")
+    grouped = _with_group(members.drop("size"), groups.where("count > 1"))
 
     more_guides = F.floor(_GUIDE_SHARE * F.col("count") / F.col("tiles"))
     is_guide = (F.col("node") == F.col("first")) | (_draw("guide", "count") < more_guides)
@@ -69,11 +72,15 @@ def spanning_links(
     links = within.select("node", "root")
     split = within.where("tiles > 1")
     if not split.isEmpty():
-        meetings = _meetings(_choose_visitors(split, screen), payloads)
+        meetings = _meetings(_choose_visitors(split, links, screen), payloads)
         links = links.union(_connect(meetings, test, across=True).select("node", "root"))
     return links.where("node != root").distinct()
 
 
+def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return skew_join(members, groups, ["group"])
+
+
 def _draw(purpose: str, choices: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), "group", "node"), F.col(choices))
 
@@ -82,14 +89,14 @@ def _all_of(choices: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(choices) - 1)
 
 
-def _choose_visitors(split: DataFrame, screen: Screen) -> DataFrame:
+def _choose_visitors(split: DataFrame, known_links: DataFrame, screen: Screen) -> DataFrame:
     """The members of the groups that have strays, and who ``visits`` all tiles. Each missing link has a visitor."""
     members = split.where(F.col("tile") == _draw("tile", "tiles"))
     components = members.groupBy("group", "root").count()
     largest = F.max(F.struct("count", "root"))
     groups = components.groupBy("group").agg(largest.alias("main"), F.sum("count").alias("count"))
     strays = F.col("count") - F.col("main.count")
-    marked = members.join(groups.where(strays > 0), "group").select(
+    marked = _with_group(members, groups.where(strays > 0)).select(
         *members.columns,
         "count",
         (F.col("root") != F.col("main.root")).alias("visits"),
@@ -99,9 +106,11 @@ def _choose_visitors(split: DataFrame, screen: Screen) -> DataFrame:
     mixed = marked.where("is_mixed")
     if mixed.isEmpty():
         return marked
-    screened = materialize(mixed.join(screen(mixed.select("node").distinct()), "node"))
+    rooted = mixed.select("node").distinct().join(component_roots(known_links.where("node != root")), "node", "left")
+    families = rooted.select("node", F.coalesce("root", "node").alias("family"))
+    screened = materialize(mixed.join(screen(families), "node"))
     fewer = screened.groupBy("group").agg((F.count_if("is_pivot") < F.count_if("visits")).alias("pivots_are_fewer"))
-    chosen = screened.join(fewer, "group").withColumn("visits", F.expr("if(pivots_are_fewer, is_pivot, visits)"))
+    chosen = _with_group(screened, fewer).withColumn("visits", F.expr("if(pivots_are_fewer, is_pivot, visits)"))
     return marked.where("NOT is_mixed").union(chosen.select(*marked.columns))
 
 
@@ -116,7 +125,7 @@ def _meetings(members: DataFrame, payloads: DataFrame) -> DataFrame:
     hosting = F.transform(_all_of("parties"), lambda party: place(party, F.col("tile"), False))
     visiting = F.transform(_all_of("tiles"), lambda tile: place(_draw("party", "parties"), tile, True))
     places = F.when(F.col("visits"), F.concat(hosting, visiting)).otherwise(hosting)
-    return members.join(visited, "group").join(payloads, "node").select("*", F.inline(places))
+    return _with_group(members, visited).join(payloads, "node").select("*", F.inline(places))
 
 
 def _connect(cells: DataFrame, test: PairTest, across: bool) -> DataFrame:

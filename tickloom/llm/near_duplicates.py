@@ -19,7 +19,7 @@ from tickloom.llm.linking import Tiling, spanning_links
 from tickloom.llm.odd_sketches import SIGNATURE, Similarity, shingle_sets
 from tickloom.llm.workers import text_udf
 from tickloom.operators.components import component_roots
-from tickloom.operators.lookup import Lookup
+from tickloom.operators.lookup import Lookup, skew_join
 from tickloom.scratch import materialize
 
 
@@ -46,10 +46,12 @@ def near_duplicate_groups(
     first = F.min(F.struct("id", "node", "size", "n_shingles", "sketch", "buckets")).alias("first")
     sets = materialize(linkable.groupBy("set_digest").agg(first).select("set_digest", "first.*"))
 
-    equal = linkable.join(sets.select("set_digest", F.col("id").alias("other")), "set_digest").select("id", "other")
-    ids = sets.select("node", "id")
-    alike = _confirmed_links(sets, texts, similarity, tiling).join(ids, "node").join(ids.toDF("root", "other"), "root")
-    roots = component_roots(equal.union(alike.select("id", "other")).where("id != other")).toDF("id", "root")
+    representatives, ids = sets.select("set_digest", F.col("id").alias("other")), sets.select("node", "id")
+    equal = skew_join(linkable.select("set_digest", "id"), representatives, ["set_digest"])
+    confirmed = materialize(_confirmed_links(sets, texts, similarity, tiling).join(ids, "node"))
+    alike = skew_join(confirmed, ids.toDF("root", "other"), ["root"])
+    links = equal.select("id", "other").union(alike.select("id", "other"))
+    roots = component_roots(links.where("id != other")).toDF("id", "root")
     return signed.join(roots, "id", "left").select(
         F.col("id").alias(id),
         "n_shingles",
@@ -82,7 +84,7 @@ def _confirmed_links(sets: DataFrame, texts: DataFrame, similarity: Similarity,
     sketches = sets.select("node", "n_shingles", "sketch")
 
     def with_texts(nodes: Lookup) -> DataFrame:
-        wanted = nodes.join(texts.select(_node().alias("node"), "text"), "left_semi", skewed_like=sets)
+        wanted = nodes.join(texts.select(_node().alias("node"), "text"), skewed_like=sets)
         return materialize(wanted.dropDuplicates(["node"]).join(sketches, "node"))
 
     def screen(nodes: DataFrame) -> DataFrame:
@@ -94,26 +96,28 @@ def _confirmed_links(sets: DataFrame, texts: DataFrame, similarity: Similarity,
     centres = near.select(F.col("root").alias("node"), "root").distinct()
     neighbours = Lookup(near.union(centres).toDF("node", "group"), "node")
     members = neighbours.table.join(sets.select("node", "size"), "node")
-    return spanning_links(members, with_texts(neighbours), partial(_set_test, similarity), screen, tiling)
+    return spanning_links(members, with_texts(neighbours).drop("group"), partial(_set_test, similarity), screen, tiling)
 
 
 def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rule out links among ``docs`` by the shingles that only one of them has, which no intersection can hold.
+    """Rule out links between the families of ``docs``. Only shingles that several families have can make one.
 
-    A set can be linked only if the rest of it reaches the threshold. The smaller set of a link has at most as many
-    shingles outside the intersection as the other, so it must reach it even with its own counted twice: it is a pivot.
+    A set can be linked only if those alone reach the threshold. The smaller set of a link has at most as many shingles
+    outside the intersection as the other, so it must reach it even with the rest counted twice: it is a pivot.
     """
 
     def shingles(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, similarity.shingle_words)
         return pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))
 
-    held = docs.select("node", F.explode_outer(text_udf(shingles, "array<bigint>")("text")).alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-    unshared = holders.where("holders = 1").groupBy("node").count()
-    size, own = F.col("n_shingles"), F.zeroifnull("count")
-    prospects = docs.join(unshared, "node", "left").where(similarity.is_reached(size - own, size))
-    return prospects.select("node", similarity.is_reached(size - own, size + own).alias("is_pivot"))
+    shingle = F.explode_outer(text_udf(shingles, "array<bigint>")("text")).alias("shingle")
+    held = docs.select("node", "family", "n_shingles", shingle)
+    holders = held.groupBy("shingle").agg((F.min("family") < F.max("family")).alias("is_common"))
+    common = Lookup(holders.where("is_common").select("shingle"), "shingle")
+    counted = common.join(held.drop("family"), "left_semi").groupBy("node", "n_shingles").count()
+    size, shared = F.col("n_shingles"), F.col("count")
+    prospects = counted.where(similarity.is_reached(shared, size))
+    return prospects.select("node", similarity.is_reached(shared, 2 * size - shared).alias("is_pivot"))
 
 
 def _sketch_test(similarity: Similarity, rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
