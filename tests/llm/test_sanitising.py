@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, edited, odd_texts, prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, busiest_task, rows_of
 from tickloom.llm import queries
 from tickloom.llm.personal_data import find_identifiers
 from tickloom.llm.sanitising import Policy, disclosures, sanitise
@@ -74,6 +74,14 @@ def test_revealing_terms_are_generalised_or_removed_even_without_their_entity(sp
     assert changed[8] == ("the [TERM] of north", spans)
 
 
+def test_no_task_gets_all_copies_of_a_text_or_all_uses_of_a_word(spark, large_data_plans):
+    rows = [*_corpus(), *((id, "the") for id in range(1000, 31_000))]
+    with busiest_task(spark) as busiest:
+        changed = sanitise(documents(spark, rows)).where("sanitised != text")
+        assert_rows(changed.select("doc_id"), zip(range(9)))
+    assert busiest.share < 0.35
+
+
 def test_copies_are_no_evidence(spark):
     rng = random.Random(2)
     page = f"{prose(rng, 150)} zq@mail.example {prose(rng, 150)}"

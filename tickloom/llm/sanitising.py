@@ -25,6 +25,7 @@ from tickloom.llm.arrays import mix, slices
 from tickloom.llm.odd_sketches import shingle_sets
 from tickloom.llm.personal_data import Span, entity_name, find_identifiers
 from tickloom.llm.workers import map_texts, text_udf
+from tickloom.operators.lookup import skew_join
 from tickloom.scratch import materialize
 from tickloom.settings import MAX_BROADCAST_ROWS
 
@@ -128,9 +129,10 @@ def _with_own_terms(rows: DataFrame, revealing: DataFrame, policy: Policy) -> Da
         return pa.array(terms, pa.list_(pa.string()))
 
     keyed = rows.withColumn("digest", F.md5("text"))
-    held = keyed.select("digest", F.explode_outer(text_udf(terms_of, "array<string>")("text")).alias("term"))
-    found = held.join(revealing, "term").groupBy("digest").agg(F.collect_set("term").alias("terms"))
-    return keyed.join(found, "digest", "left")
+    vocabularies = materialize(keyed.select("digest", text_udf(terms_of, "array<string>")("text").alias("terms")))
+    held = skew_join(vocabularies.select("digest", F.explode("terms").alias("term")), revealing, ["term"])
+    found = materialize(held.groupBy("digest").agg(F.collect_set("term").alias("terms")))
+    return skew_join(keyed, found, ["digest"], "left", skewed_like=vocabularies)
 
 
 def _tally(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
