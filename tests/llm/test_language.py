@@ -1,4 +1,5 @@
 import random
+from base64 import b64encode
 from collections import Counter, defaultdict
 from math import log2
 
@@ -73,6 +74,24 @@ def test_ties_go_to_the_first_language_and_are_not_kept(spark):
     assert_rows(keep_identified(docs, model), [])
 
 
+def test_noise_and_languages_never_learned_are_not_kept(spark):
+    rng, model = random.Random(5), _train(spark, TRAINING)
+    # The noise is made up for this test.
+    strange = ["Это совсем другой язык. " * 9, "これは別の言語です。" * 9, b64encode(rng.randbytes(300)).decode()]
+    docs = documents(spark, enumerate([prose(rng, 40, NORTH), f"{prose(rng, 40, SOUTH)} 東京", *strange]))
+    assert_rows(identify_language(docs, model).where("score < 0.5"), [])
+    assert_rows(keep_identified(docs, model).select("doc_id"), [(0,), (1,)])
+    rates = identify_language(documents(spark, [(1, "skrø"), (2, None)]), model).select("doc_id", "bits_per_byte")
+    assert_rows(rates, [(1, _code_length(TRAINING[0][1], "skrø", 3) / 5), (2, None)])
+
+
+def test_any_number_of_labels_share_one_bound(spark):
+    rows = [(f"label{number}", "skrø " * 50 + TRAINING[1][1]) for number in range(40)]
+    model = _train(spark, rows, model_grams=1000)
+    assert list(model.trees) == sorted(label for label, _ in rows)
+    assert sum(len(tree._levels[-1].paths) for tree in model.trees.values()) <= 1000
+
+
 def test_a_bounded_model_keeps_the_frequent_grams(spark):
     rows = [("north", "skrø " * 50 + TRAINING[1][1])]
     bits = _train(spark, rows, max_grams=30).code_lengths(pa.array(["skrø " * 20, TRAINING[1][1]]))

@@ -3,6 +3,9 @@
 Each language has a tree of byte contexts with the counts of what followed them. A text belongs to the language whose
 tree would compress it best. A byte is predicted from the longest context known, escaping to shorter ones by method
 C, with exclusions. The counts are frozen after training, so a text's code length depends on no other text.
+
+Some tree is always the best, also for noise or a language that was never learned. Such a text shows in that even the
+best tree would make it longer than it is.
 """
 
 from collections.abc import Iterator
@@ -26,6 +29,9 @@ _START = 0xFF
 _PIECE_BYTES = 1 << 20
 _MAX_ORDER = 6
 _HELD_COUNTS = 500_000
+_UNCOMPRESSED_BITS = 8.0
+
+_PREDICTION = {"lang_pred": "string", "score": "double", "bits_per_byte": "double"}
 
 
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -114,33 +120,44 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        rates = np.full(len(texts), np.nan)
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
         if self.trees and has_letter.any():
             bits = self.code_lengths(texts)[has_letter]
             names[has_letter] = np.array(list(self.trees), object)[bits.argmin(axis=1)]
             scores[has_letter] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+            rates[has_letter] = bits.min(axis=1) / pc.binary_length(texts).filter(has_letter).to_numpy()
+        columns = [pa.array(names, pa.string()), scores, pa.array(rates, mask=np.isnan(rates))]
+        return pa.StructArray.from_arrays(columns, list(_PREDICTION))
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 3, max_grams: int = 100_000, text: str = "text", label: str = "lang"
+    docs: DataFrame,
+    order: int = 3,
+    max_grams: int = 100_000,
+    model_grams: int = 4_000_000,
+    text: str = "text",
+    label: str = "lang",
 ) -> LanguageModel:
     """Count the grams of all labelled texts. Rows with a null label or an empty text teach nothing.
 
-    ``order`` is the longest context in bytes. Each language keeps its ``max_grams`` most frequent grams, which bounds
-    the model that is collected and broadcast whatever the size of the corpus. Repeated rows count each time.
+    ``order`` is the longest context in bytes. Each language keeps its most frequent grams: at most ``max_grams``, and
+    at most an even share of ``model_grams``. That bounds the model that is collected and broadcast, whatever the size
+    of the corpus and the number of labels. Repeated rows count each time.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be from 1 to {_MAX_ORDER}")
     labelled = docs.select(docs[label].cast("string").alias("lang"), docs[text].cast("string").alias("text")).dropna()
     counts = map_texts(labelled, partial(_count_grams, order=order), "lang string, gram bigint, count bigint")
     counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    table = _most_frequent(counts, max_grams).toArrow()
-    trees = {}
-    for name in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.field("lang") == name)
-        trees[name] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModel(order, trees)
+    even_share = model_grams // max(1, counts.select("lang").distinct().count())
+    table = _most_frequent(counts, min(max_grams, even_share)).toArrow()
+    languages = table.group_by("lang", use_threads=False).aggregate([("gram", "list"), ("count", "list")])
+    trees = {
+        name.as_py(): ContextTree(grams.values.to_numpy(), tallies.values.to_numpy(), order)
+        for name, grams, tallies in zip(languages["lang"], languages["gram_list"], languages["count_list"])
+    }
+    return LanguageModel(order, dict(sorted(trees.items())))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -176,18 +193,29 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its ``score``, the language's probability if all were equally likely beforehand.
+    """Add ``lang_pred``, its ``score`` and the ``bits_per_byte`` that the text takes in that language.
 
-    Each row is judged by its whole text alone. Ties go to the first language in alphabetical order. The answer is
-    ``und`` with a score of 0 for a null text, for one without a letter, and under a model that has learned nothing.
+    The score is the language's probability if all were equally likely beforehand. Each row is judged by its whole text
+    alone. Ties go to the first language in alphabetical order. The answer is ``und``, with a score of 0 and null bits,
+    for a null text, for one without a letter, and under a model that has learned nothing.
     """
-    shared = share(docs.sparkSession, model)
-    predict = text_udf(lambda texts: shared.value.predict(texts), "lang_pred string, score double", 4 * _PIECE_BYTES)
+    shared, schema = share(docs.sparkSession, model), ", ".join(map(" ".join, _PREDICTION.items()))
+    predict = text_udf(lambda texts: shared.value.predict(texts), schema, 4 * _PIECE_BYTES)
     prediction = predict(docs[text].cast("string"))
-    return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
+    return docs.withColumns({name: prediction[name] for name in _PREDICTION})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text") -> DataFrame:
-    """The rows, unchanged, whose language is determined with at least ``min_score``."""
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    max_bits_per_byte: float = _UNCOMPRESSED_BITS,
+    text: str = "text",
+) -> DataFrame:
+    """The rows, unchanged, that one language explains both better than the others and well enough.
+
+    A row exactly at ``min_score`` or ``max_bits_per_byte`` stays, and one whose language is undetermined goes.
+    """
     judged = identify_language(docs.select(docs[text].alias("text"), F.struct("*").alias("row")), model)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    is_explained = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
+    return judged.where((F.col("lang_pred") != UNDETERMINED) & is_explained).select("row.*")
