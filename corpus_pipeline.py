@@ -19,8 +19,8 @@ from tickloom.scratch import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that belong clearly to none.
 
-    Null and empty texts go, and so do texts without a letter. A null label is no reason to go, but without any
-    labels no language is known and nothing stays.
+    Null and empty texts go, and so do texts without a letter and those that no learned language can compress. A null
+    label is no reason to go, but without any labels no language is known and nothing stays.
     """
     return keep_identified(docs, train_language_model(docs))
 
