@@ -85,6 +85,12 @@ def test_noise_and_languages_never_learned_are_not_kept(spark):
     assert_rows(rates, [(1, _code_length(TRAINING[0][1], "skrø", 3) / 5), (2, None)])
 
 
+def test_a_barely_trained_language_takes_nothing_for_noise(spark):
+    model, docs = _train(spark, [("north", "ABC DEF")]), documents(spark, [(1, TRAINING[0][1])])
+    assert_rows(identify_language(docs, model).select(F.col("bits_per_byte") > 8), [(True,)])
+    assert_rows(keep_identified(docs, model).select("doc_id"), [(1,)])
+
+
 def test_any_number_of_labels_share_one_bound(spark):
     rows = [(f"label{number}", "skrø " * 50 + TRAINING[1][1]) for number in range(40)]
     model = _train(spark, rows, model_grams=1000)

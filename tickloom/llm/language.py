@@ -30,6 +30,7 @@ _PIECE_BYTES = 1 << 20
 _MAX_ORDER = 6
 _HELD_COUNTS = 500_000
 _UNCOMPRESSED_BITS = 8.0
+_MOSTLY_SEEN_ONCE = 0.75
 
 _PREDICTION = {"lang_pred": "string", "score": "double", "bits_per_byte": "double"}
 
@@ -83,6 +84,11 @@ class ContextTree:
         for depth in range(order + 1):
             self._levels.append(_Level(_path(grams, order, depth), counts, self._levels[-1] if depth else None))
 
+    @property
+    def is_barely_trained(self) -> bool:
+        """Whether most grams were seen only once, so that more text of the same language would look like noise too."""
+        return bool(np.mean(self._levels[-1].counts == 1) > _MOSTLY_SEEN_ONCE)
+
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The code length of each gram's last byte, given the others."""
         probability, excluded = np.ones(len(grams)), np.zeros(len(grams))
@@ -214,8 +220,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, that one language explains both better than the others and well enough.
 
-    A row exactly at ``min_score`` or ``max_bits_per_byte`` stays, and one whose language is undetermined goes.
+    A row exactly at ``min_score`` or ``max_bits_per_byte`` stays, and one whose language is undetermined goes. A barely
+    trained language compresses nothing, so its rows are judged by their score alone.
     """
     judged = identify_language(docs.select(docs[text].alias("text"), F.struct("*").alias("row")), model)
-    is_explained = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
+    barely_trained = [name for name, tree in model.trees.items() if tree.is_barely_trained]
+    is_familiar = (F.col("bits_per_byte") <= max_bits_per_byte) | F.col("lang_pred").isin(barely_trained)
+    is_explained = (F.col("score") >= min_score) & is_familiar
     return judged.where((F.col("lang_pred") != UNDETERMINED) & is_explained).select("row.*")
