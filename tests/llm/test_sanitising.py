@@ -6,6 +6,7 @@ from hashlib import sha256
 from math import log2
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -89,9 +90,29 @@ def test_copies_are_no_evidence(spark):
     assert_rows(sanitise(documents(spark, enumerate(texts))).selectExpr("explode(spans.kind)").distinct(), [("email",)])
 
 
+@pytest.mark.parametrize(("original", "changes"), [(0, 0), (0, 1), (8, 0)], ids=["exact", "near", "no entity"])
+def test_copying_a_document_changes_no_span(spark, original, changes):
+    rng, rows = random.Random(3), _corpus()
+    copies = [(id, edited(rng, rows[original][1], changes)) for id in range(1000, 2000)]
+    alone = dict(rows_of(sanitise(documents(spark, rows)).select("doc_id", "spans")))
+    copied = dict(rows_of(sanitise(documents(spark, rows + copies)).select("doc_id", "spans")))
+    assert [span["kind"] for span in alone[0]] == ["email", "term", "term"]
+    assert {id: copied[id] for id in alone} == alone
+    assert all(any(span["kind"] == "term" for span in copied[id]) for id, _ in copies)
+
+
+def test_a_group_of_near_copies_holds_what_any_member_holds(spark):
+    rng = random.Random(4)
+    pages = [prose(rng, 100) for _ in range(24)]
+    texts = pages + [f"{page} {end}" for page in pages[:3] for end in ("one", "two Zebulon", "Zebulon zq@mail.example")]
+    found = disclosures(documents(spark, enumerate(texts))).where("term = 'zebulon'")
+    assert_rows(found, [("email:zq@mail.example", "zebulon", 3, log2(24 / 3), 1.0)])
+
+
 def test_named_terms_are_protected_with_whatever_implies_them(spark):
     texts = [f"case {number} has dragonpox, takes scalezol" for number in range(4)] + ["SCALEZOL! +1 555 010 1.2.3.4"]
     texts += [f"case {number % 4} has rest, takes tea" for number in range(200)]
+    texts += [f"note {number}" for number in range(196)]
     cleaned = sanitise(documents(spark, enumerate(texts)), Policy(protected={"dragonpox"})).where("doc_id IN (3, 4, 5)")
     expected = ["case 3 has [TERM], takes [TERM]", "[TERM]! [PHONE]", "case 0 has rest, takes tea"]
     assert_rows(cleaned.select("sanitised"), zip(expected))

@@ -15,17 +15,15 @@ from collections.abc import Callable, Iterator, Mapping, Set
 from dataclasses import dataclass, field
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickloom.llm.arrays import mix, slices
-from tickloom.llm.odd_sketches import shingle_sets
+from tickloom.llm.near_duplicates import near_duplicate_groups
 from tickloom.llm.personal_data import Span, entity_name, find_identifiers
 from tickloom.llm.workers import map_texts, text_udf
-from tickloom.operators.lookup import skew_join
+from tickloom.operators.lookup import Lookup, skew_join
 from tickloom.scratch import materialize
 from tickloom.settings import MAX_BROADCAST_ROWS
 
@@ -33,12 +31,9 @@ TERM = "term"
 
 _WORD = re.compile(r"\w+")
 _HELD_TERMS = 500_000
-_WITNESS_WORDS = 5
-_WITNESS_DRAWS = mix(np.arange(3)) | 1
+_HELD_SIGHTINGS = 100_000
 
-_TALLY = pa.schema(
-    {"entity": pa.string(), "term": pa.string(), "witness": pa.list_(pa.int32()), "documents": pa.int64()}
-)
+_TALLY = pa.schema({"entity": pa.string(), "term": pa.string(), "group": pa.int64(), "documents": pa.int64()})
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _SANITISED = "spans array<struct<kind: string, start: bigint, end: bigint>>, sanitised string"
 
@@ -74,20 +69,18 @@ class Policy:
 def disclosures(docs: DataFrame, policy: Policy = Policy(), text: str = "text") -> DataFrame:
     """Each ``entity`` and ``term`` that enough ``witnesses`` hold together, their ``pmi`` in bits, and ``disclosure``.
 
-    Copies are no evidence. Documents with the same least shingle hash, as copies and most near copies have, are one
-    witness, and of three such hashes the one that gives fewest witnesses counts. A term's own frequency counts all
-    copies, so the words of a much-copied page reveal nothing.
+    Copies are no evidence, for a link or against it. In every count, a group of exact or near copies is one document,
+    which holds whatever any of its members holds.
     """
-    texts = docs.select(docs[text].cast("string").alias("text"))
+    texts = _grouped_texts(docs.select(F.coalesce(docs[text].cast("string"), F.lit("")).alias("text")))
     tallies = materialize(map_texts(texts, partial(_tally, policy=policy), from_arrow_schema(_TALLY)))
-    total = tallies.where("entity IS NULL AND term IS NULL").agg(F.sum("documents")).first()[0] or 0
+    counted = tallies.where("group IS NULL").union(tallies.where("group IS NOT NULL").distinct())
+    total = counted.where("entity IS NULL AND term IS NULL").agg(F.sum("documents")).first()[0] or 0
 
-    sightings = tallies.select("entity", "term", F.posexplode("witness").alias("draw", "witness")).distinct()
-    by_draw = [F.count_if(F.col("draw") == draw) for draw in range(len(_WITNESS_DRAWS))]
-    attested = sightings.groupBy("entity", "term").agg(F.least(*by_draw).alias("witnesses"))
+    attested = counted.where("entity IS NOT NULL").groupBy("entity", "term").agg(F.sum("documents").alias("witnesses"))
     attested = attested.where(F.col("witnesses") >= policy.min_witnesses)
     entities = attested.where("term IS NULL").select("entity", F.col("witnesses").alias("with_entity"))
-    terms = tallies.where("entity IS NULL").groupBy("term").agg(F.sum("documents").alias("with_term"))
+    terms = counted.where("entity IS NULL").groupBy("term").agg(F.sum("documents").alias("with_term"))
 
     information = F.log2(total / F.col("with_entity"))
     pmi = information + F.log2(F.col("witnesses") / F.col("with_term"))
@@ -135,27 +128,42 @@ def _with_own_terms(rows: DataFrame, revealing: DataFrame, policy: Policy) -> Da
     return skew_join(keyed, found, ["digest"], "left", skewed_like=vocabularies)
 
 
+def _grouped_texts(texts: DataFrame) -> DataFrame:
+    """Each distinct ``text`` once, with its ``group`` of near copies, which is null if it has none."""
+    keyed = texts.select(F.xxhash64("text").alias("id"), "text")
+    repeated = Lookup(keyed.groupBy("id").count().where("count > 1").select("id"), "id")
+    distinct = repeated.join(keyed, "left_anti").union(materialize(repeated.join(keyed, "left_semi").distinct()))
+
+    linked = near_duplicate_groups(distinct, id="id").where("NOT kept").withColumnRenamed("component_id", "group")
+    members = Lookup(linked.select(F.explode(F.array("id", "group")).alias("id"), "group").distinct(), "id")
+    return members.join(distinct, "left").select("text", "group")
+
+
 def _tally(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
-    """Count the documents in all (no term) and by term, and list who saw each entity, alone (no term) and by term."""
-    documents = Counter()
+    """Count the documents in all (no term) and by term, and likewise those that hold each entity.
+
+    A group's members may lie in other tasks too, so what they hold is listed under the group, to be counted once later.
+    """
+    documents, sightings = Counter(), Counter()
     for batch in batches:
-        documents[None] += len(batch)
-        for part in slices(batch["text"]):
-            near = {}
-            for row, text in enumerate(part.fill_null("").to_pylist()):
-                terms, spans = policy.terms(_WORD.findall(text)), find_identifiers(text)
+        for text, group in zip(batch["text"].to_pylist(), batch["group"].to_pylist()):
+            terms, spans = {None, *policy.terms(_WORD.findall(text))}, find_identifiers(text)
+            has_entity = spans or not terms.isdisjoint(policy.protected)
+            pairs = _terms_near_entities(text, spans, policy) if has_entity else set()
+            if group is None:
                 documents.update(terms)
-                if spans or not terms.isdisjoint(policy.protected):
-                    near[row] = _terms_near_entities(text, spans, policy)
-            shingles = shingle_sets(part.take(pa.array(near, pa.int64())), _WITNESS_WORDS)
-            witnesses = [tuple((np.outer(own, _WITNESS_DRAWS).min(axis=0) >> 33).tolist()) for own in shingles]
-            seen = {(*pair, witness, None) for pairs, witness in zip(near.values(), witnesses) for pair in pairs}
-            if seen:
-                yield pa.record_batch(list(zip(*seen)), _TALLY)
+            else:
+                pairs.update((None, term) for term in terms)
+            sightings.update((*pair, group) for pair in pairs)
+            if len(sightings) > _HELD_SIGHTINGS:
+                yield _sightings_as_tally(sightings)
+                sightings.clear()
         if len(documents) > _HELD_TERMS:
             yield _as_tally(documents)
             documents.clear()
     yield _as_tally(documents)
+    if sightings:
+        yield _sightings_as_tally(sightings)
 
 
 def _as_tally(documents: Counter) -> pa.RecordBatch:
@@ -163,6 +171,11 @@ def _as_tally(documents: Counter) -> pa.RecordBatch:
     return pa.record_batch([nulls, list(documents), nulls, list(documents.values())], _TALLY)
 
 
+def _sightings_as_tally(sightings: Counter) -> pa.RecordBatch:
+    documents = [count if group is None else 1 for (_, _, group), count in sightings.items()]
+    return pa.record_batch([*zip(*sightings), documents], _TALLY)
+
+
 def _terms_near_entities(text: str, identifiers: list[Span], policy: Policy) -> set[tuple[str, str | None]]:
     words = _words_outside(text, identifiers)
     starts = [word.start() for word in words]
