@@ -105,6 +105,13 @@ def test_a_bounded_model_keeps_the_frequent_grams(spark):
     assert bits[0, 0] < 30 and bits[1, 0] > whole[1, 0]
 
 
+def test_a_large_model_has_the_code_lengths_of_all_its_text(spark):
+    # The noise is made up for this test. It has about 120,000 distinct grams.
+    training = b64encode(random.Random(6).randbytes(90_000)).decode()
+    bits = _train(spark, [("noise", training)]).code_lengths(pa.array([training[:2000]]))
+    assert bits[0, 0] == pytest.approx(_code_length(training, training[:2000], 3))
+
+
 def test_empty_tables_teach_and_give_nothing(spark):
     model = _train(spark, [])
     assert_rows(identify_language(documents(spark, [(1, "text")]), model).select("lang_pred", "score"), [("und", 0.0)])

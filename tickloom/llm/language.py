@@ -140,24 +140,26 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     order: int = 3,
-    max_grams: int = 100_000,
-    model_grams: int = 4_000_000,
+    max_grams: int | None = None,
+    model_grams: int | None = None,
     text: str = "text",
     label: str = "lang",
 ) -> LanguageModel:
     """Count the grams of all labelled texts. Rows with a null label or an empty text teach nothing.
 
-    ``order`` is the longest context in bytes. Each language keeps its most frequent grams: at most ``max_grams``, and
-    at most an even share of ``model_grams``. That bounds the model that is collected and broadcast, whatever the size
-    of the corpus and the number of labels. Repeated rows count each time.
+    ``order`` is the longest context in bytes. Repeated rows count each time. The model holds every gram, so it grows
+    with the corpus's distinct grams, and is collected and broadcast. A caller may ask for a smaller one, built at all
+    orders from each language's most frequent grams alone: at most ``max_grams``, or an even share of ``model_grams``.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be from 1 to {_MAX_ORDER}")
     labelled = docs.select(docs[label].cast("string").alias("lang"), docs[text].cast("string").alias("text")).dropna()
     counts = map_texts(labelled, partial(_count_grams, order=order), "lang string, gram bigint, count bigint")
     counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    even_share = model_grams // max(1, counts.select("lang").distinct().count())
-    table = _most_frequent(counts, min(max_grams, even_share)).toArrow()
+    if model_grams is not None:
+        even_share = model_grams // max(1, counts.select("lang").distinct().count())
+        max_grams = even_share if max_grams is None else min(max_grams, even_share)
+    table = (counts if max_grams is None else _most_frequent(counts, max_grams)).toArrow()
     languages = table.group_by("lang", use_threads=False).aggregate([("gram", "list"), ("count", "list")])
     trees = {
         name.as_py(): ContextTree(grams.values.to_numpy(), tallies.values.to_numpy(), order)
