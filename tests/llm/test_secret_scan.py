@@ -84,6 +84,19 @@ def test_random_keys_of_every_encoding_are_found_and_long_words_are_not(spark):
     assert [word for word in words if spans[f"é {word}."]] == []
 
 
+def test_keys_are_found_in_runs_that_fit_no_encoding(spark):
+    rng = random.Random(5)
+    plain, word = "".join(rng.choices(_BASE62, k=36)), "AbstractSingletonProxyFactoryBean"
+    url_safe, standard = (f"{plain[:12]}{one}{plain[12:24]}{other}{plain[24:]}" for one, other in ("-_", "+/"))
+    keys = {f"é host.com/my-app/{key}": key for key in (plain, url_safe)} | {f"é old_{standard}-v2": standard}
+    spans = _spans_by_text(spark, [*keys, f"host.com/my-app/{word}"])
+    for text, key in keys.items():
+        assert spans[text].count(("random", text.index(key), text.index(key) + len(key))) == 1
+    assert spans[f"host.com/my-app/{word}"] == []
+    redacted = rows_of(redact_secrets(documents(spark, enumerate(keys))).select("text"))
+    assert all(text.count("[SECRET]") == 1 and plain[:12] not in text for (text,) in redacted)
+
+
 def test_each_class_of_lengths_gets_the_cutoff_of_benjamini_and_hochberg(spark):
     rng = random.Random(4)
     biases = {24: [8] * 150 + [0] * 10, 64: [2] * 20 + [0] * 150, 200: [0] * 30}

@@ -1,7 +1,8 @@
 """Finding keys, tokens and passwords in text. All of it runs in the JVM, and no text is shuffled.
 
 Three patterns find the secrets that announce themselves. Any other long token is put to a battery of randomness
-tests, and is reported unless the tests show that it is not random.
+tests, and is reported unless the tests show that it is not random. A run that mixes the symbols of two encodings, as
+a path may, is tested in its parts.
 
 A corpus has millions of such tokens, and the tests' power grows with a token's length. What counts as shown is
 therefore set for each class of lengths by the procedure of Benjamini and Hochberg (1995), over the corpus's distinct
@@ -27,6 +28,9 @@ RANDOM = "random"
 
 _SHORTEST_ASSIGNED_VALUE = 8
 _TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+# No encoding has symbols of both these pairs. Where a run does, either pair or both may part a key from the rest.
+_SEPARATORS = ("[+/]", "[_-]")
+_PARTS = [rf"(?<![A-Za-z0-9{symbols}])[A-Za-z0-9{symbols}]{{20,}}" for symbols in ("", "+/", "_-")]
 
 # P-values are counted in steps of their logarithm, which keeps the histogram small and errs towards reporting.
 _STEPS_PER_LOG = 20
@@ -36,8 +40,8 @@ _LAST_STEP = 1000
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.001, text: str = "text") -> DataFrame:
     """Add ``secrets``: spans with a ``kind``, ``start`` and ``end``, in order of start and then of kind.
 
-    The kinds are those of ``PATTERNS``, whose spans are whole matches, and then ``random``. Spans of different kinds
-    may overlap. A null or empty text has none. Repeated rows get the same spans, and do not sway the thresholds.
+    The kinds are those of ``PATTERNS``, whose spans are whole matches, and then ``random``. Spans may overlap.
+    A null or empty text has none. Repeated rows get the same spans, and do not sway the thresholds.
     """
     content = docs[text].cast("string")
     cutoffs = dismissal_cutoffs(docs.select(content.alias("text")), false_discovery_rate)
@@ -48,7 +52,10 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.001, text: str
         return _evidence(value) < _cutoff_for(value, cutoffs) if kind == RANDOM else F.lit(True)
 
     def spans(order: int, kind: str, pattern: str) -> Column:
-        matches = F.filter(find_matches(content, pattern), lambda match: is_reported(kind, match["value"]))
+        matches = find_matches(content, pattern)
+        if kind == RANDOM:
+            matches = F.flatten(F.transform(matches, _located_tokens))
+        matches = F.filter(matches, lambda match: is_reported(kind, match["value"]))
         return F.transform(
             matches, lambda match: record(start=match["start"], order=F.lit(order), end=match["end"], kind=F.lit(kind))
         )
@@ -70,7 +77,8 @@ def redact_secrets(
 
 def dismissal_cutoffs(texts: DataFrame, false_discovery_rate: float) -> dict[int, int]:
     """For each class of lengths, the least evidence that dismisses a token. At most 62 rows are collected."""
-    tokens = texts.select(F.explode_outer(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("token")).distinct()
+    runs = texts.select(F.explode_outer(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("run"))
+    tokens = runs.select(F.explode_outer(_tokens(F.col("run"))).alias("token")).distinct()
     tested = tokens.select(_length_class(F.col("token")).alias("lengths"), _evidence(F.col("token")).alias("evidence"))
     counted = F.when(F.col("evidence").isNotNull(), F.col("count"))
     of_class = Window.partitionBy("lengths")
@@ -80,6 +88,26 @@ def dismissal_cutoffs(texts: DataFrame, false_discovery_rate: float) -> dict[int
     return dict(steps.where("is_discovery").groupBy("lengths").agg(F.min("evidence")).collect())
 
 
+def _is_mixed(run: Column) -> Column:
+    return run.rlike(_SEPARATORS[0]) & run.rlike(_SEPARATORS[1])
+
+
+def _tokens(run: Column) -> Column:
+    """A run itself if it fits an encoding, or else its long parts under each reading of its separators."""
+    parts = F.concat(*(F.regexp_extract_all(run, F.lit(pattern), 0) for pattern in _PARTS))
+    return F.when(_is_mixed(run), parts).otherwise(F.array(run))
+
+
+def _located_tokens(run: Column) -> Column:
+    """The same tokens for the match of a run, each once and with its place in the text."""
+
+    def in_text(part: Column) -> Column:
+        return record(start=run["start"] + part["start"], end=run["start"] + part["end"], value=part["value"])
+
+    parts = F.array_distinct(F.concat(*(find_matches(run["value"], pattern) for pattern in _PARTS)))
+    return F.when(_is_mixed(run["value"]), F.transform(parts, in_text)).otherwise(F.array(run))
+
+
 def _length_class(token: Column) -> Column:
     """Two classes for each doubling of the length."""
     return F.floor(2 * F.log2(F.length(token))).cast("int")
