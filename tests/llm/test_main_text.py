@@ -43,6 +43,20 @@ def test_an_article_in_several_parts_is_joined_in_page_order():
     assert main_text(page).split("\n") == [*PARAGRAPHS, *PARAGRAPHS, "End"]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<main><div class="lead"><p>{lead}</p></div><div class="body">{body}</div><section>{end}</section></main>',
+        '<div><p>{lead}</p><div class="body">{body}</div><p>{end}</p><aside>{end}</aside></div>',
+        '<div class="lead">{lead}</div><div><div class="body">{body}</div></div><div class="end">{end}</div>',
+    ],
+)
+def test_short_parts_of_an_article_stay_beside_a_long_one(layout):
+    article = layout.format(lead=PARAGRAPHS[0], body=STORY * 10, end=PARAGRAPHS[2])
+    page = f"<div>{LINKS}</div>{article}<div>{LINKS}</div>"
+    assert main_text(page).split("\n") == [PARAGRAPHS[0], *PARAGRAPHS * 10, PARAGRAPHS[2]]
+
+
 def test_densities_follow_the_formula():
     nodes = parse("<div><p>0123456789</p><p>01234<a>012</a></p></div><a>01</a>")
     densities = measure(nodes)

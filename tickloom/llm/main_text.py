@@ -40,9 +40,8 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A further part of the page is content only if its density sum is at least this share of the highest.
-_NOTABLE_SHARE = 0.5
-# A subtree that the markup presents as the story needs only this share to be the heart, ahead of any unnamed chatter.
+# A subtree that the markup presents as the story needs only this share of the highest density sum to be the heart,
+# ahead of any unnamed chatter.
 _STORY_SHARE = 0.1
 # Within the content, a box is dropped if more than this share of its characters are links.
 _MOSTLY_LINKS = 0.7
@@ -160,7 +159,7 @@ def _declares_furniture(node: Node, in_article: bool) -> bool:
 
 
 def _content_roots(nodes: list[Node], densities: list[Density]) -> list[Node]:
-    """The densest subtree and the other notable ones that pass its threshold, in page order and none within another."""
+    """The densest subtree and all other parts that pass its threshold, in page order and none within another."""
     if densities[0].densest is None or not (highest := densities[densities[0].densest].total):
         return []
     stories = [densities[number].densest for number in _landmarks(nodes) if densities[number].densest is not None]
@@ -174,14 +173,20 @@ def _content_roots(nodes: list[Node], densities: list[Density]) -> list[Node]:
         is_named = bool(node.attributes) or node.tag == "section"
         return is_named and (node.parent, node.tag, node.attributes) == (heart.parent, heart.tag, heart.attributes)
 
+    def passes(node: Node) -> bool:
+        composite = densities[node.number].composite
+        return composite > 0 and composite >= threshold
+
     article = next((node for node in path if node.tag == "article"), None)
     chosen = {article or heart, *_headline(nodes, densities, path), *filter(is_like_heart, nodes)}
+    siblings = [node for node in nodes if node.parent == heart.parent and node.tag in BLOCKS and not article]
+    chosen.update(node for node in siblings if passes(node))
     waiting = [article or nodes[0]]
     while waiting:
         node = waiting.pop()
         own = densities[node.number]
         if own.densest is not None and own.composite >= threshold:
-            if densities[own.densest].total >= _NOTABLE_SHARE * highest:
+            if densities[own.densest].total:
                 chosen.add(nodes[own.densest])
             waiting += [nodes[child] for child in node.children]
 
