@@ -86,6 +86,23 @@ def rows_scanned(spark: SparkSession) -> Iterator[SimpleNamespace]:
     scanned.rows = sum(stage.inputRecords() for stage in stages)
 
 
+@contextmanager
+def shuffled(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Once the block has ended: the ``rows`` and ``bytes`` that its jobs shuffled, and the ``most`` that a task read."""
+    moved, context = SimpleNamespace(), spark.sparkContext
+    with _stages_run(spark) as stages:
+        yield moved
+    statuses, top = context._jsc.sc().statusStore(), context._gateway.new_array(context._jvm.double, 1)
+    top[0] = 1.0
+    moved.rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    moved.bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    moved.most = max(
+        statuses.taskSummary(stage.stageId(), stage.attemptId(), top).get().shuffleReadMetrics().readRecords().head()
+        for stage in stages
+        if stage.shuffleReadRecords()
+    )
+
+
 @contextmanager
 def busiest_task(spark: SparkSession) -> Iterator[SimpleNamespace]:
     """Once the block has ended, ``share`` tells the most that one task read of any shuffle of 1,000 rows or more.

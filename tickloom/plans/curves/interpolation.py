@@ -2,6 +2,7 @@
 
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,6 +140,12 @@ def _rate_in_bracket(days: Column) -> Column:
     return percent_to_fraction(F.when(days == upper_days, upper_rate).otherwise(between))
 
 
+def zero_rates(tenors: np.ndarray, rates: np.ndarray, maturities: np.ndarray) -> np.ndarray:
+    """Inside a task, :meth:`CurveBook.interpolate` for one usable curve with ascending knots; NaN out of range."""
+    in_range = (tenors[0] <= maturities) & (maturities <= tenors[-1])
+    return np.where(in_range, np.interp(maturities, tenors, rates) / 100, np.nan)
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once. A retry repeats the whole row."""
     return requests.select("request_id", "curve_id", "maturity_days").distinct()

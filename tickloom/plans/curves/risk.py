@@ -1,16 +1,35 @@
-"""Value at risk by historical simulation: each deal revalued under the recent moves of its curves."""
+"""Value at risk by historical simulation: each deal revalued under the recent moves of its curves.
 
+A flow meets a year of moves, so those pairs are never stored or shuffled. Flows are dealt into tiles by curve set,
+period of valuation, band of maturities and lot of deals. A tile gets the knots that it needs, and only each deal's
+loss by date leaves it.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.operators.lookup import Lookup
-from tickloom.plans.curves.interpolation import CurveBook
-from tickloom.plans.curves.quality import current_curves
+from tickloom.operators.sizing import spread
+from tickloom.plans.curves.interpolation import zero_rates
+from tickloom.plans.curves.quality import checked_knots, current_curves
 from tickloom.plans.curves.valuation import valued_flows
 from tickloom.scratch import materialize
 
-# Moves are looked up in periods of this many days, which bounds a row of the lookup table.
-_PERIOD_DAYS = 32
+# These bound a tile, however many flows a deal has and however many knots a curve has.
+_PERIOD_DAYS = 128
+_BAND_BITS = 12
+_LOT_FLOWS = 16_384
+
+_FLOWS_AT_ONCE = 1024
+
+_CELL = ["curve_set", "period", "band"]
+_TILE = [*_CELL, "lot"]
+_LOSSES = pa.schema({"deal_id": pa.int64(), "day": pa.list_(pa.int32()), "loss": pa.list_(pa.float64())})
 
 
 def value_at_risk(
@@ -34,25 +53,84 @@ def value_at_risk(
 
 def scenario_losses(valued: DataFrame, curves: DataFrame, knots: DataFrame, history_days: int) -> DataFrame:
     """Each deal's ``loss`` if every rate moved as it did on ``curve_date``. Like flows are summed first."""
-    like_flows = ["deal_id", "curve_set", "value_date", "maturity_days", "years"]
-    exposures = materialize(valued.dropna(subset="value").groupBy(*like_flows).agg(F.sum("value").alias("value")))
-
-    earlier_id = F.lag("curve_id").over(Window.partitionBy("curve_set").orderBy("curve_date"))
-    moves = curves.withColumn("earlier_id", earlier_id).dropna()
-    moves = moves.groupBy("curve_set", _period(F.col("curve_date")).alias("period"))
-    moves = moves.agg(F.collect_list(F.struct("curve_date", "curve_id", "earlier_id")).alias("moves"))
+    like_flows = ["deal_id", "curve_set", F.unix_date("value_date").alias("day"), "maturity_days", "years"]
+    exposures = valued.dropna(subset="value").groupBy(*like_flows).agg(F.sum("value").alias("value"))
+    exposures = materialize(exposures.withColumns({"period": _period(F.col("day")), "band": _band("maturity_days")}))
 
-    first_date = F.date_sub("value_date", history_days - 1)
-    by_period = exposures.withColumn("period", F.explode(F.sequence(_period(first_date), _period(F.col("value_date")))))
-    moved = Lookup(moves, "curve_set", "period").join(by_period).select(*exposures.columns, F.inline("moves"))
-    moved = moved.where(F.col("curve_date").between(first_date, F.col("value_date"))).drop("curve_set", "value_date")
+    sizes = F.ceil(F.count("*") / _LOT_FLOWS).alias("lots"), F.approx_count_distinct("deal_id").alias("deals")
+    cells = Lookup(exposures.groupBy(*_CELL).agg(*sizes), *_CELL)
+    scenarios = history_days * (cells.table.agg(F.sum("deals")).first()[0] or 0)
+    flows = cells.join(exposures).select(*exposures.columns, F.pmod(F.xxhash64("deal_id"), "lots").alias("lot"))
+    pages = _pages_of_tiles(cells.table, curves, knots, history_days)
 
-    book = CurveBook(knots, wanted=curves.join(exposures.select("curve_set").distinct(), "curve_set"))
-    later = book.interpolate(moved, "deal_id").select(*moved.columns, F.col("zero_rate").alias("later_rate"))
-    both = book.interpolate(later.withColumn("curve_id", F.col("earlier_id")), "deal_id")
-    loss = -F.col("value") * F.expm1((F.col("zero_rate") - F.col("later_rate")) * F.col("years"))
-    return both.groupBy("deal_id", "curve_date").agg(F.sum(loss).alias("loss")).where(F.col("loss").isNotNull())
+    row_count = exposures.count() + knots.count()
+    flows, pages = (spread(side.toDF(*side.columns), row_count, *_TILE).groupBy(*_TILE) for side in (flows, pages))
+    parts = flows.cogroup(pages).applyInArrow(partial(_tile_losses, history_days), from_arrow_schema(_LOSSES))
+    dated = spread(parts, scenarios, "deal_id").select("deal_id", F.inline(F.arrays_zip("day", "loss")))
+    return dated.groupBy("deal_id", F.date_from_unix_date("day").alias("curve_date")).agg(F.sum("loss").alias("loss"))
 
 
 def _period(day: Column) -> Column:
-    return F.floor(F.unix_date(day) / _PERIOD_DAYS)
+    return F.floor(day / _PERIOD_DAYS)
+
+
+def _band(days: str) -> Column:
+    return F.shiftright(days, _BAND_BITS)
+
+
+def _pages_of_tiles(cells: DataFrame, curves: DataFrame, knots: DataFrame, history_days: int) -> DataFrame:
+    """The knots that each tile needs. A page holds those of one curve in one band.
+
+    A curve is needed from its own day until the move away from it is too old. Of its pages, a tile gets that of its
+    own band and the nearest on either side, so no curve is missing even if it has no rate there.
+    """
+    next_day = F.coalesce(F.lead("day").over(Window.partitionBy("curve_set").orderBy("day")), "day")
+    spans = curves.withColumn("day", F.unix_date("curve_date")).withColumn("last_day", next_day + history_days - 1)
+
+    pages = checked_knots(knots).groupBy("curve_id", _band("tenor_days").alias("page"))
+    pages = pages.agg(F.sort_array(F.collect_list(F.struct("tenor_days", "rate"))).alias("knots"))
+    of_curve, band = Window.partitionBy("curve_id").orderBy("page"), F.col("band")
+    return (
+        pages.withColumns({"below": F.lag("page").over(of_curve), "above": F.lead("page").over(of_curve)})
+        .join(spans, "curve_id")
+        .withColumns({"tenors": F.col("knots.tenor_days"), "rates": F.col("knots.rate")})
+        .withColumn("period", F.explode(F.sequence(_period(F.col("day")), _period(F.col("last_day")))))
+        .join(cells, ["curve_set", "period"])
+        .where(band.between(F.coalesce("below", band), F.coalesce("above", band)))
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+        .select(*_TILE, "day", "page", "tenors", "rates")
+    )
+
+
+def _moves(pages: pa.Table, maturities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The day of each move between a tile's curves, and how far it lowered the rate, with a row for each maturity."""
+    pages = pages.sort_by([("day", "ascending"), ("page", "ascending")])
+    days, first_pages = np.unique(pages["day"].to_numpy(), return_index=True)
+    lists = [pages[name].combine_chunks() for name in ("tenors", "rates")]
+    tenors, rates = (np.split(own.values.to_numpy(), own.offsets.to_numpy()[first_pages[1:]]) for own in lists)
+    levels = np.column_stack([zero_rates(*curve, maturities) for curve in zip(tenors, rates)])
+    return days[1:], levels[:, :-1] - levels[:, 1:]
+
+
+def _tile_losses(history_days: int, flows: pa.Table, pages: pa.Table) -> pa.Table:
+    """Revalue a tile's flows under its moves. A deal may get several rows, whose losses add up day by day."""
+    if not len(flows) or not len(pages):
+        return _LOSSES.empty_table()
+    maturities = np.unique(flows["maturity_days"].to_numpy())
+    move_days, falls = _moves(pages, maturities)
+    parts = []
+    ordered = flows.select(["deal_id", "day", "maturity_days", "years", "value"]).sort_by("deal_id")
+    for batch in ordered.to_batches(_FLOWS_AT_ONCE):
+        day, maturity, years, value = (column.to_numpy() for column in batch.columns[1:])
+        fall, age = falls[np.searchsorted(maturities, maturity)], day[:, None] - move_days
+        applies = (0 <= age) & (age < history_days) & ~np.isnan(fall)
+        deals = batch["deal_id"].dictionary_encode(null_encoding="encode")
+        starts = np.unique(deals.indices.to_numpy(), return_index=True)[1]
+        with np.errstate(over="ignore", invalid="ignore"):
+            losses = np.add.reduceat(np.where(applies, -value[:, None] * np.expm1(fall * years[:, None]), 0), starts)
+        is_scenario = np.logical_or.reduceat(applies, starts)
+        offsets = np.append(0, is_scenario.sum(axis=1).cumsum()).astype(np.int32)
+        lists = move_days[is_scenario.nonzero()[1]], losses[is_scenario]
+        columns = [deals.dictionary, *(pa.ListArray.from_arrays(offsets, items) for items in lists)]
+        parts.append(pa.record_batch(columns, _LOSSES))
+    return pa.Table.from_batches(parts, _LOSSES)

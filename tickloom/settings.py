@@ -19,6 +19,9 @@ class Setting:
 # A group with fewer rows than this is never split: one task sorts it in a fraction of a second.
 MIN_SLICE_ROWS = Setting("spark.tickloom.minSliceRows", 65_536)
 
+# A large shuffle is cut into as many tasks as give each about this many rows, which bounds the memory of a task.
+TASK_ROWS = Setting("spark.tickloom.taskRows", 400_000)
+
 # A lookup table, such as the layout of each file, is broadcast only if it has at most this many rows.
 MAX_BROADCAST_ROWS = Setting("spark.tickloom.maxBroadcastRows", 500_000)
 
