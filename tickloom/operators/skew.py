@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.operators.keyed import join_null_safe
-from tickloom.settings import MIN_SLICE_ROWS
+from tickloom.settings import MIN_SLICE_ROWS, TASK_ROWS
 
 SAMPLES_PER_SLICE = 64
 SAMPLE_SEED = 1
 SLICES_PER_PARTITION = 4
-ROOMY_SLICE_ROWS = 4_000_000
 
 # Slices grow rather than exceed this number, which bounds every broadcast table of heavy keys or of slices.
 MAX_SLICES = 500_000
@@ -50,7 +49,7 @@ def slice_size(sample: DataFrame, keys: Sequence[str]) -> int | None:
     if total is None:
         return None
     even_share = total / (SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    size = math.ceil(max(MIN_SLICE_ROWS.get(spark), min(even_share, ROOMY_SLICE_ROWS), total / MAX_SLICES))
+    size = math.ceil(max(MIN_SLICE_ROWS.get(spark), min(even_share, TASK_ROWS.get(spark)), total / MAX_SLICES))
     return size if largest > size else None
 
 

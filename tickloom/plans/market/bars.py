@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import month_number
 from tickloom.functions.windows import lag_value, pct_change
+from tickloom.operators.sizing import spread
 from tickloom.operators.skew import HeavyKeys
 from tickloom.plans.prices.quality import known_volume, sound_bars, without_resends
 
@@ -26,8 +27,9 @@ def daily_bars(bars: DataFrame, maxima: Mapping[str, Column] | None = None) -> D
     The close, the country and ``bar_epoch`` are those of the day's latest bar. The volume sums the known
     volumes and is null without any. ``maxima`` names further expressions to take the day's greatest value of.
 
-    The panel is shuffled once, by ticker, which also serves any window by ticker that follows. Oversized
-    tickers are first reduced to days on their own, by instant and by date, which spreads them over all tasks.
+    The panel is shuffled once, by ticker, into tasks of a bounded size, which also serve any window by ticker that
+    follows. Oversized tickers are first reduced to days on their own, by instant and by date, which spreads them
+    over all tasks.
     """
     maxima = maxima or {}
     close = F.col("close_price")
@@ -56,6 +58,7 @@ def daily_bars(bars: DataFrame, maxima: Mapping[str, Column] | None = None) -> D
         parts = one_bar_days(heavy.without(bars)).unionByName(heavy_days)
     else:
         parts = one_bar_days(bars)
+    parts = spread(parts, bars.count(), "ticker")
     next_epoch = F.lead("bar_epoch").over(Window.partitionBy("ticker").orderBy("bar_epoch", "row_no"))
     last_sent = parts.withColumn("resent", next_epoch.eqNullSafe(F.col("bar_epoch"))).where(~F.col("resent"))
     return combined(last_sent).drop("row_no")
