@@ -8,6 +8,7 @@ from tickloom.catalog import all_queries
 BARS = 60_000
 QUERIES = [
     "max_drawdown",
+    "volatility_forecast",
 ]
 
 
