@@ -9,6 +9,7 @@ BARS = 60_000
 QUERIES = [
     "max_drawdown",
     "volatility_forecast",
+    "daily_excess_returns",
 ]
 
 
