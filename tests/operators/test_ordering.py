@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, configured, frame
+from tests.support import assert_rows, configured, frame, shuffled
 from tickloom.operators.grouping import collect_in_order, group_pairs, zip_by_position, zip_shortest
 from tickloom.operators.keyed import latest_per_key
 from tickloom.operators.numbering import number_rows
@@ -37,6 +37,17 @@ def test_the_latest_row_wins_whole_with_its_nulls(spark):
     assert_rows(latest_per_key(rows, ["key"], ["day", "nth"]), [("a", 1, 2, None)])
 
 
+def test_picking_the_latest_rows_shuffles_them_bare_and_thinned_out(spark):
+    columns = [f"xxhash64(id, {nth}) AS value_{nth}" for nth in range(6)]
+    rows = spark.range(40_000, numPartitions=2).selectExpr("id DIV 4 AS key", "1L AS day", "id AS nth", *columns)
+    with shuffled(spark) as bare:
+        expected = rows.where("nth % 4 = 3").repartition("key").toArrow()
+    with shuffled(spark) as moved:
+        latest = latest_per_key(rows, ["key"], ["day", "nth"]).toArrow()
+    assert latest.sort_by("key").to_pylist() == expected.sort_by("key").to_pylist()
+    assert moved.rows == bare.rows and moved.bytes < 1.1 * bare.bytes
+
+
 def test_lists_as_tables_are_paired_and_collected_in_order(spark):
     keys = frame(spark, "pos bigint, key string", [(nth * 40_000, key) for nth, key in enumerate(KEYS)])
     values = frame(spark, "pos bigint, value int", [(nth * 40_000, value) for nth, value in enumerate(VALUES)])

@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, whole and with its nulls, each key's row that is greatest by ``order``.
 
-    This is an aggregation, not a window, so the copies of a key are thinned out before the shuffle.
+    Spark applies the limit on the rank in each task, so the copies of a key are thinned out before the shuffle.
+    Unlike an aggregation, which would send the ``order`` along with every column, this shuffles the bare rows.
     """
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    winners = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*winners).select(*rows.columns)
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_nth", nth).where(F.col("_nth") == 1).drop("_nth")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -311,9 +311,4 @@ class KeyedTable(_CommitFolder):
         if not self.precedence:
             unchanged = join_null_safe(settled, changes.select(*self.keys).distinct(), self.keys, "left_anti")
             return unchanged.unionByName(self._latest(changes))
-        old, new, whole_row = F.col("old"), F.col("new"), F.struct(*settled.columns)
-        newest = self._latest(changes).select(whole_row.alias("new"))
-        same_key = [old[key].eqNullSafe(new[key]) for key in self.keys]
-        old_rank, new_rank = (F.struct(*(side[name].alias(name) for name in self.precedence)) for side in (old, new))
-        winner = F.when(new.isNull() | (old_rank > new_rank), old).otherwise(new).alias("winner")
-        return settled.select(whole_row.alias("old")).join(newest, same_key, "full").select(winner).select("winner.*")
+        return self._latest(settled.unionByName(changes))
