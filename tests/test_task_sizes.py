@@ -10,6 +10,7 @@ QUERIES = [
     "max_drawdown",
     "volatility_forecast",
     "daily_excess_returns",
+    "volume_spike_returns",
 ]
 
 
