@@ -11,6 +11,7 @@ QUERIES = [
     "volatility_forecast",
     "daily_excess_returns",
     "volume_spike_returns",
+    "multi_horizon_features",
 ]
 
 
