@@ -12,6 +12,7 @@ QUERIES = [
     "daily_excess_returns",
     "volume_spike_returns",
     "multi_horizon_features",
+    "rolling_volatility",
 ]
 
 
