@@ -13,6 +13,7 @@ QUERIES = [
     "volume_spike_returns",
     "multi_horizon_features",
     "rolling_volatility",
+    "approx_similar_tickers",
 ]
 
 
