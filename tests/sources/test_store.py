@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, configured, frame, rows_scanned
+from tests.support import assert_rows, configured, frame, rows_scanned, shuffled
 from tickloom.operators.lookup import Lookup
 from tickloom.scratch import materialize, scratch_folder, scratch_scope
 from tickloom.sources.store import KeyedTable, ScreenedTable, StoredTable
@@ -118,6 +118,30 @@ def test_a_read_scans_the_settled_rows_once_and_a_read_by_key_only_its_bucket(sp
     assert scanned.rows < 3000
 
 
+def test_a_read_by_key_shuffles_no_other_rows_to_apply_a_merge(spark, tmp_path):
+    table = _large_table(spark, tmp_path)
+    changes = frame(spark, SCHEMA, [(str(key), 6, "new") for key in range(100)])
+    table.merge(changes)
+    wanted = Lookup(changes.select("key"), "key")
+    with shuffled(spark) as moved:
+        assert_rows(table.read_matching(wanted), [(str(key), 6, "new") for key in range(100)])
+    assert moved.rows < 1000
+
+
+def test_a_table_starts_from_repeated_keys_in_one_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], bucket="key % 5")
+    with configured(spark, {"spark.tickloom.taskRows": "1000"}), shuffled(spark) as moved:
+        table.create(spark.range(6000).selectExpr("id % 5000 AS key", "id", "-id AS value"), latest_by=["id"])
+    assert_rows(table.read(), [(nth % 5000, -nth) for nth in range(1000, 6000)])
+    assert moved.rows < 6100
+
+
+def test_a_table_starts_from_the_latest_copy_of_a_heavy_key(spark, tmp_path, large_data_plans):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.create(spark.range(900).selectExpr("least(id, 2) AS key", "id", "-id AS value"), latest_by=["id"])
+    assert_rows(table.read(), [(0, 0), (1, -1), (2, -899)])
+
+
 def test_small_merges_keep_the_folders_few_and_never_rewrite_a_large_table(spark, tmp_path):
     table = _large_table(spark, tmp_path, compact_after=4)
     base = table.folders()[0]

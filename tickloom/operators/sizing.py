@@ -6,16 +6,21 @@ the sorts and aggregations after a shuffle take. Here the number of tasks follow
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.settings import TASK_ROWS
 
 
+def task_count(spark: SparkSession, row_count: float) -> int:
+    """How many tasks should share so many rows: ``settings.TASK_ROWS`` to each, and all cores if one is not enough."""
+    tasks = math.ceil(row_count / TASK_ROWS.get(spark))
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else 1
+
+
 def spread(rows: DataFrame, row_count: float, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` for a step that works on about ``row_count`` rows, ``settings.TASK_ROWS`` to a task.
+    """Shuffle by ``keys`` for a step that works on about ``row_count`` rows.
 
     Windows, groupings and joins on these keys need no further shuffle. Rows that fit one task are left to Spark.
     """
-    spark = rows.sparkSession
-    tasks = math.ceil(row_count / TASK_ROWS.get(spark))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys) if tasks > 1 else rows
+    tasks = task_count(rows.sparkSession, row_count)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import nan_to_null
-from tickloom.operators.keyed import latest_per_key
 from tickloom.operators.lookup import Lookup
 from tickloom.operators.series import OrderedSeries, ahead, so_far
 from tickloom.plans.prices.features import price_features
@@ -27,21 +26,21 @@ def has_bar_key() -> Column:
     return F.col("ticker").isNotNull() & F.col("date_text").isNotNull()
 
 
-def update_versions(updates: DataFrame) -> DataFrame:
-    """The updates that name a bar, as versions of it."""
+def update_versions(updates: DataFrame, *further: str) -> DataFrame:
+    """The updates that name a bar, as versions of it, with any ``further`` columns."""
     versions = updates.where(has_bar_key()).withColumn("close_price", nan_to_null(F.col("close_price")))
-    return versions.select(*BAR_KEY, "update_no", "issued_at", *BAR_VALUES, "withdrawn")
+    return versions.select(*BAR_KEY, "update_no", "issued_at", *BAR_VALUES, "withdrawn", *further)
 
 
-def _first_versions(bars: DataFrame) -> DataFrame:
-    """Each bar as last delivered, in the form of a version that every update outranks."""
-    delivered = latest_per_key(bars.select("row_no", *PRICE_COLUMNS), BAR_KEY, ["row_no"])
+def _store_first_versions(bars: DataFrame, table: KeyedTable, **columns: Column) -> None:
+    """Start a table with each bar as last delivered, in the form of a version that every update outranks."""
     unissued = {
         "update_no": F.lit(None).cast("bigint"),
         "issued_at": F.lit(None).cast("timestamp"),
         "withdrawn": F.lit(False),
     }
-    return update_versions(delivered.withColumns(unissued))
+    delivered = update_versions(bars.select("row_no", *PRICE_COLUMNS).withColumns(unissued), "row_no")
+    table.create(delivered.withColumns(columns), latest_by=["row_no"])
 
 
 class PricePanel:
@@ -57,7 +56,7 @@ class PricePanel:
         """Write the starting panel, unless an earlier run has."""
         if not self._bars.exists():
             self.keyless_bars.replace(bars.select("row_no", *PRICE_COLUMNS).where(~has_bar_key()))
-            self._bars.create(_first_versions(bars))
+            _store_first_versions(bars, self._bars)
 
     def apply(self, updates: DataFrame) -> None:
         """Insert, replace and withdraw bars in one commit."""
@@ -125,8 +124,7 @@ class BarHistory:
     def start(self, bars: DataFrame) -> None:
         """Write version 0 of every bar, unless an earlier run has."""
         if not self._versions.exists():
-            current = {"version_no": F.lit(0), "valid_to": F.lit(None).cast("timestamp")}
-            self._versions.create(_first_versions(bars).withColumns(current))
+            _store_first_versions(bars, self._versions, version_no=F.lit(0), valid_to=F.lit(None).cast("timestamp"))
 
     @scratch_scope()
     def record(self, updates: DataFrame) -> None:

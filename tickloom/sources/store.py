@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 from tickloom.filesystem import SharedPath
 from tickloom.operators.keyed import join_null_safe, latest_per_key
 from tickloom.operators.lookup import Lookup
+from tickloom.operators.sizing import task_count
+from tickloom.operators.skew import HeavyKeys
 from tickloom.settings import STORE_BUCKETS
 
 BUCKET = "key_bucket"
@@ -28,6 +30,9 @@ BUCKET = "key_bucket"
 _MARKER = "_schema.json"
 _FOLDED_SIZE_RATIO = 2
 
+# Keeps all versions of some keys, and none of the others.
+_KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class _Commit(NamedTuple):
     """``first`` is the number of the earliest commit that this one stands in for: 0 if it holds the whole table."""
@@ -101,7 +106,8 @@ class _CommitFolder:
         folder = f"{self.path}/{number:010d}-{extent}-{uuid.uuid4().hex[:8]}"
         if batch_no is not None:
             folder += f"-{batch_no}"
-        rows.write.parquet(folder, partitionBy=self._folder_columns(first))
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+        rows.write.parquet(folder, partitionBy=self._folder_columns(first), compression=codec)
         SharedPath(self.spark, f"{folder}/{_MARKER}").create(rows.schema.json())
         self._written[number] = folder
 
@@ -217,11 +223,15 @@ class KeyedTable(_CommitFolder):
         self.precedence = list(precedence)
         self._first_bucket = bucket
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with ``rows``, one per key."""
+    def create(self, rows: DataFrame, latest_by: Sequence[str] = ()) -> None:
+        """Start the table with ``rows``, one per key.
+
+        Keys may repeat if ``latest_by`` names the columns whose greatest values win. Those are not stored.
+        """
         if self.exists():
             raise FileExistsError(f"a table has already been written to {self.path}")
-        self._write(self._laid_out(self._versions(rows, 1), 0), 1, 0)
+        versions = self._versions(rows, 1)
+        self._write(self._latest_laid_out(versions, latest_by) if latest_by else self._laid_out(versions, 0), 1, 0)
 
     def merge(self, rows: DataFrame, batch_no: int | None = None, delete_where: Column | None = None) -> None:
         """Insert, replace and delete rows, unless this ``batch_no`` is among :meth:`batches`.
@@ -252,15 +262,17 @@ class KeyedTable(_CommitFolder):
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows, or those that meet a condition on the keys and ``BUCKET``, which narrows the scans."""
-        current = self._current_versions(self._live_commits(), F.lit(True) if where is None else where)
-        return current.where(~F.col("_deleted")).drop("_deleted", "_commit", BUCKET)
+        return self._current_rows(self._live_commits(), lambda rows: rows if where is None else rows.where(where))
 
     def read_matching(self, wanted: Lookup) -> DataFrame:
-        """The rows whose keys, or part of them, are ``wanted``. That part must decide their bucket."""
+        """The rows whose keys, or part of them, are ``wanted``. That part must decide their bucket.
+
+        All other rows are dropped before the merges are applied, so they are not shuffled for that.
+        """
         commits, in_buckets = self._live_commits(), F.lit(True)
         if self.partition_by:
             in_buckets = self._in_buckets_of(wanted.table.select(self._bucket()))
-        return wanted.join(self.read(in_buckets), "left_semi", skewed_like=self._scan(commits).where(in_buckets))
+        return self._current_rows(commits, lambda rows: wanted.join(rows.where(in_buckets), "left_semi"))
 
     def _bucket(self) -> Column:
         commits = self._commits()
@@ -287,8 +299,18 @@ class KeyedTable(_CommitFolder):
         versions = versions.drop(BUCKET).select("*", self._bucket())
         return (versions if first else versions.hint("rebalance", BUCKET)).sortWithinPartitions(BUCKET, *self.keys)
 
+    def _latest_laid_out(self, versions: DataFrame, order: Sequence[str]) -> DataFrame:
+        """One shuffle and one sort serve to pick each key's row and to lay them out. Heavy keys are thinned first."""
+        tasks, layout = task_count(self.spark, versions.count()), [*self.partition_by, *self.keys]
+        if heavy := HeavyKeys.find(versions, self.keys):
+            versions = heavy.without(versions).unionByName(latest_per_key(heavy.only(versions), self.keys, order))
+        if self.partition_by:
+            versions = versions.select("*", self._bucket())
+        latest = latest_per_key(versions.repartitionByRange(tasks, *layout), layout, order)
+        return latest.drop(*order).sortWithinPartitions(*layout)
+
     def _folded(self, commits: Sequence[_Commit], first: int) -> DataFrame:
-        versions = self._current_versions(commits, F.lit(True))
+        versions = self._current_versions(commits, lambda rows: rows)
         if not first and not self.precedence:
             versions = versions.where(~F.col("_deleted"))
         return self._laid_out(versions.sortWithinPartitions(*self.keys), first)
@@ -296,14 +318,17 @@ class KeyedTable(_CommitFolder):
     def _latest(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.keys, [*self.precedence, "_commit"])
 
-    def _current_versions(self, commits: Sequence[_Commit], where: Column) -> DataFrame:
+    def _current_rows(self, commits: Sequence[_Commit], narrow: _KeyFilter) -> DataFrame:
+        return self._current_versions(commits, narrow).where(~F.col("_deleted")).drop("_deleted", "_commit", BUCKET)
+
+    def _current_versions(self, commits: Sequence[_Commit], narrow: _KeyFilter) -> DataFrame:
         """Each key's winning version. A settled row is read once, and is shuffled only if its bucket has changes."""
         if commits[0].first:
-            return self._latest(self._scan(commits).where(where))
-        settled = self._scan(commits[:1]).where(where)
+            return self._latest(narrow(self._scan(commits)))
+        settled = narrow(self._scan(commits[:1]))
         if len(commits) == 1:
             return settled
-        changes = self._scan(commits[1:]).where(where)
+        changes = narrow(self._scan(commits[1:]))
         is_touched = self._in_buckets_of(changes) if self.partition_by else F.lit(True)
         return settled.where(~is_touched).unionByName(self._merged(settled.where(is_touched), changes))
 
