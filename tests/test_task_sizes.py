@@ -14,6 +14,7 @@ QUERIES = [
     "multi_horizon_features",
     "rolling_volatility",
     "approx_similar_tickers",
+    "feature_summary",
 ]
 
 

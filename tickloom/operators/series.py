@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.keyed import join_null_safe
 from tickloom.operators.search import with_insertion_point
+from tickloom.operators.sizing import spread
 from tickloom.operators.skew import broadcast_back, narrow_scan, sample_fraction, sample_of, slice_size
 from tickloom.scratch import cached, checkpoint
 
@@ -87,12 +88,13 @@ class OrderedSeries:
     """The series in a table, and where the long ones are cut. Build it with :meth:`measure`.
 
     ``order`` is ascending with nulls last, and must tell the rows of a series apart. A null key is a
-    series like any other.
+    series like any other. The estimated ``row_count`` of all series decides how many tasks share them.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: pa.Table | None = None
+    row_count: float = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -103,15 +105,16 @@ class OrderedSeries:
         """
         with cached(sample_of(rows.select(*keys, _place_in_order(order).alias("_place")))) as sample:
             size = slice_size(sample, keys)
+            row_count = sample.count() / sample_fraction(rows.sparkSession)
             if size is None:
-                return cls(tuple(keys), tuple(order))
+                return cls(tuple(keys), tuple(order), None, row_count)
             cuts = (
                 sample.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
                 .where(F.col("_nth") % round(size * sample_fraction(rows.sparkSession)) == 0)
                 .groupBy(*keys)
                 .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
             )
-            return cls(tuple(keys), tuple(order), cuts.toArrow())
+            return cls(tuple(keys), tuple(order), cuts.toArrow(), row_count)
 
     def reordered(self, rows: DataFrame, order: Sequence[str]) -> Self:
         """The same series, about as long in ``rows``, in another order. They are measured again only if any is cut."""
@@ -142,13 +145,13 @@ class OrderedSeries:
         The calculation may add columns and filter rows, but must keep the columns it is given.
         """
         if self.cuts is None:
-            return calculation(rows)
+            return calculation(self._spread(rows))
         padded = self.slices(rows).withColumn("_borrowed", F.lit(False))
         if reaches:
             borrowed = self._lent_rows(self._sliced(rows, "inner"), reaches)
             borrowed = borrowed.dropDuplicates([*self.partition, *self.order]).withColumn("_borrowed", F.lit(True))
             padded = padded.unionByName(borrowed)
-        return calculation(padded).where(~F.col("_borrowed")).drop("_slice", "_borrowed")
+        return calculation(self._spread(padded)).where(~F.col("_borrowed")).drop("_slice", "_borrowed")
 
     def accumulate(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """Add one column per named :class:`Total`."""
@@ -157,15 +160,18 @@ class OrderedSeries:
             for name, total in totals.items()
         }
         if self.cuts is None:
-            return rows.withColumns(within_slice)
+            return self._spread(rows).withColumns(within_slice)
         carried = F.broadcast(self._carried_totals(rows, totals))
         combined = {}
         for name, total in totals.items():
             combine = F.coalesce if total.until == Window.unboundedFollowing else _COMBINERS[total.how]
             combined[name] = combine(F.col("_carried")[name], within_slice[name])
-        joined = join_null_safe(self._sliced(rows, "left"), carried, self.partition, "left")
+        joined = join_null_safe(self._spread(self._sliced(rows, "left")), carried, self.partition, "left")
         return joined.withColumns(combined).drop("_slice", "_last_slice", "_carried")
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return spread(rows, self.row_count, *self.partition)
+
     def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
         """Number each row's slice from 0. An inner join keeps only the series that are cut."""
         if how == "inner":
