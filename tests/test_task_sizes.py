@@ -15,6 +15,7 @@ QUERIES = [
     "rolling_volatility",
     "approx_similar_tickers",
     "feature_summary",
+    "factor_loadings",
 ]
 
 
