@@ -16,6 +16,7 @@ QUERIES = [
     "approx_similar_tickers",
     "feature_summary",
     "factor_loadings",
+    "factor_premia",
 ]
 
 
