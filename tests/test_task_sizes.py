@@ -17,6 +17,7 @@ QUERIES = [
     "feature_summary",
     "factor_loadings",
     "factor_premia",
+    "monthly_excess_returns",
 ]
 
 
