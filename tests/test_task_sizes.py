@@ -18,6 +18,7 @@ QUERIES = [
     "factor_loadings",
     "factor_premia",
     "monthly_excess_returns",
+    "ticker_clusters",
 ]
 
 
