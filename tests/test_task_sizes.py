@@ -19,6 +19,7 @@ QUERIES = [
     "factor_premia",
     "monthly_excess_returns",
     "ticker_clusters",
+    "calendar_aligned_panel",
 ]
 
 

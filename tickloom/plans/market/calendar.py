@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.lookup import Lookup
+from tickloom.operators.sizing import spread
 from tickloom.plans.market.bars import ticker_days
 from tickloom.scratch import materialize
 from tickloom.sources.store import StoredTable
@@ -26,7 +27,8 @@ def align_to_calendar(days: DataFrame) -> DataFrame:
     calendar = open_days(days).groupBy("country", month).agg(F.collect_list("trade_date").alias("open"))
 
     since, until = F.col("price_date"), F.col("next_date")
-    spans = days.withColumn("next_date", F.coalesce(F.lead("trade_date").over(ticker_days()), "trade_date"))
+    next_date = F.coalesce(F.lead("trade_date").over(ticker_days()), "trade_date")
+    spans = spread(days, days.count(), "ticker").withColumn("next_date", next_date)
     months = F.sequence(F.trunc(since, "month"), F.trunc(until, "month"), F.expr("INTERVAL 1 MONTH"))
     spans = spans.withColumnRenamed("trade_date", "price_date").select("*", F.posexplode(months).alias("nth", "month"))
     spans = Lookup(calendar, "country", "month").join(spans, "left", skewed_like=days.select("country", month))
