@@ -20,6 +20,7 @@ QUERIES = [
     "monthly_excess_returns",
     "ticker_clusters",
     "calendar_aligned_panel",
+    "rolling_market_beta",
 ]
 
 
