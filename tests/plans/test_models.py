@@ -1,15 +1,17 @@
 """Each model against a plain, slow calculation of the same thing."""
 
+import tracemalloc
 from collections import defaultdict
 from math import exp, isfinite, log, sqrt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.exact import exact_fit
 from tests.support import assert_rows, expected_result, frame, midnight, rows_of
-from tickloom.plans.models import queries
+from tickloom.plans.models import curve_models, queries
 from tickloom.plans.models.curve_models import principal_components
 from tickloom.plans.models.styles import style_clusters
 from tickloom.plans.models.volume import PREDICTORS, classify_direction, walk_forward
@@ -223,3 +225,17 @@ def test_shape_fits_report_their_own_error_and_match_the_best_decay(spark, eithe
         assert rmse == pytest.approx(np.linalg.norm(_shape_terms(tenors, decay) @ terms - rates) / sqrt(count))
         for shapes in (_shape_terms(tenors, days) for days in range(100, 3700, 100)):
             assert rmse <= np.linalg.norm(shapes @ np.linalg.lstsq(shapes, rates)[0] - rates) / sqrt(count) + 1e-10
+
+
+def test_solving_many_curve_shapes_takes_less_memory_than_their_factors():
+    knots = np.array([(30, 0.01), (90, 0.012), (365, 0.02), (1000, 0.026), (3000, 0.03)])
+    factor = np.linalg.qr(curve_models._shape_designs(knots), mode="r").ravel()
+    factors = pa.array([factor] * 3000)
+    tracemalloc.start()
+    try:
+        shapes = curve_models._best_shapes(factors)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert shapes.to_pylist() == curve_models._best_shapes(factors[:1]).to_pylist() * 3000
+    assert peak < factors.nbytes / 2

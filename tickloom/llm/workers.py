@@ -12,20 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.llm.arrays import SLICE_BYTES, slices
+from tickloom.session import use_small_batches
 
 Batches = Iterator[pa.RecordBatch]
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def _use_small_batches(spark: SparkSession) -> None:
-    """Unless the session has chosen a size. Spark's default suits short rows; of texts, both sides hold several copies.
-
-    The setting has to outlast the call, as a plan runs later. It changes no result.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
-
 
 @contextmanager
 def lean_memory() -> Iterator[None]:
@@ -46,7 +36,7 @@ def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: Struc
         with lean_memory():
             yield from work(batches)
 
-    _use_small_batches(rows.sparkSession)
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(lean_work, schema)
 
 
@@ -59,7 +49,7 @@ def text_udf(
         with lean_memory():
             return pa.concat_arrays([work(part) for part in slices(batch, slice_bytes)])
 
-    _use_small_batches(SparkSession.active())
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(by_slices, result_type)
 
 

@@ -19,7 +19,9 @@ from pyspark.sql.types import StructType
 # Columns of unit length count as dependent if a combination of them is shorter than this.
 RANK_TOLERANCE = 1e-12
 
+# A task holds the factors of at most this many groups, and fewer where they have many values.
 _MAX_OPEN_GROUPS = 10_000
+_MAX_OPEN_VALUES = 500_000
 
 # A group's key, a number of its rows, and a matrix that stands for them.
 _Block = tuple[object, int, np.ndarray]
@@ -125,10 +127,11 @@ def _fold(rows: DataFrame, key: str, blocks_of: Callable[[pa.RecordBatch], Itera
         groups = {}
         for group, count, block in chain.from_iterable(map(blocks_of, batches)):
             if group not in groups:
-                if len(groups) == _MAX_OPEN_GROUPS:
+                empty = np.zeros((*block.shape[:-2], block.shape[-1], block.shape[-1]))
+                if len(groups) == _MAX_OPEN_GROUPS or len(groups) * empty.size >= _MAX_OPEN_VALUES:
                     yield as_batch(groups)
                     groups = {}
-                groups[group] = 0, np.zeros((*block.shape[:-2], block.shape[-1], block.shape[-1]))
+                groups[group] = 0, empty
             count_so_far, factor = groups[group]
             groups[group] = count_so_far + count, np.linalg.qr(np.concatenate([factor, block], axis=-2), mode="r")
         if groups:

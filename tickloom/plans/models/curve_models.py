@@ -12,10 +12,12 @@ from tickloom.operators.grouping import page_of
 from tickloom.operators.least_squares import RANK_TOLERANCE, as_matrices, merge_factors, partial_factors
 from tickloom.plans.curves.history import STANDARD_MATURITIES
 from tickloom.plans.curves.quality import checked_knots, curve_verdicts
+from tickloom.session import use_small_batches
 
 DECAY_DAYS = (30, 50, 75, 100, 150, *range(200, 3700, 100))
 
 _FACTORS_OF_CURVE = (len(DECAY_DAYS), 4, 4)
+_CURVES_AT_ONCE = 256
 _SHAPE_FIELDS = ["level_term", "slope_term", "hump_term", "decay_days", "rmse"]
 
 
@@ -63,6 +65,7 @@ def shape_fits(knots: DataFrame, min_knots: int = 5) -> DataFrame:
     Only knots of positive tenor count. For a given decay the fit is linear, so each of ``DECAY_DAYS`` is fitted
     in the same pass and the one with the least ``rmse`` is reported.
     """
+    use_small_batches(knots.sparkSession)
     points = (
         checked_knots(knots)
         .where(F.col("sound") & (F.col("tenor_days") > 0))
@@ -90,6 +93,12 @@ def _shape_designs(points: np.ndarray) -> np.ndarray:
 
 
 def _best_shapes(factors: pa.Array) -> pa.Array:
+    """A few curves at a time, as solving takes several times the memory of their factors."""
+    starts = range(0, len(factors), _CURVES_AT_ONCE)
+    return pa.concat_arrays([_solve_shapes(factors.slice(start, _CURVES_AT_ONCE)) for start in starts])
+
+
+def _solve_shapes(factors: pa.Array) -> pa.Array:
     factor = as_matrices(factors, _FACTORS_OF_CURVE)
     shapes, rates = factor[..., :3], factor[..., 3:]
     terms = np.linalg.pinv(shapes, RANK_TOLERANCE) @ rates

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -25,6 +27,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size. Spark's default suits short rows, and both sides hold several copies.
+
+    The setting has to outlast the call, as a plan runs later. It changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 @contextmanager
 def preferring(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Use a setting for the length of one step, unless the session has a value of its own for it."""
