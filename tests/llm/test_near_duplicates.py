@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import documents, edited, odd_texts, prose
-from tests.support import assert_rows, busiest_task, rows_of
+from tests.support import assert_rows, busiest_task, configured, rows_of, shuffled
 from tickloom.llm import linking, queries
 from tickloom.llm.linking import Tiling
 from tickloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -108,3 +108,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, large_data_plan
 
 def test_an_empty_table_has_no_groups(spark):
     assert_rows(near_duplicate_groups(documents(spark, [])), [])
+
+
+def test_the_bands_of_unrelated_texts_are_shuffled_once(spark):
+    rows = [(id, _numbered(f"text{id}-", 0, 12)) for id in range(400)]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled(spark) as moved:
+        assert_rows(near_duplicate_groups(documents(spark, rows)), [(id, 8, id, True) for id, _ in rows])
+    assert moved.rows < 1.5 * Similarity().bands * len(rows)

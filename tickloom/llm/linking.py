@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import run_starts, runs
@@ -26,6 +26,7 @@ from tickloom.llm.tables import shuffle_partitions
 from tickloom.llm.workers import map_texts
 from tickloom.operators.components import component_roots, unite
 from tickloom.operators.lookup import skew_join
+from tickloom.operators.skew import HeavyKeys
 from tickloom.scratch import materialize
 
 # Given some members' rows, a function that tells which pairs of row numbers are linked.
@@ -57,10 +58,9 @@ def spanning_links(
     ``members`` has a ``group``, a ``node`` and the ``size`` of its payload in bytes. ``payloads`` has one row for each
     ``node``, with the columns that the test reads.
     """
-    count = F.count("*")
-    tiles = F.ceil(F.least(count, F.greatest(count / tiling.members, F.sum("size") / tiling.bytes)))
-    groups = members.groupBy("group").agg(count.alias("count"), tiles.alias("tiles"), F.min("node").alias("first"))
-    grouped = _with_group(members.drop("size"), groups.where("count > 1"))
+    count = F.col("count")
+    tiles = F.ceil(F.least(count, F.greatest(count / tiling.members, F.col("bytes") / tiling.bytes)))
+    grouped = _with_totals(members).where(count > 1).select("group", "node", "count", tiles.alias("tiles"), "first")
 
     more_guides = F.floor(_GUIDE_SHARE * F.col("count") / F.col("tiles"))
     is_guide = (F.col("node") == F.col("first")) | (_draw("guide", "count") < more_guides)
@@ -77,6 +77,22 @@ def spanning_links(
     return links.where("node != root").distinct()
 
 
+def _with_totals(members: DataFrame) -> DataFrame:
+    """Give each member its group's ``count``, ``bytes`` and ``first`` node.
+
+    Nearly all groups have one member, so a table of them would be as large as the members. A window shuffles the
+    members alone. Only heavy groups are totalled apart, which leaves their members spread out.
+    """
+    totals = {"count": F.count("*"), "bytes": F.sum("size"), "first": F.min("node")}
+    windowed = {name: total.over(Window.partitionBy("group")) for name, total in totals.items()}
+    heavy = HeavyKeys.find(members, ["group"])
+    if heavy is None:
+        return members.withColumns(windowed)
+    crowded = heavy.only(members)
+    groups = crowded.groupBy("group").agg(*[total.alias(name) for name, total in totals.items()])
+    return heavy.without(members).withColumns(windowed).unionByName(crowded.join(F.broadcast(groups), "group"))
+
+
 def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
     return skew_join(members, groups, ["group"])
 
