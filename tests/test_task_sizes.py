@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import assert_same_table, configured, shuffled
+from tests.support import assert_rows, assert_same_table, configured, shuffled
 from tickloom.catalog import all_queries
+from tickloom.plans.market.bars import daily_bars
 
 BARS = 60_000
 QUERIES = [
@@ -22,6 +23,15 @@ QUERIES = [
     "calendar_aligned_panel",
     "rolling_market_beta",
 ]
+INTRADAY_QUERIES = [
+    "volatility_forecast",
+]
+SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.tickloom.taskRows": str(BARS // 12),
+    "spark.tickloom.minSliceRows": "640",
+}
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +64,54 @@ def test_the_tasks_follow_the_rows_and_change_no_result(spark, market_dir, name)
         result = query(spark, market_dir).toArrow()
     assert len(result) > 0 and moved.most < BARS / 4
     assert_same_table(result, query(spark, market_dir).toArrow())
+
+
+def with_other_bars(market_dir, folder, bars):
+    bars.write.parquet(f"{folder}/price_bars.parquet")
+    for name in ("factor_months", "curve_files", "curve_knots"):
+        (folder / f"{name}.parquet").symlink_to(f"{market_dir}/{name}.parquet")
+    return str(folder)
+
+
+def assert_small_tasks(spark, data_dir, name):
+    query = all_queries()[name]
+    with configured(spark, SMALL_TASKS), shuffled(spark) as moved:
+        result = query(spark, data_dir).toArrow()
+    assert len(result) > 0 and moved.most < BARS / 4
+    assert_same_table(result, query(spark, data_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def intraday_dir(spark, market_dir, tmp_path_factory):
+    """Eight tickers, each too large for one task, whose local days run over midnight in UTC."""
+    bars = spark.range(BARS).selectExpr(
+        "id AS row_no",
+        "date_add(DATE '2001-01-01', int(id % 300) * 4) || printf(' %02d:00:00-05:00', id DIV 2400 % 24) AS date_text",
+        "50 + hash(id) % 10000 / 1000 AS close_price",
+        "bigint(exp(pmod(hash(id % 2400), 9))) AS volume",
+        "'T' || id DIV 300 % 8 AS ticker",
+        "'usa' AS country",
+    )
+    return with_other_bars(market_dir, tmp_path_factory.mktemp("intraday"), bars)
+
+
+@pytest.mark.parametrize("name", INTRADAY_QUERIES)
+def test_the_tasks_of_oversized_tickers_follow_their_rows(spark, intraday_dir, name):
+    assert_small_tasks(spark, intraday_dir, name)
+
+
+def test_a_bar_sent_very_often_under_two_local_days_counts_once_and_fills_no_task(spark):
+    times = "'2001-01-02 01:00:00+00:00', '2001-01-01 20:00:00-05:00', '2001-01-01 09:00:00-05:00'"
+    bars = spark.range(BARS).selectExpr(
+        "id AS row_no",
+        f"array({times})[int(if(id = 0, 2, id % 2))] AS date_text",
+        "double(id + 1) AS close_price",
+        "10L AS volume",
+        "'T' AS ticker",
+        "'usa' AS country",
+    )
+    columns = ["string(trade_date)", "first_price", "close_price", "volume", "bar_count"]
+    with configured(spark, SMALL_TASKS), shuffled(spark) as moved:
+        days = daily_bars(bars).selectExpr(*columns).toArrow()
+    assert moved.most < BARS / 4
+    assert_rows(days, [("2001-01-01", 1.0, float(BARS), 20, 2)])

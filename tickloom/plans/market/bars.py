@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import month_number
+from tickloom.functions.times import bar_epoch, month_number, utc_day_number
 from tickloom.functions.windows import lag_value, pct_change
 from tickloom.operators.sizing import spread
 from tickloom.operators.skew import HeavyKeys
@@ -28,10 +28,11 @@ def daily_bars(bars: DataFrame, maxima: Mapping[str, Column] | None = None) -> D
     volumes and is null without any. ``maxima`` names further expressions to take the day's greatest value of.
 
     The panel is shuffled once, by ticker, into tasks of a bounded size, which also serve any window by ticker that
-    follows. Oversized tickers are first reduced to days on their own, by instant and by date, which spreads them
-    over all tasks.
+    follows. Oversized tickers are first reduced on their own, in tasks as bounded, by day in UTC: unlike the local
+    day, that is the same for all bars of one instant.
     """
     maxima = maxima or {}
+    row_count = bars.count()
     close = F.col("close_price")
     measures = {
         "country": (F.col("country"), F.max_by("country", "bar_epoch")),
@@ -49,19 +50,25 @@ def daily_bars(bars: DataFrame, maxima: Mapping[str, Column] | None = None) -> D
         of_bars = [of_bar.alias(name) for name, (of_bar, _) in measures.items()]
         return sound_bars(raw).select("ticker", "trade_date", *of_bars)
 
-    def combined(parts: DataFrame) -> DataFrame:
+    def combined(parts: DataFrame, *keys: str) -> DataFrame:
+        next_epoch = F.lead("bar_epoch").over(Window.partitionBy(*keys).orderBy("bar_epoch", "row_no"))
+        parts = spread(parts, row_count, *keys).withColumn("resent", next_epoch.eqNullSafe(F.col("bar_epoch")))
         of_days = [of_day.alias(name) for name, (_, of_day) in measures.items()]
-        return parts.groupBy("ticker", "trade_date").agg(*of_days)
+        return parts.where(~F.col("resent")).groupBy(*keys, "trade_date").agg(*of_days)
+
+    def partial_days(raw: DataFrame) -> DataFrame:
+        keys = ["ticker", "utc_day"]
+        parts = one_bar_days(raw).withColumn("utc_day", utc_day_number(F.col("bar_epoch")))
+        # A day has only so many instants, so one that is too large for a task shrinks once its re-sent bars are gone.
+        if crowded := HeavyKeys.find(raw.withColumn("utc_day", utc_day_number(bar_epoch(F.col("date_text")))), keys):
+            parts = crowded.without(parts).unionByName(without_resends(crowded.only(parts)))
+        return combined(parts, *keys).drop("utc_day")
 
     if heavy := HeavyKeys.find(bars, ["ticker"]):
-        heavy_days = combined(without_resends(one_bar_days(heavy.only(bars))))
-        parts = one_bar_days(heavy.without(bars)).unionByName(heavy_days)
+        parts = one_bar_days(heavy.without(bars)).unionByName(partial_days(heavy.only(bars)))
     else:
         parts = one_bar_days(bars)
-    parts = spread(parts, bars.count(), "ticker")
-    next_epoch = F.lead("bar_epoch").over(Window.partitionBy("ticker").orderBy("bar_epoch", "row_no"))
-    last_sent = parts.withColumn("resent", next_epoch.eqNullSafe(F.col("bar_epoch"))).where(~F.col("resent"))
-    return combined(last_sent).drop("row_no")
+    return combined(parts, "ticker").drop("row_no")
 
 
 def monthly_returns(bars: DataFrame) -> DataFrame:
