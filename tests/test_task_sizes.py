@@ -29,6 +29,7 @@ INTRADAY_QUERIES = [
     "volume_spike_returns",
     "multi_horizon_features",
     "rolling_volatility",
+    "approx_similar_tickers",
 ]
 SMALL_TASKS = {
     "spark.sql.shuffle.partitions": "1",
@@ -119,3 +120,21 @@ def test_a_bar_sent_very_often_under_two_local_days_counts_once_and_fills_no_tas
         days = daily_bars(bars).selectExpr(*columns).toArrow()
     assert moved.most < BARS / 4
     assert_rows(days, [("2001-01-01", 1.0, float(BARS), 20, 2)])
+
+
+@pytest.fixture(scope="module")
+def monthly_dir(spark, market_dir, tmp_path_factory):
+    """Many tickers with one bar a month, so that the steps on monthly returns get as many rows as there are bars."""
+    bars = spark.range(BARS).selectExpr(
+        "id AS row_no",
+        "add_months(DATE '2001-01-15', int(id % 30)) || ' 00:00:00-05:00' AS date_text",
+        "50 + hash(id) % 10000 / 1000 AS close_price",
+        "1L AS volume",
+        "'T' || id DIV 30 AS ticker",
+        "'usa' AS country",
+    )
+    return with_other_bars(market_dir, tmp_path_factory.mktemp("monthly"), bars)
+
+
+def test_the_tasks_that_rank_similar_tickers_follow_the_candidates(spark, monthly_dir):
+    assert_small_tasks(spark, monthly_dir, "approx_similar_tickers")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.windows import log_return
 from tickloom.operators.lookup import Lookup
 from tickloom.operators.series import OrderedSeries, overall, so_far
+from tickloom.operators.sizing import spread, task_count
 from tickloom.plans.market.bars import daily_bars, monthly_returns, ticker_days
 from tickloom.scratch import checkpoint
 from tickloom.sources.tables import require_columns
@@ -113,15 +114,17 @@ def similar_tickers(bars: DataFrame, count: int = 5, block_size: int = 1024, ord
     sign = F.arrow_udf(signatures, "array<bigint>")
     signed = years.select("*", F.posexplode_outer(sign("returns")).alias("ordering", "signature"))
     series = OrderedSeries.measure(signed, ["year_no", "ordering"], ["signature", "ticker"])
-    candidates = (
+    blocks = (
         series.accumulate(signed, place=so_far("sum", F.lit(1)), size=overall("sum", F.lit(1)))
         .withColumn("blocks", F.ceil(F.col("size") / block_size))
         .where((F.col("blocks") > 1) | (F.col("ordering") == 0))
         .withColumn("block", F.expr("(place - 1) * blocks DIV size"))
+        .transform(spread, series.row_count, "year_no", "ordering", "block")
         .groupBy("year_no", "ordering", "block")
-        .applyInArrow(best_in_block, "ticker string, year_no int, peer string, correlation double")
     )
-    distinct = candidates.repartition("ticker", "year_no").dropDuplicates(["ticker", "year_no", "peer"])
+    candidates = blocks.applyInArrow(best_in_block, "ticker string, year_no int, peer string, correlation double")
+    tasks = task_count(bars.sparkSession, series.row_count * count)
+    distinct = candidates.repartition(tasks, "ticker", "year_no").dropDuplicates(["ticker", "year_no", "peer"])
     ranked = _ranked(distinct, ["ticker", "year_no"], count)
     return ranked.select("ticker", "year_no", "peer_rank", "peer", "correlation")
 
