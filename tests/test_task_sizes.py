@@ -30,6 +30,7 @@ INTRADAY_QUERIES = [
     "multi_horizon_features",
     "rolling_volatility",
     "approx_similar_tickers",
+    "factor_premia",
 ]
 SMALL_TASKS = {
     "spark.sql.shuffle.partitions": "1",
@@ -138,3 +139,7 @@ def monthly_dir(spark, market_dir, tmp_path_factory):
 
 def test_the_tasks_that_rank_similar_tickers_follow_the_candidates(spark, monthly_dir):
     assert_small_tasks(spark, monthly_dir, "approx_similar_tickers")
+
+
+def test_the_tasks_that_join_loadings_follow_the_monthly_returns(spark, monthly_dir):
+    assert_small_tasks(spark, monthly_dir, "factor_premia")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import month_number
 from tickloom.operators.least_squares import least_squares, named_coefficients
+from tickloom.operators.sizing import spread
 from tickloom.plans.market.excess import FACTORS
 from tickloom.scratch import materialize
 
@@ -40,7 +41,8 @@ def rolling_beta(monthly: DataFrame, span_months: int = 36, min_months: int = 12
 def factor_premia(monthly: DataFrame, min_tickers: int = 5) -> DataFrame:
     """What each loading earned in each month: the second pass of Fama and MacBeth (1973), across tickers."""
     monthly = materialize(monthly.dropna(subset=["excess_return"]))
-    exposed = monthly.join(factor_loadings(monthly).select("ticker", *BETAS).dropna(), "ticker")
+    loadings = factor_loadings(monthly).select("ticker", *BETAS).dropna()
+    exposed = spread(monthly, monthly.count(), "ticker").join(loadings.hint("shuffle_hash"), "ticker")
     return least_squares(exposed, "month_start", "excess_return", BETAS, min_tickers).select(
         "month_start",
         F.col("row_count").alias("ticker_count"),
