@@ -30,6 +30,7 @@ INTRADAY_QUERIES = [
     "multi_horizon_features",
     "rolling_volatility",
     "approx_similar_tickers",
+    "factor_loadings",
     "factor_premia",
     "rolling_market_beta",
 ]
