@@ -33,6 +33,7 @@ INTRADAY_QUERIES = [
     "factor_loadings",
     "factor_premia",
     "monthly_excess_returns",
+    "ticker_clusters",
     "rolling_market_beta",
 ]
 SMALL_TASKS = {
